@@ -1,0 +1,3 @@
+SELECT * REPLACE (nullif(access_type, '') AS access_type)
+FROM access_log
+WHERE NOT regexp_matches(coalesce(access_type, ''), '[,\r\n]')

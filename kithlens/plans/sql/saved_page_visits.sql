@@ -1,0 +1 @@
+SELECT what_page, count(*) AS visits FROM access_log WHERE what_page IS NOT NULL GROUP BY what_page
