@@ -40,6 +40,11 @@ def breaks_format(schema: StructType, sep: str) -> Column:
     return text.contains(sep) | text.contains("\n") | text.contains("\r")
 
 
+def fingerprint(text: Column) -> Column:
+    """Eight bytes that stand in for a text of any length where only equality matters; null for null."""
+    return F.when(text.isNotNull(), F.xxhash64(text))
+
+
 def access_report_text(total: Column, distinct: Column) -> Column:
     """Both visit counts as the access report prints them. The space before the comma is intended."""
     return F.concat(F.lit("Total: "), total.cast("string"), F.lit(" , Distinct: "), distinct.cast("string"))

@@ -20,7 +20,9 @@ MOVING_SHARE = 0.7
 SETTLED_SHARE = 0.02
 
 
-def friend_communities(graph: FriendGraph, steps_per_level: int = 8, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
+def friend_communities(
+    graph: FriendGraph, steps_per_level: int = 8, min_gain: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Everyone's community, named after its smallest id, and its size. The same input gives the same groups.
 
     This is the Louvain method with many nodes moving at once: nodes join the neighbouring community
@@ -51,7 +53,8 @@ def friend_communities(graph: FriendGraph, steps_per_level: int = 8, min_gain: f
         )
         modularity = link_table.metrics["inside"] / ends - int(node_table.metrics["squares"]) / ends**2
         if modularity > best:
-            members = materialize(members.toDF("member", "id").join(moved, "id").select("member", "label").toDF("id", "label"))
+            followed = members.toDF("member", "id").join(moved, "id")
+            members = materialize(followed.select(F.col("member").alias("id"), "label"))
         if modularity < best + min_gain:
             return name_groups(members, "community")
         best = modularity

@@ -18,47 +18,50 @@ MEMORY = 8
 
 
 def page_influence(access_log: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """(id, score): PageRank with links weighted by visits, self-visits aside. The scores add up to 1.
+    """Everyone's PageRank `score`, with links weighted by visits and self-visits aside. Scores add up to 1.
 
     People who visit nobody spread their score evenly. That only scales the solution, so the job
     solves x = 1 + damping * (what x sends along the links) and divides by the total at the end.
     It stops once a step changes no score by more than `tolerance` of its value.
 
-    Each guess is the blend of the last `MEMORY` results whose residuals cancel best (Anderson
-    acceleration), which takes about a third of the passes over the links that plain iteration does.
+    Each guess is the blend of the last few results whose residuals cancel best (Anderson
+    acceleration), which saves many of the passes over the links that plain iteration takes.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     links = materialize(visit_links(access_log))
     ends = union_all([links.select("source", "visits").toDF("id", "made"), links.select(F.col("target").alias("id"))])
     table = ScratchTable(access_log.sparkSession)
-    state = table.store(sum_by(ends, ["id"]))
+    state = table.store(sum_by(ends, ["id"])).withColumn("guess", F.lit(1.0))
 
     # Plain iteration is certain to converge, so it takes over should blending need as many steps.
     blended_steps = math.log(tolerance) / math.log(damping)
-    guess, products = F.lit(1.0), np.zeros((MEMORY, MEMORY))
+    products = np.zeros((MEMORY, MEMORY))
     with LinkIndex(links) as index:
         for step in count():
-            slot, slots = step % MEMORY, range(min(step + 1, MEMORY))
-            shares = state.where(F.col("made") > 0).select("id", (guess / F.col("made")).alias("share"))
-            sent = index.follow(shares).select("target", F.col("share") * F.col("visits")).toDF("id", "received")
-            result = 1 + damping * F.col("received")
-            stepped = sum_by(union_all([state, sum_by(sent, ["id"])]), ["id"])
-            residual = F.col(f"residual_{slot}")
+            slot, known = step % MEMORY, min(step + 1, MEMORY)
+            result, residual = f"result_{slot}", f"residual_{slot}"
             state = table.store(
-                stepped.withColumns({f"result_{slot}": result, f"residual_{slot}": result - guess}).drop("received"),
-                change=F.max(F.abs(F.try_divide(residual, F.col(f"result_{slot}")))),
-                total=F.sum(f"result_{slot}"),
-                **{f"product_{i}": F.sum(residual * F.col(f"residual_{i}")) for i in slots},
+                _pass_on(index, state, damping, result, residual),
+                change=F.expr(f"max(abs(try_divide({residual}, {result})))"),
+                total=F.sum(result),
+                **{f"product_{i}": F.expr(f"sum({residual} * residual_{i})") for i in range(known)},
             )
             if (table.metrics["change"] or 0) <= tolerance:
-                return state.select("id", (F.col(f"result_{slot}") / table.metrics["total"]).alias("score"))
-            for i in slots:
-                products[slot, i] = products[i, slot] = table.metrics[f"product_{i}"]
-            guess = F.col(f"result_{slot}")
-            if step < blended_steps:
-                weights = _blend_weights(products[: len(slots), : len(slots)])
-                guess = sum(float(weight) * F.col(f"result_{i}") for i, weight in enumerate(weights))
+                return state.select("id", (F.col(result) / table.metrics["total"]).alias("score"))
+            products[slot, :known] = products[:known, slot] = [table.metrics[f"product_{i}"] for i in range(known)]
+            weights = _blend_weights(products[:known, :known]) if step < blended_steps else np.eye(known)[slot]
+            blend = " + ".join(f"{weight!r}d * result_{i}" for i, weight in enumerate(weights.tolist()))
+            state = state.withColumn("guess", F.expr(blend))
+
+
+def _pass_on(index: LinkIndex, state: DataFrame, damping: float, result: str, residual: str) -> DataFrame:
+    """Replace `guess` by the columns `result`, which one step makes of it, and `residual`, their difference."""
+    shares = state.where("made > 0").selectExpr("id", "guess / made AS share")
+    received = index.follow(shares).groupBy("target").agg(F.expr("sum(share * visits)")).toDF("id", "received")
+    value = 1 + damping * F.coalesce("received", F.lit(0.0))
+    stepped = state.join(received, "id", "left").withColumns({result: value, residual: value - F.col("guess")})
+    return stepped.drop("received", "guess")
 
 
 def _blend_weights(products: np.ndarray) -> np.ndarray:

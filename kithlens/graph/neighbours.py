@@ -56,7 +56,7 @@ def similar_users(
     )
     counted = with_mutual_count(candidates, graph, "low_id", "high_id", hub_size)
     similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
-    return counted.select("low_id", "high_id", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return counted.where(similarity >= min_similarity).select("low_id", "high_id", similarity.alias("similarity"))
 
 
 def _rare_friend_cuts(links: DataFrame, min_similarity: float) -> DataFrame:

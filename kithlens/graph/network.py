@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithlens.graph.links import LinkIndex
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import degree, mirror_edges, with_ordered_ends
+from kithlens.operators.joins import left_join_default
 from kithlens.sources.tables import load_table
 from kithlens.storage.scratch import materialize
 
@@ -63,6 +64,11 @@ class FriendGraph:
         """The links, arranged for an iterative job."""
         return LinkIndex(self.links.toDF("source", "target"))
 
+    def mark_friends(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """Add `are_friends`: whether the ids in `a` and `b` are a pair of this graph."""
+        friends = self.links.toDF(a, b).withColumn("are_friends", F.lit(True))
+        return left_join_default(pairs, friends, [a, b], {"are_friends": False})
+
     def with_degrees(self, pairs: DataFrame, a: str = "low_id", b: str = "high_id") -> DataFrame:
         """Add `friends_a` and `friends_b`, the friend counts of the ids in `a` and `b`; 0 for outsiders."""
         for end, name in ((a, "friends_a"), (b, "friends_b")):

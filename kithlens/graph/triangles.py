@@ -31,9 +31,8 @@ def mutual_friends(graph: FriendGraph) -> DataFrame:
 def clustering_coefficients(graph: FriendGraph) -> DataFrame:
     """For every person, how many pairs of their friends are friends too, and which share of all pairs that is."""
     closed = _close_triangles(_point_upward(graph))
-    corners = closed.select(
-        F.size("thirds").alias("closed"), F.posexplode(F.concat(F.array("tail", "head"), "thirds")).alias("corner", "id")
-    )
+    everyone = F.posexplode(F.concat(F.array("tail", "head"), "thirds")).alias("corner", "id")
+    corners = closed.withColumn("closed", F.size("thirds")).select("closed", everyone)
     credits = corners.select("id", F.when(F.col("corner") < 2, F.col("closed")).otherwise(1).alias("triangles"))
     people = left_join_default(graph.degrees, sum_by(credits, ["id"]), "id", {"triangles": 0})
     possible = F.col("friends") * (F.col("friends") - 1.0) / 2
@@ -49,7 +48,8 @@ def with_mutual_count(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_
     sized = materialize(graph.with_degrees(pairs, a, b))
     with_hub = F.greatest("friends_a", "friends_b") > hub_size
     hubs = materialize(graph.degrees.where(F.col("friends") > hub_size).select("id"))
-    lists = materialize(graph.links.join(hubs, "id", "left_anti").groupBy("id").agg(F.collect_list("friend").alias("list")))
+    ordinary = graph.links.join(hubs, "id", "left_anti")
+    lists = materialize(ordinary.groupBy("id").agg(F.collect_list("friend").alias("list")))
     common = F.coalesce(F.array_size(F.array_intersect("list_a", "list_b")), F.lit(0)).cast("bigint")
     intersected = (
         sized.where(~with_hub)
@@ -61,11 +61,11 @@ def with_mutual_count(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_
         return intersected
 
     a_is_hub = F.col("friends_a") > F.col("friends_b")
-    roles = {"hub": F.when(a_is_hub, F.col(a)).otherwise(F.col(b)), "lesser": F.when(a_is_hub, F.col(b)).otherwise(F.col(a))}
     hub_links = graph.links.join(hubs, "id", "left_semi").toDF("hub", "third").withColumn("found", F.lit(True))
     looked_up = (
         sized.where(with_hub)
-        .withColumns(roles)
+        .withColumn("hub", F.when(a_is_hub, F.col(a)).otherwise(F.col(b)))
+        .withColumn("lesser", F.when(a_is_hub, F.col(b)).otherwise(F.col(a)))
         .join(graph.links.toDF("lesser", "third"), "lesser")
         .join(hub_links, ["hub", "third"], "left")
         .groupBy(*pairs.columns)

@@ -9,12 +9,19 @@ from kithlens.functions.calendar import floor_div
 from kithlens.graph.network import FriendGraph
 from kithlens.model import BEFRIENDED, LIKED, NOTED, REPORTED, VIEWED
 from kithlens.operators.aggregates import count_by, count_distinct_by
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import left_join_default
 from kithlens.operators.spans import timed_visits
 from kithlens.sources.tables import save_table
 from kithlens.storage.scratch import materialize
 
-SHARES = {"share_view": VIEWED, "share_note": NOTED, "share_add": BEFRIENDED, "share_report": REPORTED, "share_like": LIKED}
+SHARES = {
+    "share_view": VIEWED,
+    "share_note": NOTED,
+    "share_add": BEFRIENDED,
+    "share_report": REPORTED,
+    "share_like": LIKED,
+}
 
 BURST_MINUTES = 10
 
@@ -26,25 +33,25 @@ MIN_SPREAD = 0.25
 
 
 def segment_users(access_log: DataFrame, folder: str, segments: int = 5, restarts: int = 3, seed: int = 0) -> DataFrame:
-    """Each visitor's `SHARES` of the five visit types, and their k-means `segment` by those shares.
+    """Each visitor's shares of the five visit types, and their k-means `segment` by those shares.
 
     The best of `restarts` runs is saved to `<folder>/model`, and `<folder>/segments` gets each
-    segment's centre and size.
+    segment's centre and size. If all visitors are alike there is one segment, and no model.
     """
     shares = [(F.count_if(F.col("access_type") == kind) / F.count("*")).alias(name) for name, kind in SHARES.items()]
-    visitors = materialize(access_log.where(F.col("by_who").isNotNull()).groupBy("by_who").agg(*shares))
-    if visitors.isEmpty():
-        return visitors.withColumn("segment", F.lit(0))
-
+    visitors = materialize(without_nulls(access_log, "by_who").groupBy("by_who").agg(*shares))
     features = array_to_vector(F.array(*SHARES))
     points = materialize(count_by(visitors, list(SHARES), "users")).withColumn("features", features)
-    learner = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=30, tol=1e-3)
-    runs = [learner.setSeed(seed + run).fit(points) for run in range(restarts)]
-    min(runs, key=lambda run: run.summary.trainingCost).save(f"{folder}/model")
-
-    assigned = KMeansModel.load(f"{folder}/model").transform(visitors.withColumn("features", features)).drop("features")
-    centres = assigned.groupBy("segment").agg(F.count("*").alias("users"), *[F.avg(name).alias(name) for name in SHARES])
-    save_table(centres, f"{folder}/segments")
+    if points.count() > 1:
+        learner = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=30, tol=1e-3)
+        runs = [learner.setSeed(seed + run).fit(points) for run in range(restarts)]
+        min(runs, key=lambda run: run.summary.trainingCost).save(f"{folder}/model")
+        model = KMeansModel.load(f"{folder}/model")
+        assigned = model.transform(visitors.withColumn("features", features)).drop("features")
+    else:
+        assigned = visitors.withColumn("segment", F.lit(0))
+    centre = [F.avg(name).alias(name) for name in SHARES]
+    save_table(assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre), f"{folder}/segments")
     return assigned
 
 
@@ -64,7 +71,7 @@ def score_unusual_visitors(graph: FriendGraph, access_log: DataFrame, folder: st
     for name, signal in signals.items():
         median, high = normal[name] or (0.0, 0.0)
         excesses[name] = F.greatest((signal - median) / max((high - median) / NORMAL_P90, MIN_SPREAD), F.lit(0.0))
-    largest = F.greatest(*[F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items()])
+    largest = F.greatest(*[F.struct(excesses[name].alias("excess"), F.lit(name).alias("name")) for name in signals])
     return visitors.withColumn("score", F.sqrt(sum(excess**2 for excess in excesses.values()))).withColumns(
         {"main_signal": F.when(F.col("score") > 0, largest["name"]), "is_unusual": F.col("score") >= threshold}
     )
@@ -84,17 +91,18 @@ def _signals() -> dict[str, Column]:
 def _visitor_counts(graph: FriendGraph, access_log: DataFrame) -> DataFrame:
     contacts = F.bool_or(F.col("access_type").isin(NOTED, BEFRIENDED, REPORTED))
     pairs = (
-        access_log.where(F.col("by_who").isNotNull())
+        without_nulls(access_log, "by_who")
         .groupBy("by_who", "what_page")
         .agg(F.count("*").alias("visits"), contacts.alias("contacted"))
-        .join(graph.links.toDF("by_who", "what_page").withColumn("friend", F.lit(True)), ["by_who", "what_page"], "left")
     )
-    stranger = F.col("friend").isNull() & (F.col("by_who") != F.col("what_page"))
+    pairs = graph.mark_friends(pairs, "by_who", "what_page")
+    stranger = ~F.col("are_friends") & (F.col("by_who") != F.col("what_page"))
     visitors = pairs.groupBy("by_who").agg(
         F.sum("visits").alias("visits"),
         F.count_if(stranger).alias("stranger_pages"),
         F.count_if(stranger & F.col("contacted")).alias("strangers_contacted"),
     )
     slots = timed_visits(access_log).withColumn("slot", floor_div("access_time", BURST_MINUTES))
-    bursts = count_distinct_by(slots, ["by_who", "slot"], "what_page").groupBy("by_who").agg(F.max("n").alias("largest_burst"))
+    pages = count_distinct_by(slots, ["by_who", "slot"], "what_page", "pages")
+    bursts = pages.groupBy("by_who").agg(F.max("pages").alias("largest_burst"))
     return left_join_default(visitors, bursts, "by_who", {"largest_burst": 0})

@@ -14,7 +14,7 @@ CENTRING = 0.9
 
 
 def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
-    """(id, embedding): a vector of length 1 for everyone with a friend.
+    """An `embedding` of length 1 for everyone with a friend, in which friends lie close together.
 
     Random vectors are averaged over each person's circle `steps` times, which is a random projection
     of the graph's leading eigenvectors. Friends count less the more friends they have, and the
@@ -25,14 +25,15 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3, seed:
     vectors = graph.degrees.withColumns({axis: draw_fraction(seed, axis, "id") - 0.5 for axis in axes})
     with graph.link_index() as index:
         for _ in range(steps):
-            weighted = vectors.select("id", *[(F.col(axis) / F.sqrt("friends")).alias(axis) for axis in axes])
-            arriving = index.follow(weighted).select(F.col("target").alias("id"), *axes, F.lit(1).alias("friends"))
+            weighted = vectors.selectExpr("id", *[f"{axis} / sqrt(friends) AS {axis}" for axis in axes])
+            arriving = index.follow(weighted).selectExpr("target AS id", *axes, "1 AS friends")
             sums = sum_by(arriving.union(weighted.withColumn("friends", F.lit(0))), ["id"])
             vectors = table.store(_unit_length(sums, axes), **{axis: F.avg(axis) for axis in axes})
-            vectors = vectors.withColumns({axis: F.col(axis) - CENTRING * (table.metrics[axis] or 0.0) for axis in axes})
+            common = {axis: CENTRING * (mean or 0.0) for axis, mean in table.metrics.items()}
+            vectors = vectors.withColumns({axis: F.col(axis) - common[axis] for axis in axes})
     return _unit_length(vectors, axes).select("id", F.array(*axes).alias("embedding"))
 
 
 def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    measured = vectors.withColumn("length", F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes)))
+    measured = vectors.withColumn("length", F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))))
     return measured.withColumns({axis: F.col(axis) / F.col("length") for axis in axes}).drop("length")

@@ -29,8 +29,8 @@ def forecast_daily_visits(access_log: DataFrame, folder: str, horizon_days: int
     daily = _daily_counts(access_log, (BACKTESTS + 1) * horizon_days + 7 * max(HISTORY_WEEKS))
     trials = materialize(_trial_forecasts(daily, horizon_days))
     error = F.avg(F.abs(F.col("forecast") - F.col("actual")))
-    errors = trials.where(F.col("origin") > horizon_days).groupBy("weeks", "trend").agg(F.round(error, 9).alias("error"))
-    best = errors.orderBy("error", "trend", "weeks").first()
+    backtests = trials.where(F.col("origin") > horizon_days).groupBy("weeks", "trend")
+    best = backtests.agg(F.round(error, 9).alias("error")).orderBy("error", "trend", "weeks").first()
 
     def final(weeks: int, trend: float) -> DataFrame:
         return trials.where((F.col("origin") == horizon_days) & (F.col("weeks") == weeks) & (F.col("trend") == trend))
@@ -44,7 +44,8 @@ def forecast_daily_visits(access_log: DataFrame, folder: str, horizon_days: int
 def _daily_counts(access_log: DataFrame, days: int) -> DataFrame:
     """(access_type, days_ago, actual) for every type and each of the last `days` days, empty ones included."""
     key = ["access_type", "days_ago"]
-    visits = access_log.where(F.col("access_time").between(0, days * DAY - 1) & F.col("access_type").isin(*ACCESS_TYPES))
+    in_range = F.col("access_time").between(0, days * DAY - 1)
+    visits = access_log.where(in_range & F.col("access_type").isin(*ACCESS_TYPES))
     counts = count_by(visits.withColumn("days_ago", floor_div("access_time", DAY)), key, "actual")
     calendar = access_log.sparkSession.range(days).select(F.explode(F.lit(list(ACCESS_TYPES))), "id").toDF(*key)
     return materialize(left_join_default(calendar, counts, key, {"actual": 0}))
@@ -62,7 +63,11 @@ def _trial_forecasts(daily: DataFrame, horizon_days: int) -> DataFrame:
     fitted = (
         days.where((age >= 0) & (age < 7 * F.col("weeks")))
         .groupBy(*series, "weekday")
-        .agg(F.avg("actual").alias("level"), F.avg("days_ago").alias("centre"), F.regr_slope("actual", "days_ago").alias("slope"))
+        .agg(
+            F.avg("actual").alias("level"),
+            F.avg("days_ago").alias("centre"),
+            F.regr_slope("actual", "days_ago").alias("slope"),
+        )
         .withColumn("slope", F.avg("slope").over(Window.partitionBy(series)))
         .withColumn("trend", F.explode(F.lit(list(TREND_SHARES))))
     )

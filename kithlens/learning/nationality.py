@@ -1,12 +1,14 @@
 """Guessing nationalities, to fill in the missing ones and to cross-check the stated ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithlens.functions.fields import fingerprint
 from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import mutual_friends
-from kithlens.learning.models import write_quality
+from kithlens.learning.models import accuracies, write_quality
 from kithlens.operators.aggregates import count_by, sum_by
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.ordering import top_k, top_k_per_group
 from kithlens.storage.scratch import materialize
 
@@ -19,25 +21,20 @@ def infer_nationality(profiles: DataFrame, graph: FriendGraph, folder: str) -> D
     is a count, so a profile's own share is taken out again exactly before its guess is made. The
     accuracy is saved beside that of an unweighted vote.
     """
-    people = profiles.select("id", "nationality", "hobby")
-    stated = people.where(F.col("nationality").isNotNull())
+    people = profiles.select("id", "nationality", fingerprint(F.col("hobby")).alias("hobby"))
+    stated = without_nulls(people, "nationality")
     leaders = F.collect_list(F.struct("n", "nationality"))
     per_hobby = count_by(stated.dropna(), ["hobby", "nationality"])
     per_hobby = top_k_per_group(per_hobby, ["hobby"], [F.desc("n"), "nationality"], 2).groupBy("hobby")
     overall = top_k(count_by(stated, ["nationality"]), "n", 2, "nationality").agg(leaders)
+    predicted = F.coalesce("voted", _commonest_among_others("for_hobby"), _commonest_among_others("overall"))
     guesses = materialize(
         people.join(materialize(per_hobby.agg(leaders.alias("for_hobby"))), "hobby", "left")
         .withColumn("overall", overall.scalar())
         .join(_votes(people, graph), "id", "left")
-        .select(
-            "id",
-            "nationality",
-            F.coalesce("voted", _commonest_among_others("for_hobby"), _commonest_among_others("overall")).alias("predicted"),
-            "majority",
-        )
+        .select("id", "nationality", predicted.alias("predicted"), "majority")
     )
-    accuracies = [F.avg(F.col(guess).eqNullSafe(F.col("nationality")).cast("int")) for guess in ("predicted", "majority")]
-    write_quality(graph.spark, folder, {"accuracy": guesses.dropna(subset="nationality").agg(*accuracies).first()})
+    write_quality(graph.spark, folder, {"accuracy": accuracies(guesses, "nationality", "predicted", "majority")})
     return guesses.drop("majority")
 
 
@@ -56,23 +53,24 @@ def _votes(people: DataFrame, graph: FriendGraph) -> DataFrame:
 
     judged = F.when(F.col("own").isNotNull(), F.col("votes")).otherwise(0)
     agreed = F.when(F.col("own") == F.col("vote"), F.col("votes")).otherwise(0)
-    # One row per closeness, of which there are at most 128.
-    learned = F.broadcast(sum_by(ballots.select("closeness", judged.alias("judged"), agreed.alias("agreed")), ["closeness"]))
+    learned = sum_by(ballots.select("closeness", judged.alias("judged"), agreed.alias("agreed")), ["closeness"])
     own_ties = Window.partitionBy("id", "closeness")
     chance = (F.col("agreed") - F.sum(agreed).over(own_ties) + 1) / (F.col("judged") - F.sum(judged).over(own_ties) + 2)
     # Whole numbers add up the same in any order, which keeps ties repeatable.
     weight = (F.ceil(1000 * chance) * F.col("votes")).alias("weight")
-    totals = sum_by(ballots.join(learned, "closeness").select("id", "vote", "votes", weight), ["id", "vote"])
+    # There are at most 128 degrees of closeness.
+    weighed = ballots.join(F.broadcast(learned), "closeness").select("id", "vote", "votes", weight)
+    totals = sum_by(weighed, ["id", "vote"])
     return totals.groupBy("id").agg(
         F.min(F.struct(-F.col("weight"), "vote"))["vote"].alias("voted"),
         F.min(F.struct(-F.col("votes"), "vote"))["vote"].alias("majority"),
     )
 
 
-def _commonest_among_others(leaders: str):
+def _commonest_among_others(leaders: str) -> Column:
     """The commoner of two leading (n, nationality) entries once the row's own profile is not counted."""
 
-    def without_own(entry):
+    def without_own(entry: Column) -> Column:
         own = entry["nationality"].eqNullSafe(F.col("nationality")).cast("int")
         return F.struct((own - entry["n"]).alias("negated"), entry["nationality"].alias("nationality"))
 

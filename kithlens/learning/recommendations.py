@@ -17,7 +17,9 @@ PAIR = ["by_who", "what_page"]
 RANKS_PER_PIECE = 10_000
 
 
-def recommend_pages(graph: FriendGraph, access_log: DataFrame, folder: str, k: int = 10, horizon: int = QUARTER) -> DataFrame:
+def recommend_pages(
+    graph: FriendGraph, access_log: DataFrame, folder: str, k: int = 10, horizon: int = QUARTER
+) -> DataFrame:
     """Each visitor's `k` likeliest new pages, going by the visits that are more than `horizon` minutes old.
 
     Candidates are the pages of friends and of the user's own visitors, and the most popular pages.
@@ -49,7 +51,8 @@ def _candidates(graph: FriendGraph, pairs: DataFrame, now: int, horizon: int, k:
     pages = known.groupBy("what_page").agg(F.count("*").alias("audience"), recent.alias("new_audience"))
     pages = materialize(number_rows(pages, [F.desc("audience"), "what_page"], "popularity_rank"))
     visitors = known.groupBy("by_who").agg(F.count("*").alias("pages"), recent.alias("new_pages"))
-    visitors = materialize(left_join_default(visitors, graph.degrees.toDF("by_who", "friends"), "by_who", {"friends": 0}))
+    friends = graph.degrees.withColumnRenamed("id", "by_who")
+    visitors = materialize(left_join_default(visitors, friends, "by_who", {"friends": 0}))
 
     evidence = union_all(
         [

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_fraction
+from kithlens.functions.fields import fingerprint
 from kithlens.graph.neighbours import friend_suggestions
 from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import mutual_friends
-from kithlens.learning.models import saved_margins, saved_probability, train_logistic, write_quality
+from kithlens.learning.models import accuracies, saved_margins, saved_probability, train_logistic, write_quality
 from kithlens.model import FRIENDSHIP_KINDS
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import with_ordered_ends
@@ -27,12 +28,10 @@ POOL_FACTOR = 3
 
 def with_likenesses(pairs: DataFrame, profiles: DataFrame, a: str, b: str) -> DataFrame:
     """Add the `LIKENESSES` of the people in `a` and `b`; false where a profile or a value is missing."""
-    traits = profiles.select("id", F.struct(F.substring_index(F.trim("name"), " ", -1).alias("surname"), "nationality", "hobby"))
+    texts = (F.substring_index(F.trim("name"), " ", -1), F.col("nationality"), F.col("hobby"))
+    traits = profiles.select("id", F.struct(*[fingerprint(text).alias(name) for name, text in zip(LIKENESSES, texts)]))
     joined = pairs.join(traits.toDF(a, "of_a"), a, "left").join(traits.toDF(b, "of_b"), b, "left")
-    same = [
-        F.coalesce(F.col("of_a")[trait] == F.col("of_b")[trait], F.lit(False)).alias(f"same_{trait}")
-        for trait in ("surname", "nationality", "hobby")
-    ]
+    same = [F.coalesce(F.col("of_a")[name] == F.col("of_b")[name], F.lit(False)).alias(name) for name in LIKENESSES]
     return joined.select(*pairs.columns, *same)
 
 
@@ -51,8 +50,8 @@ def predict_friendships(
     scored = _friend_candidates(pairs, profiles, k).withColumn("score", saved_probability(_link_features(), folder))
     scored = materialize(scored.select("user_id", "candidate_id", "score", "mutual_place", "hit"))
     chosen = materialize(top_k_per_group(scored, ["user_id"], [F.desc("score"), "candidate_id"], k))
-    by_mutual_friends = scored.where(F.col("mutual_place") <= k)
-    write_quality(profiles.sparkSession, folder, {"hits": [picks.where("hit").count() for picks in (chosen, by_mutual_friends)]})
+    hits = [picks.where("hit").count() for picks in (chosen, scored.where(F.col("mutual_place") <= k))]
+    write_quality(profiles.sparkSession, folder, {"hits": hits})
     return chosen.select("user_id", "place", "candidate_id", "score")
 
 
@@ -60,7 +59,8 @@ def _friend_candidates(pairs: DataFrame, profiles: DataFrame, k: int) -> DataFra
     """Candidates and their features from the pairs that are not `hidden`; `hit` marks the hidden ones."""
     graph = FriendGraph(pairs.where(~F.col("hidden")))
     pool = friend_suggestions(graph, POOL_FACTOR * k).toDF("user_id", "mutual_place", "candidate_id", "mutual_count")
-    described = with_likenesses(graph.with_degrees(pool, "user_id", "candidate_id"), profiles, "candidate_id", "user_id")
+    sized = graph.with_degrees(pool, "user_id", "candidate_id")
+    described = with_likenesses(sized, profiles, "candidate_id", "user_id")
     hits = pairs.where("hidden").withColumnRenamed("hidden", "hit")
     return left_join_default(with_ordered_ends(described, "user_id", "candidate_id"), hits, PAIR, {"hit": False})
 
@@ -71,7 +71,9 @@ def _link_features() -> list[Column]:
     return [F.log(mutual), jaccard, F.log("friends_a"), F.log("friends_b"), *map(F.col, LIKENESSES)]
 
 
-def classify_friendships(profiles: DataFrame, friendships: DataFrame, folder: str, held_out_year: int = 2023) -> DataFrame:
+def classify_friendships(
+    profiles: DataFrame, friendships: DataFrame, folder: str, held_out_year: int = 2023
+) -> DataFrame:
     """The `predicted` kind of every friendship between two people, beside its `label` if that is a known kind.
 
     Rows from `held_out_year` are not learned from. The accuracy on them is saved beside that of
@@ -86,18 +88,17 @@ def classify_friendships(profiles: DataFrame, friendships: DataFrame, folder: st
     rows = materialize(rows.join(pairs, PAIR).withColumn("has_mutual", F.col("mutual_count") > 0))
     training = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
     kinds = F.lit(list(FRIENDSHIP_KINDS))
-    train_logistic(training, _kind_features(), F.array_position(kinds, F.col("label")) - 1, folder, len(FRIENDSHIP_KINDS))
+    kind_number = F.array_position(kinds, F.col("label")) - 1
+    train_logistic(training, _kind_features(), kind_number, folder, len(FRIENDSHIP_KINDS))
 
     likeliest = F.array_position("margins", F.array_max("margins")).cast("int")
     scored = rows.withColumn("margins", F.array(*saved_margins(_kind_features(), folder)))
     scored = scored.withColumn("predicted", F.element_at(kinds, likeliest))
 
     commonest = top_k_per_group(count_by(training, ["has_mutual", "label"]), ["has_mutual"], [F.desc("n"), "label"], 1)
-    tested = scored.where(F.col("label").isNotNull() & F.col("held_out")).join(
-        commonest.select("has_mutual", F.col("label").alias("commonest")), "has_mutual", "left"
-    )
-    accuracies = [F.avg(F.col(guess).eqNullSafe(F.col("label")).cast("int")) for guess in ("predicted", "commonest")]
-    write_quality(graph.spark, folder, {"accuracy": tested.agg(*accuracies).first()})
+    two_guesses = F.broadcast(commonest.select("has_mutual", F.col("label").alias("commonest")))
+    tested = scored.where("held_out").join(two_guesses, "has_mutual", "left")
+    write_quality(graph.spark, folder, {"accuracy": accuracies(tested, "label", "predicted", "commonest")})
     return scored.select("rel_id", "label", "held_out", "predicted")
 
 

@@ -8,6 +8,7 @@ from kithlens.model import FRIENDSHIPS
 from kithlens.operators.aggregates import first_per_key
 from kithlens.operators.edges import with_ordered_ends
 from kithlens.sources.incoming import accept_lines
+from kithlens.storage.scratch import materialize
 from kithlens.storage.versions import AppendTable
 
 
@@ -21,7 +22,9 @@ def merge_friendships(friendships: DataFrame, friendship_lines: DataFrame, store
     if not table.exists():
         table.append(friendships.withColumn("added", F.lit(False)))
     incoming = accept_lines(friendship_lines, "friendship_lines", f"{store}/quarantine")
-    table.append(new_friendships(table.read(), incoming).withColumn("added", F.lit(True)))
+    new = materialize(new_friendships(table.read(), incoming))
+    if not new.isEmpty():
+        table.append(new.withColumn("added", F.lit(True)))
     return table.read()
 
 

@@ -1,14 +1,40 @@
-"""The first look at received lines, before anything is merged."""
+"""The first steps for new files: numbering their lines, and checking them before anything is merged."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlens.operators.joins import union_all
-from kithlens.sources.incoming import QUARANTINE_COLUMNS, accept_lines, check_lines, quarantine
-from kithlens.sources.tables import save_table
-from kithlens.storage.folders import refuse_existing
+from kithlens.model import LINES
+from kithlens.operators.aggregates import count_by
+from kithlens.operators.joins import left_join_default, union_all
+from kithlens.operators.ordering import number_rows
+from kithlens.sources.incoming import accept_lines, bad_lines, check_lines, quarantine
+from kithlens.sources.tables import append_files, save_table
+from kithlens.storage.folders import exists, refuse_existing
+from kithlens.storage.scratch import materialize
+
+
+def receive_files(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """Add the lines of the text files in `inbox` to a table of received lines, and return that table.
+
+    Line ids go on from the highest one stored, in order of the files' age and name and of the lines
+    within them. A file is known by its name, and lines that the table already has are skipped.
+    """
+    schema = f"{LINES.toDDL()}, line_in_file bigint"
+    stored = spark.read.schema(schema).parquet(*([table] if exists(spark, table) else []))
+    lines = spark.read.text(inbox).select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    ordered = number_rows(materialize(lines), ["modified", "file_name", "block", "row"], "position")
+    starts = materialize(ordered.groupBy("file_name").agg(F.min("position").alias("start")))
+    placed = ordered.join(starts, "file_name").withColumn("line_in_file", F.col("position") - F.col("start") + 1)
+    new = number_rows(placed.join(stored, ["file_name", "line_in_file"], "left_anti"), ["position"], "line_id")
+    last_id = stored.agg(F.max("line_id")).first()[0] or 0
+    append_files(new.withColumn("line_id", F.col("line_id") + last_id).select(stored.columns), table)
+    return spark.read.schema(LINES).parquet(table)
 
 
 def read_access_files(access_lines: DataFrame, output: str) -> DataFrame:
@@ -17,20 +43,24 @@ def read_access_files(access_lines: DataFrame, output: str) -> DataFrame:
     return save_table(accept_lines(access_lines, "access_lines", f"{output}/quarantine"), f"{output}/visits")
 
 
-def quarantine_bad_lines(line_tables: Mapping[str, DataFrame], output: str) -> DataFrame:
+def quarantine_bad_lines(
+    profile_lines: DataFrame, friendship_lines: DataFrame, access_lines: DataFrame, output: str
+) -> DataFrame:
     """Write the bad lines of each table to `<output>/quarantine` with their reasons, and return them.
 
     `<output>/file_counts` gets the numbers of good and rejected lines of every file.
     """
-    checked = union_all(check_lines(lines, name).select(*QUARANTINE_COLUMNS) for name, lines in line_tables.items())
-    refuse_existing(checked.sparkSession, f"{output}/file_counts")
-    rejected = quarantine(checked, f"{output}/quarantine")
+    refuse_existing(access_lines.sparkSession, f"{output}/file_counts")
+    tables = {"profile_lines": profile_lines, "friendship_lines": friendship_lines, "access_lines": access_lines}
+    bad = union_all(bad_lines(check_lines(lines, name)) for name, lines in tables.items())
+    rejected = quarantine(bad, f"{output}/quarantine")
 
     # Counting all lines and taking off the rejected ones spares reading and parsing the text again.
     file = ["table_name", "file_name"]
-    received = [lines.select(F.lit(name).alias("table_name"), "file_name") for name, lines in line_tables.items()]
-    marks = union_all([*received, rejected.select(*file, "reason")])
-    bad = F.count("reason")
-    counts = marks.groupBy(file).agg((F.count_if(F.isnull("reason")) - bad).alias("good_lines"), bad.alias("rejected_lines"))
-    save_table(counts, f"{output}/file_counts")
+    received = union_all(lines.withColumn("table_name", F.lit(name)) for name, lines in tables.items())
+    counts = left_join_default(
+        count_by(received, file, "lines"), count_by(rejected, file, "rejected_lines"), file, {"rejected_lines": 0}
+    )
+    good = (F.col("lines") - F.col("rejected_lines")).alias("good_lines")
+    save_table(counts.select(*file, good, "rejected_lines"), f"{output}/file_counts")
     return rejected

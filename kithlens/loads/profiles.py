@@ -54,7 +54,9 @@ def load_profile_history(profiles: DataFrame, profile_lines: DataFrame, store: s
     schema = f"id bigint, version bigint, {_VALUES_SCHEMA}, from_line bigint, to_line bigint"
     table = SnapshotTable(profiles.sparkSession, f"{store}/history", schema)
     accepted = accept_lines(profile_lines, "profile_lines", f"{store}/quarantine")
-    table.replace(profile_history(profiles, append_missing(accepted, f"{store}/changes", ["line_id"])))
+    changes = append_missing(accepted, f"{store}/changes", ["line_id"])
+    # Numbered by the length of the log, a version is built exactly when there is none for these changes.
+    table.replace(profile_history(profiles, changes), number=changes.count())
     return table.read()
 
 

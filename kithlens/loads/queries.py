@@ -15,8 +15,7 @@ def read_access_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line with its reason."""
-    lines = {name: load_table(spark, data_dir, name) for name in LINE_TABLES}
-    return intake.quarantine_bad_lines(lines, scratch_path(spark, "intake"))
+    return intake.quarantine_bad_lines(*load_tables(spark, data_dir, *LINE_TABLES), scratch_path(spark, "intake"))
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

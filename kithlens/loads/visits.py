@@ -11,8 +11,10 @@ from kithlens.functions.calendar import floor_div
 from kithlens.model import ACCESS_LOG, MONTH
 from kithlens.operators.aggregates import count_by, first_per_key, sum_by
 from kithlens.operators.edges import distinct_pairs
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import left_join_default, union_all
 from kithlens.sources.incoming import accept_lines
+from kithlens.sources.tables import append_files
 from kithlens.storage.folders import exists, publishing
 from kithlens.storage.scratch import materialize
 from kithlens.storage.versions import Versions
@@ -37,7 +39,7 @@ def append_access_log(access_log: DataFrame, access_lines: DataFrame, store: str
 def _add_by_period(visits: DataFrame, path: str, added: bool) -> None:
     rows = visits.withColumns({"added": F.lit(added), "period": floor_div("access_time", MONTH)})
     # Rebalancing gives small periods one file each and spreads a large one over many tasks.
-    rows.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(path)
+    append_files(rows.hint("rebalance", "period"), path, ["period"])
 
 
 def new_visits(stored_ids: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def new_visits(stored_ids: DataFrame, incoming: DataFrame) -> DataFrame:
     return first.join(stored_ids, "access_id", "left_anti").select(ACCESS_LOG.names)
 
 
-def refresh_access_summary(profiles: DataFrame, access_log: DataFrame, access_lines: DataFrame, store: str) -> DataFrame:
+def refresh_access_summary(
+    profiles: DataFrame, access_log: DataFrame, access_lines: DataFrame, store: str
+) -> DataFrame:
     """Bring each user's stored visit total and distinct pages up to date, and return them per profile.
 
     Each version of `<store>/summary` holds the totals, and the visit ids and (visitor, page) pairs
@@ -74,7 +78,7 @@ def refresh_access_summary(profiles: DataFrame, access_log: DataFrame, access_li
 
 
 def _visited_pairs(visits: DataFrame) -> DataFrame:
-    return distinct_pairs(visits.dropna(subset=["by_who", "what_page"]), "by_who", "what_page")
+    return distinct_pairs(without_nulls(visits, "by_who", "what_page"), "by_who", "what_page")
 
 
 def _commit_summary(versions: Versions, visits: DataFrame, new_pairs: DataFrame, previous: DataFrame | None) -> None:

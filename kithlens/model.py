@@ -29,13 +29,27 @@ ACCESS_LOG = (
     .add("access_type", StringType())
     .add("access_time", LongType())
 )
+LINES = (
+    StructType()
+    .add("line_id", LongType(), nullable=False)
+    .add("file_name", StringType(), nullable=False)
+    .add("raw_line", StringType())
+)
 
 # Columns in the order in which they stand in a table's comma-separated files.
 BASE_TABLES = {"profiles": PROFILES, "friendships": FRIENDSHIPS, "access_log": ACCESS_LOG}
 
-# Tables of received lines (line_id, file_name, raw_line), with the schema that their lines should follow.
+# The tables of received `LINES`, with the schema that their lines should follow.
 LINE_TABLES = {"profile_lines": PROFILES, "friendship_lines": FRIENDSHIPS, "access_lines": ACCESS_LOG}
 
+# Every table that a data folder can hold.
+TABLES = {
+    **BASE_TABLES,
+    **dict.fromkeys(LINE_TABLES, LINES),
+    "nationality_list": StructType().add("nationality", StringType()),
+    "hobby_list": StructType().add("hobby_name", StringType()).add("hobby_type", StringType()),
+}
+
 # The labels of friendships.description.
 FRIENDSHIP_KINDS = ("Friend", "College Friend", "Family", "Relative", "Online Friend", "Partner", "Other")
 

@@ -1,6 +1,8 @@
 """Projections and filters."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns)
 
 
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows in which none of `columns` is null. Unlike `dropna`, this is pushed down to the scan."""
+    return rows.where(reduce(and_, [F.col(name).isNotNull() for name in columns]))
+
+
 def filter_equals(rows: DataFrame, column: str, value: object) -> DataFrame:
     """Keep the rows in which `column` is exactly `value`: case and white space matter, null never matches."""
     return rows.where(F.col(column) == F.lit(value))

@@ -113,14 +113,14 @@ def _matching_masks(masks: DataFrame, hubs: int, min_shared: int) -> DataFrame:
     Two masks meet on the smallest hub they share. That is never among the `min_shared` - 1 largest
     of either, so the very largest hubs are no join key at all.
     """
-    bit = F.col("bit")
+    mask, bit = F.col("mask"), F.col("bit")
     keyed = (
         masks.select("mask")
         .distinct()
         .withColumn("bit", F.explode(F.lit([1 << i for i in range(hubs)]).cast("array<bigint>")))
-        .where((F.col("mask").bitwiseAND(bit) != 0) & (F.bit_count(F.col("mask").bitwiseAND(bit - 1)) >= min_shared - 1))
+        .where((mask.bitwiseAND(bit) != 0) & (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_shared - 1))
     )
-    on_smallest = F.shiftright(F.col("mask").bitwiseAND(F.col("other_mask")), 1) < bit
+    on_smallest = F.shiftright(mask.bitwiseAND(F.col("other_mask")), 1) < bit
     met = keyed.join(keyed.toDF("other_mask", "bit"), "bit").where(on_smallest)
     return met.select("mask", "other_mask", _common_hubs().alias("shared")).where(F.col("shared") >= min_shared)
 

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
+from kithlens.operators.filters import without_nulls
 
 
 def timed_visits(access_log: DataFrame) -> DataFrame:
     """The visits that have a visitor and a time."""
-    return access_log.where(F.col("by_who").isNotNull() & F.col("access_time").isNotNull())
+    return without_nulls(access_log, "by_who", "access_time")
 
 
 def time_slot(gap: int) -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that write a copy of the whole network: exported, sampled, or purged of inactive accounts."""
+"""Jobs that write a copy of the whole network: imported, exported, sampled, or purged of inactive accounts."""
 
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from kithlens.model import BASE_TABLES, IDLE_MINUTES
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.joins import multi_left_join
 from kithlens.plans.reports import friends_per_person, inactive_users
-from kithlens.sources.delimited import Written, write_table_csv
+from kithlens.sources.delimited import Written, read_table_csv, write_table_csv
 from kithlens.sources.tables import load_tables, save_table_once, table_path
 from kithlens.storage.folders import refuse_existing
 
@@ -32,6 +32,16 @@ class Network(NamedTuple):
 PERSON_COLUMNS = {"profiles": ["id"], "friendships": ["person_a", "person_b"], "access_log": ["by_who", "what_page"]}
 
 
+def import_tables_csv(spark: SparkSession, profiles: str, friendships: str, access_log: str, output: str) -> Network:
+    """Turn the comma-separated files of the three tables into a data folder. A restart keeps finished tables."""
+    return Network(
+        *[
+            save_table_once(read_table_csv(spark, path, name), table_path(output, name))
+            for name, path in zip(Network._fields, (profiles, friendships, access_log), strict=True)
+        ]
+    )
+
+
 def export_tables_csv(network: Network, output: str) -> dict[str, Written]:
     """Write each table as comma-separated files to `<output>/<table>`, and return the line counts.
 
@@ -59,6 +69,11 @@ def sample_network(network: Network, fraction: float = 0.1, seed: int = 0) -> Ne
     return Network(chosen, **links)
 
 
+def export_sample(network: Network, output: str, fraction: float = 0.1, seed: int = 0) -> dict[str, Written]:
+    """Export a consistent `fraction` of the network as comma-separated files, to try the reports on."""
+    return export_tables_csv(sample_network(network, fraction, seed), output)
+
+
 def purge_inactive_users(network: Network, output: str, idle_minutes: int = IDLE_MINUTES) -> Network:
     """Write a data folder without the inactive users and without any friendship or visit that names one.
 

@@ -8,7 +8,8 @@ from kithlens.graph.network import FriendGraph, friend_pairs
 from kithlens.graph.triangles import with_mutual_count
 from kithlens.model import BEFRIENDED, IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, min_per_key, sum_by
-from kithlens.operators.edges import with_ordered_ends
+from kithlens.operators.edges import dedupe_undirected, with_ordered_ends
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import running_totals
 from kithlens.storage.scratch import materialize
@@ -16,6 +17,11 @@ from kithlens.storage.scratch import materialize
 TRAFFIC_SOURCES = ("unknown", "self", "friends", "friends_of_friends", "strangers")
 
 
+def distinct_friendships(friendships: DataFrame) -> DataFrame:
+    """The row with the smallest `rel_id` of each pair of different people, and the pair's number of rows."""
+    return dedupe_undirected(friendships, "person_a", "person_b", "rel_id")
+
+
 def encode_yymmdd(rows: DataFrame, column: str) -> DataFrame:
     """Add `yymmdd`: the date in `column` as six digits."""
     return rows.withColumn("yymmdd", to_yymmdd(F.col(column)))
@@ -99,10 +105,10 @@ def friendship_upkeep(friendships: DataFrame, access_log: DataFrame, recent_minu
 
 def unconfirmed_friend_adds(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """The logged friend additions for which no friendship is stored, those with a null id included."""
-    stored = friendships.where(F.col("person_a").isNotNull() & F.col("person_b").isNotNull()).select(
+    stored = without_nulls(friendships, "person_a", "person_b").select(
         F.least("person_a", "person_b").alias("low_id"), F.greatest("person_a", "person_b").alias("high_id")
     )
-    adds = access_log.where(F.col("access_type") == BEFRIENDED).select("access_id", "by_who", "what_page", "access_time")
+    adds = access_log.where(F.col("access_type") == BEFRIENDED).drop("access_type")
     both_known = F.col("by_who").isNotNull() & F.col("what_page").isNotNull()
     low, high = F.when(both_known, F.least("by_who", "what_page")), F.greatest("by_who", "what_page")
     return adds.join(materialize(stored.distinct()), (low == F.col("low_id")) & (high == F.col("high_id")), "left_anti")
@@ -113,17 +119,16 @@ def page_traffic_sources(graph: FriendGraph, access_log: DataFrame) -> DataFrame
 
     Only the pairs that occur in the log are tested for a common friend.
     """
-    pairs = count_by(access_log.where(F.col("what_page").isNotNull()), ["by_who", "what_page"], "visits")
-    friends = graph.links.toDF("by_who", "what_page").withColumn("friends", F.lit(True))
+    pairs = count_by(without_nulls(access_log, "what_page"), ["by_who", "what_page"], "visits")
     near = (
         F.when(F.col("by_who").isNull(), "unknown")
         .when(F.col("by_who") == F.col("what_page"), "self")
-        .when(F.col("friends"), "friends")
+        .when(F.col("are_friends"), "friends")
     )
-    pairs = materialize(pairs.join(friends, ["by_who", "what_page"], "left").select(*pairs.columns, near.alias("source")))
+    pairs = materialize(graph.mark_friends(pairs, "by_who", "what_page").select(*pairs.columns, near.alias("source")))
     far = with_mutual_count(pairs.where(F.col("source").isNull()), graph, "by_who", "what_page").withColumn(
         "source", F.when(F.col("mutual_count") > 0, "friends_of_friends").otherwise("strangers")
     )
-    sourced = union_all([pairs.where(F.col("source").isNotNull()), far])
+    sourced = union_all([without_nulls(pairs, "source"), far])
     split = [F.when(F.col("source") == source, F.col("visits")).alias(f"from_{source}") for source in TRAFFIC_SOURCES]
     return sum_by(sourced.select("what_page", *split), ["what_page"])

@@ -7,6 +7,7 @@ from kithlens.functions.calendar import floor_div
 from kithlens.model import BEFRIENDED, DAY, LIKED, NOTED, REPORTED, VIEWED
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import distinct_pairs
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.ordering import running_totals, top_k_per_group
 from kithlens.operators.overlap import top_overlaps
 from kithlens.plans.activity import visitor_nationalities
@@ -19,7 +20,7 @@ def page_audience(access_log: DataFrame) -> DataFrame:
     Ties share a rank. Ranks are taken from a histogram of the visit counts, so pages are never sorted.
     """
     per_visitor = (
-        access_log.where(F.col("what_page").isNotNull())
+        without_nulls(access_log, "what_page")
         .groupBy("what_page", "by_who")
         .agg(F.count("*").alias("visits"), F.bool_or(F.col("access_type") == REPORTED).alias("reported"))
     )
@@ -80,7 +81,7 @@ def engagement_funnel(access_log: DataFrame) -> DataFrame:
 
 def trending_pages(access_log: DataFrame, min_visits: int = 10) -> DataFrame:
     """The days on which a page had at least `min_visits` visits, and more than in the whole week before."""
-    visits = access_log.where(F.col("what_page").isNotNull() & F.col("access_time").isNotNull())
+    visits = without_nulls(access_log, "what_page", "access_time")
     daily = count_by(visits.withColumn("days_ago", floor_div("access_time", DAY)), ["what_page", "days_ago"], "visits")
     week_before = Window.partitionBy("what_page").orderBy("days_ago").rangeBetween(1, 7)
     compared = daily.withColumn("week_before", F.coalesce(F.sum("visits").over(week_before), F.lit(0)))
@@ -92,6 +93,6 @@ def co_visited_pages(access_log: DataFrame, k: int = 10, min_shared: int = 3) ->
 
     The counts are exact, and crawlers count like everyone else.
     """
-    known = access_log.where(F.col("what_page").isNotNull() & F.col("by_who").isNotNull())
+    known = without_nulls(access_log, "what_page", "by_who")
     audiences = materialize(distinct_pairs(known, "what_page", "by_who").toDF("item", "tag"))
     return top_overlaps(audiences, k, min_shared).toDF("what_page", "place", "other_page", "shared_visitors")

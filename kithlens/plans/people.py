@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, count_distinct_by, min_per_key
 from kithlens.operators.edges import mirror_edges
-from kithlens.operators.filters import above_mean
+from kithlens.operators.filters import above_mean, without_nulls
 from kithlens.operators.joins import broadcast_lookup, left_join_default, multi_left_join, union_all
 from kithlens.operators.ordering import number_rows, order_by_key, top_k_per_group
 from kithlens.plans.reports import accesses_per_visitor, friends_per_person
@@ -48,7 +48,7 @@ def _figures_per_person(friendships: DataFrame, access_log: DataFrame) -> DataFr
     outgoing = F.col("end") == 0
     to_a_page = outgoing & F.col("what_page").isNotNull()
     return (
-        ends.where(F.col("id").isNotNull())
+        without_nulls(ends, "id")
         .groupBy("id")
         .agg(
             F.sum(F.when(outgoing, F.col("friendships"))).alias("friend_count"),
@@ -109,7 +109,7 @@ def hobby_type_lookup(profiles: DataFrame, hobby_list: DataFrame) -> DataFrame:
 
 def top_hobbies_per_nationality(profiles: DataFrame, k: int = 10) -> DataFrame:
     """The `k` commonest hobbies of each nationality, with their share of its users who state a hobby."""
-    stated = profiles.where(F.col("nationality").isNotNull() & F.col("hobby").isNotNull())
+    stated = without_nulls(profiles, "nationality", "hobby")
     counts = count_by(stated, ["nationality", "hobby"], "user_count")
     totals = counts.groupBy("nationality").agg(F.sum("user_count").alias("users"))
     top = top_k_per_group(counts, ["nationality"], [F.desc("user_count"), "hobby"], k)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from kithlens.graph.network import FriendGraph
 from kithlens.model import BASE_TABLES
-from kithlens.operators import edges
 from kithlens.operators.joins import union_all
 from kithlens.plans import activity, extracts, friendships, pages, people, quality, reports
 from kithlens.sources.delimited import read_table_csv
@@ -148,7 +147,7 @@ def co_visited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """One friendship row per pair of different people, with the number of rows that the pair had."""
-    return edges.dedupe_undirected(load_table(spark, data_dir, "friendships"), "person_a", "person_b", "rel_id")
+    return friendships.distinct_friendships(load_table(spark, data_dir, "friendships"))
 
 
 def friendship_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +177,8 @@ def unconfirmed_friend_adds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visits by the visitor's social distance from the owner."""
-    return friendships.page_traffic_sources(FriendGraph.load(spark, data_dir), load_table(spark, data_dir, "access_log"))
+    graph, log = FriendGraph.load(spark, data_dir), load_table(spark, data_dir, "access_log")
+    return friendships.page_traffic_sources(graph, log)
 
 
 def flag_self_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_test_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """A consistent tenth of the network exported as comma-separated files: the ids of the rows written."""
     folder = scratch_path(spark, "sample")
-    extracts.export_tables_csv(extracts.sample_network(extracts.Network.load(spark, data_dir)), folder)
+    extracts.export_sample(extracts.Network.load(spark, data_dir), folder)
     return union_all(
         read_table_csv(spark, f"{folder}/{name}", name, schema.names[:1])
         .select(F.lit(name), "*")

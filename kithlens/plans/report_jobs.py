@@ -1,4 +1,9 @@
-"""The standard reports as jobs, from comma-separated input files to tab-separated report folders."""
+"""The standard reports as jobs, from comma-separated input files to tab-separated report folders.
+
+An input is a file or a folder of files, and an output is a folder that does not exist yet. A line
+that is too short for a field that the report uses, or has a malformed number in one, fails the job.
+So does a tab inside a reported value, unless `rejects` names a folder in which to keep such rows.
+"""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -7,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithlens.model import IDLE_MINUTES
 from kithlens.plans import reports
 from kithlens.sources.delimited import read_result_tsv, read_table_csv, write_result_tsv
 from kithlens.sources.tables import small_table
@@ -76,10 +82,7 @@ def run_report(
 ) -> DataFrame:
     """Write one report to the new folder `output`, and return its rows with all their columns.
 
-    `inputs` maps table names to comma-separated files or folders, and `options` go to the report's
-    function. A line that is too short for a field the report uses, or has a malformed number in
-    one, fails the job. So does a tab inside a reported value, unless `rejects` names a folder for
-    such rows.
+    `inputs` maps table names to their files, and `options` go to the report's function.
     """
     report = REPORTS[name]
     refuse_existing(spark, output)
@@ -89,6 +92,69 @@ def run_report(
     return result
 
 
+def write_profiles_by_nationality(
+    spark: SparkSession, profiles: str, output: str, nationality: str = "American", rejects: str | None = None
+) -> DataFrame:
+    """Report the name and hobby of every user of one nationality."""
+    inputs = {"profiles": profiles}
+    return run_report(spark, "profiles_by_nationality", inputs, output, rejects, nationality=nationality)
+
+
+def write_top_pages(
+    spark: SparkSession, profiles: str, access_log: str, output: str, k: int = 10, rejects: str | None = None
+) -> DataFrame:
+    """Report the id, name and nationality of the owners of the `k` most visited pages."""
+    return run_report(spark, "top_pages", {"profiles": profiles, "access_log": access_log}, output, rejects, k=k)
+
+
+def write_nationality_counts(spark: SparkSession, profiles: str, output: str, rejects: str | None = None) -> DataFrame:
+    """Report the number of users of each nationality."""
+    return run_report(spark, "nationality_counts", {"profiles": profiles}, output, rejects)
+
+
+def write_friend_counts(
+    spark: SparkSession,
+    profiles: str,
+    friendships: str,
+    output: str,
+    strategy: str = "auto",
+    rejects: str | None = None,
+) -> DataFrame:
+    """Report every user's name and number of friends. The join `strategy` is auto, shuffle or broadcast."""
+    inputs = {"profiles": profiles, "friendships": friendships}
+    return run_report(spark, "friend_counts", inputs, output, rejects, strategy=strategy)
+
+
+def write_access_summary(
+    spark: SparkSession, profiles: str, access_log: str, output: str, rejects: str | None = None
+) -> DataFrame:
+    """Report every user's name, total visits and distinct pages visited."""
+    return run_report(spark, "access_summary", {"profiles": profiles, "access_log": access_log}, output, rejects)
+
+
+def write_unvisited_friends(spark: SparkSession, friendships: str, access_log: str, output: str) -> DataFrame:
+    """Report the ids of each user and of each friend whose page they never visited."""
+    return run_report(spark, "unvisited_friends", {"friendships": friendships, "access_log": access_log}, output)
+
+
+def write_inactive_users(
+    spark: SparkSession,
+    profiles: str,
+    access_log: str,
+    output: str,
+    idle_minutes: int = IDLE_MINUTES,
+    rejects: str | None = None,
+) -> DataFrame:
+    """Report the id and name of the users whose latest visit is more than `idle_minutes` old."""
+    inputs = {"profiles": profiles, "access_log": access_log}
+    return run_report(spark, "inactive_users", inputs, output, rejects, idle_minutes=idle_minutes)
+
+
+def write_popular_users(spark: SparkSession, friendships: str, output: str) -> DataFrame:
+    """Report the ids of the users with more friends than the average user."""
+    return run_report(spark, "popular_users", {"friendships": friendships}, output)
+
+
 def run_all_reports(spark: SparkSession, profiles: str, friendships: str, access_log: str, output: str) -> DataFrame:
     """Write every report to its own folder under `output`, then a manifest of their line counts.
 

@@ -11,7 +11,7 @@ from kithlens.functions.fields import access_report_text
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, global_mean
 from kithlens.operators.edges import degree, except_pairs, mirror_edges
-from kithlens.operators.filters import filter_above_mean, filter_equals, having_above, project
+from kithlens.operators.filters import filter_above_mean, filter_equals, having_above, project, without_nulls
 from kithlens.operators.joins import anti_join, broadcast_lookup, left_join_default, semi_join
 from kithlens.operators.ordering import top_k
 from kithlens.storage.scratch import materialize
@@ -21,7 +21,7 @@ JOIN_STRATEGIES = ("auto", "shuffle", "broadcast")
 
 def visits_per_page(access_log: DataFrame) -> DataFrame:
     """(what_page, visits) for every page in the log."""
-    return count_by(access_log.where(F.col("what_page").isNotNull()), ["what_page"], "visits")
+    return count_by(without_nulls(access_log, "what_page"), ["what_page"], "visits")
 
 
 def friends_per_person(friendships: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def friends_per_person(friendships: DataFrame) -> DataFrame:
 
 def accesses_per_visitor(access_log: DataFrame) -> DataFrame:
     """(id, total_accesses, distinct_pages) for every known visitor in the log."""
-    visitors = access_log.where(F.col("by_who").isNotNull()).groupBy(F.col("by_who").alias("id"))
+    visitors = without_nulls(access_log, "by_who").groupBy(F.col("by_who").alias("id"))
     return visitors.agg(F.count("*").alias("total_accesses"), F.count_distinct("what_page").alias("distinct_pages"))
 
 
@@ -84,7 +84,7 @@ def format_access_report(summary: DataFrame) -> DataFrame:
 
 def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """The pairs of friends in which the first never visited the second; each direction stands alone."""
-    friends = mirror_edges(friendships.dropna(subset=["person_a", "person_b"]), "person_a", "person_b")
+    friends = mirror_edges(without_nulls(friendships, "person_a", "person_b"), "person_a", "person_b")
     return except_pairs(friends, access_log.select("by_who", "what_page"))
 
 

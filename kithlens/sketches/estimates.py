@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from kithlens.functions.calendar import floor_div
 from kithlens.graph.network import FriendGraph
 from kithlens.model import DAY
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import left_join_default, multi_left_join, union_all
 from kithlens.operators.ordering import top_k
 from kithlens.operators.spans import timed_visits
 from kithlens.plans.activity import visitor_nationalities
 from kithlens.plans.reports import friends_per_person, visits_per_page
+from kithlens.sources.tables import save_table
 from kithlens.storage.scratch import materialize
 
 # A distinct-count sketch with 2^bits slots has a relative standard error of about 1 / sqrt(2^bits).
@@ -22,19 +24,20 @@ VISITOR_BITS = 13
 AUDIENCE_BITS = 15
 REACH_BITS = 10
 
+# The lengths in days of the periods that reach is reported for.
+REACH_SPANS = (1, 7, 30, 90)
+
 # The tasks' frequent-item sketches are merged in this many groups before the final merge.
 MERGE_GROUPS = 256
 
 
 def approx_distinct_pages(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
     """Each user's exact number of visits, and an estimate of their different pages from a 4 KB sketch."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("what_page", PAGE_BITS))
     visitors = (
-        access_log.where(F.col("by_who").isNotNull())
+        without_nulls(access_log, "by_who")
         .groupBy(F.col("by_who").alias("id"))
-        .agg(
-            F.count("*").alias("total_accesses"),
-            F.least(F.hll_sketch_estimate(F.hll_sketch_agg("what_page", PAGE_BITS)), F.count("what_page")).alias("approx_pages"),
-        )
+        .agg(F.count("*").alias("total_accesses"), F.least(estimate, F.count("what_page")).alias("approx_pages"))
     )
     return left_join_default(profiles.select("id"), visitors, "id", {"total_accesses": 0, "approx_pages": 0})
 
@@ -47,16 +50,26 @@ def daily_reach(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_reach(daily: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+def roll_up_reach(daily: DataFrame, spans: Sequence[int] = REACH_SPANS) -> DataFrame:
     """Visits and estimated visitors per period of each of `spans` days, from `daily_reach` rows alone."""
     periods = [F.struct(F.lit(span).alias("span_days"), floor_div("day", span).alias("period")) for span in spans]
     return (
         daily.select("*", F.inline(F.array(*periods)))
         .groupBy("nationality", "span_days", "period")
-        .agg(F.sum("visits").alias("visits"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("approx_visitors"))
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("approx_visitors"),
+        )
     )
 
 
+def approx_reach_rollup(
+    profiles: DataFrame, access_log: DataFrame, summaries: str, spans: Sequence[int] = REACH_SPANS
+) -> DataFrame:
+    """Store small daily summaries as the new table `summaries`, and count visitors per longer period from them."""
+    return roll_up_reach(save_table(daily_reach(profiles, access_log), summaries), spans)
+
+
 def approx_heavy_pages(access_log: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
     """Every page with at least `share` of all visits, and none with less than `share` - `error`.
 
@@ -67,11 +80,14 @@ def approx_heavy_pages(access_log: DataFrame, share: float = 0.002, error: float
         raise ValueError("error must lie between 0 and share")
     counters = math.ceil(4 / error)
     most_pages = min(counters, math.ceil(1 / (share - error)))
-    visits = access_log.where(F.col("what_page").isNotNull()).select("what_page")
+    visits = without_nulls(access_log, "what_page").select("what_page")
     groups = visits.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
         F.expr(f"approx_top_k_accumulate(what_page, {counters})").alias("sketch"), F.count("*").alias("visits")
     )
-    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("visits").alias("visits"))
+    # Spark cannot combine zero sketches. Grouping by a constant gives an empty log no row to try on.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("visits").alias("visits")
+    )
     pages = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_pages})")).alias("what_page", "approx_visits")
     return merged.select(pages, "visits").where(F.col("approx_visits") / F.col("visits") >= share).drop("visits")
 
@@ -84,7 +100,7 @@ def approx_activity_quantiles(
         F.count("*").alias("total_accesses"), F.min("access_time").alias("last_access")
     )
     zeros = {"friend_count": 0, "total_accesses": 0}
-    people = multi_left_join(profiles.select("id", "nationality"), [friends_per_person(friendships), visitors], "id", zeros)
+    people = multi_left_join(profiles, [friends_per_person(friendships), visitors], "id", zeros)
     values = people.unpivot("nationality", [*zeros, "last_access"], "metric", "value").where(F.col("value").isNotNull())
     summaries = values.groupBy("nationality", "metric").agg(
         F.count("*").alias("user_count"),

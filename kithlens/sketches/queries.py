@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithlens.graph.network import FriendGraph
 from kithlens.model import BASE_TABLES
 from kithlens.sketches import estimates
-from kithlens.sources.tables import load_table, load_tables, save_table
+from kithlens.sources.tables import load_table, load_tables
 from kithlens.storage.scratch import scratch_path
 
 
@@ -16,8 +16,8 @@ def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per nationality and day, week, month and quarter, from stored daily summaries."""
-    daily = estimates.daily_reach(*load_tables(spark, data_dir, "profiles", "access_log"))
-    return estimates.roll_up_reach(save_table(daily, scratch_path(spark, "daily_reach")))
+    tables = load_tables(spark, data_dir, "profiles", "access_log")
+    return estimates.approx_reach_rollup(*tables, scratch_path(spark, "daily_reach"))
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:

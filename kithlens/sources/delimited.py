@@ -99,4 +99,5 @@ def write_delimited(rows: DataFrame, path: str, sep: str, rejects: str | None =
         if written.rejected:
             rows.where(unwritable).write.parquet(rejects)
             logger.warning("%d rows do not fit the format of %s and are kept in %s", written.rejected, path, rejects)
+    logger.info("wrote %d lines to %s", written.lines, path)
     return written

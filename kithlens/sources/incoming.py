@@ -8,13 +8,21 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from kithlens.functions.fields import parse_field, split_line
 from kithlens.model import LINE_TABLES
+from kithlens.operators.filters import without_nulls
 from kithlens.sources.tables import append_missing
 
-QUARANTINE_COLUMNS = ("table_name", "line_id", "file_name", "reason", "raw_line")
+QUARANTINE_SCHEMA = (
+    StructType()
+    .add("table_name", StringType())
+    .add("line_id", LongType())
+    .add("file_name", StringType())
+    .add("reason", StringType())
+    .add("raw_line", StringType())
+)
 
 
 def check_lines(lines: DataFrame, table_name: str) -> DataFrame:
@@ -45,8 +53,8 @@ def good_lines(checked: DataFrame) -> DataFrame:
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
-    """The `QUARANTINE_COLUMNS` of the checked lines that are bad."""
-    return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """The checked lines that are bad, in the `QUARANTINE_SCHEMA`."""
+    return without_nulls(checked, "reason").select(QUARANTINE_SCHEMA.names)
 
 
 def quarantine(checked: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+import secrets
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kithlens.model import TABLES
 from kithlens.session import apply_job_defaults
 from kithlens.storage.folders import exists, publishing
 
@@ -17,8 +19,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return apply_job_defaults(spark).read.parquet(table_path(data_dir, name))
+    """One of the `TABLES` of a data folder."""
+    return apply_job_defaults(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,10 +38,17 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 def save_table_once(rows: DataFrame, path: str) -> DataFrame:
     """Like `save_table`, but keep the table that an earlier attempt of the job has finished."""
     if exists(rows.sparkSession, path):
-        return rows.sparkSession.read.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
     return save_table(rows, path)
 
 
+def append_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add `rows` to a table as new files."""
+    # Hadoop commits every finished task of its attempt number, including those that a killed job left behind.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    rows.write.mode("append").options(**attempt).partitionBy(*partition_by).parquet(path)
+
+
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the table lacks, so that a repeated or resumed call doubles none."""
     spark = rows.sparkSession
@@ -47,7 +56,7 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     if exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path)
         missing = rows.join(stored, list(keys), "left_anti").select(rows.columns)
-    missing.write.mode("append").parquet(path)
+    append_files(missing, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

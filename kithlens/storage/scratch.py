@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithlens.storage.folders import resolve
 
+_OWN_FOLDER = f"kithlens-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may do without one."""
@@ -28,9 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, under this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/kithlens-{application}/{label}-{uuid.uuid4().hex}"
+    """A path that does not exist yet, under this process's part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete what this process has put in the shared folder. Results not saved elsewhere go with it."""
+    file_system, location = resolve(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    file_system.delete(location, True)
 
 
 class ScratchTable:

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens.operators.aggregates import sum_by
-from kithlens.storage.folders import list_names, touch
+from kithlens.storage.folders import list_names, resolve, touch
+
+# A replaced version is kept for this many further commits, for the sake of readers that are still on it.
+GRACE_VERSIONS = 16
 
 
 class Versions:
@@ -21,26 +24,37 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own: dict[int, str] = {}
 
-    def committed(self) -> dict[int, str]:
-        """Each version's folder by its number, oldest first."""
+    def committed(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each version, or of each with a number below `before`, oldest first."""
         names = list_names(self.spark, f"{self.path}/_commits")
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
+        numbered = sorted((int(name.partition("-")[0]), f"{self.path}/{name}") for name in names)
+        return {number: folder for number, folder in numbered if before is None or number < before}
 
     def folders(self, before: int | None = None) -> list[str]:
-        """The folders of all versions, or of those with a number below `before`, oldest first."""
-        return [folder for number, folder in self.committed().items() if before is None or number < before]
+        """The folders of `committed`."""
+        return list(self.committed(before).values())
 
     @contextmanager
     def committing(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder that becomes version `number`, by default the next, if the block succeeds."""
         if number is None:
             number = max(self.committed(), default=-1) + 1
-        name = f"{number:010d}-{uuid.uuid4().hex}"
+        name = f"{number:08d}-{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
         if number in self.committed():
             raise FileExistsError(f"another writer has committed version {number} of {self.path}")
         touch(self.spark, f"{self.path}/_commits/{name}")
+        self._own[number] = name
+
+    def retire_own(self, before: int) -> None:
+        """Delete the versions below `before` that this very object wrote. Those of other runs stay."""
+        for number in [number for number in self._own if number < before]:
+            name = self._own.pop(number)
+            for own in (f"{self.path}/_commits/{name}", f"{self.path}/{name}"):
+                file_system, location = resolve(self.spark, own)
+                file_system.delete(location, True)
 
 
 class _Table:
@@ -48,9 +62,9 @@ class _Table:
         self.versions = Versions(spark, path)
         self.schema = schema
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self.versions.committed())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether anything has been committed, or anything before version `before`."""
+        return bool(self.versions.committed(before))
 
     def _commit(self, rows: DataFrame, number: int | None) -> None:
         # A stream that restarts offers its last batch again, under the same number.
@@ -59,10 +73,7 @@ class _Table:
                 rows.write.parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        spark = self.versions.spark
-        if not folders:
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*folders)
+        return self.versions.spark.read.schema(self.schema).parquet(*folders)
 
 
 class SnapshotTable(_Table):
@@ -71,6 +82,7 @@ class SnapshotTable(_Table):
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the contents, unless version `number` is already there."""
         self._commit(rows, number)
+        self.versions.retire_own(before=list(self.versions.committed())[-GRACE_VERSIONS - 1 :][0])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before version `before`."""
@@ -92,7 +104,7 @@ class AppendTable(_Table):
 class KeyedTable(_Table):
     """A table with one row per key, in which a version holds only the keys that changed.
 
-    Every `full_every`-th version holds the whole table, so a read merges at most that many folders.
+    The first of every `full_every` versions holds the whole table, so a read merges at most that many.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int = 16):
@@ -105,37 +117,45 @@ class KeyedTable(_Table):
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         rows = changes.withColumn("version", F.lit(number).cast("bigint"))
-        earlier = self.versions.folders(before=number)
-        if len(earlier) % self.full_every == 0:
+        earlier = self._since_full(before=number)
+        if max(earlier, default=-1) < self._series_start(number):
             if earlier:
-                rows = self._latest(rows.unionByName(self._scan(earlier[-self.full_every :])))
+                rows = self._latest(rows.unionByName(self._scan(list(earlier.values()))))
             rows = rows.where(~F.col("removed"))
         self._commit(rows, number)
+        self.versions.retire_own(before=self._series_start(number - GRACE_VERSIONS))
 
     def add(self, amounts: DataFrame, number: int) -> None:
         """Add `amounts`, which may name a key several times, to the stored numbers as version `number`."""
         stored = self.read(before=number, matching=amounts.select(self.keys).distinct())
         self.merge(sum_by(amounts.unionByName(stored), self.keys), number)
 
-    def written_by(self, number: int) -> DataFrame:
-        """The rows that version `number` holds, which include all that it changed."""
-        return self._scan([self.versions.committed()[number]]).where(~F.col("removed")).drop("removed", "version")
-
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from just before version `before`.
 
         `matching` holds values of some of the key columns; other keys are dropped before the merge.
         """
-        folders = self.versions.folders(before)
-        since_full = folders[(len(folders) - 1) // self.full_every * self.full_every :]
-        rows = self._scan(since_full)
-        if matching is not None:
+        folders = list(self._since_full(before).values())
+        rows = self._scan(folders)
+        if matching is not None and folders:
             same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
             rows = rows.alias("stored").join(matching.alias("wanted"), same_key, "left_semi")
-        if len(since_full) > 1:
+        if len(folders) > 1:
             rows = self._latest(rows).where(~F.col("removed"))
         return rows.drop("removed", "version")
 
+    def written_by(self, number: int) -> DataFrame:
+        """The rows that version `number` holds, which include all that it changed."""
+        return self._scan([self.versions.committed()[number]]).where(~F.col("removed")).drop("removed", "version")
+
+    def _series_start(self, number: int) -> int:
+        return number - number % self.full_every
+
+    def _since_full(self, before: int | None) -> dict[int, str]:
+        versions = self.versions.committed(before)
+        start = self._series_start(max(versions, default=0))
+        return {number: folder for number, folder in versions.items() if number >= start}
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in self.keys]
         return rows.groupBy(self.keys).agg(*values).select(rows.columns)

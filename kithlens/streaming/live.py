@@ -14,15 +14,19 @@ from pyspark.sql.types import StructType
 
 from kithlens.session import apply_job_defaults
 from kithlens.sources.tables import load_table, table_path
+from kithlens.storage.folders import resolve
 from kithlens.storage.scratch import ScratchTable, scratch_path
+from kithlens.storage.versions import AppendTable, KeyedTable, SnapshotTable
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there later, as a stream."""
+    """The Parquet files that are in a folder or arrive there later, as a stream. A single file will do too."""
     reader = apply_job_defaults(spark).readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    file_system, location = resolve(spark, path)
+    # A file stream takes a folder or a pattern, but not the plain name of a file.
+    return reader.parquet(f"{path}{{}}" if file_system.isFile(location) else path)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -51,24 +55,28 @@ def count_arrivals(rows: DataFrame) -> DataFrame:
 
 
 class LiveTable(ABC):
-    """A result that is brought up to date after each batch of the stream `updates`.
+    """A `result` table that is brought up to date after each batch of the stream `updates`.
 
     Its tables and the stream's checkpoint live under `folder`. Each table commits under the batch's
     number, so a job that is started again on the same folder neither loses nor doubles a batch.
     """
 
+    result: AppendTable | KeyedTable | SnapshotTable
+
     def __init__(self, updates: DataFrame, folder: str):
         self.spark = updates.sparkSession
         self.updates = updates
         self.folder = folder
+        # For rows that `apply` needs more than once; emptied after each batch.
+        self.workspace = ScratchTable(self.spark)
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
         """Commit the effect of one batch of `updates`."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last committed batch."""
+        return self.result.read()
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream. Keyword arguments are those of `DataStreamWriter.trigger`."""
@@ -82,9 +90,17 @@ class LiveTable(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def follow(self, interval: str) -> DataFrame:
+        """Process a batch every `interval` until the stream is stopped, and return the result."""
+        self.start(processingTime=interval).awaitTermination()
+        return self.read()
+
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Storing the batch runs the stateful operators exactly once, and hands it to the main
         # session, where adaptive execution is on.
         stored = ScratchTable(self.spark)
-        self.apply(stored.store(batch), number)
-        stored.discard()
+        try:
+            self.apply(stored.store(batch), number)
+        finally:
+            stored.discard()
+            self.workspace.discard()

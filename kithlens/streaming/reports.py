@@ -1,4 +1,4 @@
-"""The standard reports, kept current as their inputs arrive."""
+"""The standard reports, kept current as their inputs arrive. `profiles` is a static table throughout."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,71 +6,70 @@ from pyspark.sql import functions as F
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, min_per_key, sum_by
 from kithlens.operators.edges import mirror_edges
-from kithlens.operators.filters import above_mean
+from kithlens.operators.filters import above_mean, without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import top_k
 from kithlens.plans.reports import friends_per_person, nationality_counts, visits_per_page
-from kithlens.sources.incoming import accept_lines
-from kithlens.storage.scratch import materialize
-from kithlens.storage.versions import KeyedTable, SnapshotTable
+from kithlens.sources.incoming import QUARANTINE_SCHEMA, bad_lines, check_lines, good_lines
+from kithlens.storage.versions import AppendTable, KeyedTable, SnapshotTable
 from kithlens.streaming.live import LiveTable, count_arrivals
 
 
 class TopPages(LiveTable):
     """The `k` most visited pages with their places and owners. A page without a profile leaves a gap."""
 
-    def __init__(self, visits: DataFrame, profiles: DataFrame, folder: str, k: int = 10):
-        super().__init__(visits_per_page(visits).toDF("id", "visits"), folder)
+    LEADERS = "id bigint, place int, visits bigint"
+    RESULT = f"{LEADERS}, name string, nationality string"
+
+    def __init__(self, access_log: DataFrame, profiles: DataFrame, folder: str, k: int = 10):
+        super().__init__(visits_per_page(access_log).toDF("id", "visits"), folder)
         self.profiles = profiles.select("id", "name", "nationality")
         self.k = k
-        self.leaders = SnapshotTable(self.spark, f"{folder}/leaders", "id bigint, place int, visits bigint")
-        self.result = SnapshotTable(self.spark, f"{folder}/result", f"{self.leaders.schema}, name string, nationality string")
+        self.leaders = SnapshotTable(self.spark, f"{folder}/leaders", self.LEADERS)
+        self.result = SnapshotTable(self.spark, f"{folder}/result", self.RESULT)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Counts only grow, so the new leaders are among the old ones and the pages of this batch.
         contenders = batch.unionByName(self.leaders.read(before=number).drop("place"))
         best = top_k(contenders.groupBy("id").agg(F.max("visits").alias("visits")), "visits", self.k, "id")
         ranking = best.agg(F.sort_array(F.collect_list(F.struct(-F.col("visits"), "id", "visits"))).alias("pages"))
-        placed = ranking.select(F.posexplode("pages")).select("col.id", (F.col("pos") + 1).alias("place"), "col.visits")
-        self.leaders.replace(placed, number)
+        placed = ranking.select(F.posexplode("pages").alias("index", "page"))
+        self.leaders.replace(placed.select("page.id", (F.col("index") + 1).alias("place"), "page.visits"), number)
         self.result.replace(self.leaders.read().join(self.profiles, "id"), number)
 
-    def read(self) -> DataFrame:
-        return self.result.read()
-
 
 class AccessSummary(LiveTable):
     """Each visitor's number of visits and exact number of different pages."""
 
-    def __init__(self, visits: DataFrame, folder: str):
+    RESULT = "by_who bigint, total_accesses bigint, distinct_pages bigint"
+
+    def __init__(self, access_log: DataFrame, folder: str):
         # Every visit counts under its page and, once, under a null page that stands for all pages.
         pages = F.explode(F.array_distinct(F.array("what_page", F.lit(None)))).alias("what_page")
-        super().__init__(count_arrivals(visits.where(F.col("by_who").isNotNull()).select("by_who", pages)), folder)
-        schema = "by_who bigint, total_accesses bigint, distinct_pages bigint"
-        self.result = KeyedTable(self.spark, f"{folder}/result", schema, ["by_who"])
+        super().__init__(count_arrivals(without_nulls(access_log, "by_who").select("by_who", pages)), folder)
+        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["by_who"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        totals = batch.where(F.col("what_page").isNull()).select("by_who", F.col("arrivals").alias("total_accesses"))
-        new_pages = count_by(batch.dropna().where("is_new"), ["by_who"], "distinct_pages")
+        all_pages = F.col("what_page").isNull()
+        totals = batch.where(all_pages).select("by_who", F.col("arrivals").alias("total_accesses"))
+        new_pages = count_by(batch.where(~all_pages & F.col("is_new")), ["by_who"], "distinct_pages")
         known_pages = self.result.read(before=number, matching=totals.select("by_who")).drop("total_accesses")
         self.result.merge(sum_by(union_all([totals, new_pages, known_pages]), ["by_who"]), number)
 
-    def read(self) -> DataFrame:
-        return self.result.read()
-
 
 class InactiveUsers(LiveTable):
     """The users idle for more than `idle_minutes` by the stream's clock, the most recent time in any row."""
 
-    def __init__(self, visits: DataFrame, profiles: DataFrame, folder: str, idle_minutes: int = IDLE_MINUTES):
+    RESULT = "id bigint, name string, last_access bigint, idle_for bigint"
+
+    def __init__(self, access_log: DataFrame, profiles: DataFrame, folder: str, idle_minutes: int = IDLE_MINUTES):
         # Unknown visitors stay in as one group, because their rows move the clock too.
-        timed = visits.where(F.col("access_time").isNotNull()).withColumnRenamed("by_who", "id")
+        timed = without_nulls(access_log, "access_time").withColumnRenamed("by_who", "id")
         super().__init__(min_per_key(timed, ["id"], "access_time", "last_access"), folder)
         self.profiles = profiles.select("id", "name")
         self.idle_minutes = idle_minutes
         self.latest = KeyedTable(self.spark, f"{folder}/latest", "id bigint, last_access bigint", ["id"])
-        schema = "id bigint, name string, last_access bigint, idle_for bigint"
-        self.result = SnapshotTable(self.spark, f"{folder}/result", schema)
+        self.result = SnapshotTable(self.spark, f"{folder}/result", self.RESULT)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.latest.merge(batch, number)
@@ -78,65 +77,63 @@ class InactiveUsers(LiveTable):
         idle = latest.withColumn("idle_for", F.col("last_access") - latest.agg(F.min("last_access")).scalar())
         self.result.replace(self.profiles.join(idle.where(F.col("idle_for") > self.idle_minutes), "id"), number)
 
-    def read(self) -> DataFrame:
-        return self.result.read()
-
 
 class PopularUsers(LiveTable):
     """Everyone's friend count, and whether it is above the mean, which can rise past them."""
 
+    COUNTS = "id bigint, friend_count bigint"
+
     def __init__(self, friendships: DataFrame, folder: str):
         super().__init__(friends_per_person(friendships), folder)
-        self.counts = KeyedTable(self.spark, f"{folder}/counts", "id bigint, friend_count bigint", ["id"])
-        self.result = SnapshotTable(self.spark, f"{folder}/result", "id bigint, friend_count bigint, is_popular boolean")
+        self.counts = KeyedTable(self.spark, f"{folder}/counts", self.COUNTS, ["id"])
+        self.result = SnapshotTable(self.spark, f"{folder}/result", f"{self.COUNTS}, is_popular boolean")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.counts.merge(batch, number)
         counts = self.counts.read()
         self.result.replace(counts.withColumn("is_popular", above_mean(counts, "friend_count")), number)
 
-    def read(self) -> DataFrame:
-        return self.result.read()
-
 
 class UnvisitedFriends(LiveTable):
     """The pairs of friends in which the first has not visited the second, whichever stream is ahead."""
 
-    def __init__(self, friendships: DataFrame, visits: DataFrame, folder: str):
+    def __init__(self, friendships: DataFrame, access_log: DataFrame, folder: str):
         pair = ["user_id", "friend_id"]
-        events = union_all(
-            [
-                mirror_edges(friendships, "person_a", "person_b").withColumn("visit", F.lit(False)),
-                visits.select("by_who", "what_page").toDF(*pair).withColumn("visit", F.lit(True)),
-            ]
+        friends = mirror_edges(friendships, "person_a", "person_b").withColumn("visit", F.lit(False))
+        visits = access_log.select("by_who", "what_page").toDF(*pair).withColumn("visit", F.lit(True))
+        known = (
+            without_nulls(union_all([friends, visits]), *pair)
+            .groupBy(pair)
+            .agg(F.bool_or(~F.col("visit")).alias("friends"), F.bool_or("visit").alias("visited"))
         )
-        known = events.dropna().groupBy(pair).agg(F.bool_and("visit").alias("strangers"), F.bool_or("visit").alias("removed"))
-        super().__init__(known.where(~F.col("strangers")).drop("strangers"), folder)
+        super().__init__(known.where("friends").drop("friends"), folder)
         self.result = KeyedTable(self.spark, f"{folder}/result", "user_id bigint, friend_id bigint", pair)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.result.merge(batch, number)
-
-    def read(self) -> DataFrame:
-        return self.result.read()
+        self.result.merge(batch.withColumnRenamed("visited", "removed"), number)
 
 
 class NationalityCounts(LiveTable):
     """Users per nationality as profile lines move them. The highest `line_id` wins, in any arrival order."""
 
+    CHANGED = "id bigint, nationality string, line_id bigint"
+
     def __init__(self, profile_lines: DataFrame, profiles: DataFrame, folder: str):
-        super().__init__(profile_lines, folder)
+        super().__init__(check_lines(profile_lines, "profile_lines"), folder)
         self.profiles = profiles.select("id", "nationality")
-        self.changed = KeyedTable(self.spark, f"{folder}/changed", "id bigint, nationality string, line_id bigint", ["id"])
+        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA.toDDL())
+        self.changed = KeyedTable(self.spark, f"{folder}/changed", self.CHANGED, ["id"])
         self.result = SnapshotTable(self.spark, f"{folder}/result", "nationality string, user_count bigint")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines = accept_lines(batch, "profile_lines", f"{self.folder}/quarantine").select("id", "nationality", "line_id")
-        moves = materialize(self._moves(lines, number))
+        self.quarantine.append(bad_lines(batch), number)
+        moves = self.workspace.store(self._moves(good_lines(batch).select("id", "nationality", "line_id"), number))
         self.changed.merge(moves.select("id", "new.*"), number)
-        before = self.result.read(before=number) if number else nationality_counts(self.profiles)
+
+        started = self.result.exists(before=number)
+        before = self.result.read(before=number) if started else nationality_counts(self.profiles)
         arrivals = moves.select("new.nationality", F.lit(1).alias("user_count"))
-        departures = moves.where(F.col("old").isNotNull()).select("old.nationality", F.lit(-1).alias("user_count"))
+        departures = without_nulls(moves, "old").select("old.nationality", F.lit(-1).alias("user_count"))
         counts = sum_by(union_all([before, arrivals, departures]), ["nationality"])
         self.result.replace(counts.where(F.col("user_count") > 0), number)
 
@@ -150,6 +147,3 @@ class NationalityCounts(LiveTable):
             .groupBy("id")
             .agg(F.max(F.when(F.col("known"), entry)).alias("old"), F.max(entry).alias("new"))
         )
-
-    def read(self) -> DataFrame:
-        return self.result.read()

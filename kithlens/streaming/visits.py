@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from kithlens.functions.calendar import floor_div
 from kithlens.model import ACCESS_LOG, DAY, REPORTED, SESSION_GAP
 from kithlens.operators.aggregates import count_by, min_per_key, sum_by
+from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.spans import activity_spans, number_sessions, timed_visits
 from kithlens.plans.activity import visitor_nationalities
-from kithlens.sources.incoming import QUARANTINE_COLUMNS, bad_lines, check_lines, good_lines
-from kithlens.storage.scratch import materialize
+from kithlens.sources.incoming import QUARANTINE_SCHEMA, bad_lines, check_lines, good_lines
 from kithlens.storage.versions import AppendTable, KeyedTable
 from kithlens.streaming.live import LiveTable, count_arrivals
 
@@ -19,57 +19,58 @@ class AccessIngest(LiveTable):
     """Arriving visit lines as a typed table with each different row once; bad lines are quarantined."""
 
     def __init__(self, access_lines: DataFrame, folder: str):
+        # A good line is known by its typed values alone, and a bad one by where it came from.
         good = F.col("reason").isNull()
         lines = check_lines(access_lines, "access_lines").select(
             *[F.when(good, F.col(name)).alias(name) for name in ACCESS_LOG.names],
-            *[F.when(~good, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS],
+            *[F.when(~good, F.col(name)).alias(name) for name in QUARANTINE_SCHEMA.names],
         )
         super().__init__(count_arrivals(lines).where("is_new"), folder)
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", lines.select(*QUARANTINE_COLUMNS).schema.toDDL())
+        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA.toDDL())
         self.result = AppendTable(self.spark, f"{folder}/result", ACCESS_LOG.toDDL())
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.quarantine.append(bad_lines(batch), number)
         self.result.append(good_lines(batch).select(ACCESS_LOG.names), number)
 
-    def read(self) -> DataFrame:
-        return self.result.read()
-
 
 class TrafficWindows(LiveTable):
     """Visits and reports per visitor nationality in windows of `length` minutes, one every `slide`."""
 
-    def __init__(self, visits: DataFrame, profiles: DataFrame, folder: str, length: int = DAY, slide: int = 360):
+    RESULT = "window_from bigint, nationality string, visits bigint, reports bigint"
+
+    def __init__(self, access_log: DataFrame, profiles: DataFrame, folder: str, length: int = DAY, slide: int = 360):
         if length % slide:
             raise ValueError("the window length must be a multiple of the slide")
-        timed = visits.where(F.col("access_time").isNotNull())
-        reported = (F.col("access_type") == REPORTED).alias("reported")
-        super().__init__(timed.select("by_who", floor_div("access_time", slide).alias("pane"), reported), folder)
+        visits = without_nulls(access_log, "access_time").select(
+            "by_who",
+            floor_div("access_time", slide).alias("pane"),
+            F.lit(1).alias("visits"),
+            (F.col("access_type") == REPORTED).cast("int").alias("reports"),
+        )
+        super().__init__(visits, folder)
         self.nationalities = visitor_nationalities(profiles)
         self.length, self.slide = length, slide
-        schema = "window_from bigint, nationality string, visits bigint, reports bigint"
-        self.result = KeyedTable(self.spark, f"{folder}/result", schema, ["window_from", "nationality"])
+        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["window_from", "nationality"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Visits are reduced to one row per pane and nationality before they are copied into windows.
-        visitors = batch.groupBy("by_who", "pane").agg(F.count("*").alias("visits"), F.count_if("reported").alias("reports"))
-        panes = sum_by(visitors.join(self.nationalities, "by_who", "left").drop("by_who"), ["pane", "nationality"])
+        visitors = sum_by(batch, ["by_who", "pane"]).join(self.nationalities, "by_who", "left")
+        panes = self.workspace.store(sum_by(visitors.drop("by_who"), ["pane", "nationality"]))
         last_start = F.col("pane") * self.slide
         starts = F.sequence(last_start - (self.length - self.slide), last_start, F.lit(self.slide))
-        self.result.add(materialize(panes).withColumn("window_from", F.explode(starts)).drop("pane"), number)
-
-    def read(self) -> DataFrame:
-        return self.result.read()
+        self.result.add(panes.withColumn("window_from", F.explode(starts)).drop("pane"), number)
 
 
 class VisitSessions(LiveTable):
     """Each visitor's sessions. A late visit extends a session or joins two, and replaces what was there."""
 
-    def __init__(self, visits: DataFrame, folder: str, gap: int = SESSION_GAP):
-        super().__init__(timed_visits(visits).select("by_who", "access_time"), folder)
+    RESULT = "by_who bigint, start_time bigint, end_time bigint, visits bigint"
+
+    def __init__(self, access_log: DataFrame, folder: str, gap: int = SESSION_GAP):
+        super().__init__(timed_visits(access_log).select("by_who", "access_time"), folder)
         self.gap = gap
-        schema = "by_who bigint, start_time bigint, end_time bigint, visits bigint"
-        self.result = KeyedTable(self.spark, f"{folder}/result", schema, ["by_who", "start_time"])
+        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["by_who", "start_time"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         stored = self.result.read(before=number, matching=batch.select("by_who").distinct())
@@ -90,73 +91,66 @@ class VisitSessions(LiveTable):
         absorbed = numbered.where(~F.col("is_new") & ~F.col("opens")).select(key).join(touched, key, "left_anti")
         self.result.merge(union_all([touched, absorbed.withColumn("removed", F.lit(True))]), number)
 
-    def read(self) -> DataFrame:
-        return self.result.read()
-
 
 class VisitBursts(LiveTable):
     """Visitors who touch at least `min_pages` different pages within one slot of `slot_minutes`.
 
-    The table `alerts` gets one row per burst, in the batch that reaches the limit. `read` gives
-    each burst's count so far.
+    The result has each burst's count so far. The table `alerts` gets one row per burst, in the
+    batch that reaches the limit.
     """
 
-    def __init__(self, visits: DataFrame, folder: str, slot_minutes: int = 10, min_pages: int = 15):
+    RESULT = "by_who bigint, slot_from bigint, distinct_pages bigint"
+    SLOT = ["by_who", "slot_from"]
+
+    def __init__(self, access_log: DataFrame, folder: str, slot_minutes: int = 10, min_pages: int = 15):
         slot_from = (floor_div("access_time", slot_minutes) * slot_minutes).alias("slot_from")
-        touches = count_arrivals(visits.select("by_who", slot_from, "what_page").dropna())
-        super().__init__(touches.where("is_new").select("by_who", "slot_from"), folder)
+        touches = without_nulls(timed_visits(access_log), "what_page").select("by_who", slot_from, "what_page")
+        super().__init__(count_arrivals(touches).where("is_new").select(self.SLOT), folder)
         self.min_pages = min_pages
-        schema = "by_who bigint, slot_from bigint, distinct_pages bigint"
-        self.counts = KeyedTable(self.spark, f"{folder}/counts", schema, ["by_who", "slot_from"])
-        self.alerts = AppendTable(self.spark, f"{folder}/alerts", f"{schema}, batch bigint")
+        self.counts = KeyedTable(self.spark, f"{folder}/counts", self.RESULT, self.SLOT)
+        self.alerts = AppendTable(self.spark, f"{folder}/alerts", f"{self.RESULT}, batch bigint")
+        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, self.SLOT)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        slot = self.counts.keys
-        self.counts.add(count_by(batch, slot, "distinct_pages"), number)
-        bursts = self._bursts(self.counts.written_by(number)).join(self.alerts.read(before=number), slot, "left_anti")
-        self.alerts.append(bursts.select(*slot, "distinct_pages", F.lit(number).cast("bigint").alias("batch")), number)
-
-    def read(self) -> DataFrame:
-        return self._bursts(self.counts.read(matching=self.alerts.read().select(self.counts.keys)))
-
-    def _bursts(self, counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("distinct_pages") >= self.min_pages)
+        self.counts.add(count_by(batch, self.SLOT, "distinct_pages"), number)
+        bursts = self.counts.written_by(number).where(F.col("distinct_pages") >= self.min_pages)
+        unreported = bursts.join(self.result.read(before=number), self.SLOT, "left_anti")
+        self.alerts.append(unreported.withColumn("batch", F.lit(number).cast("bigint")), number)
+        self.result.merge(bursts, number)
 
 
 class ReturnVisits(LiveTable):
     """Visits that the page's owner answers by visiting back 1 to `limit` minutes later, with the soonest reply."""
 
-    def __init__(self, visits: DataFrame, folder: str, limit: int = 60):
-        between_two = timed_visits(visits).where(F.col("by_who") != F.col("what_page"))
+    SEEN = "access_id bigint, by_who bigint, what_page bigint, access_time bigint"
+    RESULT = "access_id bigint, by_who bigint, what_page bigint, reply_id bigint, delay bigint"
+
+    def __init__(self, access_log: DataFrame, folder: str, limit: int = 60):
+        between_two = timed_visits(access_log).where(F.col("by_who") != F.col("what_page"))
         super().__init__(between_two.drop("access_type"), folder)
         self.limit = limit
-        visit = "access_id bigint, by_who bigint, what_page bigint"
-        self.seen = AppendTable(self.spark, f"{folder}/seen", f"{visit}, access_time bigint")
-        self.result = KeyedTable(self.spark, f"{folder}/result", f"{visit}, reply_id bigint, delay bigint", ["access_id"])
+        self.seen = AppendTable(self.spark, f"{folder}/seen", self.SEEN)
+        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["access_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.seen.append(batch, number)
-        earlier = self.seen.read(before=number)
-        found = materialize(self._answered(batch, self.seen.read()).unionByName(self._answered(earlier, batch)))
+        matches = [self._answered(batch, self.seen.read()), self._answered(self.seen.read(before=number), batch)]
+        found = self.workspace.store(union_all(matches))
         stored = self.result.read(before=number, matching=found.select("access_id").distinct())
         soonest = F.min(F.struct("delay", "reply_id")).alias("reply")
         best = found.unionByName(stored).groupBy("access_id", "by_who", "what_page").agg(soonest)
         self.result.merge(best.select("access_id", "by_who", "what_page", "reply.*"), number)
 
     def _answered(self, visits: DataFrame, replies: DataFrame) -> DataFrame:
-        """Match on the two people and a stretch of `limit` minutes, each of which holds one reply at most."""
-        swapped = replies.select("what_page", "by_who", "access_time", "access_id").toDF(
-            "by_who", "what_page", "reply_time", "reply_id"
-        )
+        """Match on the two people and on a stretch of `limit` minutes, with one reply per minute at most."""
+        pair = ["by_who", "what_page"]
+        first = min_per_key(replies, ["what_page", "by_who", "access_time"], "access_id")
         stretch = floor_div("reply_time", self.limit)
-        first = min_per_key(swapped, ["by_who", "what_page", "reply_time"], "reply_id", "reply_id")
+        swapped = first.toDF(*pair, "reply_time", "reply_id")
         return (
             visits.withColumn("stretch", floor_div("access_time", self.limit))
-            .join(first.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))), ["by_who", "what_page", "stretch"])
+            .join(swapped.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))), [*pair, "stretch"])
             .withColumn("delay", F.col("access_time") - F.col("reply_time"))
             .where(F.col("delay").between(1, self.limit))
-            .select("access_id", "by_who", "what_page", "reply_id", "delay")
+            .select("access_id", *pair, "reply_id", "delay")
         )
-
-    def read(self) -> DataFrame:
-        return self.result.read()
