@@ -44,6 +44,7 @@ JOBS: dict[str, Callable] = {
     "refresh_access_summary": visit_loads.refresh_access_summary,
     # Data quality
     "table_audit": quality.table_audit,
+    "clean_profiles": quality.clean_profiles,
     "flag_self_references": quality.self_references,
     "dedupe_undirected": friendships.distinct_friendships,
     "friendship_dates": friendships.friendship_dates,
@@ -67,6 +68,7 @@ JOBS: dict[str, Callable] = {
     "engagement_funnel": pages.engagement_funnel,
     "trending_pages": pages.trending_pages,
     "co_visited_pages": pages.co_visited_pages,
+    "next_pages": pages.next_pages,
     # Friendships
     "mean_friend_count": reports.mean_friend_count,
     "friendship_growth": friendships.friendship_growth,
@@ -81,6 +83,7 @@ JOBS: dict[str, Callable] = {
     "mutual_friends": triangles.mutual_friends,
     "clustering_coefficients": triangles.clustering_coefficients,
     "friend_components": components.friend_components,
+    "duplicate_accounts": components.duplicate_accounts,
     "visit_strong_components": components.visit_strong_components,
     "page_influence": influence.page_influence,
     "degrees_of_separation": paths.degrees_of_separation,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_bits
 from kithlens.graph.links import LinkIndex
+from kithlens.graph.neighbours import similar_users
 from kithlens.graph.network import FriendGraph, visit_links
 from kithlens.operators.edges import edge_ends, mirror_edges, with_ordered_ends
 from kithlens.operators.joins import union_all
@@ -17,7 +18,26 @@ STEPS_BEFORE_SHORTCUTS = 8
 
 
 def friend_components(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
-    """Everyone with a profile or a friend, with the smallest id and the size of their connected group.
+    """Everyone with a profile or a friend, with the smallest id and the size of their connected group."""
+    everyone = component_labels(graph).join(profiles.select("id"), "id", "full")
+    return name_groups(everyone.withColumn("label", F.coalesce("label", "id")), "component")
+
+
+def duplicate_accounts(graph: FriendGraph, profiles: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """Accounts that may belong to one person, in groups linked by largely the same friends.
+
+    A group's `main_account` is its smallest id, and `same_name` is whether a member bears that one's name.
+    """
+    similar = FriendGraph(similar_users(graph, min_similarity=min_similarity))
+    members = name_groups(component_labels(similar), "group").toDF("id", "main_account", "accounts")
+    names = profiles.select("id", "name")
+    named = members.join(names, "id", "left").join(names.toDF("main_account", "main_name"), "main_account", "left")
+    same_name = F.coalesce(F.col("name") == F.col("main_name"), F.lit(False))
+    return named.select("id", "name", "main_account", "accounts", same_name.alias("same_name"))
+
+
+def component_labels(graph: FriendGraph) -> DataFrame:
+    """(id, label), where two people have the same label exactly if a chain of friends links them.
 
     Each step merges every node into the first of its neighbourhood in a fresh random order. That
     shrinks any graph by a constant factor, so even a long chain takes logarithmically many steps.
@@ -40,8 +60,7 @@ def friend_components(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     for leaders in reversed(merges):
         followed = leaders.join(labels.toDF("label", "final"), "label", "left")
         labels = materialize(followed.select("id", F.coalesce("final", "label").alias("label")))
-    everyone = labels.join(profiles.select("id"), "id", "full")
-    return name_groups(everyone.withColumn("label", F.coalesce("label", "id")), "component")
+    return labels
 
 
 def visit_strong_components(access_log: DataFrame) -> DataFrame:

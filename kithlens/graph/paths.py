@@ -29,36 +29,46 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
     return graph.degrees.join(levels.read(), "id", "left").select("id", "hops", "via")
 
 
-def friendship_brokers(graph: FriendGraph, origins: int = 64, seed: int = 0) -> DataFrame:
+def friendship_brokers(graph: FriendGraph, origins: int = 48, seed: int = 0) -> DataFrame:
     """Everyone's betweenness, the number of shortest chains between others that pass through them, and rank.
 
     Chains are followed over the whole graph from `origins` random people and scaled up, which is
-    unbiased, and exact when `origins` covers everyone. A person's credit for a chain grows with their
-    distance from its origin, so that the friends of an origin are not overrated (linear scaling of
-    Brandes' method). `chain_share` is betweenness as a share of all pairs of other people.
+    unbiased, and exact when `origins` covers everyone. `chain_share` is betweenness as a share of
+    all pairs of other people.
     """
-    key = ["origin", "id"]
     chosen = graph.degrees.orderBy(draw_bits(seed, "origin", "id")).limit(origins)
     start = chosen.select(F.col("id").alias("origin"), "id", F.lit(1.0).alias("chains"))
-    credits = ScratchParts(graph.spark)
     with graph.link_index() as index:
-        levels = _breadth_first(index, start, key, F.sum("chains").alias("chains")).parts
-        farther = credits.add(levels[-1].withColumn("credit", F.lit(0.0)))
-        weight = F.col("chains") * F.col("hops")
-        for level in reversed(levels[1:-1]):
-            owed = index.follow(farther.select(*key, ((1 + F.col("credit")) / weight).alias("owed")))
-            received = sum_by(owed.select("origin", F.col("target").alias("id"), "owed"), key)
-            credited = left_join_default(level, received, key, {"owed": 0.0})
-            farther = credits.add(credited.withColumn("credit", weight * F.col("owed")).drop("owed"))
+        levels = _breadth_first(index, start, ["origin", "id"], F.sum("chains").alias("chains"))
+        credits = _credit_chains(index, levels.parts)
 
     people = graph.degrees.count()
     scale = max(1.0, people / origins)
-    totals = credits.read().groupBy("id").agg(F.round(F.sum("credit") * scale, 6).alias("betweenness"))
+    totals = credits.groupBy("id").agg(F.round(F.sum("credit") * scale, 6).alias("betweenness"))
     scored = left_join_default(graph.degrees, totals, "id", {"betweenness": 0.0})
     scored = scored.withColumn("chain_share", F.col("betweenness") / max(1.0, (people - 1) * (people - 2) / 2))
     return number_rows(scored, [F.desc("betweenness"), "id"], "broker_rank")
 
 
+def _credit_chains(index: LinkIndex, levels: Sequence[DataFrame]) -> DataFrame:
+    """(id, credit) per origin, handed back from the farthest level to the nearest as in Brandes' method.
+
+    Along a chain, credit rises evenly from 0 for the first go-between to 1 for the last, and a sole
+    go-between gets a half. Both directions of a chain then add up to 1 for each, while nobody is
+    overrated for being the friend of an origin.
+    """
+    key, hops = ["origin", "id"], F.col("hops")
+    passed_back = F.when(hops > 2, 1 / (hops - 2) / F.col("chains") + F.col("owed")).otherwise(0.5 / F.col("chains"))
+    settled = ScratchParts(levels[0].sparkSession)
+    farther = settled.add(levels[-1].withColumn("owed", F.lit(0.0)))
+    for level in reversed(levels[1:-1]):
+        sent = index.follow(farther.select(*key, passed_back.alias("owed")))
+        received = sum_by(sent.select("origin", F.col("target").alias("id"), "owed"), key)
+        farther = settled.add(left_join_default(level, received, key, {"owed": 0.0}))
+    credit = F.greatest(hops - 1, F.lit(1)) * F.col("chains") * F.col("owed")
+    return settled.read().select("id", credit.alias("credit"))
+
+
 def _breadth_first(index: LinkIndex, start: DataFrame, key: Sequence[str], carried: Column) -> ScratchParts:
     """One part per number of `hops` from `start`, the last one empty. `carried` aggregates what arrives."""
     levels = ScratchParts(start.sparkSession)

@@ -37,6 +37,11 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.friend_components(FriendGraph.load(spark, data_dir), load_table(spark, data_dir, "profiles"))
 
 
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts that have largely the same friends, each with its main account."""
+    return components.duplicate_accounts(FriendGraph.load(spark, data_dir), load_table(spark, data_dir, "profiles"))
+
+
 def visit_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in which everyone reaches everyone else through chains of visits."""
     return components.visit_strong_components(load_table(spark, data_dir, "access_log"))

@@ -55,7 +55,7 @@ def segment_users(access_log: DataFrame, folder: str, segments: int = 5, restart
     return assigned
 
 
-def score_unusual_visitors(graph: FriendGraph, access_log: DataFrame, folder: str, threshold: float = 4.0) -> DataFrame:
+def score_unusual_visitors(graph: FriendGraph, access_log: DataFrame, folder: str, threshold: float = 6.0) -> DataFrame:
     """Each visitor's tell-tale counts, and a `score` of how far they lie above normal, in standard deviations.
 
     Normal is the median and spread of each signal over all visitors, which a few abusers cannot
@@ -78,12 +78,11 @@ def score_unusual_visitors(graph: FriendGraph, access_log: DataFrame, folder: st
 
 
 def _signals() -> dict[str, Column]:
-    """Crawlers reach far beyond their friends; spammers write to strangers, and do so in bursts."""
-    familiar = F.log1p(F.col("visits") - F.col("stranger_pages"))
+    """Crawlers visit a lot and seldom return to a page; spammers write to strangers, and do so in bursts."""
     return {
-        "reach": F.log1p("stranger_pages"),
-        "roaming": F.log1p("stranger_pages") - familiar,
-        "cold_contact": F.log1p(F.col("strangers_contacted") ** 2 / F.col("visits")),
+        "volume": F.log1p("visits"),
+        "roaming": F.log1p(F.col("stranger_pages") ** 2 / F.col("visits")),
+        "cold_contact": F.log1p("strangers_contacted"),
         "burst": F.log1p("largest_burst"),
     }
 

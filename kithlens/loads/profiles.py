@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithlens.model import PROFILES
 from kithlens.operators.joins import union_all
-from kithlens.operators.ordering import slice_in_order
+from kithlens.operators.ordering import slice_in_order, with_previous
 from kithlens.sources.incoming import accept_lines
 from kithlens.sources.tables import append_missing
 from kithlens.storage.versions import SnapshotTable
@@ -71,13 +71,7 @@ def profile_history(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     run = ["id", "slice"]
     within, across = Window.partitionBy(run).orderBy("slice_row"), Window.partitionBy("id").orderBy("slice")
 
-    endings = entries.groupBy(run).agg(F.max_by("profile", "slice_row").alias("last"))
-    handed_over = endings.select(*run, F.lag("last").over(across).alias("handed_over"))
-    versions = (
-        entries.join(handed_over, run)
-        .withColumn("before", F.coalesce(F.lag("profile").over(within), "handed_over"))
-        .where(~F.col("profile").eqNullSafe(F.col("before")))
-    )
+    versions = with_previous(entries, "id", "profile", "before").where(~F.col("profile").eqNullSafe(F.col("before")))
     runs = versions.groupBy(run).agg(F.count("*").alias("versions"), F.min("line_id").alias("first_line"))
     surroundings = runs.select(
         *run,

@@ -42,6 +42,19 @@ def slice_in_order(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ordered.withColumns({"slice": F.spark_partition_id(), "slice_row": slice_row}))
 
 
+def with_previous(sliced: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """Add the non-null `column` of the row before with the same `key`, to slices ordered by `key` first.
+
+    This is `lag` for groups of any size: the window stays within a slice, and one row per group
+    and slice carries the last value across each cut.
+    """
+    run = [key, "slice"]
+    endings = sliced.groupBy(run).agg(F.max_by(column, "slice_row").alias("last"))
+    handed_over = endings.select(*run, F.lag("last").over(Window.partitionBy(key).orderBy("slice")).alias(name))
+    before = F.lag(column).over(Window.partitionBy(run).orderBy("slice_row"))
+    return sliced.join(handed_over, run).withColumn(name, F.coalesce(before, name))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position, from 1, in the `order` of the whole table."""
     sliced = _with_earlier_slices(slice_in_order(rows, order), {name: F.count("*")})

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
-from kithlens.model import BEFRIENDED, DAY, LIKED, NOTED, REPORTED, VIEWED
+from kithlens.model import BEFRIENDED, DAY, LIKED, NOTED, REPORTED, SESSION_GAP, VIEWED
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import distinct_pairs
 from kithlens.operators.filters import without_nulls
-from kithlens.operators.ordering import running_totals, top_k_per_group
+from kithlens.operators.ordering import running_totals, slice_in_order, top_k_per_group, with_previous
 from kithlens.operators.overlap import top_overlaps
 from kithlens.plans.activity import visitor_nationalities
 from kithlens.storage.scratch import materialize
@@ -96,3 +96,22 @@ def co_visited_pages(access_log: DataFrame, k: int = 10, min_shared: int = 3) ->
     known = without_nulls(access_log, "what_page", "by_who")
     audiences = materialize(distinct_pairs(known, "what_page", "by_who").toDF("item", "tag"))
     return top_overlaps(audiences, k, min_shared).toDF("what_page", "place", "other_page", "shared_visitors")
+
+
+def next_pages(access_log: DataFrame, k: int = 5, gap: int = SESSION_GAP) -> DataFrame:
+    """For every page, the `k` others that visitors most often go to next within a session, and how often.
+
+    Visits in the same minute are taken in order of access id. Repeated rows change nothing.
+    """
+    visits = without_nulls(access_log, "by_who", "what_page", "access_time").select(
+        "by_who", "access_id", F.struct("what_page", "access_time").alias("visit")
+    )
+    ordered = slice_in_order(visits.distinct(), ["by_who", F.desc("visit.access_time"), "access_id"])
+    moves = (
+        with_previous(ordered, "by_who", "visit", "before")
+        .where(F.col("before.access_time") - F.col("visit.access_time") <= gap)
+        .select("before.what_page", F.col("visit.what_page").alias("next_page"))
+        .where(F.col("what_page") != F.col("next_page"))
+    )
+    top = top_k_per_group(count_by(moves, moves.columns, "moves"), ["what_page"], [F.desc("moves"), "next_page"], k)
+    return top.select("what_page", "place", "next_page", "moves")

@@ -1,4 +1,4 @@
-"""Checks of the base tables against the rules of their schemas."""
+"""Checks of the base tables against the rules of their schemas, and repairs of the profiles."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,10 +7,32 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.model import MAX_ACCESS_TIME, MAX_COUNTRY_CODE
+from kithlens.model import MAX_ACCESS_TIME, MAX_COUNTRY_CODE, PROFILES
 from kithlens.operators.edges import flag_self_references
 from kithlens.operators.joins import broadcast_lookup, union_all
 
+# What people type to leave a field blank, in lower case.
+PLACEHOLDERS = ("", "n/a")
+
+
+def clean_profiles(profiles: DataFrame, nationality_list: DataFrame, hobby_list: DataFrame) -> DataFrame:
+    """The profiles with variant spellings merged, so that reports no longer split one group in several.
+
+    White space is tidied, and placeholders and impossible country codes become null. A nationality
+    or hobby that differs from a list entry only in case, spacing or Unicode form becomes that
+    entry. `repaired` tells whether anything changed.
+    """
+    code = F.col("country_code")
+    rows = profiles.withColumn("stated", F.struct(PROFILES.names)).withColumns(
+        {"name": _tidy("name"), "country_code": F.when(code.between(1, MAX_COUNTRY_CODE), code)}
+    )
+    for column, words in _word_lists(nationality_list, hobby_list).items():
+        spelling = F.collate(_tidy(column), "UNICODE_CI").alias("spelling")
+        entries = words.groupBy(spelling).agg(F.min(column).alias("entry"))
+        matched = broadcast_lookup(rows.select("*", spelling), entries, "spelling", {})
+        rows = matched.withColumn(column, F.coalesce("entry", _tidy(column))).drop("spelling", "entry")
+    return rows.select(*PROFILES.names, (F.struct(PROFILES.names) != F.col("stated")).alias("repaired"))
+
 
 def self_references(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """Every friendship and visit, marked by whether it links a person to themselves."""
@@ -43,15 +65,24 @@ def table_audit(
     )
 
 
+def _tidy(column: str) -> Column:
+    text = F.trim(F.regexp_replace(column, r"[\s\p{Z}]+", " "))
+    return F.when(~F.lower(text).isin(*PLACEHOLDERS), text)
+
+
+def _word_lists(nationality_list: DataFrame, hobby_list: DataFrame) -> dict[str, DataFrame]:
+    """The allowed values of two columns of the profiles, each under that column's name."""
+    return {"nationality": nationality_list, "hobby": hobby_list.select(F.col("hobby_name").alias("hobby"))}
+
+
 def _audit_profiles(profiles: DataFrame, nationality_list: DataFrame, hobby_list: DataFrame) -> DataFrame:
     failures = {
         "null_field": _rows_with_nulls(profiles),
         "bad_country_code": F.count_if(~F.col("country_code").between(1, MAX_COUNTRY_CODE)),
     }
-    word_lists = {"nationality": nationality_list.select("nationality"), "hobby": hobby_list.select("hobby_name")}
-    for column, words in word_lists.items():
+    for column, words in _word_lists(nationality_list, hobby_list).items():
         listed = f"{column}_listed"
-        known = words.toDF(column).distinct().withColumn(listed, F.lit(True))
+        known = words.distinct().withColumn(listed, F.lit(True))
         profiles = broadcast_lookup(profiles, known, column, {listed: False})
         failures[f"unknown_{column}"] = F.count_if(F.col(column).isNotNull() & ~F.col(listed))
     return _count_failures(profiles, "profiles", failures)

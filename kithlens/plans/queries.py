@@ -145,6 +145,11 @@ def co_visited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.co_visited_pages(load_table(spark, data_dir, "access_log"))
 
 
+def next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the five others that visitors most often go to next."""
+    return pages.next_pages(load_table(spark, data_dir, "access_log"))
+
+
 def dedupe_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
     """One friendship row per pair of different people, with the number of rows that the pair had."""
     return friendships.distinct_friendships(load_table(spark, data_dir, "friendships"))
@@ -191,6 +196,11 @@ def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_audit(*load_tables(spark, data_dir, *BASE_TABLES, "nationality_list", "hobby_list"))
 
 
+def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles with nationalities and hobbies spelled as in the word lists."""
+    return quality.clean_profiles(*load_tables(spark, data_dir, "profiles", "nationality_list", "hobby_list"))
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base tables exported as comma-separated files: one row per line in those files."""
     folder = scratch_path(spark, "export")

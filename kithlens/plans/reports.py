@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from kithlens.functions.fields import access_report_text
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, global_mean
-from kithlens.operators.edges import degree, except_pairs, mirror_edges
+from kithlens.operators.edges import degree
 from kithlens.operators.filters import filter_above_mean, filter_equals, having_above, project, without_nulls
-from kithlens.operators.joins import anti_join, broadcast_lookup, left_join_default, semi_join
+from kithlens.operators.joins import anti_join, broadcast_lookup, left_join_default, semi_join, union_all
 from kithlens.operators.ordering import top_k
 from kithlens.storage.scratch import materialize
 
@@ -82,10 +82,34 @@ def format_access_report(summary: DataFrame) -> DataFrame:
     return summary.withColumn("report", access_report_text(F.col("total_accesses"), F.col("distinct_pages")))
 
 
+def friend_visits(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+    """(user_id, friend_id, visited) once for each direction of each friendship; works on streams too.
+
+    Both tables meet in one aggregation per unordered pair. That merges the copies of a hot pair
+    before the shuffle, and leaves doubling the friendships until after it.
+    """
+    friends = friendships.select(F.col("person_a").alias("by_who"), F.col("person_b").alias("what_page"))
+    visits = access_log.select("by_who", "what_page", F.lit(True).alias("visit"))
+    rows = without_nulls(union_all([friends.withColumn("visit", F.lit(False)), visits]), "by_who", "what_page")
+    visit, upward = F.col("visit"), F.col("by_who") <= F.col("what_page")
+    low, high = F.least("by_who", "what_page").alias("low_id"), F.greatest("by_who", "what_page").alias("high_id")
+    pairs = rows.groupBy(low, high).agg(
+        F.bool_or(~visit).alias("friends"),
+        F.bool_or(visit & upward).alias("by_low"),
+        F.bool_or(visit & ~upward).alias("by_high"),
+    )
+    up = F.col("up")
+    directions = pairs.where("friends").withColumn("up", F.explode(F.lit([True, False])))
+    return directions.where(up | (F.col("low_id") != F.col("high_id"))).select(
+        F.when(up, F.col("low_id")).otherwise(F.col("high_id")).alias("user_id"),
+        F.when(up, F.col("high_id")).otherwise(F.col("low_id")).alias("friend_id"),
+        F.when(up, F.col("by_low")).otherwise(F.col("by_high")).alias("visited"),
+    )
+
+
 def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """The pairs of friends in which the first never visited the second; each direction stands alone."""
-    friends = mirror_edges(without_nulls(friendships, "person_a", "person_b"), "person_a", "person_b")
-    return except_pairs(friends, access_log.select("by_who", "what_page"))
+    return friend_visits(friendships, access_log).where(~F.col("visited")).drop("visited")
 
 
 def inactive_users(

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithlens.storage.folders import resolve
 
-_OWN_FOLDER = f"kithlens-{uuid.uuid4().hex}"
+# The folder that this process has made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,14 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, under this process's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    """A path that does not exist yet, under this process's own part of the shared folder."""
+    shared = shared_folder(spark)
+    own = _own_folders.setdefault(shared, f"{shared}/kithlens-{uuid.uuid4().hex}")
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Delete what this process has put in the shared folder. Results not saved elsewhere go with it."""
-    file_system, location = resolve(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
-    file_system.delete(location, True)
+    while _own_folders:
+        _, own = _own_folders.popitem()
+        file_system, location = resolve(spark, own)
+        file_system.delete(location, True)
 
 
 class ScratchTable:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, min_per_key, sum_by
-from kithlens.operators.edges import mirror_edges
 from kithlens.operators.filters import above_mean, without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import top_k
-from kithlens.plans.reports import friends_per_person, nationality_counts, visits_per_page
+from kithlens.plans.reports import friend_visits, friends_per_person, nationality_counts, visits_per_page
 from kithlens.sources.incoming import QUARANTINE_SCHEMA, bad_lines, check_lines, good_lines
 from kithlens.storage.versions import AppendTable, KeyedTable, SnapshotTable
 from kithlens.streaming.live import LiveTable, count_arrivals
@@ -97,17 +96,11 @@ class PopularUsers(LiveTable):
 class UnvisitedFriends(LiveTable):
     """The pairs of friends in which the first has not visited the second, whichever stream is ahead."""
 
+    RESULT = "user_id bigint, friend_id bigint"
+
     def __init__(self, friendships: DataFrame, access_log: DataFrame, folder: str):
-        pair = ["user_id", "friend_id"]
-        friends = mirror_edges(friendships, "person_a", "person_b").withColumn("visit", F.lit(False))
-        visits = access_log.select("by_who", "what_page").toDF(*pair).withColumn("visit", F.lit(True))
-        known = (
-            without_nulls(union_all([friends, visits]), *pair)
-            .groupBy(pair)
-            .agg(F.bool_or(~F.col("visit")).alias("friends"), F.bool_or("visit").alias("visited"))
-        )
-        super().__init__(known.where("friends").drop("friends"), folder)
-        self.result = KeyedTable(self.spark, f"{folder}/result", "user_id bigint, friend_id bigint", pair)
+        super().__init__(friend_visits(friendships, access_log), folder)
+        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["user_id", "friend_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.result.merge(batch.withColumnRenamed("visited", "removed"), number)

@@ -134,22 +134,33 @@ class ReturnVisits(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.seen.append(batch, number)
-        matches = [self._answered(batch, self.seen.read()), self._answered(self.seen.read(before=number), batch)]
-        found = self.workspace.store(union_all(matches))
+        # Only rows that have a counterpart in the other direction take part; the rest is just scanned.
+        earlier = self._with_counterpart(self.seen.read(before=number), batch)
+        nearby = self.workspace.store(earlier).unionByName(batch)
+        found = self.workspace.store(self._answered(nearby))
         stored = self.result.read(before=number, matching=found.select("access_id").distinct())
         soonest = F.min(F.struct("delay", "reply_id")).alias("reply")
         best = found.unionByName(stored).groupBy("access_id", "by_who", "what_page").agg(soonest)
         self.result.merge(best.select("access_id", "by_who", "what_page", "reply.*"), number)
 
-    def _answered(self, visits: DataFrame, replies: DataFrame) -> DataFrame:
+    def _with_counterpart(self, visits: DataFrame, others: DataFrame) -> DataFrame:
+        """The `visits` whose page's owner visits back in `others`, within `limit` of the span of those visits."""
+        spans = others.groupBy(F.col("what_page").alias("visitor"), F.col("by_who").alias("owner")).agg(
+            (F.min("access_time") - self.limit).alias("latest"), (F.max("access_time") + self.limit).alias("earliest")
+        )
+        same_people = (F.col("by_who") == F.col("visitor")) & (F.col("what_page") == F.col("owner"))
+        in_span = F.col("access_time").between(F.col("latest"), F.col("earliest"))
+        return visits.join(self.workspace.store(spans), same_people & in_span, "left_semi")
+
+    def _answered(self, visits: DataFrame) -> DataFrame:
         """Match on the two people and on a stretch of `limit` minutes, with one reply per minute at most."""
         pair = ["by_who", "what_page"]
-        first = min_per_key(replies, ["what_page", "by_who", "access_time"], "access_id")
+        first = min_per_key(visits, ["what_page", "by_who", "access_time"], "access_id")
         stretch = floor_div("reply_time", self.limit)
-        swapped = first.toDF(*pair, "reply_time", "reply_id")
+        replies = first.toDF(*pair, "reply_time", "reply_id")
         return (
             visits.withColumn("stretch", floor_div("access_time", self.limit))
-            .join(swapped.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))), [*pair, "stretch"])
+            .join(replies.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))), [*pair, "stretch"])
             .withColumn("delay", F.col("access_time") - F.col("reply_time"))
             .where(F.col("delay").between(1, self.limit))
             .select("access_id", *pair, "reply_id", "delay")

@@ -12,11 +12,11 @@ FIRST_ID = 9_000_000
 _PROFILES = [
     (A, ' "Quoted ', "American", 0, "back\\slash"),
     (B, None, "American", None, None),
-    (C, "NULL", "American ", 51, "Kite mending"),
-    (D, "#Zoë", None, -1, "Kite mending"),
-    (E, "\U0001f600", "Ａmerican", 50, "x" * 20_000),
-    (SMALLEST, "～", "\U0001f600", 1, "Kite mending"),
-    (LARGEST, "Zoë", "american", 1, " "),
+    (C, "NULL", "American ", 51, "Kite\u00a0mending"),
+    (D, "#Zoe\u0308", None, -1, "Kite mending"),
+    (E, "\U0001f600", "\uff21merican", 50, "x" * 20_000),
+    (SMALLEST, "\uff5e", "\U0001f600", 1, "Kite mending"),
+    (LARGEST, "Zo\u00eb", "american", 1, " "),
 ]
 
 _FRIENDSHIPS = [
@@ -29,7 +29,7 @@ _FRIENDSHIPS = [
     (D, None, "101", "Friend"),
     (None, D, " 10101", "Friend"),
     (None, None, "1234567", "Friend"),
-    (D, GHOST, "٢٣٠١٠١", "Friend"),
+    (D, GHOST, "\u0662\u0663\u0660\u0661\u0660\u0661", "Friend"),
     (GHOST, LARGEST, "111230", "Relative"),
     (LARGEST, SMALLEST, "231301", "Relative"),
     (E, E, "0", "Other"),
@@ -65,14 +65,14 @@ _VISITS = [
 ]
 
 _BROKEN = [None, "", "   ", "\t", ",,,,", ",,,,,", "1,2,3", "1\t2\t3\t4\t5", '1,"2,2",3,4,5']
-_BAD_IDS = ["+1", " 1", "1 ", "1.0", "1e3", "-", "﻿1", "١", "1\n", str(2**63)]
+_BAD_IDS = ["+1", " 1", "1 ", "1.0", "1e3", "-", "\ufeff1", "\u0661", "1\n", str(2**63)]
 
 _PROFILE_LINES = [
     f"{A},,,,",
     f"00{B},,American,,",
     f"{C},NULL,Welsh,1,Chess",
     f"{C},NULL,Welsh,01,Chess",
-    f"{C},NULL,American ,51,Kite mending",
+    f"{C},NULL,American ,51,Kite\u00a0mending",
     f"{GHOST},New,Lone,-0,",
     f"{GHOST},New,,-0,",
     f"{D},Too large,Welsh,{2**31},Chess",

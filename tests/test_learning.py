@@ -207,7 +207,7 @@ def test_planted_crawlers_and_spammers_stand_out(spark, medium_dir, tmp_path):
     scores = behaviour.score_unusual_visitors(FriendGraph.of(network.friendships), log, str(tmp_path))
     result = scores.toPandas().set_index("by_who")
     assert result.is_unusual[[crawler, spammer]].all()
-    assert result.main_signal[crawler] in ("reach", "roaming")
+    assert result.main_signal[crawler] == "roaming"
     assert result.main_signal[spammer] in ("burst", "cold_contact")
     assert result.is_unusual.mean() < 0.02
 

@@ -66,8 +66,8 @@ def test_a_malformed_saved_count_fails_the_join(village, tmp_path, line):
 
 def test_a_vocabulary_is_picked_by_header_and_keeps_repeats_and_spaces(spark, tmp_path):
     path = tmp_path / "hobbies.csv"
-    path.write_text('Type,Hobby-name\nx,Chess \ny,Chess \nx,"Say ""hi"", wave"\nx,#a\\ b\n', encoding="utf-8")
-    entries = [("Chess ",), ("Chess ",), ('Say "hi", wave',), ("#a\\ b",)]
+    path.write_text('Type,Hobby-name\nx,Chess \ny,Chess \nx,"Say ""hi"", wave"\nx,#a\\\u00a0b\n', encoding="utf-8")
+    entries = [("Chess ",), ("Chess ",), ('Say "hi", wave',), ("#a\\\u00a0b",)]
     words = read_vocabulary(spark, str(path), "Hobby-name")
     assert bag(words) == bag(entries)
     write_vocabulary(words.repartition(2), str(tmp_path / "copy"))
