@@ -9,6 +9,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from kithlens.catalog import JOBS
@@ -64,8 +65,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session(options.master, dict(options.conf)) as spark:
         try:
             run(spark, options)
-        except (FileExistsError, ValueError) as error:
-            raise SystemExit(f"kithlens {options.job}: {error}") from error
+        except (FileExistsError, ValueError, AnalysisException, SparkRuntimeException) as error:
+            # These come from bad options or bad input, and their first line says which.
+            raise SystemExit(f"kithlens {options.job}: {error}".splitlines()[0]) from error
         finally:
             clear_scratch(spark)
 

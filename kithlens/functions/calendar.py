@@ -9,6 +9,8 @@ CENTURY_PIVOT = 70
 
 def floor_div(value: Column | str, divisor: int) -> Column:
     """`value` over a positive `divisor`, rounded down; exact for all 64-bit integers, negative ones too."""
+    if divisor < 1:
+        raise ValueError(f"a period must have a positive length, not {divisor}")
     value = F.col(value) if isinstance(value, str) else value
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 

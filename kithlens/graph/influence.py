@@ -17,7 +17,7 @@ from kithlens.storage.scratch import ScratchTable, materialize
 MEMORY = 8
 
 
-def page_influence(access_log: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_influence(access_log: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Everyone's PageRank `score`, with links weighted by visits and self-visits aside. Scores add up to 1.
 
     People who visit nobody spread their score evenly. That only scales the solution, so the job

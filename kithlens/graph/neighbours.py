@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import with_mutual_count
 from kithlens.operators.aggregates import count_by
-from kithlens.operators.overlap import HUB_SIZE, shared_tag_counts, top_overlaps
+from kithlens.operators.overlap import HUB_SIZE, top_overlaps
 from kithlens.storage.scratch import materialize
 
 
@@ -37,40 +37,54 @@ def similar_users(
 
     This is a prefix filter, which misses no pair: with everyone's friends ordered from least to
     best connected, two similar people must have one in common near the start of both lists. So
-    people are matched on those rare friends only, and a friend whom many have is never a key.
+    people are matched on those rare friends only, and the few matches that could qualify are counted.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     links = materialize(_sized_links(graph).where(F.col("friends") >= min_friends))
-    cuts = materialize(_rare_friend_cuts(links, min_similarity))
-    rare = links.join(cuts, "id").where(F.col("friend_size") <= F.col("cut"))
-    tagged = materialize(rare.select(F.col("id").alias("item"), F.col("friend").alias("tag"), "friends", "cut", "rest"))
-    matched = shared_tag_counts(tagged, ["friends", "cut", "rest"], hub_size)
-
-    # Common friends up to the lower cut are all counted; any others are in that person's rest.
-    uncounted = F.when(F.col("cut") <= F.col("other_cut"), F.col("rest")).otherwise(F.col("other_rest"))
-    at_most = F.least(F.col("shared") + uncounted, F.col("friends"), F.col("other_friends"))
-    both = F.col("friends") + F.col("other_friends")
-    candidates = matched.where(at_most / (both - at_most) >= min_similarity).select(
-        F.col("item").alias("low_id"), F.col("other").alias("high_id"), both.alias("both")
+    cuts = materialize(_prefix_cuts(links, min_similarity, hub_size))
+    rare = materialize(links.join(cuts, "id").where(F.col("friend_size") <= F.col("as_larger.cut")))
+    smaller = rare.where(F.col("friend_size") <= F.col("as_smaller.cut")).select(
+        "friend", F.struct("friends", "id", "as_smaller.*").alias("a")
     )
-    counted = with_mutual_count(candidates, graph, "low_id", "high_id", hub_size)
+    larger = rare.select("friend", F.struct("friends", "id", "as_larger.*").alias("b"))
+    a, b = F.col("a"), F.col("b")
+    matches = (
+        larger.join(smaller, "friend")
+        .where((a["id"] != b["id"]) & (a < b) & (a["friends"] / b["friends"] >= min_similarity))
+        .select(
+            F.least("a.id", "b.id").alias("low_id"),
+            F.greatest("a.id", "b.id").alias("high_id"),
+            (a["friends"] + b["friends"]).alias("both"),
+            # Common friends up to the lower cut are all matched; any others are in that person's rest.
+            F.when(a["cut"] <= b["cut"], a["rest"]).otherwise(b["rest"]).alias("unmatched"),
+        )
+    )
+    at_most = F.col("n") + F.col("unmatched")
+    candidates = count_by(matches, matches.columns).where(at_most / F.col("both") >= _least_share(min_similarity) / 2)
+    counted = with_mutual_count(candidates.drop("n", "unmatched"), graph, "low_id", "high_id", hub_size)
     similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
     return counted.where(similarity >= min_similarity).select("low_id", "high_id", similarity.alias("similarity"))
 
 
-def _rare_friend_cuts(links: DataFrame, min_similarity: float) -> DataFrame:
-    """(id, cut, rest): a person's friends with more than `cut` friends are too few, `rest`, for a match alone.
+def _least_share(min_similarity: float) -> float:
+    """The share of their mean friend count that two similar people have in common, less room for rounding."""
+    return 2 * min_similarity / (1 + min_similarity) * (1 - 1e-12)
+
+
+def _prefix_cuts(links: DataFrame, min_similarity: float, hub_size: int) -> DataFrame:
+    """(id, as_larger, as_smaller): where a person's prefix ends when they are the larger or smaller of a pair.
 
+    A prefix holds the friends with at most `cut` friends, and leaves out a `rest` too small for a
+    match. The smaller person can do with a shorter one, which is used where it keeps a hub out.
     The window runs over a histogram of friend counts, which has at most 2 sqrt(M) rows for M pairs.
     """
-    histogram = count_by(links, ["id", "friends", "friend_size"])
     so_far = F.sum("n").over(Window.partitionBy("id").orderBy("friend_size"))
-    return (
-        histogram.withColumn("rest", F.col("friends") - so_far)
-        .where(F.col("rest") / F.col("friends") < min_similarity)
-        .groupBy("id")
-        .agg(F.min("friend_size").alias("cut"), F.max("rest").alias("rest"))
+    histogram = count_by(links, ["id", "friends", "friend_size"]).withColumn("rest", F.col("friends") - so_far)
+    prefix, left_out = F.struct(F.col("friend_size").alias("cut"), "rest"), F.col("rest") / F.col("friends")
+    long, short = (F.min(F.when(left_out < share, prefix)) for share in (min_similarity, _least_share(min_similarity)))
+    return histogram.groupBy("id").agg(
+        long.alias("as_larger"), F.when(long["cut"] <= hub_size, long).otherwise(short).alias("as_smaller")
     )
 
 

@@ -10,8 +10,6 @@ bit mask of its hubs instead, and an item's best partners come from two places:
   made once per mask, and only its head is handed to the items.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +40,13 @@ def top_overlaps(
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    large = _large_tags(tagged, hub_size)
+    large = materialize(count_by(tagged, ["tag"], "size").where(F.col("size") > hub_size))
     hubs = [row.tag for row in top_k(large, "size", MAX_HUBS, "tag").collect()]
     bits = small_table(tagged.sparkSession, [(tag, 1 << i) for i, tag in enumerate(hubs)], "tag bigint, bit bigint")
     masks = materialize(tagged.join(F.broadcast(bits), "tag").groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
     ordinary = left_join_default(tagged.where(~F.col("tag").isin(hubs)), masks, "item", {"mask": 0})
-    pairs = (
-        _count_shared(ordinary, ["mask"], large, hub_size)
-        .select("item", "other", (F.col("shared") + _common_hubs()).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    pairs = _ordinary_partners(ordinary, large, hub_size).where(F.col("shared") >= min_shared)
     backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     candidates = _allowed(pairs, excluded).select(F.inline(F.array(F.struct("item", "other"), backward)), "shared")
     if len(hubs) >= min_shared:
@@ -61,32 +55,24 @@ def top_overlaps(
     return _best(candidates, "item", k).select("item", "place", "other", "shared")
 
 
-def shared_tag_counts(tagged: DataFrame, carried: Sequence[str] = (), tile_size: int = HUB_SIZE) -> DataFrame:
-    """(item, other, shared) for all items with a common tag, the smaller id first; for inputs without hubs.
+def _ordinary_partners(tagged: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
+    """(item, other, shared) for the items with a common tag in `tagged`, the smaller id first.
 
-    The `carried` columns describe an item, and come back for both: as they are and as `other_<name>`.
+    They are counted from lists of about `tile_size` items at most; a `large` tag is cut into several.
     """
-    return _count_shared(tagged, carried, _large_tags(tagged, tile_size), tile_size)
-
-
-def _large_tags(tagged: DataFrame, limit: int) -> DataFrame:
-    return materialize(count_by(tagged, ["tag"], "size").where(F.col("size") > limit))
-
-
-def _count_shared(tagged: DataFrame, carried: Sequence[str], large: DataFrame, tile_size: int) -> DataFrame:
-    """Count pairs from lists of about `tile_size` items at most. A large tag is cut into several lists."""
     spread = shuffle_partitions(tagged.sparkSession)
-    members = F.collect_list(F.struct("item", *carried))
-    small = tagged.join(large, "tag", "left_anti").repartition(spread, "tag").groupBy("tag")
-    tiles = small.agg(members.alias("items")).select("items", F.col("items").alias("others"))
-    if not large.isEmpty():
-        part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
-        parts = tagged.join(large, "tag").groupBy("tag", part.alias("part")).agg(members.alias("items"))
-        crossed = parts.join(parts.toDF("tag", "other_part", "others"), "tag")
-        tiles = tiles.union(crossed.repartition(spread, "tag", "part", "other_part").select("items", "others"))
-    others = ["other", *[f"other_{name}" for name in carried]]
-    pairs = tiles.select(F.inline("items"), "others").select("item", *carried, F.inline("others").alias(*others))
-    return count_by(pairs.where(F.col("item") < F.col("other")), pairs.columns, "shared")
+    members = F.collect_list(F.struct("item", "mask")).alias("items")
+    whole = tagged.join(large, "tag", "left_anti").repartition(spread, "tag").groupBy("tag").agg(members)
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
+    parts = tagged.join(large, "tag").groupBy("tag", part.alias("part")).agg(members)
+    cut = parts.join(parts.toDF("tag", "other_part", "others"), "tag").repartition(spread, "tag", "part", "other_part")
+    pairs = (
+        union_all([whole.withColumn("others", F.col("items")), cut])
+        .select(F.inline("items"), "others")
+        .select("item", "mask", F.inline("others").alias("other", "other_mask"))
+        .where(F.col("item") < F.col("other"))
+    )
+    return pairs.groupBy("item", "other").agg((F.count("*") + F.max(_common_hubs())).alias("shared"))
 
 
 def _hub_partners(masks: DataFrame, hubs: int, k: int, min_shared: int, excluded: DataFrame | None) -> DataFrame:

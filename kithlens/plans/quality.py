@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.model import MAX_ACCESS_TIME, MAX_COUNTRY_CODE, PROFILES
-from kithlens.operators.edges import flag_self_references
+from kithlens.operators.edges import edge_ends, flag_self_references
 from kithlens.operators.joins import broadcast_lookup, union_all
+from kithlens.storage.scratch import materialize
 
 # What people type to leave a field blank, in lower case.
 PLACEHOLDERS = ("", "n/a")
@@ -103,16 +104,18 @@ def _audit_access_log(access_log: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _check_links(links: DataFrame, ids: DataFrame, a: str, b: str) -> tuple[DataFrame, dict[str, Column]]:
-    """The rules that both tables of links share, and the rows joined to what those rules need."""
+    """The rules that both tables of links share, and the rows joined to what those rules need.
+
+    Ids without a profile are normally few, and then the links meet them without being shuffled.
+    """
+    unknown = materialize(edge_ends(links, a, b).distinct().join(ids, "id", "left_anti"))
     rows = links
-    dangling = []
     for end in (a, b):
-        rows = rows.join(ids.toDF(f"{end}_profile"), F.col(end) == F.col(f"{end}_profile"), "left")
-        dangling.append(F.col(end).isNotNull() & F.col(f"{end}_profile").isNull())
+        rows = rows.join(unknown.toDF(f"unknown_{end}"), F.col(end) == F.col(f"unknown_{end}"), "left")
     return rows, {
         "null_field": _rows_with_nulls(links),
         "self_reference": F.count_if(F.col(a) == F.col(b)),
-        "unknown_person": F.count_if(reduce(or_, dangling)),
+        "unknown_person": F.count(F.coalesce(f"unknown_{a}", f"unknown_{b}")),
     }
 
 

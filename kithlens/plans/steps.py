@@ -14,7 +14,7 @@ from kithlens.operators.joins import multi_left_join, semi_join
 from kithlens.operators.ordering import top_k
 from kithlens.plans import reports
 from kithlens.plans.friendships import encode_yymmdd, friendship_dates
-from kithlens.sources.delimited import read_result_tsv, read_table_csv, write_result_tsv, write_table_csv
+from kithlens.sources.delimited import write_result_tsv, write_table_csv
 from kithlens.sources.tables import load_table, load_tables
 from kithlens.storage.scratch import scratch_path
 
@@ -132,22 +132,8 @@ def exported_friendship_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{folder}/files").toDF("line")
 
 
-def reimported_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log as a receiver of its comma-separated export gets it."""
-    folder = scratch_path(spark, "export")
-    write_table_csv(load_table(spark, data_dir, "access_log"), f"{folder}/files", f"{folder}/rejected")
-    return read_table_csv(spark, f"{folder}/files", "access_log")
-
-
 def saved_access_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the access report once it is written as tab-separated files."""
     folder = scratch_path(spark, "report")
     write_result_tsv(access_report_lines(spark, data_dir), f"{folder}/files", f"{folder}/rejected")
     return spark.read.text(f"{folder}/files").toDF("line")
-
-
-def saved_page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits per page as a later job gets them from their saved tab-separated result."""
-    folder = scratch_path(spark, "page_visits")
-    write_result_tsv(reports.visits_per_page(load_table(spark, data_dir, "access_log")), folder)
-    return read_result_tsv(spark, folder, "what_page bigint not null, visits bigint not null")

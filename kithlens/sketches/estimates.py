@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kithlens.functions.calendar import floor_div
 from kithlens.graph.network import FriendGraph
 from kithlens.model import DAY
+from kithlens.operators.aggregates import count_by
 from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import left_join_default, multi_left_join, union_all
 from kithlens.operators.ordering import top_k
@@ -44,9 +45,11 @@ def approx_distinct_pages(profiles: DataFrame, access_log: DataFrame) -> DataFra
 
 def daily_reach(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
     """Per visitor nationality and day, the exact `visits` and a sketch of the `visitors` of at most 8 KB."""
-    visits = timed_visits(access_log).join(visitor_nationalities(profiles), "by_who", "left")
-    return visits.groupBy("nationality", floor_div("access_time", DAY).alias("day")).agg(
-        F.count("*").alias("visits"), F.hll_sketch_agg("by_who", VISITOR_BITS).alias("visitors")
+    days = count_by(timed_visits(access_log).withColumn("day", floor_div("access_time", DAY)), ["by_who", "day"])
+    return (
+        days.join(visitor_nationalities(profiles), "by_who", "left")
+        .groupBy("nationality", "day")
+        .agg(F.sum("n").alias("visits"), F.hll_sketch_agg("by_who", VISITOR_BITS).alias("visitors"))
     )
 
 

@@ -99,6 +99,12 @@ def test_friends_of_the_same_celebrities_are_not_paired_up(spark):
     )
 
 
+def test_people_who_share_only_celebrities_are_not_compared(spark):
+    friends = "explode(array(0L, 1L, 2L, -2 * id, -2 * id - 1)) AS low_id"
+    graph = FriendGraph(spark.range(3, 60_000).selectExpr(friends, "id AS high_id"))
+    assert bag(neighbours.similar_users(graph)) == bag([(0, 1, 1.0), (0, 2, 1.0), (1, 2, 1.0)])
+
+
 def test_a_link_index_spreads_a_hub_and_is_not_shuffled_again(spark):
     links = materialize(spark.range(4000).selectExpr("if(id % 2 = 0, 0, id) AS source", "id AS target"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), LinkIndex(links, 100) as index:
