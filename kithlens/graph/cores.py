@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.graph.network import FriendGraph
+from kithlens.operators.aggregates import sum_by
 from kithlens.operators.joins import union_all
 from kithlens.storage.scratch import ScratchTable
 
@@ -20,28 +21,25 @@ def friend_core_numbers(graph: FriendGraph) -> DataFrame:
     is_top = F.col("level") == F.col("core")
     fell = is_top & (F.col("core") < F.col("previous"))
     with graph.link_index() as index:
-        histograms = graph.degrees.select("id", F.col("friends").alias("level"), F.col("friends").alias("core"))
-        news = index.follow(graph.degrees).select("target", "friends", F.lit(1))
+        histograms = graph.degrees.selectExpr("id", "friends AS level", "0 AS n", "friends AS core")
+        news = index.follow(graph.degrees).selectExpr("target", "friends", "1")
         while True:
-            bars = union_all([histograms.drop("previous"), news.toDF("id", "level", "n")])
+            bars = union_all([histograms.drop("previous"), sum_by(news.toDF("id", "level", "n"), ["id", "level"])])
             histograms = table.store(_lower_estimates(bars), fell=F.count_if(fell))
             if not table.metrics["fell"]:
                 break
-            moves = index.follow(histograms.where(fell).select("id", "previous", "core"))
-            news = moves.select("target", F.stack(F.lit(2), "previous", F.lit(-1), "core", F.lit(1)))
+            news = index.follow(histograms.where(fell)).selectExpr("target", "stack(2, previous, -1, core, 1)")
     return graph.degrees.join(histograms.where(is_top).select("id", F.col("core").alias("core_number")), "id")
 
 
 def _lower_estimates(bars: DataFrame) -> DataFrame:
-    """Add up (id, level, n) bars, take each person's new `core` from them, and fold higher levels into it."""
+    """Take each person's new `core` from their (id, level, n) bars, and fold the higher levels into it."""
     from_top = Window.partitionBy("id").orderBy(F.desc("level"))
     person = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        bars.groupBy("id", "level")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.max("core").alias("core"))
-        .withColumn("supported", F.least("level", F.sum("n").over(from_top)))
+        bars.withColumn("supported", F.least("level", F.sum("n").over(from_top)))
         .withColumns({"previous": F.max("core").over(person), "core": F.max("supported").over(person)})
         .groupBy("id", F.least("level", "core").alias("level"), "core", "previous")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 0)
+        .where("n > 0")
     )

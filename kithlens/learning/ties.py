@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_fraction
 from kithlens.functions.fields import fingerprint
-from kithlens.graph.neighbours import friend_suggestions
 from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import mutual_friends
 from kithlens.learning.models import accuracies, saved_margins, saved_probability, train_logistic, write_quality
@@ -14,6 +13,7 @@ from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import with_ordered_ends
 from kithlens.operators.joins import left_join_default
 from kithlens.operators.ordering import top_k_per_group
+from kithlens.operators.overlap import overlap_candidates
 from kithlens.storage.scratch import materialize
 
 PAIR = ["low_id", "high_id"]
@@ -22,8 +22,8 @@ LIKENESSES = ["same_surname", "same_nationality", "same_hobby"]
 # The share of known pairs that training hides and learns to find again.
 HIDDEN_SHARE = 0.1
 
-# The model ranks this many times k people: those with most mutual friends.
-POOL_FACTOR = 3
+# The model ranks the people who have at least this many friends in common with a person.
+MIN_MUTUAL = 2
 
 
 def with_likenesses(pairs: DataFrame, profiles: DataFrame, a: str, b: str) -> DataFrame:
@@ -48,9 +48,10 @@ def predict_friendships(
     train_logistic(_friend_candidates(practice, profiles, k), _link_features(), F.col("hit"), folder)
 
     scored = _friend_candidates(pairs, profiles, k).withColumn("score", saved_probability(_link_features(), folder))
-    scored = materialize(scored.select("user_id", "candidate_id", "score", "mutual_place", "hit"))
+    scored = materialize(scored.select("user_id", "candidate_id", "score", "mutual_count", "hit"))
     chosen = materialize(top_k_per_group(scored, ["user_id"], [F.desc("score"), "candidate_id"], k))
-    hits = [picks.where("hit").count() for picks in (chosen, scored.where(F.col("mutual_place") <= k))]
+    by_mutual_friends = top_k_per_group(scored, ["user_id"], [F.desc("mutual_count"), "candidate_id"], k)
+    hits = [picks.where("hit").count() for picks in (chosen, by_mutual_friends)]
     write_quality(profiles.sparkSession, folder, {"hits": hits})
     return chosen.select("user_id", "place", "candidate_id", "score")
 
@@ -58,8 +59,8 @@ def predict_friendships(
 def _friend_candidates(pairs: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """Candidates and their features from the pairs that are not `hidden`; `hit` marks the hidden ones."""
     graph = FriendGraph(pairs.where(~F.col("hidden")))
-    pool = friend_suggestions(graph, POOL_FACTOR * k).toDF("user_id", "mutual_place", "candidate_id", "mutual_count")
-    sized = graph.with_degrees(pool, "user_id", "candidate_id")
+    pool = overlap_candidates(graph.links.toDF("item", "tag"), k, MIN_MUTUAL, excluded=graph.links)
+    sized = graph.with_degrees(pool.toDF("user_id", "candidate_id", "mutual_count"), "user_id", "candidate_id")
     described = with_likenesses(sized, profiles, "candidate_id", "user_id")
     hits = pairs.where("hidden").withColumnRenamed("hidden", "hit")
     return left_join_default(with_ordered_ends(described, "user_id", "candidate_id"), hits, PAIR, {"hit": False})
@@ -68,7 +69,7 @@ def _friend_candidates(pairs: DataFrame, profiles: DataFrame, k: int) -> DataFra
 def _link_features() -> list[Column]:
     mutual = F.col("mutual_count")
     jaccard = mutual / (F.col("friends_a") + F.col("friends_b") - mutual)
-    return [F.log(mutual), jaccard, F.log("friends_a"), F.log("friends_b"), *map(F.col, LIKENESSES)]
+    return [F.log(mutual), F.log(jaccard), F.log("friends_a"), F.log("friends_b"), *map(F.col, LIKENESSES)]
 
 
 def classify_friendships(

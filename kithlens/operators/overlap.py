@@ -38,6 +38,17 @@ def top_overlaps(
     Partners share at least `min_shared` tags, and ties go to the smaller id. `excluded` holds
     (item, other) pairs that are not to be listed, each in both directions.
     """
+    candidates = overlap_candidates(tagged, k, min_shared, excluded, hub_size)
+    return _best(candidates, "item", k).select("item", "place", "other", "shared")
+
+
+def overlap_candidates(
+    tagged: DataFrame, k: int, min_shared: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
+) -> DataFrame:
+    """The (item, other, shared) from which `top_overlaps` picks.
+
+    They are all of an item's partners through an ordinary tag, and its best `k` through hubs alone.
+    """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     large = materialize(count_by(tagged, ["tag"], "size").where(F.col("size") > hub_size))
@@ -49,10 +60,10 @@ def top_overlaps(
     pairs = _ordinary_partners(ordinary, large, hub_size).where(F.col("shared") >= min_shared)
     backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     candidates = _allowed(pairs, excluded).select(F.inline(F.array(F.struct("item", "other"), backward)), "shared")
-    if len(hubs) >= min_shared:
-        both = union_all([candidates, _hub_partners(masks, len(hubs), k, min_shared, excluded)])
-        candidates = both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-    return _best(candidates, "item", k).select("item", "place", "other", "shared")
+    if len(hubs) < min_shared:
+        return candidates
+    both = union_all([candidates, _hub_partners(masks, len(hubs), k, min_shared, excluded)])
+    return both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
 def _ordinary_partners(tagged: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:

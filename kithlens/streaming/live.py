@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kithlens.session import apply_job_defaults
+from kithlens.session import apply_job_defaults, temporary_default
 from kithlens.sources.tables import load_table, table_path
 from kithlens.storage.folders import resolve
 from kithlens.storage.scratch import ScratchTable, scratch_path
@@ -83,7 +83,10 @@ class LiveTable(ABC):
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        # Every shuffle partition gets a state store that each batch has to commit. One per core is enough.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with temporary_default(self.spark, "spark.sql.shuffle.partitions", cores):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

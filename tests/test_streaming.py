@@ -103,3 +103,11 @@ def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     assert bag(job.catch_up()) == bag([(7, 160, 160, 1), (7, 100, 100, 1)])
     feed.deliver([(3, 7, 1, None, 130), (4, 7, 1, None, 160), (5, 7, 1, None, 69)])
     assert bag(job.catch_up()) == bag([(7, 160, 100, 4), (7, 69, 69, 1)])
+
+
+def test_state_has_one_partition_per_core_unless_the_session_says_otherwise(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    reports.PopularUsers(replay_table(session, small_dir, "friendships", batches=1), str(tmp_path)).catch_up()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
