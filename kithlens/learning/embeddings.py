@@ -1,39 +1,38 @@
 """Short vectors that place friends close together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_fraction
 from kithlens.graph.network import FriendGraph
-from kithlens.operators.aggregates import sum_by
 from kithlens.storage.scratch import ScratchTable
 
-# How much of the network's mean vector each step takes out. Taking all of it would leave nothing in
-# a network where everyone is a friend of everyone.
-CENTRING = 0.9
-
 
 def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
     """An `embedding` of length 1 for everyone with a friend, in which friends lie close together.
 
-    Random vectors are averaged over each person's circle `steps` times, which is a random projection
-    of the graph's leading eigenvectors. Friends count less the more friends they have, and the
-    direction common to all is taken out, so that a celebrity does not pull everyone to one point.
+    Random directions are averaged over each person's circle `steps` times, so a tight circle comes to
+    share one. Friends count less the more friends they have. The last axis is a constant before
+    scaling: a celebrity, whose circle averages out to nothing, ends up on it, fairly close to everyone.
     """
-    axes = [f"axis_{i}" for i in range(dimensions)]
+    axes = [f"axis_{i}" for i in range(dimensions - 1)]
+    means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
     table = ScratchTable(graph.spark)
-    vectors = graph.degrees.withColumns({axis: draw_fraction(seed, axis, "id") - 0.5 for axis in axes})
+    people = graph.degrees.selectExpr("id", "1 / sqrt(friends) AS weight")
+    vectors = people.withColumns({axis: draw_fraction(seed, axis, "id") - 0.5 for axis in axes})
     with graph.link_index() as index:
         for _ in range(steps):
-            weighted = vectors.selectExpr("id", *[f"{axis} / sqrt(friends) AS {axis}" for axis in axes])
-            arriving = index.follow(weighted).selectExpr("target AS id", *axes, "1 AS friends")
-            sums = sum_by(arriving.union(weighted.withColumn("friends", F.lit(0))), ["id"])
-            vectors = table.store(_unit_length(sums, axes), **{axis: F.avg(axis) for axis in axes})
-            common = {axis: CENTRING * (mean or 0.0) for axis, mean in table.metrics.items()}
-            vectors = vectors.withColumns({axis: F.col(axis) - common[axis] for axis in axes})
-    return _unit_length(vectors, axes).select("id", F.array(*axes).alias("embedding"))
-
-
-def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    measured = vectors.withColumn("length", F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))))
-    return measured.withColumns({axis: F.col(axis) / F.col("length") for axis in axes}).drop("length")
+            own = _unit_length(vectors, axes)
+            of_friends = index.follow(own).selectExpr("target AS id", "weight", *axes, "null AS own_weight")
+            circles = of_friends.unionByName(own.withColumn("own_weight", F.col("weight")))
+            vectors = table.store(circles.groupBy("id").agg(F.max("own_weight").alias("weight"), *means))
+    axes.append("constant")
+    return _unit_length(vectors.withColumn("constant", F.lit(1.0)), axes).select("id", F.array(axes).alias("embedding"))
+
+
+def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+    scaled = [f"{axis} / length AS {axis}" for axis in axes]
+    return vectors.withColumn("length", length).selectExpr("id", "weight", *scaled)

@@ -9,6 +9,7 @@ import pytest
 
 from kithlens.graph.network import FriendGraph
 from kithlens.learning import behaviour, forecast, inactivity, nationality, queries, recommendations, ties
+from kithlens.learning.embeddings import embed_users
 from kithlens.model import BASE_TABLES, DAY, FRIENDSHIP_KINDS, QUARTER
 from kithlens.plans.extracts import Network
 from tests.support import database, friend_sets, graph_of, read_rows, side_by_side, table, write_rows
@@ -212,14 +213,16 @@ def test_planted_crawlers_and_spammers_stand_out(spark, medium_dir, tmp_path):
     assert result.is_unusual.mean() < 0.02
 
 
-def test_embeddings_place_friends_closer_than_strangers(spark, medium_dir):
-    vectors = {row.id: np.array(row.embedding) for row in queries.embed_users(spark, medium_dir).collect()}
-    friends, rng = friend_sets(row[1:3] for row in read_rows(medium_dir, "friendships")), random.Random(0)
-    assert set(vectors) == set(friends)
+@pytest.mark.parametrize("fans", [0, 12_000])
+def test_embeddings_place_friends_closer_than_strangers(spark, medium_dir, fans):
+    links = [row[1:3] for row in read_rows(medium_dir, "friendships")] + [(1, -fan) for fan in range(fans)]
+    vectors = {row.id: np.array(row.embedding) for row in embed_users(graph_of(spark, links)).collect()}
+    friends, people, rng = friend_sets(links), sorted(vectors), random.Random(0)
+    assert people == sorted(friends)
     assert all(len(vector) == 32 and np.linalg.norm(vector) == pytest.approx(1) for vector in vectors.values())
-    pairs = [rng.sample(list(friends), 2) for _ in range(5000)]
+    pairs = [rng.sample(people, 2) for _ in range(5000)]
     close = [vectors[a] @ vectors[b] for a in friends for b in friends[a]]
-    assert area_under_curve(close, [vectors[a] @ vectors[b] for a, b in pairs if b not in friends[a]]) > 0.88
+    assert area_under_curve(close, [vectors[a] @ vectors[b] for a, b in pairs if b not in friends[a]]) > 0.92
 
 
 def test_every_job_copes_with_next_to_no_data(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Every query that has SQL beside it returns what that SQL states, on odd rows and on empty tables."""
+"""Every query that has SQL beside it returns what that SQL states, on odd, crowded and empty tables."""
 
 from functools import partial
 
@@ -6,10 +6,10 @@ import pytest
 
 from kithlens.graph import queries as graph
 from kithlens.loads import queries as loads
-from kithlens.model import TABLES
 from kithlens.plans import queries as plans
 from kithlens.plans import steps
 from kithlens.streaming import queries as streaming
+from tests.crowded_rows import crowded_rows
 from tests.support import LIBRARY, assert_matches_sql, selected_cases, side_by_side, stated_sql, write_rows
 
 QUERIES = {**vars(steps), **vars(plans), **vars(loads), **vars(graph), **vars(streaming)}
@@ -23,10 +23,11 @@ SQL_NAMES = {path.stem: path.stem for path in sorted(LIBRARY.glob("*/sql/*.sql")
 
 @pytest.fixture(scope="module")
 def folders(odd_dir, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
+    crowded, empty = tmp_path_factory.mktemp("crowded"), tmp_path_factory.mktemp("empty")
+    for name, rows in crowded_rows(seed=0).items():
+        write_rows(crowded / f"{name}.parquet", name, rows)
         write_rows(empty / f"{name}.parquet", name, [])
-    return {"odd": odd_dir, "empty": str(empty)}
+    return {"odd": odd_dir, "crowded": str(crowded), "empty": str(empty)}
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +40,8 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize("query", SQL_NAMES)
-@pytest.mark.parametrize("data", ["odd", "empty"])
+@pytest.mark.parametrize("data", ["odd", "crowded", "empty"])
 def test_query_matches_its_sql(results, folders, query, data):
     result = results[query, data].result()
     assert_matches_sql(result, stated_sql(SQL_NAMES[query]), folders[data])
-    assert result.num_rows or data == "empty"
+    assert result.num_rows or data != "odd"
