@@ -41,6 +41,14 @@ def similar_users(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
+    candidates = _prefix_matches(graph, min_friends, min_similarity, hub_size)
+    counted = with_mutual_count(candidates, graph, "low_id", "high_id", hub_size)
+    similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
+    return counted.where(similarity >= min_similarity).select("low_id", "high_id", similarity.alias("similarity"))
+
+
+def _prefix_matches(graph: FriendGraph, min_friends: int, min_similarity: float, hub_size: int) -> DataFrame:
+    """(low_id, high_id, both): the pairs that may be similar by their prefixes, and their friend counts added."""
     links = materialize(_sized_links(graph).where(F.col("friends") >= min_friends))
     cuts = materialize(_prefix_cuts(links, min_similarity, hub_size))
     rare = materialize(links.join(cuts, "id").where(F.col("friend_size") <= F.col("as_larger.cut")))
@@ -60,11 +68,8 @@ def similar_users(
             F.when(a["cut"] <= b["cut"], a["rest"]).otherwise(b["rest"]).alias("unmatched"),
         )
     )
-    at_most = F.col("n") + F.col("unmatched")
-    candidates = count_by(matches, matches.columns).where(at_most / F.col("both") >= _least_share(min_similarity) / 2)
-    counted = with_mutual_count(candidates.drop("n", "unmatched"), graph, "low_id", "high_id", hub_size)
-    similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
-    return counted.where(similarity >= min_similarity).select("low_id", "high_id", similarity.alias("similarity"))
+    could_qualify = 2 * (F.col("n") + F.col("unmatched")) / F.col("both") >= _least_share(min_similarity)
+    return count_by(matches, matches.columns).where(could_qualify).drop("n", "unmatched")
 
 
 def _least_share(min_similarity: float) -> float:

@@ -13,6 +13,7 @@ from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import left_join_default
 from kithlens.operators.spans import timed_visits
 from kithlens.sources.tables import save_table
+from kithlens.storage.folders import refuse_existing
 from kithlens.storage.scratch import materialize
 
 SHARES = {
@@ -38,6 +39,7 @@ def segment_users(access_log: DataFrame, folder: str, segments: int = 5, restart
     The best of `restarts` runs is saved to `<folder>/model`, and `<folder>/segments` gets each
     segment's centre and size. If all visitors are alike there is one segment, and no model.
     """
+    refuse_existing(access_log.sparkSession, f"{folder}/model")
     shares = [(F.count_if(F.col("access_type") == kind) / F.count("*")).alias(name) for name, kind in SHARES.items()]
     visitors = materialize(without_nulls(access_log, "by_who").groupBy("by_who").agg(*shares))
     features = array_to_vector(F.array(*SHARES))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.graph.network import friend_pairs
 from kithlens.model import FRIENDSHIPS
 from kithlens.operators.aggregates import first_per_key
 from kithlens.operators.edges import with_ordered_ends
+from kithlens.operators.joins import not_yet_stored
 from kithlens.sources.incoming import accept_lines
 from kithlens.storage.scratch import materialize
 from kithlens.storage.versions import AppendTable
@@ -30,7 +30,7 @@ def merge_friendships(friendships: DataFrame, friendship_lines: DataFrame, store
 
 def new_friendships(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The typed lines with a new `rel_id` and a new pair of different people; the first line wins in both."""
-    unseen = first_per_key(incoming, ["rel_id"], "line_id").join(stored, "rel_id", "left_anti")
+    unseen = not_yet_stored(first_per_key(incoming, ["rel_id"], "line_id"), stored, "rel_id")
     pair = ["low_id", "high_id"]
     candidates = first_per_key(with_ordered_ends(unseen, "person_a", "person_b"), pair, "line_id")
-    return candidates.join(friend_pairs(stored), pair, "left_anti").select(FRIENDSHIPS.names)
+    return not_yet_stored(candidates, with_ordered_ends(stored, "person_a", "person_b"), pair).select(FRIENDSHIPS.names)

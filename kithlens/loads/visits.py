@@ -12,7 +12,7 @@ from kithlens.model import ACCESS_LOG, MONTH
 from kithlens.operators.aggregates import count_by, first_per_key, sum_by
 from kithlens.operators.edges import distinct_pairs
 from kithlens.operators.filters import without_nulls
-from kithlens.operators.joins import left_join_default, union_all
+from kithlens.operators.joins import left_join_default, not_yet_stored, union_all
 from kithlens.sources.incoming import accept_lines
 from kithlens.sources.tables import append_files
 from kithlens.storage.folders import exists, publishing
@@ -43,9 +43,9 @@ def _add_by_period(visits: DataFrame, path: str, added: bool) -> None:
 
 
 def new_visits(stored_ids: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The first typed line of each `access_id` that is not among the different `stored_ids`."""
+    """The first typed line of each `access_id` that is not among the `stored_ids`."""
     first = first_per_key(incoming.drop("file_name"), ["access_id"], "line_id")
-    return first.join(stored_ids, "access_id", "left_anti").select(ACCESS_LOG.names)
+    return not_yet_stored(first, stored_ids, "access_id").select(ACCESS_LOG.names)
 
 
 def refresh_access_summary(
@@ -71,7 +71,7 @@ def refresh_access_summary(
     incoming = accept_lines(access_lines, "access_lines", f"{store}/quarantine")
     visits = materialize(new_visits(seen("ids"), incoming))
     if not visits.isEmpty():
-        pairs = _visited_pairs(visits).join(seen("pairs"), ["by_who", "what_page"], "left_anti")
+        pairs = not_yet_stored(_visited_pairs(visits), seen("pairs"), ["by_who", "what_page"])
         _commit_summary(versions, visits, pairs, totals())
     zeros = dict.fromkeys(["total_accesses", "distinct_pages", "new_accesses"], 0)
     return left_join_default(profiles.select("id"), totals().select(F.col("by_who").alias("id"), *zeros), "id", zeros)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlens.storage.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # Roughly what a row takes in a broadcast hash table besides its values.
@@ -55,6 +57,16 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFra
     return left.join(right.select(on).distinct(), on, "left_anti").select(left.columns)
 
 
+def not_yet_stored(arrivals: DataFrame, stored: DataFrame, on: str | list[str]) -> DataFrame:
+    """`anti_join` for arrivals, different in `on`, against a table that may be far larger.
+
+    An anti join would shuffle that table. Looking the arrivals up in it only scans it, as long as
+    they are few enough for Spark to broadcast.
+    """
+    arrivals = materialize(arrivals)
+    return anti_join(arrivals, stored.join(arrivals, on, "left_semi"), on)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

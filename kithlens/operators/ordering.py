@@ -20,7 +20,8 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     """The first `k` rows of each group in `order`, with their `place` from 1.
 
     Spark plans this shape as a window group limit: every task keeps only its own best `k` rows of
-    a group before the shuffle, so a hot group is never brought together whole.
+    a group before the shuffle, so a hot group is never brought together whole. That holds for `k`
+    up to `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1000 unless raised.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

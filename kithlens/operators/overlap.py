@@ -2,8 +2,8 @@
 
 Inputs are stored tables of different, non-null (item, tag) rows. Counting what two items share by
 pairing up each tag's items costs the square of the tag's size, which is out of the question for a
-*hub* such as a crawler or a celebrity. Hubs are therefore never paired up. Every item carries a
-bit mask of its hubs instead, and an item's best partners come from two places:
+*hub* such as a crawler or a celebrity. The largest hubs are therefore left out of that. Every item
+carries a bit mask of them instead, and an item's best partners come from two places:
 
 * Partners that share an ordinary tag with it. The masks add their common hubs to the count.
 * Partners that share only hubs. Those rank the same for all items with one mask, so the ranking is
@@ -51,25 +51,39 @@ def overlap_candidates(
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    large = materialize(count_by(tagged, ["tag"], "size").where(F.col("size") > hub_size))
+    large = _large_tags(tagged, hub_size)
     hubs = [row.tag for row in top_k(large, "size", MAX_HUBS, "tag").collect()]
     bits = small_table(tagged.sparkSession, [(tag, 1 << i) for i, tag in enumerate(hubs)], "tag bigint, bit bigint")
     masks = materialize(tagged.join(F.broadcast(bits), "tag").groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
     ordinary = left_join_default(tagged.where(~F.col("tag").isin(hubs)), masks, "item", {"mask": 0})
-    pairs = _ordinary_partners(ordinary, large, hub_size).where(F.col("shared") >= min_shared)
+    pairs = (
+        _meetings(ordinary, large, hub_size)
+        .where(F.col("item") < F.col("other"))
+        .groupBy("item", "other")
+        .agg((F.count("*") + F.max(_common_hubs())).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
     backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     candidates = _allowed(pairs, excluded).select(F.inline(F.array(F.struct("item", "other"), backward)), "shared")
     if len(hubs) < min_shared:
         return candidates
-    both = union_all([candidates, _hub_partners(masks, len(hubs), k, min_shared, excluded)])
+
+    masks = masks.where(F.bit_count("mask") >= min_shared)
+    matches = materialize(_matching_masks(masks, len(hubs), min_shared, hub_size))
+    both = union_all([candidates, _hub_partners(masks, matches, k, excluded)])
     return both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
-def _ordinary_partners(tagged: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
-    """(item, other, shared) for the items with a common tag in `tagged`, the smaller id first.
+def _large_tags(tagged: DataFrame, limit: int) -> DataFrame:
+    return materialize(count_by(tagged, ["tag"], "size").where(F.col("size") > limit))
 
-    They are counted from lists of about `tile_size` items at most; a `large` tag is cut into several.
+
+def _meetings(tagged: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
+    """(tag, item, mask, other, other_mask) for the items with a common tag.
+
+    Items meet in lists of about `tile_size` at most. A `large` tag is cut into several lists, and
+    every two of them make a tile that any task can take.
     """
     spread = shuffle_partitions(tagged.sparkSession)
     members = F.collect_list(F.struct("item", "mask")).alias("items")
@@ -77,20 +91,16 @@ def _ordinary_partners(tagged: DataFrame, large: DataFrame, tile_size: int) -> D
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
     parts = tagged.join(large, "tag").groupBy("tag", part.alias("part")).agg(members)
     cut = parts.join(parts.toDF("tag", "other_part", "others"), "tag").repartition(spread, "tag", "part", "other_part")
-    pairs = (
+    return (
         union_all([whole.withColumn("others", F.col("items")), cut])
-        .select(F.inline("items"), "others")
-        .select("item", "mask", F.inline("others").alias("other", "other_mask"))
-        .where(F.col("item") < F.col("other"))
+        .select("tag", F.inline("items"), "others")
+        .select("tag", "item", "mask", F.inline("others").alias("other", "other_mask"))
     )
-    return pairs.groupBy("item", "other").agg((F.count("*") + F.max(_common_hubs())).alias("shared"))
 
 
-def _hub_partners(masks: DataFrame, hubs: int, k: int, min_shared: int, excluded: DataFrame | None) -> DataFrame:
+def _hub_partners(masks: DataFrame, matches: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
     """(item, other, shared) that include each item's best `k` allowed partners when only hubs are counted."""
-    masks = masks.where(F.bit_count("mask") >= min_shared)
     holders = masks.toDF("other", "other_mask")
-    matches = materialize(_matching_masks(masks, hubs, min_shared))
     depth = SHORTLIST_FACTOR * k
     leaders = top_k_per_group(holders, ["other_mask"], ["other"], depth).drop("place")
     shortlists = materialize(_best(matches.join(leaders, "other_mask"), "mask", depth))
@@ -104,21 +114,21 @@ def _hub_partners(masks: DataFrame, hubs: int, k: int, min_shared: int, excluded
     return union_all([partners, _best(rest, "item", k)]).drop("place")
 
 
-def _matching_masks(masks: DataFrame, hubs: int, min_shared: int) -> DataFrame:
+def _matching_masks(masks: DataFrame, hubs: int, min_shared: int, tile_size: int) -> DataFrame:
     """(mask, other_mask, shared) for the different masks with at least `min_shared` common hubs.
 
-    Two masks meet on the smallest hub they share. That is never among the `min_shared` - 1 largest
-    of either, so the very largest hubs are no join key at all.
+    Two masks meet on the smallest hub they share, which has the highest bit. That is never among
+    the `min_shared` - 1 largest of either, so the very largest hubs bring no masks together.
     """
-    mask, bit = F.col("mask"), F.col("bit")
+    mask, bit = F.col("mask"), F.col("tag")
     keyed = (
-        masks.select("mask")
+        masks.select(mask.alias("item"), mask)
         .distinct()
-        .withColumn("bit", F.explode(F.lit([1 << i for i in range(hubs)]).cast("array<bigint>")))
+        .withColumn("tag", F.explode(F.lit([1 << i for i in range(hubs)]).cast("array<bigint>")))
         .where((mask.bitwiseAND(bit) != 0) & (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_shared - 1))
     )
     on_smallest = F.shiftright(mask.bitwiseAND(F.col("other_mask")), 1) < bit
-    met = keyed.join(keyed.toDF("other_mask", "bit"), "bit").where(on_smallest)
+    met = _meetings(keyed, _large_tags(keyed, tile_size), tile_size).where(on_smallest)
     return met.select("mask", "other_mask", _common_hubs().alias("shared")).where(F.col("shared") >= min_shared)
 
 

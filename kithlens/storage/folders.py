@@ -26,12 +26,10 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output folder already exists: {path}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, location = resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -25,12 +25,13 @@ class Versions:
         self.spark = spark
         self.path = path
         self._own: dict[int, str] = {}
+        # Set by the first commit. From then on this object is the one writer, and need not list again.
+        self._known: dict[int, str] | None = None
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The folder of each version, or of each with a number below `before`, oldest first."""
-        names = list_names(self.spark, f"{self.path}/_commits")
-        numbered = sorted((int(name.partition("-")[0]), f"{self.path}/{name}") for name in names)
-        return {number: folder for number, folder in numbered if before is None or number < before}
+        names = sorted(self._names().items())
+        return {number: f"{self.path}/{name}" for number, name in names if before is None or number < before}
 
     def folders(self, before: int | None = None) -> list[str]:
         """The folders of `committed`."""
@@ -43,19 +44,26 @@ class Versions:
             number = max(self.committed(), default=-1) + 1
         name = f"{number:08d}-{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
-        if number in self.committed():
+        if list_names(self.spark, f"{self.path}/_commits/{number:08d}-*"):
             raise FileExistsError(f"another writer has committed version {number} of {self.path}")
         touch(self.spark, f"{self.path}/_commits/{name}")
         self._own[number] = name
+        self._known = self._names() | {number: name}
 
     def retire_own(self, before: int) -> None:
         """Delete the versions below `before` that this very object wrote. Those of other runs stay."""
         for number in [number for number in self._own if number < before]:
             name = self._own.pop(number)
+            del self._known[number]
             for own in (f"{self.path}/_commits/{name}", f"{self.path}/{name}"):
                 file_system, location = resolve(self.spark, own)
                 file_system.delete(location, True)
 
+    def _names(self) -> dict[int, str]:
+        if self._known is not None:
+            return self._known
+        return {int(name.partition("-")[0]): name for name in list_names(self.spark, f"{self.path}/_commits/[0-9]*")}
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
