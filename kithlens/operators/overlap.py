@@ -10,6 +10,8 @@ carries a bit mask of them instead, and an item's best partners come from two pl
   made once per mask, and only its head is handed to the items.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ MAX_HUBS = 63
 # How many times k partners of each mask's ranking are handed to its items.
 SHORTLIST_FACTOR = 3
 
+# The work of one task, unless that makes more than this many times the session's usual number of tasks.
+MEETINGS_PER_TASK = 500_000
+MAX_TASK_FACTOR = 16
+
 
 def top_overlaps(
     tagged: DataFrame, k: int, min_shared: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
@@ -51,19 +57,14 @@ def overlap_candidates(
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    large = _large_tags(tagged, hub_size)
-    hubs = [row.tag for row in top_k(large, "size", MAX_HUBS, "tag").collect()]
+    sizes = _tag_sizes(tagged)
+    hubs = [row.tag for row in top_k(sizes.where(F.col("size") > hub_size), "size", MAX_HUBS, "tag").collect()]
     bits = small_table(tagged.sparkSession, [(tag, 1 << i) for i, tag in enumerate(hubs)], "tag bigint, bit bigint")
     masks = materialize(tagged.join(F.broadcast(bits), "tag").groupBy("item").agg(F.bit_or("bit").alias("mask")))
 
-    ordinary = left_join_default(tagged.where(~F.col("tag").isin(hubs)), masks, "item", {"mask": 0})
-    pairs = (
-        _meetings(ordinary, large, hub_size)
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other")
-        .agg((F.count("*") + F.max(_common_hubs())).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    is_ordinary = ~F.col("tag").isin(hubs)
+    ordinary = left_join_default(tagged.where(is_ordinary), masks, "item", {"mask": 0})
+    pairs = _count_shared(ordinary, sizes.where(is_ordinary), hub_size).where(F.col("shared") >= min_shared)
     backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
     candidates = _allowed(pairs, excluded).select(F.inline(F.array(F.struct("item", "other"), backward)), "shared")
     if len(hubs) < min_shared:
@@ -75,26 +76,51 @@ def overlap_candidates(
     return both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
-def _large_tags(tagged: DataFrame, limit: int) -> DataFrame:
-    return materialize(count_by(tagged, ["tag"], "size").where(F.col("size") > limit))
+def _tag_sizes(tagged: DataFrame) -> DataFrame:
+    return materialize(count_by(tagged, ["tag"], "size"))
+
+
+def _tasks_for(sizes: DataFrame) -> int:
+    """Tasks by the number of meetings. Spark would go by the size of the lists, which is far smaller."""
+    meetings = sizes.agg(F.sum(F.col("size") ** 2)).first()[0] or 1
+    return min(math.ceil(meetings / MEETINGS_PER_TASK), MAX_TASK_FACTOR * shuffle_partitions(sizes.sparkSession))
+
 
+def _count_shared(tagged: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
+    """(item, other, shared) for the items that meet, the smaller id first, with their common hubs added.
+
+    Each task adds up its own meetings before the shuffle, so two items may share any number of tags.
+    """
+    tasks = _tasks_for(sizes)
+    return (
+        _meetings(tagged, sizes, tile_size, tasks)
+        .where(F.col("item") < F.col("other"))
+        .groupBy("task", "item", "other")
+        .agg(F.count("*").alias("tags"), F.max(_common_hubs()).alias("hubs"))
+        .repartition(tasks, "item", "other")
+        .groupBy("item", "other")
+        .agg((F.sum("tags") + F.max("hubs")).alias("shared"))
+    )
 
-def _meetings(tagged: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
-    """(tag, item, mask, other, other_mask) for the items with a common tag.
 
-    Items meet in lists of about `tile_size` at most. A `large` tag is cut into several lists, and
+def _meetings(tagged: DataFrame, sizes: DataFrame, tile_size: int, tasks: int) -> DataFrame:
+    """(task, tag, item, mask, other, other_mask) for the items with a common tag, partitioned by `task`.
+
+    Items meet in lists of about `tile_size` at most. A larger tag is cut into several lists, and
     every two of them make a tile that any task can take.
     """
-    spread = shuffle_partitions(tagged.sparkSession)
-    members = F.collect_list(F.struct("item", "mask")).alias("items")
-    whole = tagged.join(large, "tag", "left_anti").repartition(spread, "tag").groupBy("tag").agg(members)
-    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
-    parts = tagged.join(large, "tag").groupBy("tag", part.alias("part")).agg(members)
-    cut = parts.join(parts.toDF("tag", "other_part", "others"), "tag").repartition(spread, "tag", "part", "other_part")
+    parts = sizes.where(F.col("size") > tile_size).select("tag", F.ceil(F.col("size") / tile_size).alias("parts"))
+    lists = materialize(
+        left_join_default(tagged, parts, "tag", {"parts": 1})
+        .groupBy("tag", F.pmod(F.xxhash64("item"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("item", "mask")).alias("items"))
+    )
     return (
-        union_all([whole.withColumn("others", F.col("items")), cut])
-        .select("tag", F.inline("items"), "others")
-        .select("tag", "item", "mask", F.inline("others").alias("other", "other_mask"))
+        lists.join(lists.toDF("tag", "other_part", "others"), "tag")
+        .withColumn("task", F.pmod(F.xxhash64("tag", "part", "other_part"), F.lit(8 * tasks)))
+        .repartition(tasks, "task")
+        .select("task", "tag", F.inline("items"), "others")
+        .select("task", "tag", "item", "mask", F.inline("others").alias("other", "other_mask"))
     )
 
 
@@ -128,7 +154,8 @@ def _matching_masks(masks: DataFrame, hubs: int, min_shared: int, tile_size: int
         .where((mask.bitwiseAND(bit) != 0) & (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_shared - 1))
     )
     on_smallest = F.shiftright(mask.bitwiseAND(F.col("other_mask")), 1) < bit
-    met = _meetings(keyed, _large_tags(keyed, tile_size), tile_size).where(on_smallest)
+    sizes = _tag_sizes(keyed)
+    met = _meetings(keyed, sizes, tile_size, _tasks_for(sizes)).where(on_smallest)
     return met.select("mask", "other_mask", _common_hubs().alias("shared")).where(F.col("shared") >= min_shared)
 
 
