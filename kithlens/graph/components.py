@@ -1,5 +1,6 @@
 """Connected groups: by chains of friendships, and by chains of visits that run both ways."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -36,19 +37,22 @@ def duplicate_accounts(graph: FriendGraph, profiles: DataFrame, min_similarity:
     return named.select("id", "name", "main_account", "accounts", same_name.alias("same_name"))
 
 
-def component_labels(graph: FriendGraph) -> DataFrame:
+def component_labels(graph: FriendGraph, steps_by_id: int = 0) -> DataFrame:
     """(id, label), where two people have the same label exactly if a chain of friends links them.
 
     Each step merges every node into the first of its neighbourhood in a fresh random order. That
     shrinks any graph by a constant factor, so even a long chain takes logarithmically many steps.
+    The first `steps_by_id` steps go by id instead, which is quicker where links already point to
+    small ids. With any such step, a label is the smallest id of its group.
     """
     contracted = ScratchTable(graph.spark)
     pairs, merges = graph.pairs, []
     for step in count():
         node, neighbour = F.col("user_id"), F.col("friend_id")
-        earlier = F.when(_rank(neighbour, step) < _rank(node, step), neighbour).otherwise(node)
+        rank = F.lit if step < steps_by_id else partial(_rank, order=step)
+        earlier = F.when(rank(neighbour) < rank(node), neighbour).otherwise(node)
         links = mirror_edges(pairs, "low_id", "high_id").select(node.alias("id"), earlier.alias("label"))
-        leaders = materialize(links.groupBy("id").agg(F.min_by("label", _rank("label", step)).alias("label")))
+        leaders = materialize(links.groupBy("id").agg(F.min_by("label", rank(F.col("label"))).alias("label")))
         merges.append(leaders)
         relabelled = pairs.join(leaders.toDF("low_id", "a"), "low_id").join(leaders.toDF("high_id", "b"), "high_id")
         remaining = with_ordered_ends(relabelled, "a", "b").select("low_id", "high_id").distinct()
@@ -60,6 +64,8 @@ def component_labels(graph: FriendGraph) -> DataFrame:
     for leaders in reversed(merges):
         followed = leaders.join(labels.toDF("label", "final"), "label", "left")
         labels = materialize(followed.select("id", F.coalesce("final", "label").alias("label")))
+    if 0 < steps_by_id <= step:
+        return name_groups(labels, "first").select("id", F.col("first").alias("label"))
     return labels
 
 
