@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kithlens.model import TABLES
 from kithlens.session import apply_job_defaults
-from kithlens.storage.folders import exists, publishing
+from kithlens.storage.folders import exists, is_finished, publishing, set_aside
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,9 +36,10 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def save_table_once(rows: DataFrame, path: str) -> DataFrame:
-    """Like `save_table`, but keep the table that an earlier attempt of the job has finished."""
-    if exists(rows.sparkSession, path):
+    """Like `save_table`, but keep the table that an earlier attempt of the job has finished, and redo any other."""
+    if is_finished(rows.sparkSession, path):
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    set_aside(rows.sparkSession, path)
     return save_table(rows, path)
 
 

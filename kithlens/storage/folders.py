@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# An empty file that is put in an output folder after everything else has arrived there.
+FINISHED = "_FINISHED"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -40,15 +43,41 @@ def touch(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden draft folder that is renamed to `path` when the block succeeds.
+    """Yield a hidden draft folder that is renamed to `path`, and then marked finished, when the block succeeds.
 
-    A job that fails or is stopped leaves nothing at `path`, so it can simply be started again.
+    A block that fails leaves neither `path` nor its draft. Where a rename moves file after file, as
+    on object stores, a stop can leave part of the folder, but never with the mark.
     """
     refuse_existing(spark, path)
+    draft = _hidden_beside(path, "draft")
+    try:
+        yield draft
+        refuse_existing(spark, path)
+        _rename(spark, draft, path)
+    except BaseException:
+        file_system, location = resolve(spark, draft)
+        file_system.delete(location, True)
+        raise
+    touch(spark, f"{path}/{FINISHED}")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether `publishing` has completed the folder at `path`."""
+    return exists(spark, f"{path}/{FINISHED}")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room to redo an unfinished output. Whatever is at `path` is kept beside it under a hidden name."""
+    if exists(spark, path):
+        _rename(spark, path, _hidden_beside(path, "unfinished"))
+
+
+def _hidden_beside(path: str, label: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
-    draft = posixpath.join(parent, f"_draft-{name}-{uuid.uuid4().hex}")
-    yield draft
-    refuse_existing(spark, path)
-    file_system, source = resolve(spark, draft)
-    if not file_system.rename(source, resolve(spark, path)[1]):
-        raise OSError(f"could not rename {draft} to {path}")
+    return posixpath.join(parent, f"_{label}-{name}-{uuid.uuid4().hex}")
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")

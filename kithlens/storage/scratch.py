@@ -93,6 +93,13 @@ class ScratchParts:
         """All parts together."""
         return self._spark.read.schema(self.parts[0].schema).parquet(*self._paths)
 
+    def discard(self) -> None:
+        """Delete the folders that `add` created."""
+        while self._paths:
+            file_system, location = resolve(self._spark, self._paths.pop())
+            file_system.delete(location, True)
+        self.parts.clear()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and read them from there."""
