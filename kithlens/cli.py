@@ -48,7 +48,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     outcome = job(**{name: _argument(spark, job, parameter, options) for name, parameter in parameters.items()})
     if isinstance(outcome, LiveTable):
-        outcome = outcome.follow(options.every) if options.every else outcome.catch_up()
+        partitions = options.state_partitions
+        outcome = outcome.follow(options.every, partitions) if options.every else outcome.catch_up(partitions)
     if not isinstance(outcome, DataFrame):
         return
     if options.result:
@@ -92,7 +93,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         flag = "--" + name.replace("_", "-")
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-        if parameter.default is parameter.empty:
+        if kind is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif parameter.default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
         else:
             several = "+" if isinstance(parameter.default, tuple) else None
@@ -102,6 +105,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--result", help="a new folder for the result as Parquet; else its first rows are shown")
     if _is_stream(job):
         command.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
+        command.add_argument("--state-partitions", type=int, help="the tasks that hold state; fixed by the first run")
         command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
 
 

@@ -1,8 +1,10 @@
 """Spark sessions, and the settings that the jobs count on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Each applies only where the session's owner has not chosen a value.
@@ -47,14 +49,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_parallel(spark: SparkSession, job: Callable[[str], object], names: Collection[str]) -> dict[str, Future]:
+    """Run `job` for each of a few names at the same time, and wait for all, whether or not some fail."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+
+
 @contextmanager
-def temporary_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting `value` during the block, unless the session's owner has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting `value` during the block."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -128,7 +128,7 @@ class KeyedTable(_Table):
         earlier = self._since_full(before=number)
         if max(earlier, default=-1) < self._series_start(number):
             if earlier:
-                rows = self._latest(rows.unionByName(self._scan(list(earlier.values()))))
+                rows = latest_per_key(rows.unionByName(self._scan(list(earlier.values()))), self.keys)
             rows = rows.where(~F.col("removed"))
         self._commit(rows, number)
         self.versions.retire_own(before=self._series_start(number - GRACE_VERSIONS))
@@ -146,16 +146,11 @@ class KeyedTable(_Table):
         folders = list(self._since_full(before).values())
         rows = self._scan(folders)
         if matching is not None and folders:
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
-            rows = rows.alias("stored").join(matching.alias("wanted"), same_key, "left_semi")
+            rows = with_key_in(rows, matching)
         if len(folders) > 1:
-            rows = self._latest(rows).where(~F.col("removed"))
+            rows = latest_per_key(rows, self.keys).where(~F.col("removed"))
         return rows.drop("removed", "version")
 
-    def written_by(self, number: int) -> DataFrame:
-        """The rows that version `number` holds, which include all that it changed."""
-        return self._scan([self.versions.committed()[number]]).where(~F.col("removed")).drop("removed", "version")
-
     def _series_start(self, number: int) -> int:
         return number - number % self.full_every
 
@@ -164,6 +159,14 @@ class KeyedTable(_Table):
         start = self._series_start(max(versions, default=0))
         return {number: folder for number, folder in versions.items() if number >= start}
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in self.keys]
-        return rows.groupBy(self.keys).agg(*values).select(rows.columns)
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the highest `version` of each key."""
+    values = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(rows.columns)
+
+
+def with_key_in(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    """The rows that equal some row of `matching` in all its columns, null included."""
+    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
+    return rows.alias("stored").join(matching.alias("wanted"), same_key, "left_semi")

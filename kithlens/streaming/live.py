@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kithlens.session import apply_job_defaults, temporary_default
+from kithlens.session import apply_job_defaults, shuffle_partitions, temporary_setting
 from kithlens.sources.tables import load_table, table_path
 from kithlens.storage.folders import resolve
+from kithlens.storage.periods import PeriodTable
 from kithlens.storage.scratch import ScratchTable, scratch_path
 from kithlens.storage.versions import AppendTable, KeyedTable, SnapshotTable
 
+SALTS = 64
+
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later, as a stream. A single file will do too."""
@@ -42,16 +45,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     return watch_folder(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
 
 
-def count_arrivals(rows: DataFrame) -> DataFrame:
-    """Each different row of a batch with its `arrivals` so far, and whether it `is_new` in this batch.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch in which it first arrives. No clock is involved.
 
-    Unlike `dropDuplicates`, an aggregation merges the copies of a hot row before the shuffle.
+    A salted pass comes first, so the copies of a hot row are merged in many tasks before they meet in one.
     """
-    # In a stream this is the time of the batch, which stays the same when the batch is run again.
-    batch_time = F.col("batch_time")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min(batch_time) == F.max(batch_time)
-    return stamped.groupBy(rows.columns).agg(F.count("*").alias("arrivals"), is_new.alias("is_new"))
+    return rows.withColumn("salt", F.spark_partition_id() % SALTS).dropDuplicates().drop("salt").dropDuplicates()
 
 
 class LiveTable(ABC):
@@ -61,7 +60,7 @@ class LiveTable(ABC):
     number, so a job that is started again on the same folder neither loses nor doubles a batch.
     """
 
-    result: AppendTable | KeyedTable | SnapshotTable
+    result: AppendTable | KeyedTable | PeriodTable | SnapshotTable
 
     def __init__(self, updates: DataFrame, folder: str):
         self.spark = updates.sparkSession
@@ -78,24 +77,29 @@ class LiveTable(ABC):
         """The result as of the last committed batch."""
         return self.result.read()
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start the stream. Keyword arguments are those of `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the stream. Further keyword arguments are those of `DataStreamWriter.trigger`.
+
+        The first start fixes `state_partitions` for good. The default is the session's number of shuffle
+        partitions or, on a single machine whose owner has not chosen one, the number of cores.
+        """
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        # Every shuffle partition gets a state store that each batch has to commit. One per core is enough.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with temporary_default(self.spark, "spark.sql.shuffle.partitions", cores):
+        context, key = self.spark.sparkContext, "spark.sql.shuffle.partitions"
+        by_cores = context.master.partition("[")[0] == "local" and self.spark.conf.get(key, None) is None
+        default = context.defaultParallelism if by_cores else shuffle_partitions(self.spark)
+        with temporary_setting(self.spark, key, str(state_partitions or default)):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.read()
 
-    def follow(self, interval: str) -> DataFrame:
+    def follow(self, interval: str, state_partitions: int | None = None) -> DataFrame:
         """Process a batch every `interval` until the stream is stopped, and return the result."""
-        self.start(processingTime=interval).awaitTermination()
+        self.start(state_partitions, processingTime=interval).awaitTermination()
         return self.read()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

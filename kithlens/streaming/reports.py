@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.model import IDLE_MINUTES
-from kithlens.operators.aggregates import count_by, min_per_key, sum_by
+from kithlens.operators.aggregates import min_per_key, sum_by
 from kithlens.operators.filters import above_mean, without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import top_k
 from kithlens.plans.reports import friend_visits, friends_per_person, nationality_counts, visits_per_page
 from kithlens.sources.incoming import QUARANTINE_SCHEMA, bad_lines, check_lines, good_lines
 from kithlens.storage.versions import AppendTable, KeyedTable, SnapshotTable
-from kithlens.streaming.live import LiveTable, count_arrivals
+from kithlens.streaming.live import LiveTable, first_arrivals
 
 
 class TopPages(LiveTable):
@@ -43,17 +43,14 @@ class AccessSummary(LiveTable):
     RESULT = "by_who bigint, total_accesses bigint, distinct_pages bigint"
 
     def __init__(self, access_log: DataFrame, folder: str):
-        # Every visit counts under its page and, once, under a null page that stands for all pages.
-        pages = F.explode(F.array_distinct(F.array("what_page", F.lit(None)))).alias("what_page")
-        super().__init__(count_arrivals(without_nulls(access_log, "by_who").select("by_who", pages)), folder)
+        visits = without_nulls(access_log, "by_who").select("by_who", "what_page")
+        new_pages = first_arrivals(visits.dropna()).withColumn("distinct_pages", F.lit(1))
+        amounts = union_all([visits.withColumn("total_accesses", F.lit(1)), new_pages])
+        super().__init__(amounts.drop("what_page"), folder)
         self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["by_who"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        all_pages = F.col("what_page").isNull()
-        totals = batch.where(all_pages).select("by_who", F.col("arrivals").alias("total_accesses"))
-        new_pages = count_by(batch.where(~all_pages & F.col("is_new")), ["by_who"], "distinct_pages")
-        known_pages = self.result.read(before=number, matching=totals.select("by_who")).drop("total_accesses")
-        self.result.merge(sum_by(union_all([totals, new_pages, known_pages]), ["by_who"]), number)
+        self.result.add(batch, number)
 
 
 class InactiveUsers(LiveTable):

@@ -1,18 +1,24 @@
-"""Streaming jobs on the visits themselves: loading them, and watching traffic, sessions and bursts."""
+"""Streaming jobs on the visits themselves: loading them, and watching traffic, sessions and bursts.
+
+Tables that grow with the log are kept by periods of `period` minutes, and a batch reads and compacts
+only the periods near its own visits. Choose the period so that one holds few batches, and keep it
+for the life of the job's folder.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
-from kithlens.model import ACCESS_LOG, DAY, REPORTED, SESSION_GAP
+from kithlens.model import ACCESS_LOG, DAY, MONTH, REPORTED, SESSION_GAP
 from kithlens.operators.aggregates import count_by, min_per_key, sum_by
 from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.spans import activity_spans, number_sessions, timed_visits
 from kithlens.plans.activity import visitor_nationalities
 from kithlens.sources.incoming import QUARANTINE_SCHEMA, bad_lines, check_lines, good_lines
+from kithlens.storage.periods import PeriodTable
 from kithlens.storage.versions import AppendTable, KeyedTable
-from kithlens.streaming.live import LiveTable, count_arrivals
+from kithlens.streaming.live import LiveTable, first_arrivals
 
 
 class AccessIngest(LiveTable):
@@ -25,7 +31,7 @@ class AccessIngest(LiveTable):
             *[F.when(good, F.col(name)).alias(name) for name in ACCESS_LOG.names],
             *[F.when(~good, F.col(name)).alias(name) for name in QUARANTINE_SCHEMA.names],
         )
-        super().__init__(count_arrivals(lines).where("is_new"), folder)
+        super().__init__(first_arrivals(lines), folder)
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA.toDDL())
         self.result = AppendTable(self.spark, f"{folder}/result", ACCESS_LOG.toDDL())
 
@@ -63,19 +69,27 @@ class TrafficWindows(LiveTable):
 
 
 class VisitSessions(LiveTable):
-    """Each visitor's sessions. A late visit extends a session or joins two, and replaces what was there."""
+    """Each visitor's sessions. A late visit extends a session or joins two, and replaces what was there.
+
+    A session is filed under every period that it runs through, so a visit finds it however long it is.
+    """
 
     RESULT = "by_who bigint, start_time bigint, end_time bigint, visits bigint"
 
-    def __init__(self, access_log: DataFrame, folder: str, gap: int = SESSION_GAP):
+    def __init__(self, access_log: DataFrame, folder: str, gap: int = SESSION_GAP, period: int = MONTH):
         super().__init__(timed_visits(access_log).select("by_who", "access_time"), folder)
-        self.gap = gap
-        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["by_who", "start_time"])
+        self.gap, self.period = gap, period
+        schema, key = f"{self.RESULT}, filed_at bigint", ["by_who", "start_time", "filed_at"]
+        self.result = PeriodTable(self.spark, f"{folder}/result", schema, key, "filed_at", period)
+
+    def read(self) -> DataFrame:
+        return self.result.read().where(F.col("filed_at") <= F.col("end_time")).drop("filed_at")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        stored = self.result.read(before=number, matching=batch.select("by_who").distinct())
+        periods = self.result.periods_near(batch, "access_time", self.gap)
+        stored = self.result.read(number, periods, batch.select("by_who").distinct()).drop("filed_at").distinct()
         spans = union_all([stored, activity_spans(batch, self.gap)]).withColumn("is_new", F.col("slot").isNotNull())
-        numbered = number_sessions(spans, self.gap)
+        numbered = self.workspace.store(number_sessions(spans, self.gap))
         touched = (
             numbered.groupBy("by_who", "session_no")
             .agg(
@@ -85,11 +99,13 @@ class VisitSessions(LiveTable):
                 F.bool_or("is_new").alias("is_new"),
             )
             .where("is_new")
-            .select("by_who", "start_time", "end_time", "visits", F.lit(False).alias("removed"))
+            .select(*stored.columns, F.lit(False).alias("removed"))
         )
-        key = self.result.keys
-        absorbed = numbered.where(~F.col("is_new") & ~F.col("opens")).select(key).join(touched, key, "left_anti")
-        self.result.merge(union_all([touched, absorbed.withColumn("removed", F.lit(True))]), number)
+        continued = numbered.where(~F.col("is_new") & ~F.col("opens")).select(stored.columns)
+        absorbed = continued.join(touched, ["by_who", "start_time"], "left_anti").withColumn("removed", F.lit(True))
+        ends = [floor_div(name, self.period) * self.period for name in ("end_time", "start_time")]
+        filed = union_all([touched, absorbed]).withColumn("filed_at", F.explode(F.sequence(*ends, F.lit(self.period))))
+        self.result.merge(filed, number, periods)
 
 
 class VisitBursts(LiveTable):
@@ -102,46 +118,54 @@ class VisitBursts(LiveTable):
     RESULT = "by_who bigint, slot_from bigint, distinct_pages bigint"
     SLOT = ["by_who", "slot_from"]
 
-    def __init__(self, access_log: DataFrame, folder: str, slot_minutes: int = 10, min_pages: int = 15):
+    def __init__(
+        self, access_log: DataFrame, folder: str, slot_minutes: int = 10, min_pages: int = 15, period: int = MONTH
+    ):
         slot_from = (floor_div("access_time", slot_minutes) * slot_minutes).alias("slot_from")
         touches = without_nulls(timed_visits(access_log), "what_page").select("by_who", slot_from, "what_page")
-        super().__init__(count_arrivals(touches).where("is_new").select(self.SLOT), folder)
+        super().__init__(first_arrivals(touches).select(self.SLOT), folder)
         self.min_pages = min_pages
-        self.counts = KeyedTable(self.spark, f"{folder}/counts", self.RESULT, self.SLOT)
+        self.counts = PeriodTable(self.spark, f"{folder}/counts", self.RESULT, self.SLOT, "slot_from", period)
         self.alerts = AppendTable(self.spark, f"{folder}/alerts", f"{self.RESULT}, batch bigint")
-        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, self.SLOT)
+        self.result = PeriodTable(self.spark, f"{folder}/result", self.RESULT, self.SLOT, "slot_from", period)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.counts.add(count_by(batch, self.SLOT, "distinct_pages"), number)
-        bursts = self.counts.written_by(number).where(F.col("distinct_pages") >= self.min_pages)
-        unreported = bursts.join(self.result.read(before=number), self.SLOT, "left_anti")
+        periods, added = self.counts.periods_near(batch, "slot_from"), count_by(batch, self.SLOT, "distinct_pages")
+        stored = self.counts.read(number, periods, added.select(self.SLOT)).selectExpr("*", "distinct_pages AS before")
+        counts = self.workspace.store(sum_by(union_all([added, stored]), self.SLOT))
+        self.counts.merge(counts.drop("before"), number, periods)
+        bursts = counts.where(F.col("distinct_pages") >= self.min_pages)
+        unreported = bursts.where(F.col("before") < self.min_pages).drop("before")
         self.alerts.append(unreported.withColumn("batch", F.lit(number).cast("bigint")), number)
-        self.result.merge(bursts, number)
+        self.result.merge(bursts.drop("before"), number, periods)
 
 
 class ReturnVisits(LiveTable):
     """Visits that the page's owner answers by visiting back 1 to `limit` minutes later, with the soonest reply."""
 
     SEEN = "access_id bigint, by_who bigint, what_page bigint, access_time bigint"
-    RESULT = "access_id bigint, by_who bigint, what_page bigint, reply_id bigint, delay bigint"
+    RESULT = f"{SEEN}, reply_id bigint, delay bigint"
 
-    def __init__(self, access_log: DataFrame, folder: str, limit: int = 60):
+    def __init__(self, access_log: DataFrame, folder: str, limit: int = 60, period: int = MONTH):
         between_two = timed_visits(access_log).where(F.col("by_who") != F.col("what_page"))
         super().__init__(between_two.drop("access_type"), folder)
         self.limit = limit
-        self.seen = AppendTable(self.spark, f"{folder}/seen", self.SEEN)
-        self.result = KeyedTable(self.spark, f"{folder}/result", self.RESULT, ["access_id"])
+        self.seen = PeriodTable(self.spark, f"{folder}/seen", self.SEEN, self.updates.columns, "access_time", period)
+        self.result = PeriodTable(self.spark, f"{folder}/result", self.RESULT, ["access_id"], "access_time", period)
+
+    def read(self) -> DataFrame:
+        return self.result.read().drop("access_time")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.seen.append(batch, number)
+        periods = self.seen.periods_near(batch, "access_time", self.limit)
+        self.seen.merge(batch, number, periods)
         # Only rows that have a counterpart in the other direction take part; the rest is just scanned.
-        earlier = self._with_counterpart(self.seen.read(before=number), batch)
+        earlier = self._with_counterpart(self.seen.read(number, periods), batch)
         nearby = self.workspace.store(earlier).unionByName(batch)
         found = self.workspace.store(self._answered(nearby))
-        stored = self.result.read(before=number, matching=found.select("access_id").distinct())
-        soonest = F.min(F.struct("delay", "reply_id")).alias("reply")
-        best = found.unionByName(stored).groupBy("access_id", "by_who", "what_page").agg(soonest)
-        self.result.merge(best.select("access_id", "by_who", "what_page", "reply.*"), number)
+        stored = self.result.read(number, periods, found.select("access_id").distinct())
+        best = found.unionByName(stored).groupBy(batch.columns).agg(F.min(F.struct("delay", "reply_id")).alias("reply"))
+        self.result.merge(best.select(*batch.columns, "reply.*"), number, periods)
 
     def _with_counterpart(self, visits: DataFrame, others: DataFrame) -> DataFrame:
         """The `visits` whose page's owner visits back in `others`, within `limit` of the span of those visits."""
@@ -163,5 +187,5 @@ class ReturnVisits(LiveTable):
             .join(replies.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))), [*pair, "stretch"])
             .withColumn("delay", F.col("access_time") - F.col("reply_time"))
             .where(F.col("delay").between(1, self.limit))
-            .select("access_id", *pair, "reply_id", "delay")
+            .select(*visits.columns, "reply_id", "delay")
         )

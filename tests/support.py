@@ -18,6 +18,7 @@ import kithlens
 from kithlens.graph.network import FriendGraph
 from kithlens.model import TABLES
 from kithlens.sources.tables import small_table
+from kithlens.streaming.live import watch_folder
 
 LIBRARY = Path(kithlens.__file__).parent
 
@@ -63,6 +64,18 @@ def write_rows(path: Path, name: str, rows: Iterable[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)), path)
 
 
+class Feed:
+    """A folder to which the rows of one table are delivered, file by file."""
+
+    def __init__(self, spark, folder, name):
+        self.folder, self.name = folder / name, name
+        self.folder.mkdir()
+        self.stream = watch_folder(spark, str(self.folder), TABLES[name])
+
+    def deliver(self, rows):
+        write_rows(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.name, rows)
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

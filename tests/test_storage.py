@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kithlens.session import JOB_DEFAULTS, apply_job_defaults
 from kithlens.sources.tables import small_table
-from kithlens.storage import versions
+from kithlens.storage import periods, versions
+from kithlens.storage.folders import publishing
 from kithlens.storage.scratch import ScratchTable, shared_folder
 from kithlens.storage.versions import AppendTable, KeyedTable, SnapshotTable
 from tests.support import bag, configured
@@ -72,3 +73,25 @@ def test_a_keyed_table_merges_changes_and_retires_only_its_own_versions(spark, t
     assert bag(second_run.read()) == bag(expected.items())
     assert bag(second_run.read(matching=small_table(spark, [(None,), ("b",)], "key string"))) == bag([(None, 6)])
     assert list(second_run.versions.committed()) == [0, 6, 7]
+
+
+def test_a_failed_write_leaves_no_draft(spark, tmp_path):
+    with pytest.raises(InterruptedError), publishing(spark, str(tmp_path / "output")) as draft:
+        spark.range(3).write.parquet(draft)
+        raise InterruptedError
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_period_table_compacts_and_retires_only_the_periods_that_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(periods, "GRACE_VERSIONS", 1)
+    steps = [{1: 1, 2: 1, 15: 1, -3: 1}, {1: 2}, {1: None, 2: None}, {}, {3: 4}, {3: 5}, {15: 6}]
+    keyed, expected = periods.PeriodTable(spark, str(tmp_path), "at bigint, n bigint", ["at"], "at", 10, 2), {}
+    for number, changes in enumerate(steps):
+        rows = [(at, n, n is None) for at, n in changes.items()]
+        rows = small_table(spark, rows, "at bigint, n bigint, removed boolean")
+        keyed.merge(rows, number, keyed.periods_near(rows, "at"))
+        expected = {at: n for at, n in (expected | changes).items() if n is not None}
+        assert bag(keyed.read()) == bag(expected.items())
+    assert bag(keyed.read(periods=[1])) == bag([(15, 6)])
+    left = sorted(folder.name.removeprefix("part=") for folder in tmp_path.glob("*/part=*"))
+    assert left == ["changes_1", "changes_1", "changes_1023", "whole_0"]

@@ -9,26 +9,15 @@ import pytest
 from kithlens.catalog import JOBS
 from kithlens.model import TABLES
 from kithlens.sources.tables import load_table
+from kithlens.storage.periods import PeriodTable
 from kithlens.streaming import reports, visits
-from kithlens.streaming.live import replay_table, watch_folder
-from tests.support import assert_matches_sql, bag, read_rows, selected_cases, side_by_side, stated_sql, write_rows
+from kithlens.streaming.live import replay_table
+from tests.support import Feed, assert_matches_sql, bag, read_rows, selected_cases, side_by_side, stated_sql
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 DELIVERIES = 3
 
 
-class Feed:
-    """A folder to which the rows of one table are delivered, file by file."""
-
-    def __init__(self, spark, folder, name):
-        self.folder, self.name = folder / name, name
-        self.folder.mkdir()
-        self.stream = watch_folder(spark, str(self.folder), TABLES[name])
-
-    def deliver(self, rows):
-        write_rows(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.name, rows)
-
-
 def run_with_a_failure(spark, data_dir, folder, name):
     tables = [table for table in inspect.signature(JOBS[name]).parameters if table in TABLES]
     feeds = [Feed(spark, folder, table) for table in tables if table != "profiles"]
@@ -111,3 +100,32 @@ def test_state_has_one_partition_per_core_unless_the_session_says_otherwise(spar
     reports.PopularUsers(replay_table(session, small_dir, "friendships", batches=1), str(tmp_path)).catch_up()
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_state_partitions_can_be_chosen(spark, small_dir, tmp_path):
+    reports.PopularUsers(replay_table(spark, small_dir, "friendships", batches=1), str(tmp_path)).catch_up(3)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    "job, expected", [(visits.VisitSessions, {3, 4}), (visits.ReturnVisits, {3, 4}), (visits.VisitBursts, {4})]
+)
+def test_a_batch_reads_only_its_own_period_and_a_close_neighbour(spark, tmp_path, monkeypatch, job, expected):
+    feed = Feed(spark, tmp_path, "access_log")
+    job = job(feed.stream, str(tmp_path / "job"), period=1000)
+    feed.deliver([(period, 1, 2, None, 1000 * period + 20) for period in range(9)])
+    job.catch_up(2)
+    scanned, scan = [], PeriodTable._scan
+    monkeypatch.setattr(PeriodTable, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+    feed.deliver([(10, 2, 1, None, 4005)])
+    job.start(availableNow=True).awaitTermination()
+    assert {int(folder.rpartition("_")[2]) for folder in scanned} == expected
+
+
+def test_a_session_may_run_through_many_periods(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "access_log")
+    job = visits.VisitSessions(feed.stream, str(tmp_path / "job"), period=50)
+    for times, expected in [(range(-90, 211, 30), (210, -90, 11)), ([55], (210, -90, 12)), ([240], (240, -90, 13))]:
+        feed.deliver([(time, 7, 1, None, time) for time in times])
+        assert bag(job.catch_up()) == bag([(7, *expected)])
