@@ -34,6 +34,18 @@ def join_fields(columns: Sequence[str], sep: str) -> Column:
     return F.concat_ws(sep, *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns])
 
 
+def without_separators(text: Column, sep: str) -> Column:
+    """A text with a space for each separator or line break in it."""
+    for character in (sep, "\n", "\r"):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
+def join_safely(columns: Sequence[str], sep: str) -> Column:
+    """The named columns as one line that has exactly their number of fields, whatever they hold."""
+    return F.concat_ws(sep, *[without_separators(join_fields([name], sep), sep) for name in columns])
+
+
 def breaks_format(schema: StructType, sep: str) -> Column:
     """Whether any text of a row holds the separator or a line break, which a line cannot carry."""
     text = F.concat_ws("", *[field.name for field in schema if isinstance(field.dataType, StringType)])

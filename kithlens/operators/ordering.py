@@ -62,6 +62,15 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.select(*rows.columns, (F.col(name) + F.col("slice_row") + 1).alias(name))
 
 
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add each row's position, from 1, in the `order` of the rows with the same non-null keys, however many."""
+    sliced, run = slice_in_order(rows, [*keys, *order]), [*keys, "slice"]
+    runs = sliced.groupBy(run).agg(F.count("*").alias("rows"), F.max("slice_row").alias("last"))
+    shift = F.sum("rows").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("last")
+    shifted = sliced.join(runs.select(*run, shift.alias(name)), run)
+    return shifted.select(*rows.columns, (F.col(name) + F.col("slice_row")).alias(name))
+
+
 def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]) -> DataFrame:
     """Add sums up to and including each row in `order`; `totals` maps new names to integer columns."""
     sums = {name: F.sum(column) for name, column in totals.items()}

@@ -2,21 +2,27 @@
 
 An input is a file or a folder of files, and an output is a folder that does not exist yet. A line
 that is too short for a field that the report uses, or has a malformed number in one, fails the job.
-So does a tab inside a reported value, unless `rejects` names a folder in which to keep such rows.
+A tab inside a reported value is written as a space, and the row's original values are kept as
+Parquet in the report's `_replaced` folder. With `in_order`, a report's files hold its lines in key
+order when they are read in the order of their names.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kithlens.functions.fields import join_safely
 from kithlens.model import IDLE_MINUTES
+from kithlens.operators.joins import union_all
+from kithlens.operators.ordering import number_within
 from kithlens.plans import reports
-from kithlens.sources.delimited import read_result_tsv, read_table_csv, write_result_tsv
+from kithlens.session import in_parallel
+from kithlens.sources.delimited import read_result_tsv, read_table_csv, write_every_row, write_result_tsv
 from kithlens.sources.tables import small_table
-from kithlens.storage.folders import exists, refuse_existing
+from kithlens.storage.folders import is_finished, refuse_existing, set_aside
 from kithlens.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -26,11 +32,18 @@ MANIFEST_SCHEMA = "report string, line_count bigint"
 
 @dataclass(frozen=True)
 class Report:
-    """A report's function, the columns it reads from each table, and the columns of its written lines."""
+    """A report's function, the columns it reads from each table, those of its written lines, and its key."""
 
     compute: Callable[..., DataFrame]
     reads: Mapping[str, Sequence[str]]
-    prints: Sequence[str]
+    prints: list[str]
+    key: str = "id"
+    key_is_text: bool = False
+
+    def order(self) -> list[Column]:
+        """By the key, as a number or by the bytes of its written text, and then by the whole line."""
+        key = join_safely([self.key], "\t") if self.key_is_text else F.col(self.key)
+        return [key, join_safely(self.prints, "\t")]
 
 
 REPORTS = {
@@ -38,6 +51,8 @@ REPORTS = {
         reports.profiles_by_nationality,
         reads={"profiles": ["name", "nationality", "hobby"]},
         prints=["name", "hobby"],
+        key="name",
+        key_is_text=True,
     ),
     "top_pages": Report(
         reports.top_pages,
@@ -48,21 +63,27 @@ REPORTS = {
         reports.nationality_counts,
         reads={"profiles": ["nationality"]},
         prints=["nationality", "user_count"],
+        key="nationality",
+        key_is_text=True,
     ),
     "friend_counts": Report(
         reports.friend_counts,
         reads={"profiles": ["id", "name"], "friendships": ["person_a", "person_b"]},
         prints=["name", "friend_count"],
+        key_is_text=True,
     ),
     "access_summary": Report(
         reports.access_summary,
         reads={"profiles": ["id", "name"], "access_log": ["by_who", "what_page"]},
         prints=["name", "report"],
+        key_is_text=True,
     ),
     "unvisited_friends": Report(
         reports.unvisited_friends,
         reads={"friendships": ["person_a", "person_b"], "access_log": ["by_who", "what_page"]},
         prints=["user_id", "friend_id"],
+        key="user_id",
+        key_is_text=True,
     ),
     "inactive_users": Report(
         reports.inactive_users,
@@ -78,7 +99,7 @@ REPORTS = {
 
 
 def run_report(
-    spark: SparkSession, name: str, inputs: Mapping[str, str], output: str, rejects: str | None = None, **options
+    spark: SparkSession, name: str, inputs: Mapping[str, str], output: str, in_order: bool = False, **options
 ) -> DataFrame:
     """Write one report to the new folder `output`, and return its rows with all their columns.
 
@@ -87,54 +108,57 @@ def run_report(
     report = REPORTS[name]
     refuse_existing(spark, output)
     tables = {table: read_table_csv(spark, inputs[table], table, columns) for table, columns in report.reads.items()}
-    result = materialize(report.compute(**tables, **options))
-    write_result_tsv(result.select(*report.prints), output, rejects)
+    result = report.compute(**tables, **options)
+    # Lines of nothing but ids hold the whole result, which then needs no second copy.
+    if result.dtypes == [(column, "bigint") for column in report.prints]:
+        _write(report, result, output, in_order)
+        return read_result_tsv(spark, output, result.schema)
+    result = materialize(result)
+    _write(report, result, output, in_order)
     return result
 
 
 def write_profiles_by_nationality(
-    spark: SparkSession, profiles: str, output: str, nationality: str = "American", rejects: str | None = None
+    spark: SparkSession, profiles: str, output: str, nationality: str = "American", in_order: bool = False
 ) -> DataFrame:
     """Report the name and hobby of every user of one nationality."""
     inputs = {"profiles": profiles}
-    return run_report(spark, "profiles_by_nationality", inputs, output, rejects, nationality=nationality)
+    return run_report(spark, "profiles_by_nationality", inputs, output, in_order, nationality=nationality)
 
 
 def write_top_pages(
-    spark: SparkSession, profiles: str, access_log: str, output: str, k: int = 10, rejects: str | None = None
+    spark: SparkSession, profiles: str, access_log: str, output: str, k: int = 10, in_order: bool = False
 ) -> DataFrame:
     """Report the id, name and nationality of the owners of the `k` most visited pages."""
-    return run_report(spark, "top_pages", {"profiles": profiles, "access_log": access_log}, output, rejects, k=k)
+    return run_report(spark, "top_pages", {"profiles": profiles, "access_log": access_log}, output, in_order, k=k)
 
 
-def write_nationality_counts(spark: SparkSession, profiles: str, output: str, rejects: str | None = None) -> DataFrame:
+def write_nationality_counts(spark: SparkSession, profiles: str, output: str, in_order: bool = False) -> DataFrame:
     """Report the number of users of each nationality."""
-    return run_report(spark, "nationality_counts", {"profiles": profiles}, output, rejects)
+    return run_report(spark, "nationality_counts", {"profiles": profiles}, output, in_order)
 
 
 def write_friend_counts(
-    spark: SparkSession,
-    profiles: str,
-    friendships: str,
-    output: str,
-    strategy: str = "auto",
-    rejects: str | None = None,
+    spark: SparkSession, profiles: str, friendships: str, output: str, strategy: str = "auto", in_order: bool = False
 ) -> DataFrame:
     """Report every user's name and number of friends. The join `strategy` is auto, shuffle or broadcast."""
     inputs = {"profiles": profiles, "friendships": friendships}
-    return run_report(spark, "friend_counts", inputs, output, rejects, strategy=strategy)
+    return run_report(spark, "friend_counts", inputs, output, in_order, strategy=strategy)
 
 
 def write_access_summary(
-    spark: SparkSession, profiles: str, access_log: str, output: str, rejects: str | None = None
+    spark: SparkSession, profiles: str, access_log: str, output: str, in_order: bool = False
 ) -> DataFrame:
     """Report every user's name, total visits and distinct pages visited."""
-    return run_report(spark, "access_summary", {"profiles": profiles, "access_log": access_log}, output, rejects)
+    return run_report(spark, "access_summary", {"profiles": profiles, "access_log": access_log}, output, in_order)
 
 
-def write_unvisited_friends(spark: SparkSession, friendships: str, access_log: str, output: str) -> DataFrame:
+def write_unvisited_friends(
+    spark: SparkSession, friendships: str, access_log: str, output: str, in_order: bool = False
+) -> DataFrame:
     """Report the ids of each user and of each friend whose page they never visited."""
-    return run_report(spark, "unvisited_friends", {"friendships": friendships, "access_log": access_log}, output)
+    inputs = {"friendships": friendships, "access_log": access_log}
+    return run_report(spark, "unvisited_friends", inputs, output, in_order)
 
 
 def write_inactive_users(
@@ -143,47 +167,96 @@ def write_inactive_users(
     access_log: str,
     output: str,
     idle_minutes: int = IDLE_MINUTES,
-    rejects: str | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Report the id and name of the users whose latest visit is more than `idle_minutes` old."""
     inputs = {"profiles": profiles, "access_log": access_log}
-    return run_report(spark, "inactive_users", inputs, output, rejects, idle_minutes=idle_minutes)
+    return run_report(spark, "inactive_users", inputs, output, in_order, idle_minutes=idle_minutes)
 
 
-def write_popular_users(spark: SparkSession, friendships: str, output: str) -> DataFrame:
+def write_popular_users(spark: SparkSession, friendships: str, output: str, in_order: bool = False) -> DataFrame:
     """Report the ids of the users with more friends than the average user."""
-    return run_report(spark, "popular_users", {"friendships": friendships}, output)
+    return run_report(spark, "popular_users", {"friendships": friendships}, output, in_order)
 
 
-def run_all_reports(spark: SparkSession, profiles: str, friendships: str, access_log: str, output: str) -> DataFrame:
+def run_all_reports(
+    spark: SparkSession, profiles: str, friendships: str, access_log: str, output: str, in_order: bool = False
+) -> DataFrame:
     """Write every report to its own folder under `output`, then a manifest of their line counts.
 
-    The first report that fails ends the run with its error. A report's folder appears only when it
-    is complete, so a restart on the same inputs keeps those that are there and does the rest.
+    The reports run side by side. If any fails, the others finish and the run ends with its error. A
+    restart on the same inputs keeps the folders that are marked as finished and does the rest; what
+    it finds of an unfinished one is kept under a hidden name.
     """
     inputs = {"profiles": profiles, "friendships": friendships, "access_log": access_log}
-    pending = {name: report for name, report in REPORTS.items() if not _finished(spark, f"{output}/{name}")}
+    pending = [name for name in REPORTS if not is_finished(spark, f"{output}/{name}")]
 
-    @cache
-    def parsed(table: str) -> DataFrame:
-        columns = sorted({column for report in pending.values() for column in report.reads.get(table, ())})
+    def parse(table: str) -> DataFrame:
+        columns = sorted({column for name in pending for column in REPORTS[name].reads.get(table, ())})
         return materialize(read_table_csv(spark, inputs[table], table, columns))
 
-    line_counts = []
-    for name, report in REPORTS.items():
-        if name in pending:
-            result = report.compute(**{table: parsed(table) for table in report.reads})
-            lines = write_result_tsv(result.select(*report.prints), f"{output}/{name}").lines
-        else:
-            logger.info("keeping the finished report %s", name)
-            lines = spark.read.text(f"{output}/{name}").count()
-        line_counts.append((name, lines))
+    parsed = in_parallel(spark, parse, {table for name in pending for table in REPORTS[name].reads})
+    line_counts = write_reports(spark, lambda table: parsed[table].result(), output, pending, in_order)
+    for name in REPORTS.keys() - pending:
+        logger.info("keeping the finished report %s", name)
+        line_counts[name] = spark.read.text(f"{output}/{name}").count()
 
     manifest = f"{output}/manifest"
-    if not _finished(spark, manifest):
-        write_result_tsv(small_table(spark, line_counts, MANIFEST_SCHEMA).coalesce(1), manifest)
+    if not is_finished(spark, manifest):
+        set_aside(spark, manifest)
+        counts = small_table(spark, [(name, line_counts[name]) for name in REPORTS], MANIFEST_SCHEMA)
+        write_result_tsv(counts.coalesce(1), manifest)
     return read_result_tsv(spark, manifest, MANIFEST_SCHEMA)
 
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/_SUCCESS")
+def write_sorted_reports(
+    spark: SparkSession, profiles: str, friendships: str, access_log: str, output: str
+) -> DataFrame:
+    """Write all reports in key order, and return (report, line_no, line) as their files hold them."""
+    run_all_reports(spark, profiles, friendships, access_log, output, in_order=True)
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = materialize(read_report_lines(spark, output, place.alias("place")))
+    return number_within(lines, ["report"], ["place"], "line_no").select("report", "line_no", "line")
+
+
+def write_reports(
+    spark: SparkSession,
+    table: Callable[[str], DataFrame],
+    output: str,
+    names: Sequence[str] = tuple(REPORTS),
+    in_order: bool = False,
+) -> dict[str, int]:
+    """Write the named reports side by side from the stored tables that `table` gives, and count their lines."""
+    from_counts = {
+        "friend_counts": lambda counts: reports.with_friend_counts(table("profiles"), counts),
+        "popular_users": reports.with_above_mean_friends,
+    }
+    counted = in_parallel(
+        spark,
+        lambda name: materialize(reports.friends_per_person(table(name))),
+        ["friendships"] if from_counts.keys() & names else [],
+    )
+
+    def write(name: str) -> int:
+        report, folder = REPORTS[name], f"{output}/{name}"
+        if name in from_counts:
+            result = from_counts[name](counted["friendships"].result())
+        else:
+            result = report.compute(**{source: table(source) for source in report.reads})
+        set_aside(spark, folder)
+        return _write(report, result, folder, in_order)
+
+    return {name: lines.result() for name, lines in in_parallel(spark, write, names).items()}
+
+
+def read_report_lines(spark: SparkSession, output: str, *more: Column) -> DataFrame:
+    """(report, line) for every line of the reports under `output`, with any `more` columns about its file."""
+    return union_all(
+        spark.read.text(f"{output}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"), *more)
+        for name in REPORTS
+    )
+
+
+def _write(report: Report, result: DataFrame, folder: str, in_order: bool) -> int:
+    rows = result.orderBy(*report.order()) if in_order else result
+    return write_every_row(rows.select(report.prints), folder, "\t")

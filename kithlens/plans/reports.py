@@ -60,9 +60,14 @@ def friend_counts(profiles: DataFrame, friendships: DataFrame, strategy: str = "
     `strategy` picks the join: "auto" leaves it to Spark, "shuffle" asks for a sort-merge join, and
     "broadcast" sends the counts to every executor provided that they prove small enough.
     """
+    return with_friend_counts(profiles, friends_per_person(friendships), strategy)
+
+
+def with_friend_counts(profiles: DataFrame, counts: DataFrame, strategy: str = "auto") -> DataFrame:
+    """`friend_counts` from the result of `friends_per_person`."""
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"strategy must be one of {JOIN_STRATEGIES}, not {strategy!r}")
-    people, counts = profiles.select("id", "name"), friends_per_person(friendships)
+    people = profiles.select("id", "name")
     if strategy == "broadcast":
         return broadcast_lookup(people, materialize(counts), "id", {"friend_count": 0})
     if strategy == "shuffle":
@@ -129,7 +134,12 @@ def inactive_users(
 
 def popular_users(friendships: DataFrame) -> DataFrame:
     """The ids with strictly more friends than the mean among those who have any."""
-    return filter_above_mean(friends_per_person(friendships), "friend_count").select("id")
+    return with_above_mean_friends(friends_per_person(friendships))
+
+
+def with_above_mean_friends(counts: DataFrame) -> DataFrame:
+    """`popular_users` from the result of `friends_per_person`."""
+    return filter_above_mean(counts, "friend_count").select("id")
 
 
 def mean_friend_count(friendships: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kithlens.functions.fields import breaks_format, join_fields, parse_field, split_line
+from kithlens.functions.fields import breaks_format, join_fields, join_safely, parse_field, split_line
 from kithlens.model import BASE_TABLES
 from kithlens.session import apply_job_defaults
 from kithlens.storage.folders import publishing
 
 logger = logging.getLogger(__name__)
 
+# The folder inside an output that lists the values which had to be changed. Readers of the output skip it.
+REPLACED = "_replaced"
+
 
 class Written(NamedTuple):
     """How many rows became lines, and how many were set aside because no line can carry them."""
@@ -101,3 +104,21 @@ def write_delimited(rows: DataFrame, path: str, sep: str, rejects: str | None =
             logger.warning("%d rows do not fit the format of %s and are kept in %s", written.rejected, path, rejects)
     logger.info("wrote %d lines to %s", written.lines, path)
     return written
+
+
+def write_every_row(rows: DataFrame, path: str, sep: str) -> int:
+    """Like `write_delimited`, but give every row its line, and return their number.
+
+    A separator or line break inside a value is written as a space, and the original rows in which
+    that happened are kept as Parquet in the folder `REPLACED` inside `path`.
+    """
+    altered, observation = breaks_format(rows.schema, sep), Observation()
+    counted = rows.observe(observation, F.count("*").alias("lines"), F.count_if(altered).alias("altered"))
+    with publishing(rows.sparkSession, path) as draft:
+        counted.select(join_safely(rows.columns, sep)).write.text(draft)
+        counts = observation.get
+        if counts["altered"]:
+            rows.where(altered).write.parquet(f"{draft}/{REPLACED}")
+            logger.warning("%d rows of %s had characters replaced; see its %s", counts["altered"], path, REPLACED)
+    logger.info("wrote %d lines to %s", counts["lines"], path)
+    return counts["lines"]

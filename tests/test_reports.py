@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from kithlens.plans import report_jobs, reports
-from tests.support import bag, table, written_lines
+from kithlens.plans import extracts, report_jobs, reports
+from kithlens.sources.delimited import REPLACED
+from tests.support import bag, many_partitions, table, written_lines
 
 LINES = {
     "profiles_by_nationality": ["Ann Lee\tChess", "Ann Lee\tChess"],
@@ -100,7 +101,8 @@ def test_a_failed_run_resumes_where_it_stopped(spark, files, tmp_path):
     with pytest.raises(PySparkException, match="malformed person_b"):
         report_jobs.run_all_reports(spark, **files, output=str(output))
     finished = set(output.glob("[a-z]*/part-*"))
-    assert {part.parent.name for part in finished} == {"profiles_by_nationality", "top_pages", "nationality_counts"}
+    failed = {"friend_counts", "unvisited_friends", "popular_users"}
+    assert {folder.name for folder in output.iterdir()} == LINES.keys() - failed
 
     friendships.write_text(sound)
     for _ in range(2):
@@ -108,3 +110,40 @@ def test_a_failed_run_resumes_where_it_stopped(spark, files, tmp_path):
         assert bag(manifest) == bag((name, len(lines)) for name, lines in LINES.items())
     assert finished <= set(output.glob("*/part-*"))
     assert {name: sorted(written_lines(output / name)) for name in LINES} == LINES
+
+
+def test_a_half_written_report_is_redone_and_its_remains_are_kept(spark, files, tmp_path):
+    output = tmp_path / "reports"
+    (output / "friend_counts").mkdir(parents=True)
+    (output / "friend_counts" / "part-00007.txt").write_text("Ann Lee\t2\n")
+    (output / "friend_counts" / "_SUCCESS").touch()
+    manifest = report_jobs.run_all_reports(spark, **files, output=str(output))
+    assert bag(manifest) == bag((name, len(lines)) for name, lines in LINES.items())
+    assert {name: sorted(written_lines(output / name)) for name in LINES} == LINES
+    assert [written_lines(folder) for folder in output.glob("_*")] == [["Ann Lee\t2"]]
+
+
+def test_a_half_written_table_of_a_purge_is_redone(village, tmp_path):
+    village.profiles.limit(1).write.parquet(str(tmp_path / "profiles.parquet"))
+    assert ids(extracts.purge_inactive_users(village, str(tmp_path)).profiles) == [1, 2, 5, 10]
+
+
+def test_a_tab_inside_a_value_is_written_as_a_space_and_listed(spark, tmp_path):
+    profiles, output = tmp_path / "profiles.csv", tmp_path / "report"
+    people = [("Ann\tZed", "Chess"), ("Ann Lee", ""), ("", "Go"), ("Ann Lee", "A")]
+    profiles.write_text("".join(f"{i},{name},American,7,{hobby}\n" for i, (name, hobby) in enumerate(people)))
+    rows = report_jobs.write_profiles_by_nationality(spark, str(profiles), str(output), in_order=True)
+    assert ("Ann\tZed", "Chess") in bag(rows)
+    assert written_lines(output) == ["\tGo", "Ann Lee\t", "Ann Lee\tA", "Ann Zed\tChess"]
+    assert bag(spark.read.parquet(str(output / REPLACED))) == bag([("Ann\tZed", "Chess")])
+
+
+def test_sorted_reports_are_in_key_order_across_their_files(spark, files, tmp_path):
+    # The ids 1, 10, 2, 3, 4 and 5 in the order of their text.
+    by_text_of_id = [1, 5, 2, 0, 3, 4]
+    expected = LINES | {name: [LINES[name][i] for i in by_text_of_id] for name in ("friend_counts", "access_summary")}
+    with many_partitions(spark):
+        rows = bag(report_jobs.write_sorted_reports(spark, **files, output=str(tmp_path / "reports")))
+    assert len(list(tmp_path.glob("reports/friend_counts/part-*"))) > 1
+    assert {name: written_lines(tmp_path / "reports" / name) for name in LINES} == expected
+    assert rows == bag((name, *line) for name, lines in expected.items() for line in enumerate(lines, 1))
