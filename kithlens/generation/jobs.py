@@ -1,18 +1,29 @@
 """The generators as jobs that write headerless comma-separated files and return what they wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kithlens.functions.fields import breaks_format
 from kithlens.generation import tables
-from kithlens.sources.delimited import read_table_csv, write_table_csv
+from kithlens.operators.joins import union_all
+from kithlens.sources.delimited import REPLACED, read_table_csv, write_table_csv
+from kithlens.sources.tables import save_table
 from kithlens.sources.vocabulary import read_word_lists
 
 
 def write_profiles(
     spark: SparkSession, nationalities: str, hobbies: str, output: str, users: int = tables.USERS, seed: int = 0
 ) -> DataFrame:
-    """Generate profiles from two word-list files with the headers "Nationality" and "Hobby-name"."""
+    """Generate profiles from two word-list files with the headers "Nationality" and "Hobby-name".
+
+    Entries in which a comma or line break had to become a space are listed in `<output>/_replaced`.
+    """
     word_lists = read_word_lists(spark, nationalities, hobbies)
-    return _write(tables.generate_profiles(*word_lists, users, seed), "profiles", output)
+    profiles = _write(tables.generate_profiles(*word_lists, users, seed), "profiles", output)
+    named = zip(("nationality", "hobby"), word_lists, strict=True)
+    entries = union_all(words.select(F.lit(name).alias("word_list"), "entry") for name, words in named)
+    save_table(entries.where(breaks_format(entries.schema, ",")), f"{output}/{REPLACED}")
+    return profiles
 
 
 def write_friendships(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div, to_yymmdd
 from kithlens.functions.draws import draw_below, draw_from
+from kithlens.functions.fields import without_separators
 from kithlens.model import ACCESS_TYPES, FRIENDSHIP_KINDS, MAX_ACCESS_TIME, MAX_COUNTRY_CODE, PROFILES
 from kithlens.operators.joins import broadcast_if_small
 from kithlens.operators.ordering import number_rows
@@ -22,6 +23,9 @@ ACCESSES = 10_000_000
 FIRST_DAY, LAST_DAY = date(1970, 1, 1), date(2023, 12, 31)
 ROWS_PER_TASK = 5_000_000
 
+# A word list of up to this many entries, each of up to this many bytes, becomes part of the query.
+MAX_INLINE_ENTRIES, MAX_INLINE_BYTES = 10_000, 200
+
 # Syllables from which names are invented.
 ONSETS = ("b", "br", "c", "d", "f", "g", "h", "j", "k", "l", "m", "n", "p", "r", "s", "sh", "t", "v", "w", "z")
 VOWELS = ("a", "e", "i", "o", "u")
@@ -35,7 +39,8 @@ MIXING_PASSES = 3
 def generate_profiles(nationalities: DataFrame, hobbies: DataFrame, users: int = USERS, seed: int = 0) -> DataFrame:
     """Profiles 1 to `users`, with invented names and uniform draws from two one-column word lists.
 
-    Draws are over list rows, so a word that is listed twice is twice as likely.
+    Draws are over list rows, so a word that is listed twice is twice as likely. A comma or line
+    break in an entry becomes a space, because the tables' files cannot carry one.
     """
     given = _syllables(1, seed, "given"), draw_from(GIVEN_ENDINGS, seed, "given", "id")
     surname = _syllables(2, seed, "surname"), draw_from(SURNAME_ENDINGS, seed, "surname", "id")
@@ -46,15 +51,26 @@ def generate_profiles(nationalities: DataFrame, hobbies: DataFrame, users: int =
         }
     )
     for column, words in {"nationality": nationalities, "hobby": hobbies}.items():
-        numbered = number_rows(words.toDF(column), [column], "position")
-        size = numbered.count()
-        if not size and users:
-            raise ValueError(f"the {column} list is empty")
-        people = people.withColumn("position", draw_below(max(size, 1), seed, column, "id") + 1)
-        people = people.join(broadcast_if_small(numbered), "position")
+        entries = words.select(without_separators(words[0], ",").alias(column))
+        people = _with_drawn_entry(people, entries, seed) if users else people.withColumn(column, F.lit(""))
     return people.select(PROFILES.names)
 
 
+def _with_drawn_entry(people: DataFrame, entries: DataFrame, seed: int) -> DataFrame:
+    """Add a draw from the sorted `entries`: out of an array if they prove few and short, else through a join."""
+    (column,) = entries.columns
+    if_short = F.when(F.octet_length(column) <= MAX_INLINE_BYTES, F.col(column))
+    head = [entry for (entry,) in entries.select(if_short).limit(MAX_INLINE_ENTRIES + 1).collect()]
+    if not head:
+        raise ValueError(f"the {column} list is empty")
+    if len(head) <= MAX_INLINE_ENTRIES and None not in head:
+        inline = F.split(F.lit(",".join(sorted(head))), ",")
+        return people.withColumn(column, F.get(inline, draw_below(len(head), seed, column, "id").cast("int")))
+    numbered = number_rows(entries, [column], "position")
+    people = people.withColumn("position", draw_below(numbered.count(), seed, column, "id") + 1)
+    return people.join(broadcast_if_small(numbered), "position")
+
+
 def generate_friendships(spark: SparkSession, users: int = USERS, edges: int = EDGES, seed: int = 0) -> DataFrame:
     """Exactly `edges` friendships among people 1 to `users`, without loops and with no pair twice.
 

@@ -10,6 +10,7 @@ import pytest
 
 from kithlens.generation import jobs, queries, tables
 from kithlens.model import ACCESS_TYPES, FRIENDSHIP_KINDS
+from kithlens.sources.delimited import REPLACED
 from tests.support import bag, final_plan, read_rows
 
 
@@ -84,3 +85,18 @@ def test_only_the_seed_decides_the_rows(spark, monkeypatch, generate):
 def test_stand_ins_are_as_large_as_the_real_tables(spark, small_dir):
     assert queries.generate_friendships(spark, small_dir).count() == len(read_rows(small_dir, "friendships"))
     assert queries.generate_access_log(spark, small_dir).count() == len(read_rows(small_dir, "access_log"))
+
+
+def test_commas_and_line_breaks_in_word_lists_become_spaces_whatever_the_plan(spark, tmp_path, monkeypatch):
+    (tmp_path / "lands.csv").write_text('Nationality\n"Far, Away"\nÉtoile\nZed\n')
+    (tmp_path / "hobbies.csv").write_text('Hobby-name\n"Two\nlines"\n')
+
+    def generate(name):
+        return bag(jobs.write_profiles(spark, f"{tmp_path}/lands.csv", f"{tmp_path}/hobbies.csv", name, users=60))
+
+    rows = generate(f"{tmp_path}/inline")
+    assert {(row[2], row[4]) for row in rows} == {(land, "Two lines") for land in ("Far  Away", "Étoile", "Zed")}
+    listed = spark.read.parquet(f"{tmp_path}/inline/{REPLACED}")
+    assert bag(listed) == bag([("nationality", "Far, Away"), ("hobby", "Two\nlines")])
+    monkeypatch.setattr(tables, "MAX_INLINE_ENTRIES", 2)
+    assert generate(f"{tmp_path}/joined") == rows
