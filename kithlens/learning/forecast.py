@@ -1,14 +1,15 @@
 """Forecasting the daily number of visits of each type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
 from kithlens.learning.models import write_quality
 from kithlens.model import ACCESS_TYPES, DAY
-from kithlens.operators.aggregates import count_by
-from kithlens.operators.joins import left_join_default
-from kithlens.storage.scratch import materialize
+from kithlens.operators.aggregates import sum_by
+from kithlens.storage.scratch import ScratchTable, materialize
 
 # The settings that are tried: weeks of history, and how much of their trend is carried forward.
 HISTORY_WEEKS = (4, 8, 16, 26)
@@ -19,15 +20,23 @@ BASELINE_WEEKS = 8
 
 BACKTESTS = 4
 
+# The number of weeks that stands for the whole log.
+_WHOLE_LOG = 0
+
 
-def forecast_daily_visits(access_log: DataFrame, folder: str, horizon_days: int = 28) -> DataFrame:
+def forecast_daily_visits(
+    access_log: DataFrame, folder: str, horizon_days: int = 28, history_weeks: Sequence[int] = HISTORY_WEEKS
+) -> DataFrame:
     """The `actual` visits per type on each of the last `horizon_days`, and a `forecast` made before them.
 
-    The model is a mean per weekday plus a linear trend. Its setting is the one that would have
-    forecast the `BACKTESTS` earlier horizons best. Its mean absolute error is saved beside the baseline's.
+    The model is a mean per weekday plus a linear trend, fitted to the whole log or to one of the
+    `history_weeks`. Its setting is the one that would have forecast the `BACKTESTS` earlier horizons
+    best. Its mean absolute error is saved beside the baseline's.
     """
-    daily = _daily_counts(access_log, (BACKTESTS + 1) * horizon_days + 7 * max(HISTORY_WEEKS))
-    trials = materialize(_trial_forecasts(daily, horizon_days))
+    table = ScratchTable(access_log.sparkSession)
+    daily = table.store(_daily_counts(access_log, (BACKTESTS + 1) * horizon_days + 7), oldest=F.max("days_ago"))
+    histories = sorted({_WHOLE_LOG, BASELINE_WEEKS, *history_weeks})
+    trials = materialize(_trial_forecasts(daily, horizon_days, histories, table.metrics["oldest"]))
     error = F.avg(F.abs(F.col("forecast") - F.col("actual")))
     backtests = trials.where(F.col("origin") > horizon_days).groupBy("weeks", "trend")
     best = backtests.agg(F.round(error, 9).alias("error")).orderBy("error", "trend", "weeks").first()
@@ -42,33 +51,37 @@ def forecast_daily_visits(access_log: DataFrame, folder: str, horizon_days: int
 
 
 def _daily_counts(access_log: DataFrame, days: int) -> DataFrame:
-    """(access_type, days_ago, actual) for every type and each of the last `days` days, empty ones included."""
-    key = ["access_type", "days_ago"]
-    in_range = F.col("access_time").between(0, days * DAY - 1)
-    visits = access_log.where(in_range & F.col("access_type").isin(*ACCESS_TYPES))
-    counts = count_by(visits.withColumn("days_ago", floor_div("access_time", DAY)), key, "actual")
-    calendar = access_log.sparkSession.range(days).select(F.explode(F.lit(list(ACCESS_TYPES))), "id").toDF(*key)
-    return materialize(left_join_default(calendar, counts, key, {"actual": 0}))
+    """(access_type, days_ago, actual) for all days with visits, and for the empty ones among the last `days`."""
+    visits = access_log.where((F.col("access_time") >= 0) & F.col("access_type").isin(*ACCESS_TYPES))
+    visits = visits.select("access_type", floor_div("access_time", DAY).alias("days_ago"), F.lit(1).alias("actual"))
+    calendar = access_log.sparkSession.range(days).select(F.explode(F.lit(list(ACCESS_TYPES))), "id", F.lit(0))
+    return sum_by(visits.union(calendar), ["access_type", "days_ago"])
 
 
-def _trial_forecasts(daily: DataFrame, horizon_days: int) -> DataFrame:
-    """The forecasts of every setting from every `origin`, the most recent day that a forecast may know."""
+def _trial_forecasts(daily: DataFrame, horizon_days: int, histories: list[int], oldest_day: int) -> DataFrame:
+    """The forecasts of every setting from every `origin`, the most recent day that a forecast may know.
+
+    A weekday's days are evenly spaced, so its least-squares line needs no rows for the empty ones.
+    """
     origins = [horizon_days * (test + 1) for test in range(BACKTESTS + 1)]
     days = (
         daily.withColumn("weekday", F.col("days_ago") % 7)
         .withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("weeks", F.explode(F.lit(list(HISTORY_WEEKS))))
+        .withColumn("weeks", F.explode(F.lit(histories)))
     )
     age, series = F.col("days_ago") - F.col("origin"), ["access_type", "origin", "weeks"]
+    latest, n = F.col("origin") + age % 7, F.col("n")
+    all_weeks = F.floor((oldest_day - latest) / 7) + 1
     fitted = (
-        days.where((age >= 0) & (age < 7 * F.col("weeks")))
-        .groupBy(*series, "weekday")
+        days.withColumn("n", F.when(F.col("weeks") == _WHOLE_LOG, all_weeks).otherwise(F.col("weeks")).cast("double"))
+        .where((age >= 0) & (age < 7 * n))
+        .withColumn("centre", latest + 7 * (n - 1) / 2)
+        .groupBy(*series, "weekday", "n", "centre")
         .agg(
-            F.avg("actual").alias("level"),
-            F.avg("days_ago").alias("centre"),
-            F.regr_slope("actual", "days_ago").alias("slope"),
+            (F.sum("actual") / n).alias("level"),
+            F.try_divide(F.sum(F.expr("actual * (days_ago - centre)")), 49 * n * (n * n - 1) / 12).alias("slope"),
         )
-        .withColumn("slope", F.avg("slope").over(Window.partitionBy(series)))
+        .withColumn("slope", F.coalesce(F.avg("slope").over(Window.partitionBy(series)), F.lit(0.0)))
         .withColumn("trend", F.explode(F.lit(list(TREND_SHARES))))
     )
     forecast = F.col("level") + F.col("trend") * F.col("slope") * (F.col("days_ago") - F.col("centre"))

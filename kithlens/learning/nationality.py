@@ -55,7 +55,9 @@ def _votes(people: DataFrame, graph: FriendGraph) -> DataFrame:
     agreed = F.when(F.col("own") == F.col("vote"), F.col("votes")).otherwise(0)
     learned = sum_by(ballots.select("closeness", judged.alias("judged"), agreed.alias("agreed")), ["closeness"])
     own_ties = Window.partitionBy("id", "closeness")
-    chance = (F.col("agreed") - F.sum(agreed).over(own_ties) + 1) / (F.col("judged") - F.sum(judged).over(own_ties) + 2)
+    # A tie between two stated nationalities was learned from twice, once as each friend's ballot.
+    own_agreed, own_judged = (2 * F.sum(ballots_of).over(own_ties) for ballots_of in (agreed, judged))
+    chance = (F.col("agreed") - own_agreed + 1) / (F.col("judged") - own_judged + 2)
     # Whole numbers add up the same in any order, which keeps ties repeatable.
     weight = (F.ceil(1000 * chance) * F.col("votes")).alias("weight")
     # There are at most 128 degrees of closeness.

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.graph.network import FriendGraph
-from kithlens.learning.models import saved_probability, train_logistic, write_quality
+from kithlens.learning.models import saved_margins, saved_probability, train_logistic, write_quality
 from kithlens.model import QUARTER
-from kithlens.operators.joins import left_join_default, union_all
+from kithlens.operators.joins import multi_left_join, union_all
 from kithlens.operators.ordering import number_rows, top_k_per_group
 from kithlens.operators.spans import timed_visits
 from kithlens.storage.scratch import materialize
@@ -22,9 +22,10 @@ def recommend_pages(
 ) -> DataFrame:
     """Each visitor's `k` likeliest new pages, going by the visits that are more than `horizon` minutes old.
 
-    Candidates are the pages of friends and of the user's own visitors, and the most popular pages.
-    The ranker learns which of them got a first visit one horizon earlier. Its hits among the newer
-    visits are saved beside those of recommending by popularity.
+    The ranker learns which pages got a first visit one horizon earlier, among those of friends, of the
+    user's own visitors, and the most popular ones. It puts the pages of strangers in one order for
+    all users, so scoring the head of that order gives what scoring every page would. Its hits among
+    the newer visits are saved beside those of recommending by popularity.
     """
     time = F.col("access_time")
     pairs = materialize(
@@ -37,26 +38,40 @@ def recommend_pages(
     train_logistic(_candidates(graph, past, 2 * horizon, horizon, k), _features(), F.col("hit"), folder)
 
     score = saved_probability(_features(), folder).alias("score")
-    scored = materialize(_candidates(graph, pairs, horizon, horizon, k).select(*PAIR, score, "popularity_rank", "hit"))
+    candidates = _candidates(graph, pairs, horizon, horizon, k, *saved_margins(_features(), folder))
+    scored = materialize(candidates.select(*PAIR, score, "popularity_rank", "hit"))
     chosen = materialize(top_k_per_group(scored, ["by_who"], [F.desc("score"), "what_page"], k))
     popular = top_k_per_group(scored, ["by_who"], ["popularity_rank"], k)
     write_quality(graph.spark, folder, {"hits": [picks.where("hit").count() for picks in (chosen, popular)]})
     return chosen.select("by_who", "place", "what_page", "score")
 
 
-def _candidates(graph: FriendGraph, pairs: DataFrame, now: int, horizon: int, k: int) -> DataFrame:
-    """The candidates as of `now` minutes ago with their features; `hit` tells if `pairs` has a later visit."""
+def _candidates(
+    graph: FriendGraph, pairs: DataFrame, now: int, horizon: int, k: int, margin: Column | None = None
+) -> DataFrame:
+    """The candidates as of `now` minutes ago with their features; `hit` tells if `pairs` has a later visit.
+
+    With a model's `margin`, they include every page that it can place among a visitor's first `k`.
+    """
     known = pairs.where(F.col("first_visit") > now)
     recent = F.count_if(F.col("first_visit") <= now + horizon)
     pages = known.groupBy("what_page").agg(F.count("*").alias("audience"), recent.alias("new_audience"))
     pages = materialize(number_rows(pages, [F.desc("audience"), "what_page"], "popularity_rank"))
     visitors = known.groupBy("by_who").agg(F.count("*").alias("pages"), recent.alias("new_pages"))
     friends = graph.degrees.withColumnRenamed("id", "by_who")
-    visitors = materialize(left_join_default(visitors, friends, "by_who", {"friends": 0}))
+    guests = pages.select("what_page", "audience").toDF("by_who", "guests")
+    visitors = materialize(multi_left_join(visitors, [friends, guests], "by_who", {"friends": 0, "guests": 0}))
 
+    # Enough ranks to leave k once a visitor's own and known pages are gone.
+    depth = F.col("pages") + k + 1
+    leading = _leading_pages(visitors, pages, "popularity_rank", depth)
+    if margin is not None:
+        to_anyone = pages.withColumns(dict.fromkeys(["friend", "guest", "pages", "new_pages", "friends"], F.lit(0)))
+        by_appeal = number_rows(to_anyone, [margin.desc(), "what_page"], "rank")
+        leading = leading.union(_leading_pages(visitors, by_appeal, "rank", depth + F.col("friends") + F.col("guests")))
     evidence = union_all(
         [
-            _leading_ranks(visitors, k).join(pages, "popularity_rank").select(*PAIR, F.lit("popular").alias("reason")),
+            leading.withColumn("reason", F.lit("leading")),
             graph.links.toDF(*PAIR).withColumn("reason", F.lit("friend")),
             known.select("what_page", "by_who").toDF(*PAIR).withColumn("reason", F.lit("guest")),
             pairs,
@@ -77,12 +92,12 @@ def _candidates(graph: FriendGraph, pairs: DataFrame, now: int, horizon: int, k:
     )
 
 
-def _leading_ranks(visitors: DataFrame, k: int) -> DataFrame:
-    """(by_who, popularity_rank): enough ranks to leave `k` once a visitor's own and known pages are gone."""
-    depth, first = F.col("pages") + k + 1, F.col("first")
+def _leading_pages(visitors: DataFrame, pages: DataFrame, rank: str, depth: Column) -> DataFrame:
+    """(by_who, what_page): each visitor with the pages whose `rank` is within that visitor's `depth`."""
+    first = F.col("first")
     pieces = visitors.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PIECE))))
-    ranks = F.sequence(first, F.least(depth, first + RANKS_PER_PIECE - 1))
-    return pieces.repartition("by_who", "first").select("by_who", F.explode(ranks).alias("popularity_rank"))
+    ranks = F.explode(F.sequence(first, F.least(depth, first + RANKS_PER_PIECE - 1))).alias(rank)
+    return pieces.repartition("by_who", "first").select("by_who", ranks).join(pages, rank).select(PAIR)
 
 
 def _features() -> list[Column]:

@@ -1,5 +1,7 @@
 """Learning about pairs of people: who will become friends, and of which kind a friendship is."""
 
+from itertools import compress, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import with_ordered_ends
 from kithlens.operators.joins import left_join_default
 from kithlens.operators.ordering import top_k_per_group
-from kithlens.operators.overlap import overlap_candidates
+from kithlens.operators.overlap import HUB_SIZE, top_overlaps_per_group
 from kithlens.storage.scratch import materialize
 
 PAIR = ["low_id", "high_id"]
@@ -22,14 +24,13 @@ LIKENESSES = ["same_surname", "same_nationality", "same_hobby"]
 # The share of known pairs that training hides and learns to find again.
 HIDDEN_SHARE = 0.1
 
-# The model ranks the people who have at least this many friends in common with a person.
-MIN_MUTUAL = 2
+# The baseline ranks the people who have at least this many friends in common with a person.
+BASELINE_MIN_MUTUAL = 2
 
 
 def with_likenesses(pairs: DataFrame, profiles: DataFrame, a: str, b: str) -> DataFrame:
     """Add the `LIKENESSES` of the people in `a` and `b`; false where a profile or a value is missing."""
-    texts = (F.substring_index(F.trim("name"), " ", -1), F.col("nationality"), F.col("hobby"))
-    traits = profiles.select("id", F.struct(*[fingerprint(text).alias(name) for name, text in zip(LIKENESSES, texts)]))
+    traits = _traits(profiles).select("id", F.struct(*LIKENESSES))
     joined = pairs.join(traits.toDF(a, "of_a"), a, "left").join(traits.toDF(b, "of_b"), b, "left")
     same = [F.coalesce(F.col("of_a")[name] == F.col("of_b")[name], F.lit(False)).alias(name) for name in LIKENESSES]
     return joined.select(*pairs.columns, *same)
@@ -40,36 +41,60 @@ def predict_friendships(
 ) -> DataFrame:
     """Each person's `k` likeliest new friends, going by all pairs but those that began in `held_out_year`.
 
-    The hits among the held-out pairs are saved beside those of ranking by mutual friends alone.
+    The score rises with mutual friends and with each likeness, so the best of `friend_candidates`
+    are the best of all friends of friends. The hits among the held-out pairs are saved beside those
+    of ranking by mutual friends alone.
     """
     rows = with_ordered_ends(friendships, "person_a", "person_b")
     pairs = materialize(rows.groupBy(PAIR).agg(F.bool_and(_began_in(held_out_year)).alias("hidden")))
     practice = pairs.where(~F.col("hidden")).withColumn("hidden", draw_fraction(seed, "hide", *PAIR) < HIDDEN_SHARE)
-    train_logistic(_friend_candidates(practice, profiles, k), _link_features(), F.col("hit"), folder)
+    train_logistic(_examples(practice, profiles, k), _link_features(), F.col("hit"), folder, least_weight=1e-3)
 
-    scored = _friend_candidates(pairs, profiles, k).withColumn("score", saved_probability(_link_features(), folder))
+    scored = _examples(pairs, profiles, k).withColumn("score", saved_probability(_link_features(), folder))
     scored = materialize(scored.select("user_id", "candidate_id", "score", "mutual_count", "hit"))
     chosen = materialize(top_k_per_group(scored, ["user_id"], [F.desc("score"), "candidate_id"], k))
-    by_mutual_friends = top_k_per_group(scored, ["user_id"], [F.desc("mutual_count"), "candidate_id"], k)
+    close = scored.where(F.col("mutual_count") >= BASELINE_MIN_MUTUAL)
+    by_mutual_friends = top_k_per_group(close, ["user_id"], [F.desc("mutual_count"), "candidate_id"], k)
     hits = [picks.where("hit").count() for picks in (chosen, by_mutual_friends)]
     write_quality(profiles.sparkSession, folder, {"hits": hits})
     return chosen.select("user_id", "place", "candidate_id", "score")
 
 
-def _friend_candidates(pairs: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+def friend_candidates(graph: FriendGraph, profiles: DataFrame, k: int, hub_size: int = HUB_SIZE) -> DataFrame:
+    """(user_id, candidate_id, mutual_count): the friends of friends who can be among a person's `k` likeliest.
+
+    For every combination of likenesses, they are the `k` with most mutual friends among those who have
+    it. Anyone else has `k` people before them who are at least as alike and at least as close.
+    """
+    combinations = [list(compress(LIKENESSES, chosen)) for chosen in product((False, True), repeat=len(LIKENESSES))]
+    groups = [
+        F.when(F.forall(F.array(F.lit(0), *names), F.isnotnull), F.xxhash64(F.lit(number), *names))
+        for number, names in enumerate(combinations)
+    ]
+    people = graph.degrees.join(_traits(profiles), "id", "left")
+    groups = materialize(people.select("id", F.array_compact(F.array(*groups)).alias("groups")))
+    best = top_overlaps_per_group(graph.links.toDF("item", "tag"), groups, k, 1, graph.links, hub_size)
+    return best.select("item", "other", "shared").distinct().toDF("user_id", "candidate_id", "mutual_count")
+
+
+def _traits(profiles: DataFrame) -> DataFrame:
+    """Each id with a fingerprint of the value that each of the `LIKENESSES` compares."""
+    texts = (F.substring_index(F.trim("name"), " ", -1), F.col("nationality"), F.col("hobby"))
+    return profiles.select("id", *[fingerprint(text).alias(name) for name, text in zip(LIKENESSES, texts)])
+
+
+def _examples(pairs: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """Candidates and their features from the pairs that are not `hidden`; `hit` marks the hidden ones."""
     graph = FriendGraph(pairs.where(~F.col("hidden")))
-    pool = overlap_candidates(graph.links.toDF("item", "tag"), k, MIN_MUTUAL, excluded=graph.links)
-    sized = graph.with_degrees(pool.toDF("user_id", "candidate_id", "mutual_count"), "user_id", "candidate_id")
-    described = with_likenesses(sized, profiles, "candidate_id", "user_id")
+    sized = friend_candidates(graph, profiles, k).join(graph.degrees.toDF("user_id", "friends"), "user_id")
+    described = with_likenesses(sized, profiles, "user_id", "candidate_id")
     hits = pairs.where("hidden").withColumnRenamed("hidden", "hit")
     return left_join_default(with_ordered_ends(described, "user_id", "candidate_id"), hits, PAIR, {"hit": False})
 
 
 def _link_features() -> list[Column]:
-    mutual = F.col("mutual_count")
-    jaccard = mutual / (F.col("friends_a") + F.col("friends_b") - mutual)
-    return [F.log(mutual), F.log(jaccard), F.log("friends_a"), F.log("friends_b"), *map(F.col, LIKENESSES)]
+    """Each makes a friendship likelier as it grows. A mutual friend says more about someone who has few."""
+    return [F.log("mutual_count"), -F.log("friends"), *map(F.col, LIKENESSES)]
 
 
 def classify_friendships(

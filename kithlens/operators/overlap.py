@@ -2,8 +2,8 @@
 
 Inputs are stored tables of different, non-null (item, tag) rows. Counting what two items share by
 pairing up each tag's items costs the square of the tag's size, which is out of the question for a
-*hub* such as a crawler or a celebrity. The largest hubs are therefore left out of that. Every item
-carries a bit mask of them instead, and an item's best partners come from two places:
+*hub* such as a crawler or a celebrity. All hubs are therefore left out of that. Every item carries
+a mask with a bit for each hub instead, and an item's best partners come from two places:
 
 * Partners that share an ordinary tag with it. The masks add their common hubs to the count.
 * Partners that share only hubs. Those rank the same for all items with one mask, so the ranking is
@@ -11,30 +11,30 @@ carries a bit mask of them instead, and an item's best partners come from two pl
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.joins import left_join_default, union_all
-from kithlens.operators.ordering import top_k, top_k_per_group
+from kithlens.operators.ordering import number_rows, top_k_per_group
 from kithlens.session import shuffle_partitions
-from kithlens.sources.tables import small_table
-from kithlens.storage.scratch import materialize
+from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # Tags with more items than this are hubs. It is also the most items that one list is meant to hold.
 HUB_SIZE = 1000
 
-# The bits of a mask. If there are more hubs, the smaller ones are paired up, tile by tile.
-MAX_HUBS = 63
-
-# How many times k partners of each mask's ranking are handed to its items.
-SHORTLIST_FACTOR = 3
+# An item is first offered this many times k partners of its mask's ranking, and as many times more if need be.
+SHORTLIST_FACTOR = 4
 
 # The work of one task, unless that makes more than this many times the session's usual number of tasks.
 MEETINGS_PER_TASK = 500_000
 MAX_TASK_FACTOR = 16
 
+# Masks of up to this many 64-bit words are compared by generated code, and longer ones in a loop.
+MAX_UNROLLED_WORDS = 16
+
 
 def top_overlaps(
     tagged: DataFrame, k: int, min_shared: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
@@ -42,42 +42,51 @@ def top_overlaps(
     """For each item the `k` others that share most tags with it, as (item, place, other, shared).
 
     Partners share at least `min_shared` tags, and ties go to the smaller id. `excluded` holds
-    (item, other) pairs that are not to be listed, each in both directions.
+    (item, other) pairs that are not to be listed, each in both directions. `hub_size` changes only the plan.
     """
-    candidates = overlap_candidates(tagged, k, min_shared, excluded, hub_size)
-    return _best(candidates, "item", k).select("item", "place", "other", "shared")
+    return top_overlaps_per_group(tagged, None, k, min_shared, excluded, hub_size).drop("group")
 
 
-def overlap_candidates(
-    tagged: DataFrame, k: int, min_shared: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
+def top_overlaps_per_group(
+    tagged: DataFrame,
+    groups: DataFrame | None,
+    k: int,
+    min_shared: int,
+    excluded: DataFrame | None = None,
+    hub_size: int = HUB_SIZE,
 ) -> DataFrame:
-    """The (item, other, shared) from which `top_overlaps` picks.
-
-    They are all of an item's partners through an ordinary tag, and its best `k` through hubs alone.
-    """
+    """`top_overlaps` within each `group` of an item. `groups` is a stored table of every item and an array of those."""
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    sizes = _tag_sizes(tagged)
-    hubs = [row.tag for row in top_k(sizes.where(F.col("size") > hub_size), "size", MAX_HUBS, "tag").collect()]
-    bits = small_table(tagged.sparkSession, [(tag, 1 << i) for i, tag in enumerate(hubs)], "tag bigint, bit bigint")
-    masks = materialize(tagged.join(F.broadcast(bits), "tag").groupBy("item").agg(F.bit_or("bit").alias("mask")))
-
-    is_ordinary = ~F.col("tag").isin(hubs)
-    ordinary = left_join_default(tagged.where(is_ordinary), masks, "item", {"mask": 0})
-    pairs = _count_shared(ordinary, sizes.where(is_ordinary), hub_size).where(F.col("shared") >= min_shared)
+    table, is_hub = ScratchTable(tagged.sparkSession), F.col("size") > hub_size
+    sizes = table.store(count_by(tagged, ["tag"], "size"), hubs=F.count_if(is_hub))
+    hubs, words = sizes.where(is_hub).select("tag"), table.metrics["hubs"] // 64 + 1
+    masks = materialize(_masks(tagged, sizes.where(is_hub), words))
+
+    no_hubs = {"mask": F.array_repeat(F.lit(0).cast("bigint"), words)}
+    ordinary = left_join_default(tagged.join(hubs, "tag", "left_anti"), masks, "item", no_hubs)
+    pairs = _count_shared(ordinary, sizes.where(~is_hub), hub_size, words).where(F.col("shared") >= min_shared)
     backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    candidates = _allowed(pairs, excluded).select(F.inline(F.array(F.struct("item", "other"), backward)), "shared")
-    if len(hubs) < min_shared:
-        return candidates
-
-    masks = masks.where(F.bit_count("mask") >= min_shared)
-    matches = materialize(_matching_masks(masks, len(hubs), min_shared, hub_size))
-    both = union_all([candidates, _hub_partners(masks, matches, k, excluded)])
-    return both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-
-
-def _tag_sizes(tagged: DataFrame) -> DataFrame:
-    return materialize(count_by(tagged, ["tag"], "size"))
+    both_ways = F.inline(F.array(F.struct("item", "other"), backward))
+    candidates = _with_groups(_allowed(pairs, excluded), groups, "item", "other").select(both_ways, "group", "shared")
+    if table.metrics["hubs"] >= min_shared:
+        masks = masks.where(_sum_over_words(words, lambda word: F.bit_count(F.col("mask")[word])) >= min_shared)
+        matches = materialize(_matching_masks(masks, words, min_shared, hub_size))
+        through_hubs = _hub_partners(_with_groups(masks, groups, "item"), matches, k, excluded)
+        both = union_all([_best(candidates, "item", k), through_hubs])
+        candidates = both.groupBy("item", "group", "other").agg(F.max("shared").alias("shared"))
+    return _best(candidates, "item", k).select("item", "group", "place", "other", "shared")
+
+
+def _masks(tagged: DataFrame, hubs: DataFrame, words: int) -> DataFrame:
+    """(item, mask) for the items that have a hub. The largest hub has the lowest bit."""
+    bits = number_rows(hubs, [F.desc("size"), "tag"], "bit").selectExpr(
+        "tag", "int(bit div 64) AS word", "shiftleft(1L, int(bit % 64)) AS bits"
+    )
+    filled = tagged.join(bits, "tag").groupBy("item", "word").agg(F.bit_or("bits").alias("bits"))
+    by_word = filled.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    mask = F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda word: F.coalesce(F.col("words")[word], F.lit(0)))
+    return by_word.select("item", mask.alias("mask"))
 
 
 def _tasks_for(sizes: DataFrame) -> int:
@@ -86,7 +95,7 @@ def _tasks_for(sizes: DataFrame) -> int:
     return min(math.ceil(meetings / MEETINGS_PER_TASK), MAX_TASK_FACTOR * shuffle_partitions(sizes.sparkSession))
 
 
-def _count_shared(tagged: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
+def _count_shared(tagged: DataFrame, sizes: DataFrame, tile_size: int, words: int) -> DataFrame:
     """(item, other, shared) for the items that meet, the smaller id first, with their common hubs added.
 
     Each task adds up its own meetings before the shuffle, so two items may share any number of tags.
@@ -96,7 +105,7 @@ def _count_shared(tagged: DataFrame, sizes: DataFrame, tile_size: int) -> DataFr
         _meetings(tagged, sizes, tile_size, tasks)
         .where(F.col("item") < F.col("other"))
         .groupBy("task", "item", "other")
-        .agg(F.count("*").alias("tags"), F.max(_common_hubs()).alias("hubs"))
+        .agg(F.count("*").alias("tags"), F.max(_common_hubs(words)).alias("hubs"))
         .repartition(tasks, "item", "other")
         .groupBy("item", "other")
         .agg((F.sum("tags") + F.max("hubs")).alias("shared"))
@@ -125,48 +134,84 @@ def _meetings(tagged: DataFrame, sizes: DataFrame, tile_size: int, tasks: int) -
 
 
 def _hub_partners(masks: DataFrame, matches: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-    """(item, other, shared) that include each item's best `k` allowed partners when only hubs are counted."""
-    holders = masks.toDF("other", "other_mask")
-    depth = SHORTLIST_FACTOR * k
-    leaders = top_k_per_group(holders, ["other_mask"], ["other"], depth).drop("place")
-    shortlists = materialize(_best(matches.join(leaders, "other_mask"), "mask", depth))
-    partners = materialize(_best(_allowed(masks.join(shortlists, "mask"), excluded), "item", k))
-
-    # An item whose exclusions use up a shortlist that was cut off is compared with all its matches.
-    cut_off = shortlists.where(F.col("place") == depth).select("mask")
-    served = partners.where(F.col("place") == k).select("item")
-    unserved = masks.join(cut_off, "mask").join(served, "item", "left_anti")
-    rest = _allowed(unserved.join(matches, "mask").join(holders, "other_mask"), excluded)
-    return union_all([partners, _best(rest, "item", k)]).drop("place")
-
+    """(item, group, other, shared) that include each item's best `k` allowed partners when only hubs are counted.
 
-def _matching_masks(masks: DataFrame, hubs: int, min_shared: int, tile_size: int) -> DataFrame:
+    The few items whose exclusions use up a shortlist get a longer one, so none meets more partners
+    than a multiple of its own exclusions.
+    """
+    holders = masks.withColumnsRenamed({"item": "other", "mask": "other_mask"})
+    found, unserved, key = ScratchParts(masks.sparkSession), ScratchTable(masks.sparkSession), ["mask", "group"]
+    depth = SHORTLIST_FACTOR * k
+    while True:
+        leaders = top_k_per_group(holders, ["other_mask", "group"], ["other"], depth).drop("place")
+        offers = masks.select(key).distinct().join(matches, "mask").join(leaders, ["other_mask", "group"])
+        shortlists = materialize(_best(offers.drop("other_mask"), "mask", depth))
+        offered = masks.join(shortlists, key).select("item", "group", "other", "shared")
+        served = found.add(_best(_allowed(offered, excluded), "item", k)).where(F.col("place") == k)
+        cut_off = masks.join(shortlists.where(F.col("place") == depth), key, "left_semi")
+        masks = unserved.store(cut_off.join(served, ["item", "group"], "left_anti"), items=F.count("*"))
+        if not unserved.metrics["items"]:
+            return found.read()
+        depth *= SHORTLIST_FACTOR
+
+
+def _matching_masks(masks: DataFrame, words: int, min_shared: int, tile_size: int) -> DataFrame:
     """(mask, other_mask, shared) for the different masks with at least `min_shared` common hubs.
 
     Two masks meet on the smallest hub they share, which has the highest bit. That is never among
     the `min_shared` - 1 largest of either, so the very largest hubs bring no masks together.
     """
-    mask, bit = F.col("mask"), F.col("tag")
+
+    def set_bits(bits: Column, word: Column) -> Column:
+        places = F.when(bits != 0, F.sequence(64 * word, 64 * word + 63)).otherwise(F.array())
+        return F.filter(places, lambda place: F.getbit(bits, place % 64) == 1)
+
+    def from_tag_upward(word: Column) -> Column:
+        below = F.col("tag") - 64 * word
+        return F.when(below < 64, F.call_function("shiftleft", F.lit(-1).cast("bigint"), F.greatest(below, F.lit(0))))
+
     keyed = (
-        masks.select(mask.alias("item"), mask)
+        masks.select(F.col("mask").alias("item"), "mask")
         .distinct()
-        .withColumn("tag", F.explode(F.lit([1 << i for i in range(hubs)]).cast("array<bigint>")))
-        .where((mask.bitwiseAND(bit) != 0) & (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_shared - 1))
+        .select("*", F.posexplode(F.flatten(F.transform("mask", set_bits))).alias("larger_hubs", "tag"))
+        .where(F.col("larger_hubs") >= min_shared - 1)
     )
-    on_smallest = F.shiftright(mask.bitwiseAND(F.col("other_mask")), 1) < bit
-    sizes = _tag_sizes(keyed)
-    met = _meetings(keyed, sizes, tile_size, _tasks_for(sizes)).where(on_smallest)
-    return met.select("mask", "other_mask", _common_hubs().alias("shared")).where(F.col("shared") >= min_shared)
+    sizes = materialize(count_by(keyed, ["tag"], "size"))
+    met = _meetings(keyed, sizes, tile_size, _tasks_for(sizes)).where(_common_hubs(words, from_tag_upward) == 1)
+    return met.select("mask", "other_mask", _common_hubs(words).alias("shared")).where(F.col("shared") >= min_shared)
+
+
+def _common_hubs(words: int, among: Callable[[Column], Column] | None = None) -> Column:
+    """The number of bits in both `mask` and `other_mask`; `among` gives the bits of a word that count, if any."""
+
+    def in_word(word: Column) -> Column:
+        common = F.col("mask")[word].bitwiseAND(F.col("other_mask")[word])
+        return F.bit_count(common.bitwiseAND(F.coalesce(among(word), F.lit(0))) if among else common)
+
+    return _sum_over_words(words, in_word)
+
+
+def _sum_over_words(words: int, term: Callable[[Column], Column]) -> Column:
+    zero = F.lit(0).cast("bigint")
+    if words <= MAX_UNROLLED_WORDS:
+        return sum((term(F.lit(word)) for word in range(words)), zero)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(words - 1)), zero, lambda total, word: total + term(word))
 
 
-def _common_hubs() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("bigint")
+def _with_groups(rows: DataFrame, groups: DataFrame | None, *items: str) -> DataFrame:
+    """One copy of each row for every `group` that holds the one or two items it names."""
+    if groups is None:
+        return rows.withColumn("group", F.lit(0))
+    columns, lists = rows.columns, [f"groups_of_{item}" for item in items]
+    for item, name in zip(items, lists, strict=True):
+        rows = rows.join(groups.toDF(item, name), item)
+    return rows.select(*columns, F.explode(F.array_intersect(lists[0], lists[-1])).alias("group"))
 
 
 def _allowed(pairs: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    pairs = pairs.where(F.col("item") != F.col("other")).select("item", "other", "shared")
+    pairs = pairs.where(F.col("item") != F.col("other"))
     return pairs if excluded is None else pairs.join(excluded.toDF("item", "other"), ["item", "other"], "left_anti")
 
 
 def _best(pairs: DataFrame, key: str, k: int) -> DataFrame:
-    return top_k_per_group(pairs, [key], [F.desc("shared"), "other"], k)
+    return top_k_per_group(pairs, [key, "group"], [F.desc("shared"), "other"], k)

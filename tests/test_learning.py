@@ -3,16 +3,20 @@
 import random
 from collections import Counter
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kithlens.graph.network import FriendGraph
 from kithlens.learning import behaviour, forecast, inactivity, nationality, queries, recommendations, ties
 from kithlens.learning.embeddings import embed_users
+from kithlens.learning.models import saved_probability
 from kithlens.model import BASE_TABLES, DAY, FRIENDSHIP_KINDS, QUARTER
+from kithlens.operators.ordering import top_k_per_group
 from kithlens.plans.extracts import Network
-from tests.support import database, friend_sets, graph_of, read_rows, side_by_side, table, write_rows
+from tests.support import bag, database, friend_sets, graph_of, random_pairs, read_rows, side_by_side, table, write_rows
 
 JUDGED = {
     "inactivity": lambda n, folder: inactivity.predict_inactivity(n.friendships, n.access_log, folder),
@@ -159,6 +163,65 @@ def test_nobody_is_guessed_from_their_own_nationality(spark, tmp_path):
     assert guesses("one", ["A", None]) == [None, "A"]
 
 
+def test_restating_a_nationality_never_changes_its_own_guess(spark, tmp_path):
+    rng = random.Random(5)
+    trio = {1: ("A", "Chess"), 2: ("A", "Chess"), 3: ("B", "Darts")}, [(1, 2), (1, 3)]
+    crowd = {i: (rng.choice("AB"), rng.choice("xy")) for i in range(9)}, random_pairs(5, 9, 14)
+
+    def guess(people, pairs, person, stated):
+        rows = [(i, None, stated if i == person else own, None, hobby) for i, (own, hobby) in people.items()]
+        folder = str(tmp_path / f"{len(people)}-{person}-{stated}")
+        guesses = nationality.infer_nationality(table(spark, "profiles", rows), graph_of(spark, pairs), folder)
+        return guesses.where(f"id = {person}").first().predicted
+
+    cases, values = [(*trio, 1), (*crowd, 0), (*crowd, 3)], ("A", "B", None)
+    runs = side_by_side({(i, value): partial(guess, *case, value) for i, case in enumerate(cases) for value in values})
+    assert [len({runs[i, value].result() for value in values}) for i in range(len(cases))] == [1] * len(cases)
+
+
+def test_friend_candidates_are_the_same_for_any_hub_size_and_hold_the_best(spark):
+    rng = random.Random(2)
+    pairs = random_pairs(2, 60, 70) + [(hub, other) for hub in (0, 1) for other in range(hub, 45)]
+    people = {i: (f"N {rng.choice('abcde')}", rng.choice(["A", "B", None]), rng.choice("xyz")) for i in range(55)}
+    profiles = table(spark, "profiles", [(i, name, land, None, hobby) for i, (name, land, hobby) in people.items()])
+    found, plain = (bag(ties.friend_candidates(graph_of(spark, pairs), profiles, 2, size)) for size in (10, 1000))
+    assert found == plain
+    friends = friend_sets(pairs)
+    for user, own in friends.items():
+        weights = [rng.expovariate(0.5) for _ in ties.LIKENESSES]
+
+        def score(other):
+            alike = [a is not None and a == b for a, b in zip(people.get(user, ()), people.get(other, ()))]
+            return len(own & friends[other]) + sum(compress(weights, alike)), -other
+
+        others = {other for friend in own for other in friends[friend]} - own - {user}
+        assert all((user, other, len(own & friends[other])) in found for other in sorted(others, key=score)[-2:])
+
+
+def test_recommendations_equal_scoring_every_page(spark, small_dir, tmp_path):
+    network = Network.load(spark, small_dir)
+    graph, folder = FriendGraph.of(network.friendships), str(tmp_path)
+    chosen = recommendations.recommend_pages(graph, network.access_log, folder, k=3)
+    pairs = network.access_log.where("by_who <> what_page AND access_time IS NOT NULL").groupBy("by_who", "what_page")
+    pairs = pairs.agg(F.max("access_time").alias("first_visit"))
+    everything = recommendations._candidates(graph, pairs, QUARTER, QUARTER, k=1000)
+    scored = everything.withColumn("score", saved_probability(recommendations._features(), folder))
+    best = top_k_per_group(scored, ["by_who"], [F.desc("score"), "what_page"], 3)
+    assert bag(chosen) == bag(best.select(chosen.columns))
+
+
+def test_the_forecast_learns_from_the_whole_log_where_that_is_best(spark, tmp_path):
+    # Busy and quiet spells of four weeks take turns, so every short history is misled and the long run is not.
+    counts = [20 * (day // 28 % 2) if day < 700 else 10 + 30 * (day == 1000) for day in range(1428)]
+    log = [(0, 1, 2, "reported", day * DAY) for day, visits in enumerate(counts) for _ in range(visits)]
+    rows = forecast.forecast_daily_visits(table(spark, "access_log", log), str(tmp_path), history_weeks=[4])
+    daily = forecast._daily_counts(table(spark, "access_log", log), 147)
+    whole = forecast._trial_forecasts(daily, 28, [0], 1427).where("origin = 28 AND trend = 0 AND level > 0")
+    expected = {day: np.mean(counts[28 + day % 7 :: 7]) for day in range(28)}
+    assert {row.days_ago: row.forecast for row in whole.collect()} == pytest.approx(expected)
+    assert all(9 < row.forecast < 11 for row in rows.where("access_type = 'reported'").collect())
+
+
 def test_the_forecast_keeps_up_with_weekday_means(outcome, medium_dir):
     (result, quality), (other, _) = outcome("forecast"), outcome("forecast", changed=True)
     counts = Counter((row[3], row[4] // DAY) for row in read_rows(medium_dir, "access_log") if row[4] is not None)

@@ -51,11 +51,13 @@ def test_row_numbers_and_running_totals_carry_across_slices(spark):
     assert totals == bag((*row, total) for row, total in zip(ordered, accumulate(n for _, n in ordered)))
 
 
-@pytest.mark.parametrize(("min_shared", "max_hubs"), [(1, 63), (2, 63), (3, 4), (2, 1)])
-def test_top_overlaps_are_exact_however_many_hubs_there_are(spark, monkeypatch, min_shared, max_hubs):
-    monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
+@pytest.mark.parametrize(("min_shared", "more_hubs", "unrolled"), [(1, 0, 16), (2, 0, 16), (3, 194, 16), (2, 70, 0)])
+def test_top_overlaps_are_exact_however_many_hubs_there_are(spark, monkeypatch, min_shared, more_hubs, unrolled):
+    paired, count_shared = [], overlap._count_shared
+    monkeypatch.setattr(overlap, "_count_shared", lambda rows, *rest: paired.append(rows) or count_shared(rows, *rest))
+    monkeypatch.setattr(overlap, "MAX_UNROLLED_WORDS", unrolled)
     rng, k, tags = random.Random(min_shared), 2, defaultdict(set)
-    for tag, size in enumerate([80, 70, 50, 30, 20, 12] + [4] * 30):
+    for tag, size in enumerate([80, 70, 50, 30, 20, 12] + [4] * 30 + [11] * more_hubs):
         for item in rng.sample(range(90), size):
             tags[item].add(tag)
     # Some items exclude all of their best partners, so that no shortlist serves them.
@@ -71,3 +73,4 @@ def test_top_overlaps_are_exact_however_many_hubs_there_are(spark, monkeypatch,
     tagged = small_table(spark, [(item, tag) for item in tags for tag in tags[item]], "item bigint, tag bigint")
     banned = small_table(spark, list(excluded), "item bigint, other bigint")
     assert bag(overlap.top_overlaps(tagged, k, min_shared, banned, hub_size=10)) == bag(expected)
+    assert {row.tag for row in paired[0].collect()} == set(range(6, 36))
