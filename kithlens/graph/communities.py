@@ -1,8 +1,9 @@
 """Circles of people who are mostly friends with each other."""
 
+from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_fraction
@@ -11,23 +12,22 @@ from kithlens.graph.links import LinkIndex
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
 from kithlens.operators.joins import union_all
-from kithlens.storage.scratch import ScratchTable, materialize
+from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # The share of nodes that may move in one step. If all did, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
 
-# A level ends when fewer than this share of the nodes that could move wanted to.
-SETTLED_SHARE = 0.02
+# Moves made at the same time can cancel out, so a level ends only after this many steps in a row without gain.
+PATIENCE = 2
 
 
-def friend_communities(
-    graph: FriendGraph, steps_per_level: int = 8, min_gain: float = 0.01, seed: int = 0
-) -> DataFrame:
+def friend_communities(graph: FriendGraph, tolerance: float = 0.01, seed: int = 0) -> DataFrame:
     """Everyone's community, named after its smallest id, and its size. The same input gives the same groups.
 
     This is the Louvain method with many nodes moving at once: nodes join the neighbouring community
-    that raises modularity most, communities then become nodes, and so on while a level raises
-    modularity by at least `min_gain`. A level that lowers it is discarded.
+    that raises modularity most, and communities then become the nodes of the next level. Steps and
+    levels go on until modularity stops rising by more than the share `tolerance` of itself, and
+    the best grouping seen is the one that is kept.
     """
     ends = 2 * graph.pairs.count()
     links = graph.links.toDF("source", "target").withColumn("weight", F.lit(1).cast("bigint"))
@@ -38,7 +38,7 @@ def friend_communities(
 
     best = -1.0
     for level in count():
-        moved = _move_nodes(nodes, links, ends, steps_per_level, seed + level)
+        moved = _move_nodes(nodes, links, ends, tolerance, seed + level)
         merged = links.join(moved.select("id", "label").toDF("source", "a"), "source").join(
             moved.select("id", "label").toDF("target", "b"), "target"
         )
@@ -49,39 +49,57 @@ def friend_communities(
         )
         nodes = node_table.store(
             sum_by(moved.select("label", "volume"), ["label"]).toDF("id", "volume"),
-            squares=F.sum(F.col("volume").cast("decimal(18, 0)") * F.col("volume")),
+            squares=_sum_of_squares("volume"),
         )
-        modularity = link_table.metrics["inside"] / ends - int(node_table.metrics["squares"]) / ends**2
+        modularity = _modularity(link_table.metrics["inside"], node_table.metrics["squares"], ends)
         if modularity > best:
             followed = members.toDF("member", "id").join(moved, "id")
             members = materialize(followed.select(F.col("member").alias("id"), "label"))
-        if modularity < best + min_gain:
+        if modularity <= best + tolerance * abs(best):
             return name_groups(members, "community")
         best = modularity
 
 
-def _move_nodes(nodes: DataFrame, links: DataFrame, ends: int, steps: int, seed: int) -> DataFrame:
-    """(id, volume, label) after up to `steps` moves from every node being alone. Volume counts link ends."""
-    table = ScratchTable(nodes.sparkSession)
-    state = nodes.withColumn("label", F.col("id"))
-    with LinkIndex(links.where(F.col("source") != F.col("target"))) as index:
-        for step in range(steps):
-            volumes = materialize(state.groupBy("label").agg(F.sum("volume").alias("total")))
-            placed = state.join(volumes, "label")
-            may_move = draw_fraction(seed, f"move {step}", "id") < MOVING_SHARE
+def _move_nodes(nodes: DataFrame, links: DataFrame, ends: int, tolerance: float, seed: int) -> DataFrame:
+    """(id, volume, label): the best grouping that moves reach from every node being alone. Volume counts link ends."""
+    states, volumes = ScratchParts(nodes.sparkSession), ScratchTable(nodes.sparkSession)
+    is_loop, is_own = F.col("source") == F.col("target"), F.col("label") == F.col("own")
+    within_nodes = links.where(is_loop).agg(F.sum("weight")).first()[0] or 0
+    state = best_state = nodes.withColumn("label", F.col("id"))
+    best, idle_steps = -1.0, 0
+    with LinkIndex(links.where(~is_loop)) as index:
+        for step in count():
+            totals = state.groupBy("label").agg(F.sum("volume").alias("total"))
+            placed = state.join(volumes.store(totals, squares=_sum_of_squares("total")), "label")
             offers = index.follow(placed.select("id", "label", "total")).withColumnRenamed("target", "id")
             staying = placed.select("id", "label", "total", F.lit(0).alias("weight"))
-            options = sum_by(union_all([offers.where(may_move).drop("source"), staying]), ["id", "label", "total"])
+            options = sum_by(union_all([offers.drop("source"), staying]), ["id", "label", "total"])
 
-            is_own = F.col("label") == F.col("own")
             others = F.col("total") - F.when(is_own, F.col("volume")).otherwise(0)
             gain = F.col("weight") - F.col("volume") * (others / ends)
             chosen = (
                 options.join(state.withColumnRenamed("label", "own"), "id")
-                .groupBy("id", "volume", "own")
-                .agg(F.max(F.struct(gain, is_own, "label"))["label"].alias("label"))
+                .where(is_own | (draw_fraction(seed, f"move {step}", "id") < MOVING_SHARE))
+                .groupBy("id", "volume")
+                .agg(
+                    F.max(F.struct(gain, is_own, "label"))["label"].alias("label"),
+                    F.sum(F.when(is_own, F.col("weight"))).alias("inside"),
+                )
             )
-            state = table.store(chosen, moved=F.count_if(~is_own), movable=F.count_if(may_move)).drop("own")
-            if step > 0 and table.metrics["moved"] < SETTLED_SHARE * table.metrics["movable"]:
-                break
-    return state
+            # The links to a node's own community are one of its options, so the move measures the state it leaves.
+            following = states.add(chosen, inside=F.sum("inside")).drop("inside")
+            modularity = _modularity(within_nodes + states.metrics["inside"], volumes.metrics["squares"], ends)
+            idle_steps = 0 if modularity > best + tolerance * abs(best) else idle_steps + 1
+            if modularity > best:
+                best, best_state = modularity, state
+            if idle_steps == PATIENCE:
+                return best_state
+            state = following
+
+
+def _sum_of_squares(name: str) -> Column:
+    return F.sum(F.col(name).cast("decimal(18, 0)") * F.col(name))
+
+
+def _modularity(inside: int, squares: Decimal, ends: int) -> float:
+    return inside / ends - int(squares) / ends**2

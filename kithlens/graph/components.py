@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_bits
 from kithlens.graph.links import LinkIndex
-from kithlens.graph.neighbours import similar_users
+from kithlens.graph.neighbours import same_friends, similar_among
 from kithlens.graph.network import FriendGraph, visit_links
 from kithlens.operators.edges import edge_ends, mirror_edges, with_ordered_ends
 from kithlens.operators.joins import union_all
@@ -24,13 +24,20 @@ def friend_components(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     return name_groups(everyone.withColumn("label", F.coalesce("label", "id")), "component")
 
 
-def duplicate_accounts(graph: FriendGraph, profiles: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def duplicate_accounts(
+    graph: FriendGraph, profiles: DataFrame, min_friends: int = 5, min_similarity: float = 0.5
+) -> DataFrame:
     """Accounts that may belong to one person, in groups linked by largely the same friends.
 
     A group's `main_account` is its smallest id, and `same_name` is whether a member bears that one's name.
+    Accounts with the very same friends are compared as one, so a farm of them is never paired up.
     """
-    similar = FriendGraph(similar_users(graph, min_similarity=min_similarity))
-    members = name_groups(component_labels(similar), "group").toDF("id", "main_account", "accounts")
+    accounts = materialize(same_friends(graph, min_friends))
+    firsts = accounts.where(F.col("id") == F.col("first")).select("id")
+    linked = component_labels(FriendGraph(similar_among(graph, firsts, min_friends, min_similarity)))
+    labelled = accounts.join(linked.toDF("first", "label"), "first", "left")
+    groups = name_groups(labelled.select("id", F.coalesce("label", "first").alias("label")), "group")
+    members = groups.toDF("id", "main_account", "accounts").where(F.col("accounts") > 1)
     names = profiles.select("id", "name")
     named = members.join(names, "id", "left").join(names.toDF("main_account", "main_name"), "main_account", "left")
     same_name = F.coalesce(F.col("name") == F.col("main_name"), F.lit(False))

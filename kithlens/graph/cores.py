@@ -1,45 +1,68 @@
 """Core numbers: how deep a person sits in the dense part of the network."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
-from kithlens.operators.joins import union_all
-from kithlens.storage.scratch import ScratchTable
+from kithlens.storage.scratch import ScratchParts
+
+# After this many rounds, the changes are folded into the histograms.
+ROUNDS_PER_FOLD = 12
+
+_BAR = ["id", "level"]
 
 
 def friend_core_numbers(graph: FriendGraph) -> DataFrame:
     """For each person, the largest k for which they are in a set whose members all have k friends inside it.
 
     Everyone starts from their friend count, and lowers that estimate to the largest k such that k
-    friends have an estimate of k or more, until nothing changes. Each person keeps a histogram of
-    their friends' estimates, so that only those whose estimate fell have to tell anyone.
+    friends have an estimate of k or more, until nothing changes. Each person has a histogram of
+    their friends' estimates, kept as a log of changes to its (id, level, n) bars. A round shuffles
+    the bars of those who got news, and writes nothing but the news from those whose estimate fell.
     """
-    table = ScratchTable(graph.spark)
-    # The top bar of a histogram stands for its person.
-    is_top = F.col("level") == F.col("core")
-    fell = is_top & (F.col("core") < F.col("previous"))
+    log, spare = ScratchParts(graph.spark), ScratchParts(graph.spark)
+    start = graph.degrees.selectExpr("id", "friends AS level", "friends AS n")
+    log.add(start.withColumn("round", F.lit(-1)))
     with graph.link_index() as index:
-        histograms = graph.degrees.selectExpr("id", "friends AS level", "0 AS n", "friends AS core")
-        news = index.follow(graph.degrees).selectExpr("target", "friends", "1")
-        while True:
-            bars = union_all([histograms.drop("previous"), sum_by(news.toDF("id", "level", "n"), ["id", "level"])])
-            histograms = table.store(_lower_estimates(bars), fell=F.count_if(fell))
-            if not table.metrics["fell"]:
+        news = start.withColumn("n", -F.col("n")).union(index.follow(start).selectExpr("target", "level", "1L"))
+        for number in count():
+            changes = sum_by(news.toDF(*_BAR, "n"), _BAR).withColumn("round", F.lit(number))
+            changes = log.add(changes, lowest=F.min("level"))
+            spare.discard()
+            if log.metrics["lowest"] is None:
                 break
-            news = index.follow(histograms.where(fell)).selectExpr("target", "stack(2, previous, -1, core, 1)")
-    return graph.degrees.join(histograms.where(is_top).select("id", F.col("core").alias("core_number")), "id")
-
-
-def _lower_estimates(bars: DataFrame) -> DataFrame:
-    """Take each person's new `core` from their (id, level, n) bars, and fold the higher levels into it."""
-    from_top = Window.partitionBy("id").orderBy(F.desc("level"))
-    person = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        bars.withColumn("supported", F.least("level", F.sum("n").over(from_top)))
-        .withColumns({"previous": F.max("core").over(person), "core": F.max("supported").over(person)})
-        .groupBy("id", F.least("level", "core").alias("level"), "core", "previous")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 0")
-    )
+            bars = log.read().join(changes, "id", "left_semi")
+            before = F.when(F.col("round") < number, F.col("n")).otherwise(0)
+            fell = _estimates(bars, previous=before, core=F.col("n")).where("core < previous")
+            news = index.follow(fell).selectExpr("target", "stack(2, previous, -1L, core, 1L)")
+            if len(log.parts) > ROUNDS_PER_FOLD:
+                folded = _folded(log.read(), final_up_to=log.metrics["lowest"])
+                log, spare = spare, log
+                log.add(folded.withColumn("round", F.lit(number)))
+    return graph.degrees.join(_estimates(log.read(), core_number=F.col("n")), "id")
+
+
+def _supported(heights: Column) -> Column:
+    """The largest k up to a bar's level for which it and the higher bars hold k friends."""
+    return F.least("level", F.sum(heights).over(Window.partitionBy("id").orderBy(F.desc("level"))))
+
+
+def _estimates(bars: DataFrame, **heights: Column) -> DataFrame:
+    """Each person's estimate under each of the named ways to read the bars' heights."""
+    supported = bars.select("id", *[_supported(height).alias(name) for name, height in heights.items()])
+    return supported.groupBy("id").agg(*[F.max(name).alias(name) for name in heights])
+
+
+def _folded(bars: DataFrame, final_up_to: int) -> DataFrame:
+    """The histograms with the levels above each estimate merged into it, and only that bar where it is final.
+
+    No estimate can fall below the lowest level that the latest news named.
+    """
+    level, core = F.col("level"), F.col("core")
+    estimated = bars.withColumn("core", _supported(F.col("n")))
+    estimated = estimated.withColumn("core", F.max(core).over(Window.partitionBy("id")))
+    needed = estimated.where((core > final_up_to) | (level >= core))
+    return sum_by(needed.select("id", F.least(level, core).alias("level"), "n"), _BAR).where("n > 0")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithlens.functions.draws import draw_bits
 from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import with_mutual_count
-from kithlens.operators.aggregates import count_by
+from kithlens.operators.aggregates import count_by, min_per_key
 from kithlens.operators.overlap import HUB_SIZE, top_overlaps
 from kithlens.storage.scratch import materialize
 
@@ -39,26 +40,48 @@ def similar_users(
     best connected, two similar people must have one in common near the start of both lists. So
     people are matched on those rare friends only, and the few matches that could qualify are counted.
     """
+    return similar_among(graph, None, min_friends, min_similarity, hub_size)
+
+
+def same_friends(graph: FriendGraph, min_friends: int) -> DataFrame:
+    """(id, first) for everyone with `min_friends`: the smallest id with exactly their friends, by a 128-bit hash."""
+    halves = [F.bit_xor(draw_bits(half, "friend set", "friend")).alias(f"half_{half}") for half in range(2)]
+    people = graph.links.groupBy("id").agg(F.count("*").alias("friends"), *halves)
+    people = materialize(people.where(F.col("friends") >= min_friends))
+    key = people.columns[1:]
+    return people.join(materialize(min_per_key(people, key, "id", "first")), key).select("id", "first")
+
+
+def similar_among(
+    graph: FriendGraph, people: DataFrame | None, min_friends: int, min_similarity: float, hub_size: int = HUB_SIZE
+) -> DataFrame:
+    """`similar_users` among the ids in `people`, or among everyone. All their friends count either way."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    candidates = _prefix_matches(graph, min_friends, min_similarity, hub_size)
+    links = _sized_links(graph).where(F.col("friends") >= min_friends)
+    links = materialize(links if people is None else links.join(people, "id", "left_semi"))
+    candidates = _prefix_matches(links, min_similarity, hub_size)
     counted = with_mutual_count(candidates, graph, "low_id", "high_id", hub_size)
     similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
     return counted.where(similarity >= min_similarity).select("low_id", "high_id", similarity.alias("similarity"))
 
 
-def _prefix_matches(graph: FriendGraph, min_friends: int, min_similarity: float, hub_size: int) -> DataFrame:
+def _prefix_matches(links: DataFrame, min_similarity: float, hub_size: int) -> DataFrame:
     """(low_id, high_id, both): the pairs that may be similar by their prefixes, and their friend counts added."""
-    links = materialize(_sized_links(graph).where(F.col("friends") >= min_friends))
     cuts = materialize(_prefix_cuts(links, min_similarity, hub_size))
     rare = materialize(links.join(cuts, "id").where(F.col("friend_size") <= F.col("as_larger.cut")))
+    # A friend's matches grow with the square of their size, so those of a hub are cut into slices.
+    slices = F.ceil(F.col("friend_size") / hub_size)
+    larger = rare.select(
+        "friend", F.pmod(F.xxhash64("id"), slices).alias("slice"), F.struct("friends", "id", "as_larger.*").alias("b")
+    )
     smaller = rare.where(F.col("friend_size") <= F.col("as_smaller.cut")).select(
         "friend", F.struct("friends", "id", "as_smaller.*").alias("a")
     )
-    larger = rare.select("friend", F.struct("friends", "id", "as_larger.*").alias("b"))
+    smaller = smaller.join(larger.select("friend", "slice").distinct(), "friend")
     a, b = F.col("a"), F.col("b")
     matches = (
-        larger.join(smaller, "friend")
+        larger.join(smaller, ["friend", "slice"])
         .where((a["id"] != b["id"]) & (a < b) & (a["friends"] / b["friends"] >= min_similarity))
         .select(
             F.least("a.id", "b.id").alias("low_id"),

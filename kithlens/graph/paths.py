@@ -1,17 +1,14 @@
 """Shortest chains of friendships."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.functions.draws import draw_bits
-from kithlens.graph.links import LinkIndex
+from kithlens.functions.calendar import floor_div
 from kithlens.graph.network import FriendGraph
-from kithlens.operators.aggregates import sum_by
-from kithlens.operators.joins import left_join_default, union_all
+from kithlens.graph.triangles import clustering_coefficients
+from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import number_rows, top_k
-from kithlens.storage.scratch import ScratchParts
+from kithlens.storage.scratch import ScratchParts, materialize
 
 
 def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> DataFrame:
@@ -23,60 +20,28 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
         start = top_k(graph.degrees, "friends", 1, "id")
     else:
         start = graph.degrees.where(F.col("id") == source)
+    levels = ScratchParts(graph.spark)
+    reached = start.select("id", F.lit(None).cast("bigint").alias("via"))
     with graph.link_index() as index:
-        start = start.select("id", F.lit(None).cast("bigint").alias("via"))
-        levels = _breadth_first(index, start, ["id"], F.min("source").alias("via"))
+        while True:
+            frontier = levels.add(reached.withColumn("hops", F.lit(len(levels.parts))), people=F.count("*"))
+            if not levels.metrics["people"]:
+                break
+            arrivals = index.follow(frontier).groupBy(F.col("target").alias("id")).agg(F.min("source").alias("via"))
+            # Friendships run both ways, so a friend who was reached before is in one of the last two levels.
+            reached = arrivals.join(union_all(levels.parts[-2:]), "id", "left_anti")
     return graph.degrees.join(levels.read(), "id", "left").select("id", "hops", "via")
 
 
-def friendship_brokers(graph: FriendGraph, origins: int = 48, seed: int = 0) -> DataFrame:
-    """Everyone's betweenness, the number of shortest chains between others that pass through them, and rank.
+def friendship_brokers(graph: FriendGraph) -> DataFrame:
+    """Everyone ranked by `chains`: the exact number of shortest chains of two friendships that pass through them.
 
-    Chains are followed over the whole graph from `origins` random people and scaled up, which is
-    unbiased, and exact when `origins` covers everyone. `chain_share` is betweenness as a share of
-    all pairs of other people.
+    Such a chain joins two of a person's friends who are not friends themselves, so the count is their
+    pairs of friends less their triangles. Every person and friendship counts, and no pair is listed.
+    `open_share` is the share of their pairs of friends that they bridge. Ties go to the smaller id.
     """
-    chosen = graph.degrees.orderBy(draw_bits(seed, "origin", "id")).limit(origins)
-    start = chosen.select(F.col("id").alias("origin"), "id", F.lit(1.0).alias("chains"))
-    with graph.link_index() as index:
-        levels = _breadth_first(index, start, ["origin", "id"], F.sum("chains").alias("chains"))
-        credits = _credit_chains(index, levels.parts)
-
-    people = graph.degrees.count()
-    scale = max(1.0, people / origins)
-    totals = credits.groupBy("id").agg(F.round(F.sum("credit") * scale, 6).alias("betweenness"))
-    scored = left_join_default(graph.degrees, totals, "id", {"betweenness": 0.0})
-    scored = scored.withColumn("chain_share", F.col("betweenness") / max(1.0, (people - 1) * (people - 2) / 2))
-    return number_rows(scored, [F.desc("betweenness"), "id"], "broker_rank")
-
-
-def _credit_chains(index: LinkIndex, levels: Sequence[DataFrame]) -> DataFrame:
-    """(id, credit) per origin, handed back from the farthest level to the nearest as in Brandes' method.
-
-    Along a chain, credit rises evenly from 0 for the first go-between to 1 for the last, and a sole
-    go-between gets a half. Both directions of a chain then add up to 1 for each, while nobody is
-    overrated for being the friend of an origin.
-    """
-    key, hops = ["origin", "id"], F.col("hops")
-    passed_back = F.when(hops > 2, 1 / (hops - 2) / F.col("chains") + F.col("owed")).otherwise(0.5 / F.col("chains"))
-    settled = ScratchParts(levels[0].sparkSession)
-    farther = settled.add(levels[-1].withColumn("owed", F.lit(0.0)))
-    for level in reversed(levels[1:-1]):
-        sent = index.follow(farther.select(*key, passed_back.alias("owed")))
-        received = sum_by(sent.select("origin", F.col("target").alias("id"), "owed"), key)
-        farther = settled.add(left_join_default(level, received, key, {"owed": 0.0}))
-    credit = F.greatest(hops - 1, F.lit(1)) * F.col("chains") * F.col("owed")
-    return settled.read().select("id", credit.alias("credit"))
-
-
-def _breadth_first(index: LinkIndex, start: DataFrame, key: Sequence[str], carried: Column) -> ScratchParts:
-    """One part per number of `hops` from `start`, the last one empty. `carried` aggregates what arrives."""
-    levels = ScratchParts(start.sparkSession)
-    reached = start
-    while True:
-        frontier = levels.add(reached.withColumn("hops", F.lit(len(levels.parts))), people=F.count("*"))
-        if not levels.metrics["people"]:
-            return levels
-        arrivals = index.follow(frontier).withColumnRenamed("target", "id").groupBy(*key).agg(carried)
-        # Friendships run both ways, so a friend who was reached before is in one of the last two levels.
-        reached = arrivals.join(union_all(levels.parts[-2:]), list(key), "left_anti")
+    pairs = floor_div(F.col("friends") * (F.col("friends") - 1), 2)
+    chains = pairs - F.col("triangles")
+    share = F.coalesce(F.try_divide(chains, pairs), F.lit(0.0))
+    people = clustering_coefficients(graph).select("id", "friends", chains.alias("chains"), share.alias("open_share"))
+    return number_rows(materialize(people), [F.desc("chains"), "id"], "broker_rank")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.graph import communities, components, cores, influence, neighbours, paths, triangles
+from kithlens.graph import communities, components, cores, influence, neighbours, paths, spread, triangles
 from kithlens.graph.network import FriendGraph
 from kithlens.sources.tables import load_table
 
@@ -58,7 +58,7 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friendship_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone ranked by the shortest friendship chains that pass through them."""
+    """Everyone ranked by the shortest chains of two friendships that pass through them."""
     return paths.friendship_brokers(FriendGraph.load(spark, data_dir))
 
 
@@ -70,3 +70,13 @@ def friend_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of people who are mostly friends with each other."""
     return communities.friend_communities(FriendGraph.load(spark, data_dir))
+
+
+def friend_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each person, the ten pages that their friends most recently liked or left a note on."""
+    return spread.friend_activity_feed(FriendGraph.load(spark, data_dir), load_table(spark, data_dir, "access_log"))
+
+
+def like_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the likes of each page spread from friend to friend."""
+    return spread.like_cascades(FriendGraph.load(spark, data_dir), load_table(spark, data_dir, "access_log"))

@@ -1,12 +1,14 @@
 """Common friends, counted exactly and without listing the pairs among anyone's friends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
+from kithlens.operators.edges import edge_ends
 from kithlens.operators.joins import left_join_default, union_all
 from kithlens.operators.overlap import HUB_SIZE
+from kithlens.operators.skew import HotKeys
 from kithlens.storage.scratch import materialize
 
 
@@ -40,39 +42,51 @@ def clustering_coefficients(graph: FriendGraph) -> DataFrame:
 
 
 def with_mutual_count(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_size: int = HUB_SIZE) -> DataFrame:
-    """Add `mutual_count` to different rows that each name two people, friends or not, in `a` and `b`.
+    """Add `mutual_count` to different rows that each name two people, friends or not, in `a` and `b`."""
+    common = F.array_size(F.array_intersect("shorter", "longer")).cast("bigint")
+    compared = _compare_friends(materialize(pairs), graph, a, b, hub_size, common)
+    return compared.withColumnRenamed("common", "mutual_count")
 
-    Two people with at most `hub_size` friends have their friend lists intersected. Longer lists are
-    never built: the friends of the less connected person are looked up among the other's links.
+
+def with_mutual_flag(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_size: int = HUB_SIZE) -> DataFrame:
+    """Like `with_mutual_count` on a stored table, but add only `has_mutual`, which stops at the first one."""
+    compared = _compare_friends(pairs, graph, a, b, hub_size, F.arrays_overlap("shorter", "longer").cast("bigint"))
+    return compared.select(*pairs.columns, (F.col("common") > 0).alias("has_mutual"))
+
+
+def _compare_friends(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_size: int, common: Column) -> DataFrame:
+    """Add `common`: that expression of the two people's `shorter` and `longer` lists of friends.
+
+    Only the shorter list travels through a shuffle, and people who are in very many pairs are salted.
+    Lists of more than `hub_size` friends are never built. There, the friends of the less connected
+    person are looked up among the other's links, and `common` is the number found.
     """
-    sized = materialize(graph.with_degrees(pairs, a, b))
-    with_hub = F.greatest("friends_a", "friends_b") > hub_size
-    hubs = materialize(graph.degrees.where(F.col("friends") > hub_size).select("id"))
+    hot, sized = HotKeys(edge_ends(pairs, a, b)), pairs
+    for end, name in ((a, "friends_a"), (b, "friends_b")):
+        sized = hot.join(sized, graph.degrees.toDF(end, name), end, "left").fillna(0, [name])
+    a_has_more = F.col("friends_a") > F.col("friends_b")
+    oriented = materialize(
+        sized.select(
+            *pairs.columns,
+            F.when(a_has_more, F.col(b)).otherwise(F.col(a)).alias("lesser"),
+            F.when(a_has_more, F.col(a)).otherwise(F.col(b)).alias("greater"),
+            (F.greatest("friends_a", "friends_b") > hub_size).alias("with_hub"),
+        )
+    )
+    hubs = graph.degrees.where(F.col("friends") > hub_size).select("id")
     ordinary = graph.links.join(hubs, "id", "left_anti")
     lists = materialize(ordinary.groupBy("id").agg(F.collect_list("friend").alias("list")))
-    common = F.coalesce(F.array_size(F.array_intersect("list_a", "list_b")), F.lit(0)).cast("bigint")
-    intersected = (
-        sized.where(~with_hub)
-        .join(lists.toDF(a, "list_a"), a, "left")
-        .join(lists.toDF(b, "list_b"), b, "left")
-        .select(*pairs.columns, common.alias("mutual_count"))
-    )
+    listed = oriented.where(~F.col("with_hub"))
+    for end, name in (("lesser", "shorter"), ("greater", "longer")):
+        listed = hot.join(listed, lists.toDF(end, name), end, "left")
+    intersected = listed.select(*pairs.columns, F.coalesce(common, F.lit(0)).alias("common"))
     if hubs.isEmpty():
         return intersected
 
-    a_is_hub = F.col("friends_a") > F.col("friends_b")
-    hub_links = graph.links.join(hubs, "id", "left_semi").toDF("hub", "third").withColumn("found", F.lit(True))
-    looked_up = (
-        sized.where(with_hub)
-        .withColumn("hub", F.when(a_is_hub, F.col(a)).otherwise(F.col(b)))
-        .withColumn("lesser", F.when(a_is_hub, F.col(b)).otherwise(F.col(a)))
-        .join(graph.links.toDF("lesser", "third"), "lesser")
-        .join(hub_links, ["hub", "third"], "left")
-        .groupBy(*pairs.columns)
-        .agg(F.count("found").alias("mutual_count"))
-    )
-    friendless = sized.where(with_hub & (F.least("friends_a", "friends_b") == 0))
-    return union_all([intersected, looked_up, friendless.select(*pairs.columns, F.lit(0).alias("mutual_count"))])
+    hub_links = graph.links.join(hubs, "id", "left_semi").toDF("greater", "third").withColumn("found", F.lit(True))
+    thirds = hot.join(oriented.where("with_hub"), graph.links.toDF("lesser", "third"), "lesser", "left")
+    looked_up = thirds.join(hub_links, ["greater", "third"], "left").groupBy(*pairs.columns).agg(F.count("found"))
+    return intersected.union(looked_up)
 
 
 def _point_upward(graph: FriendGraph) -> DataFrame:
@@ -95,4 +109,6 @@ def _close_triangles(edges: DataFrame) -> DataFrame:
     """(tail, head, thirds): the people at whom both ends of an edge point. Each triangle is found once."""
     heads = materialize(edges.groupBy("tail").agg(F.collect_list("head").alias("heads")))
     both = edges.join(heads.toDF("head", "of_head"), "head").join(heads.toDF("tail", "of_tail"), "tail")
-    return materialize(both.select("tail", "head", F.array_intersect("of_tail", "of_head").alias("thirds")))
+    # A generator drops the edges without a triangle; a filter would intersect their lists a second time.
+    if_any = F.filter(F.array(F.array_intersect("of_tail", "of_head")), lambda thirds: F.size(thirds) > 0)
+    return materialize(both.select("tail", "head", F.explode(if_any).alias("thirds")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import from_yymmdd, to_yymmdd
 from kithlens.graph.network import FriendGraph, friend_pairs
-from kithlens.graph.triangles import with_mutual_count
+from kithlens.graph.triangles import with_mutual_flag
 from kithlens.model import BEFRIENDED, IDLE_MINUTES
 from kithlens.operators.aggregates import count_by, min_per_key, sum_by
 from kithlens.operators.edges import dedupe_undirected, with_ordered_ends
@@ -126,8 +126,8 @@ def page_traffic_sources(graph: FriendGraph, access_log: DataFrame) -> DataFrame
         .when(F.col("are_friends"), "friends")
     )
     pairs = materialize(graph.mark_friends(pairs, "by_who", "what_page").select(*pairs.columns, near.alias("source")))
-    far = with_mutual_count(pairs.where(F.col("source").isNull()), graph, "by_who", "what_page").withColumn(
-        "source", F.when(F.col("mutual_count") > 0, "friends_of_friends").otherwise("strangers")
+    far = with_mutual_flag(pairs.where(F.col("source").isNull()), graph, "by_who", "what_page").withColumn(
+        "source", F.when(F.col("has_mutual"), "friends_of_friends").otherwise("strangers")
     )
     sourced = union_all([without_nulls(pairs, "source"), far])
     split = [F.when(F.col("source") == source, F.col("visits")).alias(f"from_{source}") for source in TRAFFIC_SOURCES]

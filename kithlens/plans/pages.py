@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
 from kithlens.model import BEFRIENDED, DAY, LIKED, NOTED, REPORTED, SESSION_GAP, VIEWED
-from kithlens.operators.aggregates import count_by
+from kithlens.operators.aggregates import count_by, sum_by
 from kithlens.operators.edges import distinct_pairs
 from kithlens.operators.filters import without_nulls
 from kithlens.operators.ordering import running_totals, slice_in_order, top_k_per_group, with_previous
@@ -40,10 +40,9 @@ def page_audience(access_log: DataFrame) -> DataFrame:
 
 def top_pages_per_nationality(profiles: DataFrame, access_log: DataFrame, k: int = 10) -> DataFrame:
     """The `k` pages that the users of each nationality visit most, with the owner's name if there is one."""
-    visits = access_log.join(visitor_nationalities(profiles), "by_who").where(
-        F.col("what_page").isNotNull() & F.col("nationality").isNotNull()
-    )
-    counts = count_by(visits, ["nationality", "what_page"], "visits")
+    pairs = count_by(without_nulls(access_log, "by_who", "what_page"), ["by_who", "what_page"], "visits")
+    visits = pairs.join(without_nulls(visitor_nationalities(profiles), "nationality"), "by_who")
+    counts = sum_by(visits.drop("by_who"), ["nationality", "what_page"])
     top = top_k_per_group(counts, ["nationality"], [F.desc("visits"), "what_page"], k)
     owners = profiles.select(F.col("id").alias("what_page"), F.col("name").alias("owner_name"))
     return top.join(owners, "what_page", "left").select("nationality", "place", "what_page", "visits", "owner_name")

@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kithlens.graph import communities, components, cores, influence, neighbours, paths, triangles
+from kithlens.graph import communities, components, cores, influence, neighbours, paths, spread, triangles
+from kithlens.model import LIKED
 from kithlens.sources.tables import small_table
+from kithlens.storage.scratch import ScratchParts
 from tests.support import bag, friend_sets, graph_of, log_of, random_pairs, side_by_side, table
 
 
@@ -96,23 +98,53 @@ def test_separation_from_a_chosen_source(spark):
     assert bag(paths.degrees_of_separation(graph, source=5)) == bag([*reached, (8, None, None), (9, None, None)])
 
 
-def test_betweenness_is_exact_from_all_origins_and_close_from_some(spark):
+def test_brokers_are_exact_for_everyone_including_a_small_island(spark):
     pairs = planted_circles(2, circles=6, size=10) + [(100, 101), (101, 102)]
     friends = friend_sets(pairs)
-    searches = {person: shortest_chains(friends, person) for person in friends}
-    expected = dict.fromkeys(friends, 0.0)
+    expected = dict.fromkeys(friends, 0)
     for a, b in combinations(friends, 2):
-        (from_a, chains_a), (from_b, chains_b) = searches[a], searches[b]
-        for person in set(from_a) & set(from_b) - {a, b}:
-            if from_a[person] + from_b[person] == from_a[b]:
-                expected[person] += chains_a[person] * chains_b[person] / chains_a[b]
-
+        if shortest_chains(friends, a)[0].get(b) == 2:
+            for person in friends[a] & friends[b]:
+                expected[person] += 1
+    rows = paths.friendship_brokers(graph_of(spark, pairs)).orderBy("broker_rank").collect()
+    assert [(row.id, row.chains) for row in rows] == sorted(expected.items(), key=lambda entry: (-entry[1], entry[0]))
+    assert [row.broker_rank for row in rows] == list(range(1, len(friends) + 1))
+    assert [(row.chains, row.open_share) for row in rows if row.id == 101] == [(1, 1.0)]
+
+
+def test_late_core_rounds_write_only_the_people_affected(spark, monkeypatch):
+    written = []
+
+    class Watched(ScratchParts):
+        def add(self, rows, /, **metrics):
+            part = super().add(rows, **metrics)
+            if metrics:
+                written.append(part.select("id").distinct().count())
+            return part
+
+    monkeypatch.setattr(cores, "ScratchParts", Watched)
+    monkeypatch.setattr(cores, "ROUNDS_PER_FOLD", 3)
+    pairs = list(combinations(range(30), 2)) + [(i, i + 1) for i in range(29, 37)]
+    found = {row.id: row.core_number for row in cores.friend_core_numbers(graph_of(spark, pairs)).collect()}
+    assert found == {person: 29 if person < 30 else 1 for person in range(38)}
+    assert len(written) > 6 and max(written[2:]) <= 2
+
+
+def test_a_cascade_has_no_depth_limit(spark):
+    log = table(spark, "access_log", [(i, i, 9, LIKED, 1000 - i) for i in range(70)])
+    cascade = spread.like_cascades(graph_of(spark, [(i, i + 1) for i in range(69)]), log)
+    assert bag(cascade.select("by_who", "root_id", "depth", "cascade_size")) == bag((i, 0, i, 70) for i in range(70))
+
+
+def test_a_level_of_communities_ends_only_when_modularity_stops_rising(spark, monkeypatch):
+    seen, measure = [], communities._modularity
+    monkeypatch.setattr(communities, "_modularity", lambda *sums: seen.append(measure(*sums)) or seen[-1])
+    pairs = planted_circles(1, circles=5, size=12)
     graph = graph_of(spark, pairs)
-    exact, sampled = (paths.friendship_brokers(graph, origins).orderBy("broker_rank").collect() for origins in (99, 24))
-    assert {row.id: row.betweenness for row in exact} == pytest.approx(expected, abs=1e-5)
-    assert [row.broker_rank for row in exact] == list(range(1, len(friends) + 1))
-    assert sampled[0].id == exact[0].id == max(expected, key=expected.get)
-    assert np.corrcoef([[row.betweenness, expected[row.id]] for row in sampled], rowvar=False)[0, 1] > 0.95
+    links = graph.links.selectExpr("id AS source", "friend AS target", "1L AS weight")
+    moved = communities._move_nodes(graph.degrees.toDF("id", "volume"), links, links.count(), tolerance=0, seed=0)
+    assert seen.index(max(seen)) == len(seen) - 1 - communities.PATIENCE
+    assert modularity(friend_sets(pairs), {row.id: row.label for row in moved.collect()}) == pytest.approx(max(seen))
 
 
 def test_communities_recover_planted_circles_repeatably(spark):

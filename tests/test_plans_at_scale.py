@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.graph import neighbours
+from kithlens.graph import components, neighbours
 from kithlens.graph.links import LinkIndex
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.joins import broadcast_lookup
-from kithlens.plans import activity, friendships, queries
+from kithlens.operators.skew import HotKeys
+from kithlens.plans import activity, extracts, friendships, pages, queries
 from kithlens.storage.scratch import materialize
 from tests.support import bag, configured, final_plan
 
@@ -17,6 +18,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -75,8 +77,13 @@ def test_a_lookup_table_is_broadcast_only_if_it_fits(spark):
     [
         lambda network: activity.visit_sessions(network.access_log),
         lambda network: friendships.unconfirmed_friend_adds(network.friendships, network.access_log),
+        lambda network: pages.top_pages_per_nationality(
+            network.profiles, network.access_log.withColumn("what_page", F.col("access_id"))
+        ),
+        lambda network: extracts._match_people(network.access_log, "access_log", network.profiles, "left_anti"),
+        lambda network: components.name_groups(network.access_log.selectExpr("access_id id", "by_who label"), "group"),
     ],
-    ids=["visit_sessions", "unconfirmed_friend_adds"],
+    ids=["visit_sessions", "unconfirmed_friend_adds", "top_pages_per_nationality", "purge", "giant_component"],
 )
 def test_joins_on_a_hot_visitor_are_split(spark, village, hot_log, job):
     with configured(spark, AS_IF_LARGE):
@@ -113,3 +120,17 @@ def test_a_link_index_spreads_a_hub_and_is_not_shuffled_again(spark):
         assert bag(followed) == bag((source, target, source + 7) for source, target in links.collect())
         loads = followed.groupBy(F.spark_partition_id()).count()
         assert max(row["count"] for row in loads.collect()) < 1400
+
+
+def test_a_farm_of_equal_accounts_is_one_group_and_is_not_paired_up(spark, village):
+    farm = spark.range(100, 100_100).selectExpr("explode(sequence(1L, 5L)) AS low_id", "id AS high_id")
+    groups = components.duplicate_accounts(FriendGraph(farm), village.profiles).groupBy("main_account", "accounts")
+    assert bag(groups.count()) == bag([(100, 100_000, 100_000), (1, 5, 5)])
+
+
+def test_a_salted_join_spreads_a_hot_page_and_loses_nothing(spark, hot_log):
+    lookup = spark.range(10_000).selectExpr("id AS what_page", "-id AS value")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = HotKeys(hot_log.select("what_page"), 100).join(hot_log, lookup, "what_page", "left")
+        assert bag(joined) == bag(hot_log.join(lookup, "what_page", "left"))
+        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000
