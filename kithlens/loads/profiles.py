@@ -1,18 +1,21 @@
 """Loading profile lines, each of which is a whole new version of a profile.
 
 A store is a folder that belongs to one job. The first load fills it from the base table; later
-loads go on from what it holds. Bad lines go to `<store>/quarantine`.
+loads add only what they change, so a store grows with the lines and not with the number of loads.
+Bad lines go to `<store>/quarantine`.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.model import PROFILES
+from kithlens.operators.aggregates import count_by
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import slice_in_order, with_previous
 from kithlens.sources.incoming import accept_lines
 from kithlens.sources.tables import append_missing
-from kithlens.storage.versions import SnapshotTable
+from kithlens.storage.scratch import materialize
+from kithlens.storage.versions import AppendTable
 
 VALUES = PROFILES.names[1:]
 _VALUES_SCHEMA = "name string, nationality string, country_code int, hobby string"
@@ -24,40 +27,54 @@ def upsert_profiles(profiles: DataFrame, profile_lines: DataFrame, store: str) -
     The line with the highest id wins, nulls included. The table remembers that id, so an older
     line that is loaded later changes nothing. `outcome` is "inserted", "updated" or "unchanged".
     """
-    schema = f"id bigint, {_VALUES_SCHEMA}, line_id bigint, outcome string"
-    table = SnapshotTable(profiles.sparkSession, f"{store}/profiles", schema)
-    current = table.read() if table.exists() else profiles.withColumn("line_id", F.lit(None).cast("bigint"))
-    stored = current.select("id", F.struct(*VALUES).alias("old"), F.col("line_id").alias("old_line"))
-    latest = (
-        accept_lines(profile_lines, "profile_lines", f"{store}/quarantine")
-        .groupBy("id")
-        .agg(F.max_by(F.struct(*VALUES), "line_id").alias("new"), F.max("line_id").alias("new_line"))
-    )
-    line_id = F.greatest("old_line", "new_line")
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted").when(F.col("final") != F.col("old"), "updated").otherwise("unchanged")
-    )
-    merged = (
-        stored.join(latest, "id", "full")
-        .withColumn("final", F.when(F.col("new_line") == line_id, F.col("new")).otherwise(F.col("old")))
-        .select("id", "final.*", line_id.alias("line_id"), outcome.alias("outcome"))
-    )
-    news = latest.join(stored, "id", "left").where(~F.col("old_line").eqNullSafe(line_id))
-    if table.exists() and news.isEmpty():
-        return merged.drop("line_id")
-    table.replace(merged)
-    return table.read().drop("line_id")
+    table = AppendTable(profiles.sparkSession, f"{store}/profiles", f"id bigint, {_VALUES_SCHEMA}, line_id bigint")
+    base = profiles.withColumn("line_id", F.lit(None).cast("bigint"))
+    stored = table.read() if table.exists() else base
+    news = materialize(newer_profiles(stored, accept_lines(profile_lines, "profile_lines", f"{store}/quarantine")))
+    if not table.exists():
+        table.append(base.unionByName(news))
+    else:
+        stored = latest_profiles(stored)
+        if not news.isEmpty():
+            table.append(news)
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged").alias("outcome")
+    sides = [rows.select("id", F.struct(*VALUES).alias(name)) for name, rows in (("old", stored), ("new", news))]
+    merged = sides[0].join(sides[1], "id", "full").withColumn("final", F.coalesce(new, old))
+    return merged.select("id", "final.*", outcome)
+
+
+def latest_profiles(versions: DataFrame) -> DataFrame:
+    """The row with the highest `line_id` of each profile. A base row has none, so any line beats it."""
+    return versions.groupBy("id").agg(F.max(F.struct("line_id", *VALUES)).alias("latest")).select("id", "latest.*")
+
+
+def newer_profiles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The latest typed line of each profile, unless `stored` has that line or a later one."""
+    known = stored.where(F.col("line_id").isNotNull()).groupBy("id").agg(F.max("line_id").alias("known"))
+    latest = latest_profiles(incoming).join(known, "id", "left")
+    return latest.where("known IS NULL OR line_id > known").select(*PROFILES.names, "line_id")
 
 
 def load_profile_history(profiles: DataFrame, profile_lines: DataFrame, store: str) -> DataFrame:
-    """Add lines to the change log `<store>/changes`, rebuild `<store>/history` from it, and return that."""
-    schema = f"id bigint, version bigint, {_VALUES_SCHEMA}, from_line bigint, to_line bigint"
-    table = SnapshotTable(profiles.sparkSession, f"{store}/history", schema)
+    """Add lines to the change log `<store>/changes`, bring `<store>/history` up to date, and return that.
+
+    A load adds the rebuilt histories of the profiles that got lines. Each row records how many `lines`
+    its history was built from, and a profile's current history is the one built from most.
+    """
+    schema = f"id bigint, version bigint, {_VALUES_SCHEMA}, from_line bigint, to_line bigint, lines bigint"
+    table = AppendTable(profiles.sparkSession, f"{store}/history", schema)
     accepted = accept_lines(profile_lines, "profile_lines", f"{store}/quarantine")
     changes = append_missing(accepted, f"{store}/changes", ["line_id"])
-    # Numbered by the length of the log, a version is built exactly when there is none for these changes.
-    table.replace(profile_history(profiles, changes), number=changes.count())
-    return table.read()
+    outdated = materialize(count_by(changes, ["id"], "lines").join(table.read(), ["id", "lines"], "left_anti"))
+    if table.exists():
+        profiles, changes = (rows.join(outdated, "id", "left_semi") for rows in (profiles, changes))
+    if not (table.exists() and outdated.isEmpty()):
+        table.append(profile_history(profiles, changes).join(outdated, "id", "left").fillna(0, ["lines"]))
+    history = table.read()
+    if len(table.versions.committed()) > 1:
+        history = history.join(history.groupBy("id").agg(F.max("lines").alias("lines")), ["id", "lines"], "left_semi")
+    return history.drop("lines")
 
 
 def profile_history(profiles: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.loads import friendships, intake, profiles, visits
+from kithlens.loads import friendships, intake, profiles, releases, visits
 from kithlens.model import LINE_TABLES
+from kithlens.plans.extracts import Network
 from kithlens.sources.tables import load_table, load_tables
 from kithlens.storage.scratch import scratch_path
 
@@ -46,3 +47,9 @@ def refresh_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visit total and distinct pages, brought up to date from the received lines."""
     tables = load_tables(spark, data_dir, "profiles", "access_log", "access_lines")
     return visits.refresh_access_summary(*tables, scratch_path(spark, "store"))
+
+
+def load_and_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report lines that loading all three feeds changes."""
+    feeds = load_tables(spark, data_dir, *LINE_TABLES)
+    return releases.load_and_report_changes(Network.load(spark, data_dir), *feeds, scratch_path(spark, "store"))

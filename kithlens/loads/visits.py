@@ -53,9 +53,9 @@ def refresh_access_summary(
 ) -> DataFrame:
     """Bring each user's stored visit total and distinct pages up to date, and return them per profile.
 
-    Each version of `<store>/summary` holds the totals, and the visit ids and (visitor, page) pairs
-    that it was the first to see. They are committed together, and the log is read only by the
-    first load. `new_accesses` counts the visits that came from lines.
+    Each version of `<store>/summary` holds the visit ids and (visitor, page) pairs that it was the
+    first to see, and what they add to the totals. They are committed together, and the log is read
+    only by the first load. `new_accesses` counts the visits that came from lines.
     """
     spark = profiles.sparkSession
     versions = Versions(spark, f"{store}/summary")
@@ -63,32 +63,27 @@ def refresh_access_summary(
     def seen(part: str) -> DataFrame:
         return spark.read.parquet(*[f"{folder}/{part}" for folder in versions.folders()])
 
-    def totals() -> DataFrame:
-        return spark.read.parquet(f"{versions.folders()[-1]}/totals")
-
     if not versions.committed():
-        _commit_summary(versions, access_log, _visited_pairs(access_log), previous=None)
+        _commit_summary(versions, access_log, _visited_pairs(access_log), from_lines=False)
     incoming = accept_lines(access_lines, "access_lines", f"{store}/quarantine")
     visits = materialize(new_visits(seen("ids"), incoming))
     if not visits.isEmpty():
         pairs = not_yet_stored(_visited_pairs(visits), seen("pairs"), ["by_who", "what_page"])
-        _commit_summary(versions, visits, pairs, totals())
+        _commit_summary(versions, visits, pairs, from_lines=True)
     zeros = dict.fromkeys(["total_accesses", "distinct_pages", "new_accesses"], 0)
-    return left_join_default(profiles.select("id"), totals().select(F.col("by_who").alias("id"), *zeros), "id", zeros)
+    totals = sum_by(seen("totals").select(F.col("by_who").alias("id"), *zeros), ["id"])
+    return left_join_default(profiles.select("id"), totals, "id", zeros)
 
 
 def _visited_pairs(visits: DataFrame) -> DataFrame:
     return distinct_pairs(without_nulls(visits, "by_who", "what_page"), "by_who", "what_page")
 
 
-def _commit_summary(versions: Versions, visits: DataFrame, new_pairs: DataFrame, previous: DataFrame | None) -> None:
+def _commit_summary(versions: Versions, visits: DataFrame, new_pairs: DataFrame, from_lines: bool) -> None:
     with versions.committing() as folder:
         visits.select("access_id").distinct().write.parquet(f"{folder}/ids")
         new_pairs.write.parquet(f"{folder}/pairs")
         pages = count_by(versions.spark.read.parquet(f"{folder}/pairs"), ["by_who"], "distinct_pages")
         accesses = count_by(visits, ["by_who"], "total_accesses")
-        if previous is None:
-            parts = [accesses.withColumn("new_accesses", F.lit(0)), pages]
-        else:
-            parts = [previous, accesses.withColumn("new_accesses", F.col("total_accesses")), pages]
-        sum_by(union_all(parts), ["by_who"]).write.parquet(f"{folder}/totals")
+        accesses = accesses.withColumn("new_accesses", F.col("total_accesses") * int(from_lines))
+        sum_by(union_all([accesses, pages]), ["by_who"]).write.parquet(f"{folder}/totals")

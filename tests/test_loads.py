@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from kithlens.loads import friendships, intake, profiles, visits
+from kithlens.loads import friendships, intake, profiles, releases, visits
 from kithlens.sources.incoming import check_lines, good_lines
 from kithlens.sources.tables import load_table, load_tables
 from kithlens.storage import versions
@@ -135,3 +135,49 @@ def test_received_files_are_numbered_in_order_and_taken_once(spark, tmp_path):
             expected += numbered_lines(texts, len(expected) + 1, name)
         with many_partitions(spark), configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
             assert bag(intake.receive_files(spark, str(inbox), str(tmp_path / "lines"))) == bag(expected)
+
+
+def test_a_store_grows_by_what_a_load_changes_and_not_by_a_copy_of_the_table(spark, small_dir, tmp_path):
+    people, log = load_tables(spark, small_dir, "profiles", "access_log")
+    person, sizes = people.first().id, []
+    for number in range(1, 4):
+        profiles.upsert_profiles(people, lines(spark, [f"{person},Name {number},,,"], number), f"{tmp_path}/a")
+        profiles.load_profile_history(people, lines(spark, [f"{-number},New,,,"], number), f"{tmp_path}/b")
+        visits.refresh_access_summary(people, log, lines(spark, [f"{-number},{person},,,"], number), f"{tmp_path}/c")
+        stores = ("a/profiles/0*", "b/history/0*", "c/summary/0*/totals")
+        sizes.append([spark.read.parquet(f"{tmp_path}/{store}").count() - number for store in stores])
+    assert sizes[0] == sizes[1] == sizes[2]
+
+
+def test_a_release_is_all_old_or_all_new_and_lists_the_lines_that_changed(spark, village, tmp_path, monkeypatch):
+    network = village._replace(access_log=village.access_log.union(village.access_log.where("access_id = 4")))
+
+    def load(*feeds, first_id=10):
+        feeds = [lines(spark, texts, first_id) for texts in feeds]
+        return bag(releases.load_and_report_changes(network, *feeds, str(tmp_path)))
+
+    feeds = ["10,Ed Moss,American,50,Golf", "broken"], ["6,2,1,,", "7,10,5,,"], ["9,3,1,x,5", "1,9,9,x,5"]
+    gone = {
+        "nationality_counts": ["American\t2", "Welsh\t2"],
+        "friend_counts": ["Di Shah\t1", "Ed Moss\t0"],
+        "access_summary": ["Ann Lee\tTotal: 2 , Distinct: 1", "Bo Diaz\tTotal: 2 , Distinct: 1"],
+        "unvisited_friends": ["3\t1"],
+        "inactive_users": ["3\tAnn Lee"],
+    }
+    new = {
+        "profiles_by_nationality": ["Ed Moss\tGolf"],
+        "nationality_counts": ["American\t3", "Welsh\t1"],
+        "friend_counts": ["Di Shah\t2", "Ed Moss\t1"],
+        "access_summary": ["Bo Diaz\tTotal: 1 , Distinct: 1"],
+        "unvisited_friends": ["5\t10", "10\t5"],
+    }
+    expected = [(name, line, 1, 0) for name in gone for line in gone[name]]
+    expected += [(name, line, 0, 1) for name in new for line in new[name]]
+    assert load(*feeds) == bag([*expected, ("access_summary", "Ann Lee\tTotal: 3 , Distinct: 2", 1, 2)])
+    _, published = releases.latest_release(spark, str(tmp_path))
+    stop_before_commits(monkeypatch)
+    assert not load(["10,Old,,,"], *feeds[1:], first_id=1)
+    with pytest.raises(InterruptedError):
+        load([], [], ["10,5,4,x,5"])
+    tables, reports = releases.latest_release(spark, str(tmp_path))
+    assert ([rows.count() for rows in tables], reports) == ([6, 6, 9], published)
