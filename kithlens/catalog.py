@@ -3,13 +3,13 @@
 from collections.abc import Callable
 
 from kithlens.generation import jobs as generation
-from kithlens.graph import communities, components, cores, influence, neighbours, paths, triangles
+from kithlens.graph import communities, components, cores, influence, neighbours, paths, spread, triangles
 from kithlens.learning import behaviour, embeddings, forecast, inactivity, nationality, recommendations, ties
 from kithlens.loads import friendships as friendship_loads
-from kithlens.loads import intake
+from kithlens.loads import intake, releases
 from kithlens.loads import profiles as profile_loads
 from kithlens.loads import visits as visit_loads
-from kithlens.plans import activity, extracts, friendships, pages, people, quality, report_jobs, reports
+from kithlens.plans import activity, extracts, friendships, pages, people, privacy, quality, report_jobs, reports
 from kithlens.sketches import estimates
 from kithlens.streaming import reports as live_reports
 from kithlens.streaming import visits as live_visits
@@ -17,6 +17,7 @@ from kithlens.streaming import visits as live_visits
 JOBS: dict[str, Callable] = {
     # From comma-separated files to written reports
     "run_all_reports": report_jobs.run_all_reports,
+    "sorted_reports": report_jobs.write_sorted_reports,
     "profiles_by_nationality": report_jobs.write_profiles_by_nationality,
     "top_pages": report_jobs.write_top_pages,
     "nationality_counts": report_jobs.write_nationality_counts,
@@ -33,6 +34,8 @@ JOBS: dict[str, Callable] = {
     "export_tables_csv": extracts.export_tables_csv,
     "sample_test_network": extracts.export_sample,
     "purge_inactive_users": extracts.purge_inactive_users,
+    "export_user_archives": privacy.export_user_archives,
+    "pseudonymize_network": privacy.pseudonymize_network,
     # Loads
     "receive_files": intake.receive_files,
     "read_access_files": intake.read_access_files,
@@ -42,6 +45,7 @@ JOBS: dict[str, Callable] = {
     "merge_friendships": friendship_loads.merge_friendships,
     "append_access_log": visit_loads.append_access_log,
     "refresh_access_summary": visit_loads.refresh_access_summary,
+    "load_and_report_changes": releases.load_and_report_changes,
     # Data quality
     "table_audit": quality.table_audit,
     "clean_profiles": quality.clean_profiles,
@@ -90,6 +94,8 @@ JOBS: dict[str, Callable] = {
     "friendship_brokers": paths.friendship_brokers,
     "friend_core_numbers": cores.friend_core_numbers,
     "friend_communities": communities.friend_communities,
+    "friend_activity_feed": spread.friend_activity_feed,
+    "like_cascades": spread.like_cascades,
     # Estimates
     "approx_distinct_pages": estimates.approx_distinct_pages,
     "approx_reach_rollup": estimates.approx_reach_rollup,

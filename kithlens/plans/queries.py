@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithlens.graph.network import FriendGraph
 from kithlens.model import BASE_TABLES
 from kithlens.operators.joins import union_all
-from kithlens.plans import activity, extracts, friendships, pages, people, quality, reports
+from kithlens.plans import activity, extracts, friendships, pages, people, privacy, quality, reports
 from kithlens.sources.delimited import read_table_csv
 from kithlens.sources.tables import load_table, load_tables, save_table
 from kithlens.storage.scratch import scratch_path
@@ -227,3 +227,15 @@ def purge_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friends and visits left to everyone else once inactive accounts are purged."""
     remaining = extracts.purge_inactive_users(extracts.Network.load(spark, data_dir), scratch_path(spark, "purged"))
     return extracts.activity_counts(remaining)
+
+
+def export_user_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's own data as JSON documents of bounded length, read back from their files."""
+    return privacy.export_user_archives(extracts.Network.load(spark, data_dir), scratch_path(spark, "archives"))
+
+
+def pseudonymize_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile of a trial release with its counts there. A real release needs a secret of its own."""
+    network, folder = extracts.Network.load(spark, data_dir), scratch_path(spark, "release")
+    released = privacy.pseudonymize_network(network, folder, secret="release-1")
+    return released.profiles.join(extracts.activity_counts(released), "id").withColumnRenamed("id", "pseudonym")
