@@ -14,7 +14,8 @@ from tests.support import LIBRARY, assert_matches_sql, selected_cases, side_by_s
 
 QUERIES = {**vars(steps), **vars(plans), **vars(loads), **vars(graph), **vars(streaming)}
 
-SQL_NAMES = {path.stem: path.stem for path in sorted(LIBRARY.glob("*/sql/*.sql"))} | {
+SQL_FILES = [path for name in ("graph", "loads", "plans", "streaming") for path in LIBRARY.glob(f"{name}/sql/*.sql")]
+SQL_NAMES = {path.stem: path.stem for path in sorted(SQL_FILES)} | {
     "friend_counts_by_shuffle": "friend_counts",
     "friend_counts_by_broadcast": "friend_counts",
     "stream_unvisited_friends": "unvisited_friends",
