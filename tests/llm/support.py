@@ -20,9 +20,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two  WORDS\n",
-    "no break em\x1cfield\x85next     line",
-    "ÉCOLE école école ́a ΟΔΟΣ İstanbul 😀😀 \U00030001 日本語のテキスト",
-    "﻿<s> </s> <unk> <|endoftext|> a<|startoftext|>b \x00 ▁ it's 'll  \n\n  x   y ",
+    "no\u00a0break\u2003em\x1cfield\x85next \u00a0 \u2028 line",
+    "ÉCOLE école e\u0301cole \u0301a ΟΔΟΣ İstanbul 😀😀 \U00030001 日本語のテキスト",
+    "\ufeff<s> </s> <unk> <|endoftext|> a<|startoftext|>b \x00 ▁ it's 'll  \n\n  x   y ",
 ]
 
 # Names that the operators also give to columns of their own.

@@ -69,7 +69,8 @@ def test_temperature_undoes_overconfidence():
 
 def test_the_sample_is_bounded_and_ignores_doubtful_labels(spark):
     documents = documents_of(spark, ["x" * 10] * 50 + ["y" * 1000, "z", None], ids=[*range(51), 0, None])
-    labels = labels_of(spark, [(i, i % 2) for i in range(3, 51)] + [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (None, 1)])
+    odd = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (None, 1)]
+    labels = labels_of(spark, [(i, i % 2) for i in range(3, 51)] + odd)
     assert sorted(row.doc_id for row in labelled_sample(documents, labels, 99, 0).collect()) == [0, *range(3, 51)]
     assert labelled_sample(documents, labels, 7, 0).count() == 7
     assert [len(row.text) for row in labelled_sample(documents, labels, 99, 0, max_bytes=55).collect()] == [10] * 5
@@ -86,7 +87,7 @@ def test_odd_input_gets_scores(spark, fit):
 
 
 @pytest.mark.parametrize("query, column, folds, fold, threshold", QUERIES)
-def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_path, query, column, folds, fold, threshold):
+def test_held_out_labels_are_predicted_unseen(spark, medium_dir, tmp_path, query, column, folds, fold, threshold):
     labels = stored(medium_dir, "labels", column)
     rows = query(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
@@ -95,7 +96,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
     assert np.mean([row.predicted == labels[row.doc_id] for row in held]) > 0.95
 
     flipped = F.when(F.col("doc_id").isin([row.doc_id for row in held]), 1 - F.col(column)).otherwise(F.col(column))
-    load_corpus_table(spark, medium_dir, "labels").withColumn(column, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    relabelled = load_corpus_table(spark, medium_dir, "labels").withColumn(column, flipped)
+    relabelled.write.parquet(f"{tmp_path}/labels.parquet")
     texts = load_corpus_table(spark, medium_dir, "documents").select("doc_id", "text")
     texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(query(spark, str(tmp_path))) == bag(rows)

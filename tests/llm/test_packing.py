@@ -19,7 +19,7 @@ from tests.support import bag
 WORD_BPE, BYTE_BPE, END = "word_bpe_49k.json", "byte_bpe_50k.json", 50256
 TOKENIZERS = {name: Tokenizer.from_buffer(read_tokenizer(name)) for name in (WORD_BPE, BYTE_BPE)}
 ENCODERS = {name: Encoder(name, end_id=2) for name in TOKENIZERS}
-FRAGMENTS = [*" \n\t  \x85\x1ćaZ1.é日Σ😀", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003\x85\x1c\u0301aZ1.é日Σ😀", "  ", " İ", " word", ",", "'s", "'ll", "<|endoftext|>"]
 
 
 def plain_ids(name, text):

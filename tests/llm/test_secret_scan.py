@@ -24,7 +24,8 @@ FAKE_BY_KIND = {
     "web_token": "eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx",
     "url_password": "://nobody:nothing@",
 }
-FRAGMENTS = [*FAKE_BY_KIND.values(), *"token PASSWD ſecret toKen = : \" AKIA 😀 é ﻿ 9 abc Z".split(), " ", "\n"]
+NEAR_MISSES = "token PASSWD \u017fecret to\u212aen = : \" AKIA 😀 é \ufeff 9 abc Z".split()
+FRAGMENTS = [*FAKE_BY_KIND.values(), *NEAR_MISSES, " ", "\n"]
 
 BASE = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
