@@ -34,7 +34,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, and the verdict of the weighted rules."""
-    return judge_documents(_documents(spark, data_dir))
+    verdicts = judge_documents(_documents(spark, data_dir))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *verdicts.drop(*first).columns)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
