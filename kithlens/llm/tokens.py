@@ -1,7 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +13,14 @@ from tokenizers import Tokenizer
 
 from kithlens.llm.words import offsets, text_function
 
-# A task remembers the ids of about this many different words.
-CACHED_WORDS = 2**19
+# A task remembers about this many bytes of words and their ids.
+CACHE_BYTES = 32 * 2**20
 
 # The tokenizer's results are large objects, so only this many words are encoded in one call.
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
+
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 
 def read_tokenizer(name: str) -> bytes:
@@ -29,7 +32,7 @@ class Encoder:
     """Turns texts into little-endian token ids with a `tokenizers` file, and ends each with `end_id`.
 
     With `by_word`, every different word is encoded once per task. That gives the ids of the whole text
-    as long as a space beside a visible character starts a new token or is dropped, as in byte-level
+    as long as no token reaches from a word into the space or punctuation after it, as in byte-level
     and word-level BPE. Turn it off for a vocabulary whose tokens span words or that adds a prefix.
     With `literal_specials`, the string of a special token inside a text is ordinary text.
     """
@@ -43,32 +46,49 @@ class Encoder:
         self._by_word = by_word
         self._literal_specials = literal_specials
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        self._known = _NO_WORDS
         if max(end_id, self._load().get_vocab_size() - 1) > np.iinfo(self.dtype).max:
             raise ValueError(f"the ids of {tokenizer} do not fit in {id_bytes} bytes")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, firsts = _cut_before_spaces(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
-        words = words.dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(words.indices)
-        bounds = offsets(pc.binary_length(ids).to_numpy())[firsts].astype(np.int32)
-        joined = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), ids.buffers()[2]])
-        return pc.binary_join_element_wise(joined, np.array(self.end_id, self.dtype).tobytes(), b"")
-
-    def _look_up(self, words: Iterable[str]) -> list[bytes]:
         self._tokenizer = self._tokenizer or self._load()
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            batch = new[start : start + _WORDS_PER_CALL]
-            for word, encoding in zip(batch, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, self.dtype).tobytes()
-        result = [known[word] for word in words]
-        # Frequent words come early and are short, so those are the ones to keep.
-        for word in new:
-            if len(word) > 32 or len(known) > CACHED_WORDS:
-                del known[word]
-        return result
+        if self._by_word:
+            words, firsts = _cut_into_words(texts)
+            words = words.dictionary_encode()
+            ids = self._look_up(words.dictionary).take(words.indices)
+            ids = _cut_bytes(ids.buffers()[2], offsets(pc.binary_length(ids).to_numpy())[firsts])
+        else:
+            ids = self._encode_each(texts)
+        return pc.binary_join_element_wise(ids, np.array(self.end_id, self.dtype).tobytes(), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words, of which only those not yet known go to the tokenizer."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        spaced = pc.and_not(pc.starts_with(new, " "), pc.utf8_is_space(pc.utf8_slice_codeunits(new, -1)))
+        kinds = (new.filter(spaced), self._encode_together), (new.filter(pc.invert(spaced)), self._encode_each)
+        learnt = [_NO_WORDS]
+        for kind, encode in kinds:
+            for start in range(0, len(kind), _WORDS_PER_CALL):
+                batch = kind[start : start + _WORDS_PER_CALL]
+                learnt.append(pa.table({"word": batch, "ids": encode(batch)}))
+        learnt = pa.concat_tables(learnt).combine_chunks()
+        # Frequent words come early, so those are the ones that are kept.
+        if self._known.nbytes < CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        both = pa.concat_tables([known, learnt])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Words that begin with a space and end without, as one text told apart by offsets. That halves the cost."""
+        encoding = self._tokenizer.encode("".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        bounds = starts.searchsorted(offsets(pc.utf8_length(words).to_numpy()))
+        return _cut_bytes(pa.py_buffer(np.array(encoding.ids, self.dtype)), bounds * self.dtype.itemsize)
 
     def _load(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -101,15 +121,23 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataF
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before every space that touches visible ASCII, and the first part of each text."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, without copying them, and the first part of each text.
+
+    A cut lies before a space that touches visible ASCII, and between an ASCII letter and what ends a word.
+    """
     _, raw_bounds, raw_bytes = texts.buffers()
     bounds = np.frombuffer(raw_bounds, np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(raw_bytes, np.uint8)[bounds[0] : bounds[-1]]
     visible = (data > 0x20) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    folded = data[:-1] | 0x20
+    is_cut[1:-1] |= (folded >= ord("a")) & (folded <= ord("z")) & _ENDS_WORD[data[1:]]
     is_cut[bounds - bounds[0]] = True
-    cuts = (np.flatnonzero(is_cut) + bounds[0]).astype(np.int32)
-    parts = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), raw_bytes])
-    return parts, np.searchsorted(cuts, bounds)
+    cuts = np.flatnonzero(is_cut) + bounds[0]
+    return _cut_bytes(raw_bytes, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+
+
+def _cut_bytes(content: pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), content])
