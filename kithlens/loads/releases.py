@@ -1,9 +1,9 @@
 """Loading all three feeds as one unit, and publishing the tables together with their reports.
 
-A store holds numbered releases. The first is the base tables, and each later one the rows that a
-load has added or changed. Every release also has all eight reports in `reports`, and later ones
-the report lines that differ from the release before in `changes`. One marker commits all of that,
-so a stop leaves tables and reports all old or all new. Bad lines go to `<store>/quarantine`.
+A store holds numbered releases. Each has the rows that its load added or changed, all eight reports
+in `reports`, and the report lines that the load changed in `changes`; the first also has the base
+tables. One marker commits all of that, so a stop leaves tables and reports all old or all new. Bad
+lines go to `<store>/quarantine`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from kithlens.plans.extracts import Network
 from kithlens.plans.report_jobs import read_report_lines, write_reports
 from kithlens.sources.incoming import accept_lines
 from kithlens.sources.tables import small_table
-from kithlens.storage.scratch import materialize
+from kithlens.storage.scratch import materialize, scratch_path
 from kithlens.storage.versions import Versions
 
 CHANGES = "report string, line string, count_before bigint, count_after bigint"
@@ -34,51 +34,44 @@ def load_and_report_changes(
     """
     spark = profile_lines.sparkSession
     releases, quarantine = Versions(spark, f"{store}/releases"), f"{store}/quarantine"
-    if not releases.committed():
-        _publish(releases, network._replace(profiles=network.profiles.withColumn("line_id", F.lit(None).cast("long"))))
-    stored = _stored(spark, releases.folders())
+    if earlier := releases.folders():
+        stored, before = _stored(spark, earlier), f"{earlier[-1]}/reports"
+    else:
+        stored = network._replace(profiles=network.profiles.withColumn("line_id", F.lit(None).cast("bigint")))
+        before = scratch_path(spark, "reports")
+        write_reports(spark, network._asdict().get, before)
     news = (
         newer_profiles(stored.profiles, accept_lines(profile_lines, "profile_lines", quarantine)),
         new_friendships(stored.friendships, accept_lines(friendship_lines, "friendship_lines", quarantine)),
         new_visits(stored.access_log, accept_lines(access_lines, "access_lines", quarantine)),
     )
-    news = Network(*map(materialize, news))
-    if len(releases.committed()) > 1 and all(rows.isEmpty() for rows in news):
+    if not earlier:
+        news = map(union_all, zip(stored._replace(access_log=stored.access_log.distinct()), news, strict=True))
+    elif all(rows.isEmpty() for rows in news):
         return small_table(spark, [], CHANGES)
-    _publish(releases, news)
-    return spark.read.schema(CHANGES).parquet(f"{releases.folders()[-1]}/changes")
+
+    with releases.committing() as folder:
+        for name, rows in zip(Network._fields, news, strict=True):
+            rows.write.parquet(f"{folder}/{name}")
+        tables = _stored(spark, [*earlier, folder])
+        tables = tables._replace(profiles=materialize(latest_profiles(tables.profiles)))
+        write_reports(spark, tables._asdict().get, f"{folder}/reports")
+        _changed_lines(spark, before, f"{folder}/reports").write.parquet(f"{folder}/changes")
+    return spark.read.schema(CHANGES).parquet(f"{folder}/changes")
 
 
 def latest_release(spark: SparkSession, store: str) -> tuple[Network, str]:
     """The tables as of the latest release in a store, and the folder of its reports."""
     folders = Versions(spark, f"{store}/releases").folders()
-    return _current(spark, folders), f"{folders[-1]}/reports"
-
-
-def _publish(releases: Versions, additions: Network) -> None:
-    spark, earlier = releases.spark, releases.folders()
-    with releases.committing() as folder:
-        for name, rows in additions._asdict().items():
-            rows.write.parquet(f"{folder}/{name}")
-        tables = _current(spark, [*earlier, folder])
-        if earlier:
-            tables = Network(materialize(tables.profiles), tables.friendships, materialize(tables.access_log))
-        write_reports(spark, tables._asdict().get, f"{folder}/reports")
-        if earlier:
-            states = {"count_before": earlier[-1], "count_after": folder}
-            lines = union_all(
-                read_report_lines(spark, f"{path}/reports").withColumn(name, F.lit(1)) for name, path in states.items()
-            )
-            sum_by(lines, ["report", "line"]).where("count_before <> count_after").write.parquet(f"{folder}/changes")
+    tables = _stored(spark, folders)
+    return tables._replace(profiles=latest_profiles(tables.profiles).drop("line_id")), f"{folders[-1]}/reports"
 
 
 def _stored(spark: SparkSession, folders: list[str]) -> Network:
     return Network(*[spark.read.parquet(*[f"{folder}/{name}" for folder in folders]) for name in Network._fields])
 
 
-def _current(spark: SparkSession, folders: list[str]) -> Network:
-    """The first release is the base tables as they are. From the first load on, copies of a visit count once."""
-    profiles, friendships, access_log = _stored(spark, folders)
-    if len(folders) > 1:
-        profiles, access_log = latest_profiles(profiles), access_log.distinct()
-    return Network(profiles.drop("line_id"), friendships, access_log)
+def _changed_lines(spark: SparkSession, before: str, after: str) -> DataFrame:
+    states = {"count_before": before, "count_after": after}
+    lines = union_all(read_report_lines(spark, reports).withColumn(name, F.lit(1)) for name, reports in states.items())
+    return sum_by(lines, ["report", "line"]).where("count_before <> count_after")
