@@ -9,8 +9,8 @@ from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
 from kithlens.storage.scratch import ScratchParts
 
-# After this many rounds, the changes are folded into the histograms.
-ROUNDS_PER_FOLD = 12
+# After this many steps, the changes are folded into the histograms.
+STEPS_PER_FOLD = 12
 
 _BAR = ["id", "level"]
 
@@ -20,28 +20,28 @@ def friend_core_numbers(graph: FriendGraph) -> DataFrame:
 
     Everyone starts from their friend count, and lowers that estimate to the largest k such that k
     friends have an estimate of k or more, until nothing changes. Each person has a histogram of
-    their friends' estimates, kept as a log of changes to its (id, level, n) bars. A round shuffles
+    their friends' estimates, kept as a log of changes to its (id, level, n) bars. A step shuffles
     the bars of those who got news, and writes nothing but the news from those whose estimate fell.
     """
     log, spare = ScratchParts(graph.spark), ScratchParts(graph.spark)
     start = graph.degrees.selectExpr("id", "friends AS level", "friends AS n")
-    log.add(start.withColumn("round", F.lit(-1)))
+    log.add(start.withColumn("step", F.lit(-1)))
     with graph.link_index() as index:
         news = start.withColumn("n", -F.col("n")).union(index.follow(start).selectExpr("target", "level", "1L"))
         for number in count():
-            changes = sum_by(news.toDF(*_BAR, "n"), _BAR).withColumn("round", F.lit(number))
+            changes = sum_by(news.toDF(*_BAR, "n"), _BAR).withColumn("step", F.lit(number))
             changes = log.add(changes, lowest=F.min("level"))
             spare.discard()
             if log.metrics["lowest"] is None:
                 break
             bars = log.read().join(changes, "id", "left_semi")
-            before = F.when(F.col("round") < number, F.col("n")).otherwise(0)
+            before = F.when(F.col("step") < number, F.col("n")).otherwise(0)
             fell = _estimates(bars, previous=before, core=F.col("n")).where("core < previous")
             news = index.follow(fell).selectExpr("target", "stack(2, previous, -1L, core, 1L)")
-            if len(log.parts) > ROUNDS_PER_FOLD:
+            if len(log.parts) > STEPS_PER_FOLD:
                 folded = _folded(log.read(), final_up_to=log.metrics["lowest"])
                 log, spare = spare, log
-                log.add(folded.withColumn("round", F.lit(number)))
+                log.add(folded.withColumn("step", F.lit(number)))
     return graph.degrees.join(_estimates(log.read(), core_number=F.col("n")), "id")
 
 

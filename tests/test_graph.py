@@ -112,7 +112,7 @@ def test_brokers_are_exact_for_everyone_including_a_small_island(spark):
     assert [(row.chains, row.open_share) for row in rows if row.id == 101] == [(1, 1.0)]
 
 
-def test_late_core_rounds_write_only_the_people_affected(spark, monkeypatch):
+def test_late_core_steps_write_only_the_people_affected(spark, monkeypatch):
     written = []
 
     class Watched(ScratchParts):
@@ -123,7 +123,7 @@ def test_late_core_rounds_write_only_the_people_affected(spark, monkeypatch):
             return part
 
     monkeypatch.setattr(cores, "ScratchParts", Watched)
-    monkeypatch.setattr(cores, "ROUNDS_PER_FOLD", 3)
+    monkeypatch.setattr(cores, "STEPS_PER_FOLD", 3)
     pairs = list(combinations(range(30), 2)) + [(i, i + 1) for i in range(29, 37)]
     found = {row.id: row.core_number for row in cores.friend_core_numbers(graph_of(spark, pairs)).collect()}
     assert found == {person: 29 if person < 30 else 1 for person in range(38)}
