@@ -5,12 +5,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlens.functions.draws import draw_bits
+from kithlens.functions.draws import draw_fraction
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.joins import broadcast_if_small
 from kithlens.session import apply_job_defaults
 from kithlens.sources.tables import small_table, table_path
-from kithlens.storage.scratch import materialize
+from kithlens.storage.scratch import ScratchTable, materialize
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,9 +50,11 @@ def labelled_sample(
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) if max_bytes else F.lit(0)
     offered = texts.select("doc_id", size.alias("size")).join(known.where(F.col("label").isin(0, 1)), "doc_id")
-    budget = max_bytes or 0
-    order = draw_bits(seed, "example", "doc_id")
-    drawn = offered.where(F.col("size") <= budget).orderBy(order).limit(max_examples).collect()
+    table, budget = ScratchTable(documents.sparkSession), max_bytes or 0
+    offered = table.store(offered.where(F.col("size") <= budget), rows=F.count("*"))
+    # The lowest draws lie far below this bound, and without it every task would send in a full sample.
+    draw, bound = draw_fraction(seed, "example", "doc_id"), (2 * max_examples + 100) / max(table.metrics["rows"], 1)
+    drawn = offered.where(draw < bound).orderBy(draw, "doc_id").limit(max_examples).collect()
     totals = accumulate(row.size for row in drawn)
     chosen = [(row.doc_id, int(row.label)) for row, total in zip(drawn, totals) if total <= budget]
     return texts.join(F.broadcast(small_table(documents.sparkSession, chosen, "doc_id bigint, label int")), "doc_id")

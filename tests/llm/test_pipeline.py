@@ -1,6 +1,10 @@
+from functools import partial
+
 import corpus_pipeline
+from kithlens.llm import __main__ as command_line
 from kithlens.sources.tables import small_table
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
+from tests.support import side_by_side
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -31,3 +35,22 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_every_query_copes_with_tables_of_nothing_but_nulls(spark, tmp_path):
+    tables = {
+        "documents": DOCUMENTS,
+        "labels": "doc_id bigint, quality int, toxic int",
+        "embeddings": "vec_id bigint, embedding array<float>",
+    }
+    for name, schema in tables.items():
+        rows = [(key, *[None] * schema.count(",")) for key in (0, 0, None)]
+        small_table(spark, rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def rows_of(name):
+        command_line.run(spark, command_line.parse([name, "--data", str(tmp_path), "--result", f"{tmp_path}/{name}"]))
+        return spark.read.parquet(f"{tmp_path}/{name}").count()
+
+    runs = side_by_side({query.__name__: partial(rows_of, query.__name__) for query in command_line.QUERIES})
+    fewer = {"near_duplicate_components": 1, "training_shards": 1, "nearest_vectors": 0}
+    assert {name: run.result() for name, run in runs.items()} == dict.fromkeys(runs, 3) | fewer
