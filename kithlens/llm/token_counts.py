@@ -1,19 +1,22 @@
-"""Exact SentencePiece token counts, with huge documents encoded as overlapping chunks in many tasks.
+"""Exact token counts, with huge documents encoded as overlapping chunks in many tasks.
 
 A chunk encoded alone may differ from the whole text near its ends, so neighbours are spliced at a
-*stable* boundary in their overlap: a place that no vocabulary piece found in the text there spans.
-No merge can cross such a place, which proves that the tokens on one side do not depend on the text
-on the other. Both neighbours take the first stable boundary from their nominal cut on, and count
-their own side of it by token offsets. A chunk whose overlap holds none, as inside a long run of
-one letter, is encoded again with a wider overlap, up to the end of the text if need be.
+*stable* boundary in their overlap: a place that no merge can cross, which proves that the tokens on
+one side do not depend on the text on the other. Both neighbours take the first stable boundary from
+their nominal cut on, and count their own side of it by token offsets. A chunk whose overlap holds
+none, as inside a long run of one letter, is encoded again with a wider overlap, up to the end of
+the text if need be.
 """
 
+import re
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from kithlens.llm.tokens import read_tokenizer
 from kithlens.llm.words import text_function
@@ -29,50 +32,81 @@ WIDENING = 16
 _SPACE = "▁"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+# A space or line break right after a letter or digit.
+_WORD_END = re.compile(r"(?<=[^\W_])[ \n]")
 
-class ChunkCounter:
-    """Counts tokens with a SentencePiece model that leaves texts as they are, apart from marking spaces."""
 
-    def __init__(self, tokenizer: str):
-        self._model = SentencePieceProcessor(model_proto=read_tokenizer(tokenizer))
-        probe = " A  \ufb01e\u0301\n "
-        if not self._model.normalize(probe).endswith(probe.replace(" ", _SPACE)):
-            raise ValueError(f"{tokenizer} normalises texts, so no boundary in them can be proven stable")
-        if not self._model.is_byte(self._model.piece_to_id("<0x00>")):
-            raise ValueError(f"{tokenizer} has no byte fallback, so it may merge unknown characters")
-        self._pieces = {self._model.id_to_piece(number) for number in range(self._model.get_piece_size())}
-        self._reach = max(map(len, self._pieces))
-        # A chunk begins this far before its cut, so that it sees every piece that could span the cut.
-        self.lead_bytes = 4 * (self._reach + 1)
+class ChunkCounter(ABC):
+    """Counts the tokens of texts and of their chunks. Proving a boundary takes `reach` characters on either side."""
+
+    def __init__(self, reach: int):
+        self._reach = reach
+        # A chunk begins this far before its cut, so that it can prove a boundary at the cut itself.
+        self.lead_bytes = 4 * (reach + 1)
 
+    @staticmethod
+    def of(tokenizer: str) -> "ChunkCounter":
+        """The counter for a `tokenizers` file, whose name ends in .json, or else for a SentencePiece model."""
+        return WordEndCounter(tokenizer) if tokenizer.endswith(".json") else PieceCounter(tokenizer)
+
+    @abstractmethod
     def count_whole(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        return pa.array(map(len, self._model.encode(texts.to_pylist(), num_threads=1)), pa.int64())
 
     def count_chunk(self, chunk: bytes, cut: int, next_cut: int, reaches_end: bool) -> int | None:
         """The tokens between the first stable boundaries from two byte offsets on; None if the overlap is too short."""
         # Only the characters that the two ends cut through can be incomplete.
         text = chunk.decode(errors="ignore")
         cut, next_cut = (len(chunk[:offset].translate(None, _CONTINUATION_BYTES)) for offset in (cut, next_cut))
-        starts = [start for start, _ in self._model.encode_as_offset_mapping(text)["offsets"]]
-        marked = _SPACE + text.replace(" ", _SPACE)
         provable = len(text) if reaches_end else len(text) - self._reach
         if provable < next_cut and not reaches_end:
             return None
-
-        def first_stable_token(low: int, high: int) -> int | None:
-            tokens = range(bisect_left(starts, low), bisect_left(starts, high))
-            return next((token for token in tokens if self._is_stable(marked, starts[token] + 1)), None)
-
-        first = first_stable_token(cut, next_cut) if cut else 0
+        starts = self._token_starts(text)
+        first = self._first_stable_token(text, starts, cut, next_cut) if cut else 0
         if first is None:
             # An earlier chunk reaches across the whole of this one.
             return 0
-        last = first_stable_token(next_cut, provable)
+        last = self._first_stable_token(text, starts, next_cut, provable)
         if last is None:
             return len(starts) - first if reaches_end else None
         return last - first
 
+    @abstractmethod
+    def _token_starts(self, text: str) -> list[int]:
+        """The offset in characters of each of a text's tokens."""
+
+    @abstractmethod
+    def _first_stable_token(self, text: str, starts: list[int], low: int, high: int) -> int | None:
+        """The number of tokens before the first stable boundary from `low` up to `high`, if there is one."""
+
+
+class PieceCounter(ChunkCounter):
+    """For a SentencePiece model that leaves texts as they are, apart from marking spaces.
+
+    A place is stable if no vocabulary piece that is found in the text there spans it.
+    """
+
+    def __init__(self, tokenizer: str):
+        self._model = SentencePieceProcessor(model_proto=read_tokenizer(tokenizer))
+        probe = " A  \ufb01e\u0301\n "
+        if not self._model.normalize(probe).endswith(probe.replace(" ", _SPACE)):
+            raise ValueError(f"{tokenizer} normalises texts, so no boundary in them can be proven stable")
+        if not self._model.is_byte(self._model.piece_to_id("<0x00>")):
+            raise ValueError(f"{tokenizer} has no byte fallback, so it may merge unknown characters")
+        self._pieces = {self._model.id_to_piece(number) for number in range(self._model.get_piece_size())}
+        super().__init__(reach=max(map(len, self._pieces)))
+
+    def count_whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(len, self._model.encode(texts.to_pylist(), num_threads=1)), pa.int64())
+
+    def _token_starts(self, text: str) -> list[int]:
+        return [start for start, _ in self._model.encode_as_offset_mapping(text)["offsets"]]
+
+    def _first_stable_token(self, text: str, starts: list[int], low: int, high: int) -> int | None:
+        marked = _SPACE + text.replace(" ", _SPACE)
+        tokens = range(bisect_left(starts, low), bisect_left(starts, high))
+        return next((token for token in tokens if self._is_stable(marked, starts[token] + 1)), None)
+
     def _is_stable(self, marked: str, place: int) -> bool:
         return not any(
             marked[start:end] in self._pieces
@@ -81,18 +115,50 @@ class ChunkCounter:
         )
 
 
+class WordEndCounter(ChunkCounter):
+    """For a `tokenizers` file that splits texts into words before it merges, as byte-level and word-level BPE do.
+
+    Merges stay inside a word, so the place between a word and the white space after it is stable.
+    """
+
+    def __init__(self, tokenizer: str):
+        self._tokenizer = Tokenizer.from_buffer(read_tokenizer(tokenizer))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        probe, splitter = "a b\nc 1 2\n3 é  d\n\ne .", self._tokenizer.pre_tokenizer
+        words = [span for _, span in splitter.pre_tokenize_str(probe)] if splitter else [(0, len(probe))]
+        if any(_WORD_END.search(probe[start:end]) for start, end in words):
+            raise ValueError(f"{tokenizer} does not split texts at word ends, so these cannot be proven stable")
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.rstrip or _WORD_END.search(token.content) for token in added):
+            raise ValueError(f"{tokenizer} has an added token that reaches across the end of a word")
+        super().__init__(reach=1)
+
+    def count_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array(map(len, encodings), pa.int64())
+
+    def _token_starts(self, text: str) -> list[int]:
+        return [start for start, _ in self._tokenizer.encode(text, add_special_tokens=False).offsets]
+
+    def _first_stable_token(self, text: str, starts: list[int], low: int, high: int) -> int | None:
+        word_end = _WORD_END.search(text, low, high)
+        return bisect_left(starts, word_end.start()) if word_end else None
+
+
 def count_tokens(
     documents: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES, overlap_bytes: int = OVERLAP_BYTES
 ) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row, exactly as encoding its whole text at once would give.
 
+    `tokenizer` is a SentencePiece model or a `tokenizers` file; no begin or end token is counted.
     Texts of up to `chunk_bytes` are counted where they are read; only longer ones are shuffled. A
     null text counts as empty, with 0 tokens. Null ids and repeated rows each keep their row, an
     empty table gives none, and other columns are ignored.
     """
     if min(chunk_bytes, overlap_bytes) < 1:
         raise ValueError("chunk_bytes and overlap_bytes must be at least 1")
-    counter = ChunkCounter(tokenizer)
+    counter = ChunkCounter.of(tokenizer)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     rows = materialize(
         documents.select(

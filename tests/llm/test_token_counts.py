@@ -1,6 +1,8 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from kithlens.llm import queries
 from kithlens.llm.token_counts import ChunkCounter, count_tokens
@@ -9,41 +11,60 @@ from tests.llm.support import ODD_TEXTS, documents_of, prose, stored, with_clash
 from tests.support import bag
 
 MODEL = "piece_bpe_32k.model"
-WHOLE = SentencePieceProcessor(model_proto=read_tokenizer(MODEL))
-COUNTER = ChunkCounter(MODEL)
-RUNS = st.tuples(st.sampled_from([*"a -=\n1é日😀\U00030001▁", "the ", "ab", "inter"]), st.integers(1, 70))
+WORD_FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+VOCABULARIES = [MODEL, *WORD_FILES]
+PIECES = SentencePieceProcessor(model_proto=read_tokenizer(MODEL))
+WORDS = {name: Tokenizer.from_buffer(read_tokenizer(name)) for name in WORD_FILES}
+COUNTERS = {name: ChunkCounter.of(name) for name in VOCABULARIES}
+UNITS = [*"a -=\n1é日😀\U00030001▁\u0301\u00a0İΣ", "the ", "ab", "inter", "'ll", "<|endoftext|>"]
+RUNS = st.tuples(st.sampled_from(UNITS), st.integers(1, 70))
 
 
-def plain_counts(text):
-    return len((text or "").encode()), len(WHOLE.encode(text or ""))
+def plain_counts(text, name=MODEL):
+    text = text or ""
+    tokens = PIECES.encode(text) if name == MODEL else WORDS[name].encode(text, add_special_tokens=False).ids
+    return len(text.encode()), len(tokens)
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
 @settings(deadline=None, database=None, max_examples=150)
 @given(st.lists(RUNS, min_size=1, max_size=8), st.integers(1, 90))
-def test_chunks_add_up_wherever_they_are_cut(runs, step):
-    text = "".join(unit * times for unit, times in runs)
+def test_chunks_add_up_wherever_they_are_cut(name, runs, step):
+    text, counter = "".join(unit * times for unit, times in runs), COUNTERS[name]
     content, total = text.encode(), 0
     for cut in range(0, len(content), step):
-        begin, overlap, count = max(cut - COUNTER.lead_bytes, 0), 1, None
+        begin, overlap, count = max(cut - counter.lead_bytes, 0), 1, None
         while count is None:
             end, overlap = cut + step + overlap, overlap * 3
-            count = COUNTER.count_chunk(content[begin:end], cut - begin, cut + step - begin, end >= len(content))
+            count = counter.count_chunk(content[begin:end], cut - begin, cut + step - begin, end >= len(content))
         total += count
-    assert total == len(WHOLE.encode(text))
+    assert (len(content), total) == plain_counts(text, name)
 
 
-def test_an_overlap_without_a_stable_boundary_is_refused():
-    assert COUNTER.count_chunk(b"word " + b"a" * 200, 0, 50, reaches_end=False) is None
-    assert COUNTER.count_chunk(b"word " * 40, 0, 49, reaches_end=False) == 10
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_an_overlap_without_a_stable_boundary_is_refused(name):
+    assert COUNTERS[name].count_chunk(b"word " + b"a" * 200, 0, 50, reaches_end=False) is None
+    assert COUNTERS[name].count_chunk(b"word " * 40, 0, 49, reaches_end=False) == 10
 
 
-def test_counts_equal_those_of_whole_texts(spark):
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_counts_equal_those_of_whole_texts(spark, name):
     hard = ["x " + "a" * 3000 + " y", " " * 2500, "😀日本" * 400, prose(0, 5000), "a" * 200, "a" * 201]
     texts = [*ODD_TEXTS, *hard, hard[0], hard[0], hard[3]]
     ids = [*range(len(texts) - 3), 8, None, None]
     documents = with_clashing_columns(documents_of(spark, texts, ids))
-    expected = bag((doc_id, *plain_counts(text)) for doc_id, text in zip(ids, texts, strict=True))
-    assert bag(count_tokens(documents, MODEL, chunk_bytes=200, overlap_bytes=40)) == expected
+    expected = bag((doc_id, *plain_counts(text, name)) for doc_id, text in zip(ids, texts, strict=True))
+    assert bag(count_tokens(documents, name, chunk_bytes=200, overlap_bytes=40)) == expected
+
+
+def test_a_vocabulary_whose_tokens_can_span_words_is_refused(tmp_path):
+    with_phrase, unsplit = (Tokenizer.from_buffer(read_tokenizer(WORD_FILES[0])) for _ in range(2))
+    with_phrase.add_tokens(["of the"])
+    unsplit.pre_tokenizer.use_regex = False
+    for tokenizer, reason in ((with_phrase, "added token"), (unsplit, "does not split")):
+        tokenizer.save(path := str(tmp_path / "changed.json"))
+        with pytest.raises(ValueError, match=reason):
+            ChunkCounter.of(path)
 
 
 def test_a_very_long_text_and_no_text(spark):
