@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_bits
 from kithlens.graph.links import LinkIndex
-from kithlens.graph.neighbours import same_friends, similar_among
+from kithlens.graph.neighbours import SimilarPeople, same_friends
 from kithlens.graph.network import FriendGraph, visit_links
 from kithlens.operators.edges import edge_ends, mirror_edges, with_ordered_ends
 from kithlens.operators.joins import union_all
@@ -17,6 +17,9 @@ from kithlens.storage.scratch import ScratchTable, materialize
 # Most networks settle within this many steps. After that, labels also take shortcuts.
 STEPS_BEFORE_SHORTCUTS = 8
 
+# More accounts than this with a rare friend in common are first compared with one of them.
+CROWD_SIZE = 200
+
 
 def friend_components(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     """Everyone with a profile or a friend, with the smallest id and the size of their connected group."""
@@ -25,16 +28,21 @@ def friend_components(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
 
 
 def duplicate_accounts(
-    graph: FriendGraph, profiles: DataFrame, min_friends: int = 5, min_similarity: float = 0.5
+    graph: FriendGraph,
+    profiles: DataFrame,
+    min_friends: int = 5,
+    min_similarity: float = 0.5,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Accounts that may belong to one person, in groups linked by largely the same friends.
 
     A group's `main_account` is its smallest id, and `same_name` is whether a member bears that one's name.
-    Accounts with the very same friends are compared as one, so a farm of them is never paired up.
+    Accounts with the very same friends are compared as one, and a crowd of nearly equal ones is linked
+    through one member, so neither kind of farm is paired up. `crowd_size` changes only the plan.
     """
     accounts = materialize(same_friends(graph, min_friends))
     firsts = accounts.where(F.col("id") == F.col("first")).select("id")
-    linked = component_labels(FriendGraph(similar_among(graph, firsts, min_friends, min_similarity)))
+    linked = _similarity_labels(SimilarPeople(graph, min_friends, min_similarity, people=firsts), crowd_size)
     labelled = accounts.join(linked.toDF("first", "label"), "first", "left")
     groups = name_groups(labelled.select("id", F.coalesce("label", "first").alias("label")), "group")
     members = groups.toDF("id", "main_account", "accounts").where(F.col("accounts") > 1)
@@ -110,6 +118,15 @@ def name_groups(labels: DataFrame, name: str) -> DataFrame:
     return labels.join(materialize(groups), "label").drop("label")
 
 
+def _similarity_labels(similar: SimilarPeople, crowd_size: int) -> DataFrame:
+    """(id, label) for the groups that similar pairs connect. Pairs within a crowd that is linked already are spared."""
+    if not similar.has_crowd(crowd_size):
+        return component_labels(FriendGraph(similar.pairs()))
+    stars = FriendGraph(similar.leader_pairs(crowd_size))
+    others = similar.pairs(component_labels(stars)).select("low_id", "high_id")
+    return component_labels(FriendGraph(stars.pairs.union(others)))
+
+
 def _rank(node: Column | str, order: int) -> Column:
     """A node's place in a random order. The hash is one-to-one on 64-bit ids, so there are no ties."""
     return draw_bits(order, "order", node)

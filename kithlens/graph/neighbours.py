@@ -1,6 +1,6 @@
 """People compared with their friends and with the friends of their friends."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_bits
@@ -40,7 +40,7 @@ def similar_users(
     best connected, two similar people must have one in common near the start of both lists. So
     people are matched on those rare friends only, and the few matches that could qualify are counted.
     """
-    return similar_among(graph, None, min_friends, min_similarity, hub_size)
+    return SimilarPeople(graph, min_friends, min_similarity, hub_size).pairs()
 
 
 def same_friends(graph: FriendGraph, min_friends: int) -> DataFrame:
@@ -52,44 +52,95 @@ def same_friends(graph: FriendGraph, min_friends: int) -> DataFrame:
     return people.join(materialize(min_per_key(people, key, "id", "first")), key).select("id", "first")
 
 
-def similar_among(
-    graph: FriendGraph, people: DataFrame | None, min_friends: int, min_similarity: float, hub_size: int = HUB_SIZE
-) -> DataFrame:
-    """`similar_users` among the ids in `people`, or among everyone. All their friends count either way."""
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    links = _sized_links(graph).where(F.col("friends") >= min_friends)
-    links = materialize(links if people is None else links.join(people, "id", "left_semi"))
-    candidates = _prefix_matches(links, min_similarity, hub_size)
-    counted = with_mutual_count(candidates, graph, "low_id", "high_id", hub_size)
-    similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
-    return counted.where(similarity >= min_similarity).select("low_id", "high_id", similarity.alias("similarity"))
-
-
-def _prefix_matches(links: DataFrame, min_similarity: float, hub_size: int) -> DataFrame:
-    """(low_id, high_id, both): the pairs that may be similar by their prefixes, and their friend counts added."""
-    cuts = materialize(_prefix_cuts(links, min_similarity, hub_size))
-    rare = materialize(links.join(cuts, "id").where(F.col("friend_size") <= F.col("as_larger.cut")))
+class SimilarPeople:
+    """The search behind `similar_users`, among the ids in `people` or among everyone. All their friends count."""
+
+    def __init__(
+        self,
+        graph: FriendGraph,
+        min_friends: int,
+        min_similarity: float,
+        hub_size: int = HUB_SIZE,
+        people: DataFrame | None = None,
+    ):
+        if not 0 < min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+        self._graph, self._min_similarity, self._hub_size = graph, min_similarity, hub_size
+        links = _sized_links(graph).where(F.col("friends") >= min_friends)
+        links = materialize(links if people is None else links.join(people, "id", "left_semi"))
+        cuts = materialize(_prefix_cuts(links, min_similarity, hub_size))
+        self._prefixes = materialize(links.join(cuts, "id").where(F.col("friend_size") <= F.col("as_larger.cut")))
+
+    def pairs(self, labels: DataFrame | None = None) -> DataFrame:
+        """(low_id, high_id, similarity): all similar pairs, except those with the same label in `labels` (id, label).
+
+        The most numerous label among a friend's people is never matched with itself, so a crowd that
+        has one label costs no more than its size.
+        """
+        if labels is None:
+            marked = self._prefixes.withColumns({"label": F.col("id"), "settled": F.lit(False)})
+        else:
+            labelled = self._prefixes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+            labelled = materialize(labelled)
+            counts = count_by(labelled, ["friend", "label"])
+            largest = materialize(counts.groupBy("friend").agg(F.max_by("label", "n").alias("largest")))
+            marked = labelled.join(largest, "friend").withColumn("settled", F.col("label") == F.col("largest"))
+            marked = materialize(marked)
+        return self._verified(_prefix_matches(marked, self._min_similarity, self._hub_size))
+
+    def leader_pairs(self, crowd_size: int) -> DataFrame:
+        """Some of the `pairs`, in linear work: each friend's people against one of them, if they make a crowd."""
+        crowded = self._prefixes.where(F.col("friend_size") > crowd_size)
+        leader = F.min_by(F.struct("id", "friends"), draw_bits(0, "leader", "id")).alias("leader")
+        crowds = crowded.groupBy("friend").agg(leader, F.count("*").alias("n")).where(F.col("n") > crowd_size)
+        led = crowded.join(materialize(crowds), "friend").where(F.col("id") != F.col("leader.id"))
+        candidates = led.select(*_pair_of(F.struct("id", "friends"), F.col("leader"))).distinct()
+        return self._verified(candidates)
+
+    def has_crowd(self, crowd_size: int) -> bool:
+        """Whether any friend brings more than `crowd_size` people together."""
+        return not count_by(self._prefixes, ["friend"]).where(F.col("n") > crowd_size).isEmpty()
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        counted = with_mutual_count(candidates, self._graph, "low_id", "high_id", self._hub_size)
+        similarity = F.col("mutual_count") / (F.col("both") - F.col("mutual_count"))
+        measured = counted.select("low_id", "high_id", similarity.alias("similarity"))
+        return measured.where(F.col("similarity") >= self._min_similarity)
+
+
+def _pair_of(a: Column, b: Column) -> list[Column]:
+    """(low_id, high_id, both) from two structs (id, friends); `both` is their friend counts added."""
+    return [
+        F.least(a["id"], b["id"]).alias("low_id"),
+        F.greatest(a["id"], b["id"]).alias("high_id"),
+        (a["friends"] + b["friends"]).alias("both"),
+    ]
+
+
+def _prefix_matches(prefixes: DataFrame, min_similarity: float, hub_size: int) -> DataFrame:
+    """(low_id, high_id, both): the pairs with different labels that may be similar by their prefixes."""
     # A friend's matches grow with the square of their size, so those of a hub are cut into slices.
     slices = F.ceil(F.col("friend_size") / hub_size)
-    larger = rare.select(
-        "friend", F.pmod(F.xxhash64("id"), slices).alias("slice"), F.struct("friends", "id", "as_larger.*").alias("b")
+    larger = prefixes.select(
+        "friend",
+        "settled",
+        F.pmod(F.xxhash64("id"), slices).alias("slice"),
+        F.struct("friends", "id", "label", "as_larger.*").alias("b"),
     )
-    smaller = rare.where(F.col("friend_size") <= F.col("as_smaller.cut")).select(
-        "friend", F.struct("friends", "id", "as_smaller.*").alias("a")
+    # Settled people meet only the unsettled.
+    partners = F.when(F.col("settled"), F.lit([False])).otherwise(F.lit([False, True]))
+    smaller = prefixes.where(F.col("friend_size") <= F.col("as_smaller.cut")).select(
+        "friend", F.explode(partners).alias("settled"), F.struct("friends", "id", "label", "as_smaller.*").alias("a")
     )
-    smaller = smaller.join(larger.select("friend", "slice").distinct(), "friend")
+    key = ["friend", "settled", "slice"]
+    smaller = smaller.join(larger.select(key).distinct(), ["friend", "settled"])
     a, b = F.col("a"), F.col("b")
+    # Common friends up to the lower cut are all matched; any others are in that person's rest.
+    unmatched = F.when(a["cut"] <= b["cut"], a["rest"]).otherwise(b["rest"])
     matches = (
-        larger.join(smaller, ["friend", "slice"])
-        .where((a["id"] != b["id"]) & (a < b) & (a["friends"] / b["friends"] >= min_similarity))
-        .select(
-            F.least("a.id", "b.id").alias("low_id"),
-            F.greatest("a.id", "b.id").alias("high_id"),
-            (a["friends"] + b["friends"]).alias("both"),
-            # Common friends up to the lower cut are all matched; any others are in that person's rest.
-            F.when(a["cut"] <= b["cut"], a["rest"]).otherwise(b["rest"]).alias("unmatched"),
-        )
+        larger.join(smaller, key)
+        .where((a["label"] != b["label"]) & (a < b) & (a["friends"] / b["friends"] >= min_similarity))
+        .select(*_pair_of(a, b), unmatched.alias("unmatched"))
     )
     could_qualify = 2 * (F.col("n") + F.col("unmatched")) / F.col("both") >= _least_share(min_similarity)
     return count_by(matches, matches.columns).where(could_qualify).drop("n", "unmatched")

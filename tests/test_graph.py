@@ -80,6 +80,21 @@ def test_influence_solves_the_pagerank_equations(spark):
     assert found == pytest.approx(dict(zip(ids, scores)), rel=1e-7)
 
 
+def test_linking_crowds_through_a_leader_loses_no_duplicate_account(spark, village):
+    rng = random.Random(3)
+    pools = [range(8), range(5, 15), range(12, 28), range(30, 60)]
+    pairs = [(friend, account) for account in range(100, 200) for friend in rng.sample(pools[account % 4], 6)]
+    friends = {person: known for person, known in friend_sets(pairs).items() if len(known) >= 5}
+    groups = {person: {person} for person in friends}
+    for a, b in combinations(friends, 2):
+        if 2 * len(friends[a] & friends[b]) >= len(friends[a] | friends[b]):
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    expected = [(person, min(group), len(group)) for person, group in groups.items() if len(group) > 1]
+    found = components.duplicate_accounts(graph_of(spark, pairs), village.profiles, crowd_size=4)
+    assert bag(found.select("id", "main_account", "accounts")) == bag(expected)
+
+
 def test_core_numbers_match_peeling(spark):
     pairs = random_pairs(7, 40, 130) + list(combinations(range(35, 44), 2)) + [(i, i + 1) for i in range(43, 49)]
     friends = friend_sets(pairs)

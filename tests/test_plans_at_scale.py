@@ -128,6 +128,13 @@ def test_a_farm_of_equal_accounts_is_one_group_and_is_not_paired_up(spark, villa
     assert bag(groups.count()) == bag([(100, 100_000, 100_000), (1, 5, 5)])
 
 
+def test_a_farm_of_nearly_equal_accounts_is_one_group_and_is_not_paired_up(spark, village):
+    five_common_and_one_own = "explode(array(1L, 2L, 3L, 4L, 5L, -id)) AS low_id"
+    farm = spark.range(100, 50_100).selectExpr(five_common_and_one_own, "id AS high_id")
+    groups = components.duplicate_accounts(FriendGraph(farm), village.profiles).groupBy("main_account", "accounts")
+    assert bag(groups.count()) == bag([(100, 50_000, 50_000), (1, 5, 5)])
+
+
 def test_a_salted_join_spreads_a_hot_page_and_loses_nothing(spark, hot_log):
     lookup = spark.range(10_000).selectExpr("id AS what_page", "-id AS value")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
