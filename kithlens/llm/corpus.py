@@ -1,5 +1,6 @@
 """The tables of a corpus, and picking rows from them without shuffling their texts."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from kithlens.session import apply_job_defaults
 from kithlens.sources.tables import small_table, table_path
 from kithlens.storage.scratch import ScratchTable, materialize
 
+# More rows than this with one key are dealt to tasks one by one instead of together.
+MAX_ROWS_PER_KEY = 16
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The `documents`, `labels` or `embeddings` of a data folder, with whatever further columns they have."""
@@ -38,6 +42,22 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     return match_ids(rows, repeated, "left_anti").union(chosen)
 
 
+def salt_crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(row, salt) for all `rows`. The salt tells apart the rows of a key, null included, that has very many.
+
+    It is null for all others, which stay in place. Salted rows are stored, so a retried task deals them alike.
+    """
+    key = F.xxhash64(*[F.col("row")[name] for name in keys])
+    nested = rows.select(F.struct("*").alias("row"), F.lit(None).cast("bigint").alias("salt"))
+    counts = count_by(nested.select(key.alias("key")), ["key"])
+    crowded = materialize(counts.where(F.col("n") > MAX_ROWS_PER_KEY).select("key"))
+    if crowded.isEmpty():
+        return nested
+    crowded, is_crowded = broadcast_if_small(crowded), key == F.col("key")
+    salted = nested.join(crowded, is_crowded, "left_semi").withColumn("salt", F.monotonically_increasing_id())
+    return nested.join(crowded, is_crowded, "left_anti").union(materialize(salted))
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, max_examples: int, seed: int, max_bytes: int | None = None
 ) -> DataFrame:

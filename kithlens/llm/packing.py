@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_below
+from kithlens.llm.corpus import salt_crowded_keys
 from kithlens.storage.scratch import ScratchTable
 
 GROUP_PIECES = 4096
@@ -60,9 +61,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 
     A sequence holds at most `capacity` tokens, without gaps from offset 0. Its id is unique but not
     dense. Equal lengths go in the order of doc_id (null last) and start, so the result depends only
-    on the rows and the seed. Repeated rows are all packed; a piece whose length is null or 0 holds
-    nothing and is left out, and no pieces give no rows. Other columns pass through the shuffle,
-    except that an earlier `sequence_id` or `offset` is replaced.
+    on the rows and the seed. Repeated rows are all packed; only a crowd with one id, or with none, is
+    spread over the groups by its order in the input. A piece whose length is null or 0 holds nothing
+    and is left out, and no pieces give no rows. Other columns pass through the shuffle, except that
+    an earlier `sequence_id` or `offset` is replaced.
     """
     table = ScratchTable(pieces.sparkSession)
     filled = pieces.drop("sequence_id", "offset").where(F.col("length") > 0)
@@ -78,6 +80,6 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
         sequence_ids = bins * groups + group["group"][0].as_py()
         return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [starts])
 
-    group = draw_below(groups, seed, "packing", "doc_id", "start", "length")
-    dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece"))
+    group = draw_below(groups, seed, "packing", "row.doc_id", "row.start", "row.length", "salt")
+    dealt = salt_crowded_keys(pieces, ["doc_id", "start"]).select(group.alias("group"), F.col("row").alias("piece"))
     return dealt.groupBy("group").applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_below
+from kithlens.llm.corpus import salt_crowded_keys
 from kithlens.llm.packing import TournamentTree
 from kithlens.llm.tokens import Encoder, token_pieces
 from kithlens.llm.words import as_lists, offsets
@@ -120,8 +121,9 @@ def write_shards(
 
     A document longer than `capacity` is split without losing an id, and its pieces are dealt to
     random shards like any others. Rows are padded with the encoder's end id. A null or empty text is
-    that id alone, repeated rows are all written, and a null doc_id is marked in `has_doc_id`. Equal
-    lengths go in the order of doc_id and start. An empty table gives no shards. Other columns are ignored.
+    that id alone, and a null doc_id is marked in `has_doc_id`. Repeated rows are all written, and a
+    crowd of them is spread over the shards. Equal lengths go in the order of doc_id and start. An
+    empty table gives no shards. Other columns are ignored.
     """
     refuse_existing(documents.sparkSession, folder)
     folder = _absolute(folder)
@@ -136,8 +138,10 @@ def write_shards(
         sizes = {"sequences": len(shard.ids), "segments": len(pieces), "tokens": int(shard.cu_seqlens[-1])}
         return pa.Table.from_pylist([{"shard": number, "name": name, **sizes}])
 
-    pieces = token_pieces(documents.select(F.col("doc_id").cast("bigint"), "text"), encoder, capacity)
-    dealt = pieces.drop("doc_tokens").withColumn("shard", draw_below(shards, seed, "shard", "doc_id", "start", "ids"))
+    texts = salt_crowded_keys(documents.select(F.col("doc_id").cast("bigint"), "text"), ["doc_id"])
+    pieces = token_pieces(texts.select("row.*", "salt"), encoder, capacity, carried=["salt"])
+    drawn = draw_below(shards, seed, "shard", "doc_id", "start", "ids", "salt")
+    dealt = pieces.withColumn("shard", drawn).drop("doc_tokens", "salt")
     return save_table(dealt.groupBy("shard").applyInArrow(write, MANIFEST), f"{folder}/manifest")
 
 

@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Sequence
 from operator import itemgetter
 from pathlib import Path
 
@@ -100,16 +101,17 @@ class Encoder:
         return tokenizer
 
 
-def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, carried: Sequence[str] = ()) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids): each document's ids in full pieces of `capacity` and a rest.
 
     Every id lies in exactly one piece, and `start` counts the document's ids before it. A null or
     empty text is the end id alone. Each row is encoded, whether or not its id is null or repeated.
+    The `carried` columns of a document are added to each of its pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     width = encoder.dtype.itemsize
-    encoded = documents.select("doc_id", text_function(encoder, "binary")("text").alias("ids"))
+    encoded = documents.select("doc_id", *carried, text_function(encoder, "binary")("text").alias("ids"))
     counted = encoded.withColumn("doc_tokens", F.expr(f"length(ids) div {width}"))
     start, total = F.col("start"), F.col("doc_tokens")
     return counted.withColumn("start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(capacity)))).select(
@@ -118,6 +120,7 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataF
         F.least(total - start, F.lit(capacity)).alias("length"),
         "doc_tokens",
         F.substring("ids", (start * width + 1).cast("int"), capacity * width).alias("ids"),
+        *carried,
     )
 
 

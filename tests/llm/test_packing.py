@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,25 @@ def test_groups_pack_tightly_and_do_not_depend_on_partitioning(spark):
         pack_pieces(pieces, 50)
 
 
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_a_crowd_with_one_id_is_spread_over_the_groups(spark, crowded_id):
+    rows = [(i, 0, 10) for i in range(2000)] + [(crowded_id, 0, 10)] * 1000
+    pieces = small_table(spark, rows, "doc_id bigint, start bigint, length bigint")
+    packed = pack_pieces(pieces.selectExpr("*", "1 AS row", "2 AS salt", "3 AS key"), 100, group_pieces=300).collect()
+    assert bag(row[:6] for row in packed) == bag((*row, 1, 2, 3) for row in rows)
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(rows)
+    assert max(Counter(row.sequence_id % 10 for row in packed).values()) < 400
+
+
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_a_crowd_of_repeated_rows_is_spread_over_the_shards(spark, tmp_path, crowded_id):
+    ids, folder = [*range(600), *[crowded_id] * 300], str(tmp_path / "shards")
+    documents = documents_of(spark, ["a b c"] * len(ids), ids)
+    manifest = write_shards(documents, folder, ENCODERS[WORD_BPE], capacity=64, shard_text_bytes=7000).collect()
+    assert max(entry.segments for entry in manifest) < 1.5 * len(ids) / len(manifest) < 300
+    assert Counter(i for row in read_sequences(spark, folder).collect() for i in row.doc_ids) == Counter(ids)
+
+
 def test_packed_pieces_can_carry_their_ids(spark):
     pieces = token_pieces(documents_of(spark, ["a b c d e"]), Encoder(WORD_BPE, end_id=2, by_word=False), 4)
     joined = b"".join(row.ids for row in pack_pieces(pieces, 4).orderBy("start").collect())
