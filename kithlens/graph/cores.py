@@ -1,59 +1,114 @@
-"""Core numbers: how deep a person sits in the dense part of the network."""
+"""Core numbers: how deep a person sits in the dense part of the network.
 
-from itertools import count
+The state is a log of changes to (id, level, n, own) bars. Added up, `n` is the number of the
+person's friends whose estimate is that level, and `own` is their friend count at the level of
+their own estimate and 0 elsewhere.
+"""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithlens.graph.links import LinkIndex
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
-from kithlens.storage.scratch import ScratchParts
+from kithlens.storage.scratch import ScratchParts, ScratchTable
 
 # After this many steps, the changes are folded into the histograms.
 STEPS_PER_FOLD = 12
 
+# The people with one estimate are peeled inside a task if they have at most this many links.
+MAX_LEVEL_LINKS = 2_000_000
+
 _BAR = ["id", "level"]
 
 
-def friend_core_numbers(graph: FriendGraph) -> DataFrame:
+def friend_core_numbers(graph: FriendGraph, max_level_links: int = MAX_LEVEL_LINKS) -> DataFrame:
     """For each person, the largest k for which they are in a set whose members all have k friends inside it.
 
     Everyone starts from their friend count, and lowers that estimate to the largest k such that k
-    friends have an estimate of k or more, until nothing changes. Each person has a histogram of
-    their friends' estimates, kept as a log of changes to its (id, level, n) bars. A step shuffles
-    the bars of those who got news, and writes nothing but the news from those whose estimate fell.
+    friends have an estimate of k or more, until nothing changes. A step shuffles the bars of those
+    who got news, and adds nothing to the log but the news from those whose estimate fell.
+
+    Most falls set off a long cascade among the people with the same estimate. A level that has news
+    and fits one task is therefore looked at whole, and its cascade is followed to the end in one
+    step. In a larger level it advances one friendship a step; `max_level_links` changes only the plan.
     """
-    log, spare = ScratchParts(graph.spark), ScratchParts(graph.spark)
-    start = graph.degrees.selectExpr("id", "friends AS level", "friends AS n")
-    log.add(start.withColumn("step", F.lit(-1)))
+    log, spare, latest = ScratchParts(graph.spark), ScratchParts(graph.spark), ScratchTable(graph.spark)
     with graph.link_index() as index:
-        news = start.withColumn("n", -F.col("n")).union(index.follow(start).selectExpr("target", "level", "1L"))
-        for number in count():
-            changes = sum_by(news.toDF(*_BAR, "n"), _BAR).withColumn("step", F.lit(number))
-            changes = log.add(changes, lowest=F.min("level"))
-            spare.discard()
-            if log.metrics["lowest"] is None:
+        news = index.follow(graph.degrees).selectExpr("stack(2, target, friends, 1L, 0L, source, friends, 0L, 1L)")
+        while True:
+            changes = log.add(sum_by(news.toDF(*_BAR, "n", "own"), _BAR), lowest=F.min("level"))
+            people = _reconsider(log.read(), changes, max_level_links)
+            people = latest.store(people, fallen=F.count_if(F.col("core") < F.col("previous")))
+            if not latest.metrics["fallen"]:
                 break
-            bars = log.read().join(changes, "id", "left_semi")
-            before = F.when(F.col("step") < number, F.col("n")).otherwise(0)
-            fell = _estimates(bars, previous=before, core=F.col("n")).where("core < previous")
-            news = index.follow(fell).selectExpr("target", "stack(2, previous, -1L, core, 1L)")
+            news = _news(people, index)
             if len(log.parts) > STEPS_PER_FOLD:
-                folded = _folded(log.read(), final_up_to=log.metrics["lowest"])
+                spare.add(_folded(log.read(), final_up_to=log.metrics["lowest"]))
+                log.discard()
                 log, spare = spare, log
-                log.add(folded.withColumn("step", F.lit(number)))
-    return graph.degrees.join(_estimates(log.read(), core_number=F.col("n")), "id")
+    return graph.degrees.join(log.read().where("own > 0").groupBy("id").agg(_estimate().alias("core_number")), "id")
+
+
+def _estimate() -> Column:
+    """The estimate that a person last told their friends, as an aggregate of their bars."""
+    return F.min(F.when(F.col("own") > 0, F.col("level")))
+
+
+def _reconsider(bars: DataFrame, changes: DataFrame, max_level_links: int) -> DataFrame:
+    """(id, previous, core, slack, peel) for those who got `changes`, and for the small levels that did.
+
+    `core` is the new estimate, and `slack` the number of friends that the previous one can spare.
+    """
+    moves = bars.where("own != 0")
+    sizes = sum_by(moves.select("level", "own"), ["level"]).where(F.col("own").between(1, max_level_links))
+    small = sizes.join(changes.where("own != 0").select("level").distinct(), "level", "left_semi")
+    entered = moves.where("own > 0").join(small, "level", "left_semi").select("id", F.col("level").alias("small"))
+    chosen = changes.select("id", F.lit(None).alias("small")).union(entered)
+    chosen = chosen.groupBy("id").agg(F.min("small").alias("small"))
+
+    person, level, previous = Window.partitionBy("id"), F.col("level"), F.col("previous")
+    windowed = bars.join(chosen, "id").withColumns(
+        {"at_or_above": F.sum("n").over(person.orderBy(level.desc())), "previous": _estimate().over(person)}
+    )
+    return windowed.groupBy("id", "previous").agg(
+        F.max(F.least(level, "at_or_above", previous)).alias("core"),
+        (F.sum(F.when(level >= previous, F.col("n"))) - previous).alias("slack"),
+        F.min("small").eqNullSafe(previous).alias("peel"),
+    )
+
+
+def _news(people: DataFrame, index: LinkIndex) -> DataFrame:
+    """The changes to the bars of the `people` who fall, at once or in a cascade, and to those of their friends."""
+    lowest = people.join(_cascades(people, index), "id", "left").withColumn("core", F.least("core", "lowered"))
+    # Each link carries one unit of its source's `own` along, so the falls are read only once.
+    return index.follow(lowest.where("core < previous")).selectExpr(
+        "stack(4, target, previous, -1L, 0L, target, core, 1L, 0L, source, previous, 0L, -1L, source, core, 0L, 1L)"
+    )
 
 
-def _supported(heights: Column) -> Column:
-    """The largest k up to a bar's level for which it and the higher bars hold k friends."""
-    return F.least("level", F.sum(heights).over(Window.partitionBy("id").orderBy(F.desc("level"))))
+def _cascades(people: DataFrame, index: LinkIndex) -> DataFrame:
+    """(id, lowered): who has to leave a small level once those without enough friends have left it."""
 
+    def peel(links: pa.Table) -> pa.Table:
+        links = links.sort_by("source")
+        ids, starts, sizes = np.unique(links["source"].to_numpy(), return_index=True, return_counts=True)
+        targets, slack = ids.searchsorted(links["target"].to_numpy()), links["slack"].to_numpy()[starts]
+        leaving = np.flatnonzero(slack < 0)
+        while len(leaving):
+            counts = sizes[leaving]
+            told = targets[np.repeat(starts[leaving] + counts - counts.cumsum(), counts) + np.arange(counts.sum())]
+            told, losses = np.unique(told[slack[told] >= 0], return_counts=True)
+            slack[told] -= losses
+            leaving = told[slack[told] < 0]
+        gone = ids[slack < 0]
+        return pa.table({"id": gone, "lowered": np.full(len(gone), links["previous"][0].as_py() - 1)})
 
-def _estimates(bars: DataFrame, **heights: Column) -> DataFrame:
-    """Each person's estimate under each of the named ways to read the bars' heights."""
-    supported = bars.select("id", *[_supported(height).alias(name) for name, height in heights.items()])
-    return supported.groupBy("id").agg(*[F.max(name).alias(name) for name in heights])
+    members = people.where("peel").select("id", "previous", "slack")
+    inside = index.follow(members).join(members.selectExpr("id AS target", "previous"), ["target", "previous"])
+    return inside.groupBy("previous").applyInArrow(peel, "id bigint, lowered bigint")
 
 
 def _folded(bars: DataFrame, final_up_to: int) -> DataFrame:
@@ -62,7 +117,6 @@ def _folded(bars: DataFrame, final_up_to: int) -> DataFrame:
     No estimate can fall below the lowest level that the latest news named.
     """
     level, core = F.col("level"), F.col("core")
-    estimated = bars.withColumn("core", _supported(F.col("n")))
-    estimated = estimated.withColumn("core", F.max(core).over(Window.partitionBy("id")))
+    estimated = bars.withColumn("core", _estimate().over(Window.partitionBy("id")))
     needed = estimated.where((core > final_up_to) | (level >= core))
-    return sum_by(needed.select("id", F.least(level, core).alias("level"), "n"), _BAR).where("n > 0")
+    return sum_by(needed.select("id", F.least(level, core).alias("level"), "n", "own"), _BAR).where("n + own > 0")

@@ -95,7 +95,8 @@ def test_linking_crowds_through_a_leader_loses_no_duplicate_account(spark, villa
     assert bag(found.select("id", "main_account", "accounts")) == bag(expected)
 
 
-def test_core_numbers_match_peeling(spark):
+@pytest.mark.parametrize("max_level_links", [0, 60, cores.MAX_LEVEL_LINKS])
+def test_core_numbers_match_peeling(spark, max_level_links):
     pairs = random_pairs(7, 40, 130) + list(combinations(range(35, 44), 2)) + [(i, i + 1) for i in range(43, 49)]
     friends = friend_sets(pairs)
     left, level, expected = set(friends), 0, []
@@ -104,7 +105,7 @@ def test_core_numbers_match_peeling(spark):
         level = max(level, len(friends[person] & left))
         expected.append((person, len(friends[person]), level))
         left.remove(person)
-    assert bag(cores.friend_core_numbers(graph_of(spark, pairs))) == bag(expected)
+    assert bag(cores.friend_core_numbers(graph_of(spark, pairs), max_level_links)) == bag(expected)
 
 
 def test_separation_from_a_chosen_source(spark):
@@ -128,21 +129,27 @@ def test_brokers_are_exact_for_everyone_including_a_small_island(spark):
 
 
 def test_late_core_steps_write_only_the_people_affected(spark, monkeypatch):
-    written = []
+    written, moved = [], []
 
     class Watched(ScratchParts):
         def add(self, rows, /, **metrics):
             part = super().add(rows, **metrics)
             if metrics:
-                written.append(part.select("id").distinct().count())
+                written.append(part.where("own = 0 OR n != 0").select("id").distinct().count())
+                moved.append(part.where("own != 0").select("id").distinct().count())
             return part
 
     monkeypatch.setattr(cores, "ScratchParts", Watched)
     monkeypatch.setattr(cores, "STEPS_PER_FOLD", 3)
     pairs = list(combinations(range(30), 2)) + [(i, i + 1) for i in range(29, 37)]
-    found = {row.id: row.core_number for row in cores.friend_core_numbers(graph_of(spark, pairs)).collect()}
+    hop_by_hop = cores.friend_core_numbers(graph_of(spark, pairs), max_level_links=0)
+    found = {row.id: row.core_number for row in hop_by_hop.collect()}
     assert found == {person: 29 if person < 30 else 1 for person in range(38)}
-    assert len(written) > 6 and max(written[2:]) <= 2
+    assert len(written) > 6 and max(written[2:]) <= 2 and max(moved[2:]) == 1
+
+    written.clear()
+    assert bag(cores.friend_core_numbers(graph_of(spark, pairs))) == bag(hop_by_hop)
+    assert len(written) == 2
 
 
 def test_a_cascade_has_no_depth_limit(spark):
