@@ -26,8 +26,9 @@ def test_scratch_tables_live_in_the_shared_folder_and_replace_each_other(spark):
     assert not first_file.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
