@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kithlens.llm.words import offsets, text_function
 
@@ -48,8 +49,10 @@ class Encoder:
         self._literal_specials = literal_specials
         self._tokenizer: Tokenizer | None = None
         self._known = _NO_WORDS
-        if max(end_id, self._load().get_vocab_size() - 1) > np.iinfo(self.dtype).max:
+        loaded = self._load()
+        if max(end_id, loaded.get_vocab_size() - 1) > np.iinfo(self.dtype).max:
             raise ValueError(f"the ids of {tokenizer} do not fit in {id_bytes} bytes")
+        self._token_bytes = _token_bytes(loaded)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         self._tokenizer = self._tokenizer or self._load()
@@ -64,21 +67,22 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of different words, of which only those not yet known go to the tokenizer."""
-        known = self._known.filter(pc.is_in(self._known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        spaced = pc.and_not(pc.starts_with(new, " "), pc.utf8_is_space(pc.utf8_slice_codeunits(new, -1)))
-        kinds = (new.filter(spaced), self._encode_together), (new.filter(pc.invert(spaced)), self._encode_each)
-        learnt = [_NO_WORDS]
-        for kind, encode in kinds:
-            for start in range(0, len(kind), _WORDS_PER_CALL):
-                batch = kind[start : start + _WORDS_PER_CALL]
+        places = pc.index_in(self._known["word"], words)
+        known, order = self._known.filter(places.is_valid()), [places.drop_null().to_numpy()]
+        is_new = np.bincount(order[0], minlength=len(words)) == 0
+        spaced = pc.and_not(pc.starts_with(words, " "), pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1)))
+        spaced, learnt = spaced.to_numpy(zero_copy_only=False), [_NO_WORDS]
+        for kind, encode in ((spaced, self._encode_together), (~spaced, self._encode_each)):
+            order.append(np.flatnonzero(is_new & kind))
+            for start in range(0, len(order[-1]), _WORDS_PER_CALL):
+                batch = words.take(order[-1][start : start + _WORDS_PER_CALL])
                 learnt.append(pa.table({"word": batch, "ids": encode(batch)}))
         learnt = pa.concat_tables(learnt).combine_chunks()
         # Frequent words come early, so those are the ones that are kept.
         if self._known.nbytes < CACHE_BYTES:
             self._known = pa.concat_tables([self._known, learnt])
         both = pa.concat_tables([known, learnt])
-        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+        return both["ids"].take(np.argsort(np.concatenate(order))).combine_chunks()
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
@@ -86,10 +90,18 @@ class Encoder:
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
         """Words that begin with a space and end without, as one text told apart by offsets. That halves the cost."""
-        encoding = self._tokenizer.encode("".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        bounds = starts.searchsorted(offsets(pc.utf8_length(words).to_numpy()))
-        return _cut_bytes(pa.py_buffer(np.array(encoding.ids, self.dtype)), bounds * self.dtype.itemsize)
+        text = "".join(words.to_numpy(zero_copy_only=False))
+        if self._token_bytes is None:
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids, sizes = np.array(encoding.ids, self.dtype), pc.utf8_length(words)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        else:
+            # Adding up the tokens' lengths is much cheaper than having the tokenizer track offsets.
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids, sizes = np.array(encoding.ids, self.dtype), pc.binary_length(words)
+            starts = offsets(self._token_bytes[ids])
+        bounds = starts.searchsorted(offsets(sizes.to_numpy()))
+        return _cut_bytes(pa.py_buffer(ids), bounds * self.dtype.itemsize)
 
     def _load(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -124,6 +136,21 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, carried:
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The number of bytes of text that each id stands for, if the tokens spell a text byte for byte."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    marked = any(getattr(tokenizer.model, name, True) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    irregular = any(token.lstrip or token.rstrip or not token.content.isascii() for token in added)
+    if marked or irregular or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts, without copying them, and the first part of each text.
 
