@@ -1,19 +1,24 @@
 """Core numbers: how deep a person sits in the dense part of the network.
 
-The state is a log of changes to (id, level, n, own) bars. Added up, `n` is the number of the
-person's friends whose estimate is that level, and `own` is their friend count at the level of
-their own estimate and 0 elsewhere.
+A large graph is first swept block by block, which costs the same however many estimates fall.
+Whatever is unsettled then is kept as a log of changes to (id, level, n, own) bars. Added up, `n` is
+the number of the person's friends whose estimate is that level, and `own` is their friend count at
+the level of their own estimate and 0 elsewhere.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithlens.graph.blocks import Block, Columns, LinkBlocks, figure, named, unpack
 from kithlens.graph.links import LinkIndex
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
-from kithlens.storage.scratch import ScratchParts, ScratchTable
+from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # After this many steps, the changes are folded into the histograms.
 STEPS_PER_FOLD = 12
@@ -21,6 +26,16 @@ STEPS_PER_FOLD = 12
 # The people with one estimate are peeled inside a task if they have at most this many links.
 MAX_LEVEL_LINKS = 2_000_000
 
+# A graph with fewer pairs of friends is not worth arranging in blocks.
+MIN_SWEPT_PAIRS = 50_000
+
+# What still falls after this many sweeps is a thin cascade, which the log follows to its end.
+MAX_SWEEPS = 100
+
+# Once fewer than this share of all people fall, a sweep also peels those who can spare this few friends.
+CASCADE_SHARE = 0.2
+FRAGILE_SLACK = 3
+
 _BAR = ["id", "level"]
 
 
@@ -33,11 +48,17 @@ def friend_core_numbers(graph: FriendGraph, max_level_links: int = MAX_LEVEL_LIN
 
     Most falls set off a long cascade among the people with the same estimate. A level that has news
     and fits one task is therefore looked at whole, and its cascade is followed to the end in one
-    step. In a larger level it advances one friendship a step; `max_level_links` changes only the plan.
+    step. Sweeps do that among the most fragile people of a level, whatever its size.
+    `max_level_links` changes only the plan.
     """
+    estimates = graph.degrees.toDF("id", "estimate")
+    if graph.pairs.count() >= MIN_SWEPT_PAIRS:
+        estimates, settled = _swept(graph, max_level_links)
+        if settled:
+            return graph.degrees.join(estimates.toDF("id", "core_number"), "id")
     log, spare, latest = ScratchParts(graph.spark), ScratchParts(graph.spark), ScratchTable(graph.spark)
     with graph.link_index() as index:
-        news = index.follow(graph.degrees).selectExpr("stack(2, target, friends, 1L, 0L, source, friends, 0L, 1L)")
+        news = index.follow(estimates).selectExpr("stack(2, target, estimate, 1L, 0L, source, estimate, 0L, 1L)")
         while True:
             changes = log.add(sum_by(news.toDF(*_BAR, "n", "own"), _BAR), lowest=F.min("level"))
             people = _reconsider(log.read(), changes, max_level_links)
@@ -52,6 +73,68 @@ def friend_core_numbers(graph: FriendGraph, max_level_links: int = MAX_LEVEL_LIN
     return graph.degrees.join(log.read().where("own > 0").groupBy("id").agg(_estimate().alias("core_number")), "id")
 
 
+def _swept(graph: FriendGraph, max_level_links: int) -> tuple[DataFrame, bool]:
+    """(id, estimate) after the sweeps, and whether those are the core numbers."""
+    table, cascades, levels = ScratchTable(graph.spark), ScratchTable(graph.spark), range(0)
+    falls = {"fallen": F.sum(figure("fallen")), "lowest": F.min(figure("lowest")), "highest": F.max(figure("highest"))}
+    few = CASCADE_SHARE * graph.degrees.count()
+    with LinkBlocks(graph.links.toDF("source", "target"), graph.degrees.select("id")) as blocks:
+        start = graph.degrees.selectExpr("id", "int(friends) AS estimate", "0Y AS slack")
+        state = [table.store(blocks.pack(start, "state"))]
+        for _ in range(MAX_SWEEPS):
+            sweep = partial(_sweep, levels=levels, quota=max_level_links // blocks.count)
+            swept = table.store(blocks.update(sweep, *state, blocks.send(_standing, *state)), **falls)
+            state = [named(swept, "state")]
+            if not table.metrics["fallen"]:
+                break
+            if levels:
+                fragile = unpack(swept, "fragile", "source bigint, target bigint, previous int, slack bigint")
+                state.append(cascades.store(blocks.pack(_peeled(fragile), "lowered")))
+            if table.metrics["fallen"] < few:
+                levels = range(int(table.metrics["lowest"]), int(table.metrics["highest"]) + 1)
+        final = blocks.update(lambda block: {"final": {"id": block.ids, **_standing(block)}}, *state)
+        final = unpack(final, "final", "id bigint, estimate int, slack tinyint")
+        return materialize(final.selectExpr("id", "bigint(estimate) AS estimate")), not table.metrics["fallen"]
+
+
+def _standing(block: Block) -> Columns:
+    """Everyone's estimate after the latest cascades, and how many friends it could spare when last looked at."""
+    estimate, slack = (block.column("state", name).copy() for name in ("estimate", "slack"))
+    gone = block.ids.searchsorted(block.column("lowered", "id"))
+    estimate[gone], slack[gone] = np.minimum(estimate[gone], block.column("lowered", "lowered")), 0
+    return {"estimate": estimate, "slack": slack}
+
+
+def _sweep(block: Block, levels: range, quota: int) -> dict[str, Columns | float]:
+    """A block's new `state`, its falls, and the `quota` most `fragile` links within each of `levels`."""
+    own, targets, theirs = _standing(block), block.targets, block.incoming("estimate")
+    estimate, mine = own["estimate"], own["estimate"][targets]
+    # Everyone has a histogram of their friends, with a bar for each level from their own estimate down to 1.
+    starts = estimate.cumsum() - estimate
+    bars = np.bincount(starts[targets] + np.maximum(mine - theirs, 0), minlength=estimate.sum())
+    at_or_above = bars.cumsum()
+    at_or_above -= np.repeat(at_or_above[starts] - bars[starts], estimate)
+    level = np.repeat(starts + estimate, estimate) - np.arange(len(bars))
+    core = np.maximum.reduceat(np.minimum(level, at_or_above), starts)
+    slack = np.minimum(at_or_above[starts + estimate - core] - core, FRAGILE_SLACK + 1)
+    result = {"state": {"estimate": core.astype(np.int32), "slack": slack.astype(np.int8)}}
+    if len(fallen := estimate[core < estimate]):
+        result |= {"fallen": float(len(fallen)), "lowest": float(fallen.min()), "highest": float(fallen.max())}
+    if levels:
+        firmness = np.maximum(block.incoming("slack"), own["slack"][targets])
+        weak = np.flatnonzero((mine == theirs) & (firmness <= FRAGILE_SLACK))
+        weak = weak[(mine[weak] >= levels.start) & (mine[weak] < levels.stop)]
+        weak = weak[np.lexsort((firmness[weak], mine[weak]))]
+        weak = weak[np.arange(len(weak)) - mine[weak].searchsorted(mine[weak]) < quota]
+        result["fragile"] = {
+            "source": block.ids[targets[weak]],
+            "target": block.per_link(block.column("senders", "source"))[weak],
+            "previous": mine[weak],
+            "slack": (at_or_above[starts] - estimate)[targets[weak]],
+        }
+    return result
+
+
 def _estimate() -> Column:
     """The estimate that a person last told their friends, as an aggregate of their bars."""
     return F.min(F.when(F.col("own") > 0, F.col("level")))
@@ -91,11 +174,19 @@ def _news(people: DataFrame, index: LinkIndex) -> DataFrame:
 
 def _cascades(people: DataFrame, index: LinkIndex) -> DataFrame:
     """(id, lowered): who has to leave a small level once those without enough friends have left it."""
+    members = people.where("peel").select("id", "previous", "slack")
+    return _peeled(index.follow(members).join(members.selectExpr("id AS target", "previous"), ["target", "previous"]))
+
+
+def _peeled(inside: DataFrame) -> DataFrame:
+    """(id, lowered): the cascades along all or some of the links within levels. `slack` is that of the source."""
 
     def peel(links: pa.Table) -> pa.Table:
-        links = links.sort_by("source")
+        links = links.take(np.argsort(links["source"].to_numpy()))
         ids, starts, sizes = np.unique(links["source"].to_numpy(), return_index=True, return_counts=True)
-        targets, slack = ids.searchsorted(links["target"].to_numpy()), links["slack"].to_numpy()[starts]
+        # Targets whose slack is not known share a last place that never runs out.
+        targets = pc.index_in(links["target"], pa.array(ids)).fill_null(len(ids)).to_numpy()
+        slack = np.append(links["slack"].to_numpy()[starts], len(links))
         leaving = np.flatnonzero(slack < 0)
         while len(leaving):
             counts = sizes[leaving]
@@ -103,11 +194,9 @@ def _cascades(people: DataFrame, index: LinkIndex) -> DataFrame:
             told, losses = np.unique(told[slack[told] >= 0], return_counts=True)
             slack[told] -= losses
             leaving = told[slack[told] < 0]
-        gone = ids[slack < 0]
+        gone = ids[slack[:-1] < 0]
         return pa.table({"id": gone, "lowered": np.full(len(gone), links["previous"][0].as_py() - 1)})
 
-    members = people.where("peel").select("id", "previous", "slack")
-    inside = index.follow(members).join(members.selectExpr("id AS target", "previous"), ["target", "previous"])
     return inside.groupBy("previous").applyInArrow(peel, "id bigint, lowered bigint")
 
 

@@ -1,10 +1,14 @@
 """What jobs broadcast, shuffle and give to one task, and that the lean ways give exact results."""
 
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
+from kithlens.graph import blocks, cores
 from kithlens.learning import recommendations
 from kithlens.storage import scratch
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, friend_sets, graph_of
 
 
 def test_only_the_head_of_the_ranking_is_broadcast(spark, monkeypatch):
@@ -14,3 +18,22 @@ def test_only_the_head_of_the_ranking_is_broadcast(spark, monkeypatch):
     leading = recommendations._leading_pages(visitors, ranking, "rank", 20 + 60 * F.col("by_who"))
     assert "BuildLeft" not in final_plan(leading)
     assert bag(leading) == bag((visitor, -rank) for visitor in range(3) for rank in range(1, 21 + 60 * visitor))
+
+
+@pytest.fixture
+def three_blocks(monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_BLOCK_LINKS", 1)
+    monkeypatch.setattr(blocks, "USUAL_BLOCKS", 3)
+
+
+@pytest.mark.parametrize("sweeps", [2, 20])
+def test_sweeps_settle_core_numbers_or_hand_them_to_the_log(spark, monkeypatch, three_blocks, sweeps):
+    logs = []
+    monkeypatch.setattr(cores, "ScratchParts", lambda spark: logs.append(scratch.ScratchParts(spark)) or logs[-1])
+    monkeypatch.setattr(cores, "MIN_SWEPT_PAIRS", 1)
+    monkeypatch.setattr(cores, "MAX_SWEEPS", sweeps)
+    pairs = list(combinations(range(8), 2)) + [(i, i + 1) for i in range(7, 200)]
+    found = cores.friend_core_numbers(graph_of(spark, pairs))
+    friends = friend_sets(pairs)
+    assert bag(found) == bag((person, len(friends[person]), 7 if person < 8 else 1) for person in friends)
+    assert bool(logs) == (sweeps == 2)
