@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithlens.graph import blocks, cores
-from kithlens.learning import recommendations
+from kithlens.learning import recommendations, ties
 from kithlens.storage import scratch
 from tests.support import bag, final_plan, friend_sets, graph_of
 
@@ -37,3 +37,35 @@ def test_sweeps_settle_core_numbers_or_hand_them_to_the_log(spark, monkeypatch,
     friends = friend_sets(pairs)
     assert bag(found) == bag((person, len(friends[person]), 7 if person < 8 else 1) for person in friends)
     assert bool(logs) == (sweeps == 2)
+
+
+def shuffled_rows(rows):
+    """The number of rows that all shuffles write while `rows` are computed."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name in ("ResultQueryStage", "ShuffleQueryStage", "BroadcastQueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+def test_friend_candidates_shuffle_no_row_per_pair(spark, village):
+    graph = graph_of(spark, [(0, person) for person in range(100, 400)])
+    candidates = ties.friend_candidates(graph, village.profiles, 1)
+    assert shuffled_rows(candidates) < 5000
+    assert bag(candidates) == bag((person, 101 if person == 100 else 100, 1) for person in range(100, 400))
+
+
+def test_friend_candidates_carry_their_likenesses(spark, village):
+    graph = graph_of(spark, [(0, person) for person in range(1, 12)] + [(20, 1), (20, 2)])
+    found = ties.friend_candidates(graph, village.profiles, 1, hub_size=5, likenesses=True)
+    found = scratch.materialize(found)
+    looked_up = ties.with_likenesses(found.drop(*ties.LIKENESSES), village.profiles, "user_id", "candidate_id")
+    assert bag(found) == bag(looked_up)
+    assert (1, 3, 1, True, True, True) in bag(found) and (2, 10, 1, False, True, False) in bag(found)
