@@ -1,17 +1,18 @@
 """PageRank over the visit log."""
 
 import math
+from functools import partial
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.graph.links import LinkIndex
+from kithlens.graph.blocks import Block, Columns, LinkBlocks, figure, named, unpack
 from kithlens.graph.network import visit_links
 from kithlens.operators.aggregates import sum_by
 from kithlens.operators.joins import union_all
-from kithlens.storage.scratch import ScratchTable, materialize
+from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # How many earlier steps the next guess is blended from.
 MEMORY = 8
@@ -24,44 +25,84 @@ def page_influence(access_log: DataFrame, damping: float = 0.85, tolerance: floa
     solves x = 1 + damping * (what x sends along the links) and divides by the total at the end.
     It stops once a step changes no score by more than `tolerance` of its value.
 
-    Each guess is the blend of the last few results whose residuals cancel best (Anderson
-    acceleration), which saves many of the passes over the links that plain iteration takes.
+    A step passes on only the residual, which is what it adds to the guess. After every few steps the
+    job goes on from the blend of their guesses whose residuals cancel best (reduced rank
+    extrapolation), which saves many of the passes over the links that plain iteration takes.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     links = materialize(visit_links(access_log))
     ends = union_all([links.select("source", "visits").toDF("id", "made"), links.select(F.col("target").alias("id"))])
-    table = ScratchTable(access_log.sparkSession)
-    state = table.store(sum_by(ends, ["id"])).withColumn("guess", F.lit(1.0))
+    nodes = materialize(sum_by(ends, ["id"]))
+    table, steps = ScratchTable(access_log.sparkSession), ScratchParts(access_log.sparkSession)
+    if nodes.isEmpty():
+        return nodes.select("id", F.lit(0.0).alias("score"))
 
     # Plain iteration is certain to converge, so it takes over should blending need as many steps.
     blended_steps = math.log(tolerance) / math.log(damping)
-    products = np.zeros((MEMORY, MEMORY))
-    with LinkIndex(links) as index:
-        for step in count():
-            slot, known = step % MEMORY, min(step + 1, MEMORY)
-            result, residual = f"result_{slot}", f"residual_{slot}"
-            state = table.store(
-                _pass_on(index, state, damping, result, residual),
-                change=F.expr(f"max(abs(try_divide({residual}, {result})))"),
-                total=F.sum(result),
-                **{f"product_{i}": F.expr(f"sum({residual} * residual_{i})") for i in range(known)},
-            )
-            if (table.metrics["change"] or 0) <= tolerance:
-                return state.select("id", (F.col(result) / table.metrics["total"]).alias("score"))
-            products[slot, :known] = products[:known, slot] = [table.metrics[f"product_{i}"] for i in range(known)]
-            weights = _blend_weights(products[:known, :known]) if step < blended_steps else np.eye(known)[slot]
-            blend = " + ".join(f"{weight!r}d * result_{i}" for i, weight in enumerate(weights.tolist()))
-            state = state.withColumn("guess", F.expr(blend))
-
-
-def _pass_on(index: LinkIndex, state: DataFrame, damping: float, result: str, residual: str) -> DataFrame:
-    """Replace `guess` by the columns `result`, which one step makes of it, and `residual`, their difference."""
-    shares = state.where("made > 0").selectExpr("id", "guess / made AS share")
-    received = index.follow(shares).groupBy("target").agg(F.expr("sum(share * visits)")).toDF("id", "received")
-    value = 1 + damping * F.coalesce("received", F.lit(0.0))
-    stepped = state.join(received, "id", "left").withColumns({result: value, residual: value - F.col("guess")})
-    return stepped.drop("received", "guess")
+    with LinkBlocks(links, nodes) as blocks:
+        guess, residual = (nodes.select("id", F.lit(value).alias("value")) for value in (0.0, 1.0))
+        state = table.store(blocks.pack(guess, "guess").union(blocks.pack(residual, "residual 0")))
+        for done in count(0, MEMORY):
+            residual = named(state, "residual 0")
+            for step in range(MEMORY):
+                inbox = blocks.send(partial(_shares, step=step), residual)
+                residual = steps.add(blocks.update(partial(_pass_on, step=step, damping=damping), residual, inbox))
+            cells = unpack(blocks.update(_products, state, steps.read()), "products", "cell bigint, value double")
+            products = np.reshape([value for _, value in sorted(sum_by(cells, ["cell"]).collect())], (MEMORY + 1, -1))
+            blending = done < blended_steps and np.diag(products).all()
+            weights = _blend_weights(products) if blending else np.eye(MEMORY + 1)[-1]
+            blend = blocks.update(partial(_blend, weights=weights), state, steps.read())
+            state = table.store(blend, change=F.max(figure("change")), total=F.sum(figure("total")))
+            steps.discard()
+            if table.metrics["change"] <= tolerance:
+                scores = blocks.update(partial(_scores, total=table.metrics["total"]), state)
+                return materialize(unpack(scores, "scores", "id bigint, score double"))
+
+
+def _shares(block: Block, step: int) -> Columns:
+    """What each of a person's visits passes on. Single precision will do, as `_pass_on` keeps what it leaves over."""
+    share = block.column(f"residual {step}", "value") / np.maximum(block.column("nodes", "made"), 1)
+    return {"share": share.astype(np.float32)}
+
+
+def _added(block: Block, step: int) -> np.ndarray:
+    """The part of the residual that a step passes on and adds to the guess."""
+    return _shares(block, step)["share"].astype(np.float64) * np.maximum(block.column("nodes", "made"), 1)
+
+
+def _pass_on(block: Block, step: int, damping: float) -> dict[str, Columns]:
+    """The residual after a step."""
+    arriving = block.incoming("share").astype(np.float64) * block.column("links", "visits")
+    received = np.bincount(block.targets, arriving, len(block.ids))
+    left_over = block.column(f"residual {step}", "value") - _added(block, step)
+    return {f"residual {step + 1}": {"value": left_over + damping * received}}
+
+
+def _history(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The guesses since the last blend and their residuals, one step to a row."""
+    guesses = np.cumsum([block.column("guess", "value"), *[_added(block, step) for step in range(MEMORY)]], axis=0)
+    return guesses, np.array([block.column(f"residual {step}", "value") for step in range(MEMORY + 1)])
+
+
+def _products(block: Block) -> dict[str, Columns]:
+    """The dot products of the residuals, scaled so that the most visited pages do not drown out the rest."""
+    guesses, residuals = _history(block)
+    products = (residuals / np.maximum(guesses[-1], 1)) @ residuals.T
+    return {"products": {"cell": np.arange(products.size), "value": products.ravel()}}
+
+
+def _blend(block: Block, weights: np.ndarray) -> dict[str, Columns | float]:
+    """The blended guess and its residual, with the largest `change` and the `total` that one more step gives."""
+    guess, residual = (rows[-1] + weights @ (rows - rows[-1]) for rows in _history(block))
+    result = guess + residual
+    figures = {"change": float(np.max(np.abs(residual) / np.maximum(result, 1))), "total": float(result.sum())}
+    return {"guess": {"value": guess}, "residual 0": {"value": residual}, **figures}
+
+
+def _scores(block: Block, total: float) -> dict[str, Columns]:
+    result = block.column("guess", "value") + block.column("residual 0", "value")
+    return {"scores": {"id": block.ids, "score": result / total}}
 
 
 def _blend_weights(products: np.ndarray) -> np.ndarray:

@@ -5,10 +5,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.graph import blocks, cores
+from kithlens.graph import blocks, cores, influence
 from kithlens.learning import recommendations, ties
 from kithlens.storage import scratch
-from tests.support import bag, final_plan, friend_sets, graph_of
+from tests.support import bag, final_plan, friend_sets, graph_of, log_of
 
 
 def test_only_the_head_of_the_ranking_is_broadcast(spark, monkeypatch):
@@ -69,3 +69,17 @@ def test_friend_candidates_carry_their_likenesses(spark, village):
     looked_up = ties.with_likenesses(found.drop(*ties.LIKENESSES), village.profiles, "user_id", "candidate_id")
     assert bag(found) == bag(looked_up)
     assert (1, 3, 1, True, True, True) in bag(found) and (2, 10, 1, False, True, False) in bag(found)
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The `shuffled_rows` behind each table that is stored during the test."""
+    counts, write = [], scratch._write
+    monkeypatch.setattr(scratch, "_write", lambda rows, *rest: counts.append(shuffled_rows(rows)) or write(rows, *rest))
+    return counts
+
+
+def test_influence_steps_shuffle_blocks_rather_than_people(spark, three_blocks, shuffles):
+    found = dict(influence.page_influence(log_of(spark, [(i, i + 500) for i in range(500)])).collect())
+    assert found == pytest.approx({i: (1 if i < 500 else 1.85) / (500 * 2.85) for i in range(1000)}, rel=1e-9)
+    assert sorted(shuffles)[len(shuffles) // 2] < 100
