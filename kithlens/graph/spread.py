@@ -7,10 +7,18 @@ from kithlens.graph.network import FriendGraph
 from kithlens.model import LIKED, NOTED, QUARTER
 from kithlens.operators.aggregates import count_by, min_per_key
 from kithlens.operators.filters import without_nulls
+from kithlens.operators.joins import left_join_default
 from kithlens.operators.ordering import top_k_per_group
+from kithlens.operators.overlap import HUB_SIZE
+from kithlens.session import tasks_for
 from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
+# Friends who acted on up to this many pages hand over all of them. The pages of busier ones are looked up.
+MAX_LISTED_PAGES = 100
+
 _LIKE = ["what_page", "by_who"]
+_STORY = ["user_id", "what_page"]
+_NEWEST_FIRST = ["access_time", "what_page"]
 
 
 def friend_activity_feed(graph: FriendGraph, access_log: DataFrame, k: int = 10) -> DataFrame:
@@ -19,21 +27,42 @@ def friend_activity_feed(graph: FriendGraph, access_log: DataFrame, k: int = 10)
     A story names the newest such action, ties going to the smaller friend id, and counts all friends
     who ever acted on the page. Stories of the same minute go by page id. Only a friend's own newest
     `k` + 1 pages can reach anyone's feed, so the work is linear in the friendships however busy a friend is.
+    Pages travel as one list per friendship, and become rows only in the task that builds the feed.
     """
     acts = _reactions(access_log, LIKED, NOTED).withColumnRenamed("by_who", "friend_id")
     acted = materialize(min_per_key(acts, ["friend_id", "what_page"], "access_time", "access_time"))
-    links, newest_first = graph.links.toDF("user_id", "friend_id"), ["access_time", "what_page"]
-    newest = top_k_per_group(acted, ["friend_id"], newest_first, k + 1).drop("place")
-    offers = links.join(materialize(newest), "friend_id").where(F.col("what_page") != F.col("user_id"))
-    stories = min_per_key(offers, ["user_id", "what_page"], "access_time", "access_time")
-    feed = materialize(top_k_per_group(stories, ["user_id"], newest_first, k))
-
-    actors = feed.join(links, "user_id").join(acted.withColumnRenamed("access_time", "acted_at"), acted.columns[:2])
-    return actors.groupBy("user_id", "place", "what_page").agg(
-        F.min(F.when(F.col("acted_at") == F.col("access_time"), F.col("friend_id"))).alias("friend_id"),
-        F.min("access_time").alias("access_time"),
-        F.count("*").alias("acting_friends"),
-    )
+    links, lists = graph.links.toDF("user_id", "friend_id"), materialize(_page_lists(acted, k + 1))
+    hubs = materialize(graph.degrees.where(F.col("friends") > HUB_SIZE).select(F.col("id").alias("user_id")))
+    ordinary, of_hubs = (links.join(hubs, "user_id", how).join(lists, "friend_id") for how in ("anti", "semi"))
+    # The offers to a hub are too many for one task, so they are merged page by page instead.
+    ordinary = ordinary.repartition(tasks_for(graph.spark, graph.pairs.count() * (k + 1)), "user_id")
+    feed = materialize(_newest_stories(ordinary, k).union(_newest_stories(of_hubs, k)))
+
+    busy = materialize(lists.where(~F.col("whole")).select("friend_id"))
+    unlisted = feed.select(_STORY).join(links.join(busy, "friend_id", "semi").hint("merge"), "user_id")
+    found = unlisted.join(acted.join(busy, "friend_id", "semi"), ["friend_id", "what_page"], "semi")
+    counted = left_join_default(feed, count_by(found, _STORY), _STORY, {"n": 0})
+    counted = counted.withColumn("acting_friends", F.col("listed") + F.col("n"))
+    return counted.select("user_id", "place", "what_page", "friend_id", "access_time", "acting_friends")
+
+
+def _page_lists(acted: DataFrame, timed: int) -> DataFrame:
+    """(friend_id, whole, pages, times): the newest `timed` pages with their times, and the rest if `whole`."""
+    longest = max(MAX_LISTED_PAGES, timed)
+    newest = top_k_per_group(acted, ["friend_id"], _NEWEST_FIRST, longest + 1)
+    lists = newest.groupBy("friend_id").agg(F.sort_array(F.collect_list(F.struct(*_NEWEST_FIRST))).alias("acts"))
+    whole = F.size("acts") <= longest
+    pages = F.slice("acts.what_page", 1, F.when(whole, longest).otherwise(timed)).alias("pages")
+    return lists.select("friend_id", whole.alias("whole"), pages, F.slice("acts.access_time", 1, timed).alias("times"))
+
+
+def _newest_stories(offers: DataFrame, k: int) -> DataFrame:
+    """Each person's first `k` stories from their friends' lists; `listed` counts the whole lists that have the page."""
+    act = F.inline(F.arrays_zip("pages", "times")).alias("what_page", "access_time")
+    acts = offers.select("user_id", "friend_id", "whole", act).where(F.col("what_page") != F.col("user_id"))
+    newest = F.min(F.when(F.col("access_time").isNotNull(), F.struct("access_time", "friend_id"))).alias("newest")
+    stories = acts.groupBy(_STORY).agg(newest, F.count_if("whole").alias("listed")).where("newest IS NOT NULL")
+    return top_k_per_group(stories.select(*_STORY, "newest.*", "listed"), ["user_id"], _NEWEST_FIRST, k)
 
 
 def like_cascades(graph: FriendGraph, access_log: DataFrame, limit: int = QUARTER) -> DataFrame:

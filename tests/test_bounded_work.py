@@ -1,14 +1,17 @@
 """What jobs broadcast, shuffle and give to one task, and that the lean ways give exact results."""
 
+import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.graph import blocks, cores, influence
+from kithlens.graph import blocks, cores, influence, spread
 from kithlens.learning import recommendations, ties
+from kithlens.model import LIKED
 from kithlens.storage import scratch
-from tests.support import bag, final_plan, friend_sets, graph_of, log_of
+from tests.support import bag, final_plan, friend_sets, graph_of, log_of, table
 
 
 def test_only_the_head_of_the_ranking_is_broadcast(spark, monkeypatch):
@@ -83,3 +86,22 @@ def test_influence_steps_shuffle_blocks_rather_than_people(spark, three_blocks,
     found = dict(influence.page_influence(log_of(spark, [(i, i + 500) for i in range(500)])).collect())
     assert found == pytest.approx({i: (1 if i < 500 else 1.85) / (500 * 2.85) for i in range(1000)}, rel=1e-9)
     assert sorted(shuffles)[len(shuffles) // 2] < 100
+
+
+def test_feeds_are_exact_without_shuffling_every_offer(spark, monkeypatch, shuffles):
+    monkeypatch.setattr(spread, "HUB_SIZE", 40)
+    rng, pairs = random.Random(0), list(combinations(range(40), 2)) + [(0, 40), (0, 41)]
+    friends = friend_sets(pairs)
+    acted = {who: rng.sample(range(600), 150 if who == 1 else 14) for who in friends}
+    acts = [(who, page, rng.randrange(50)) for who in acted for page in acted[who]]
+    expected = []
+    for user in friends:
+        stories = defaultdict(list)
+        for who, page, time in acts:
+            if who in friends[user] and page != user:
+                stories[page].append((time, who))
+        newest = sorted((min(by)[0], page, min(by)[1], len(by)) for page, by in stories.items())[:10]
+        expected += [(user, place, page, who, time, n) for place, (time, page, who, n) in enumerate(newest, 1)]
+    log = table(spark, "access_log", [(i, who, page, LIKED, time) for i, (who, page, time) in enumerate(acts)])
+    assert bag(spread.friend_activity_feed(graph_of(spark, pairs), log)) == bag(expected)
+    assert max(shuffles) < 6000
