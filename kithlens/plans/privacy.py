@@ -4,35 +4,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
-from kithlens.graph.network import friend_pairs
 from kithlens.model import PROFILES
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.edges import mirror_edges
 from kithlens.operators.filters import without_nulls
-from kithlens.operators.joins import union_all
+from kithlens.operators.joins import multi_left_join, union_all
 from kithlens.operators.ordering import number_within
 from kithlens.plans.extracts import PERSON_COLUMNS, Network
+from kithlens.session import tasks_for
 from kithlens.sources.tables import table_path
 from kithlens.storage.folders import publishing, refuse_existing
 from kithlens.storage.scratch import materialize
 
+_VISIT = ["access_id", "what_page", "access_type", "access_time"]
+
 
 def export_user_archives(network: Network, output: str, part_size: int = 1000) -> DataFrame:
     """Write everyone's profile, friends and visits as JSON documents, one to a line, and read them back.
 
     Friends are in rising order, and visits newest first with each `access_id` once. Both lists are cut
     into pieces of `part_size`, and a profile has as many documents as its longer list needs, one at
-    least. Entries are numbered across tasks, so no task holds more of one person than a document.
+    least. Those who fit one document are gathered in a single shuffle. The entries of the others are
+    numbered across tasks, so no task holds more of one person than a document.
     """
     spark = network.profiles.sparkSession
     refuse_existing(spark, output)
-    friends = mirror_edges(friend_pairs(network.friendships), "low_id", "high_id").toDF("id", "friend")
-    visit = F.struct("access_id", "what_page", "access_type", "access_time").alias("visit")
-    visits = without_nulls(network.access_log, "by_who").distinct().select(F.col("by_who").alias("id"), visit)
+    friends = mirror_edges(network.friendships, "person_a", "person_b").toDF("id", "friend").where("id != friend")
+    visits = without_nulls(network.access_log, "by_who").select(F.col("by_who").alias("id"), *_VISIT)
+    sizes = union_all(count_by(entries, ["id"]) for entries in (friends, visits))
+    busy = materialize(sizes.where(F.col("n") > part_size).select("id"))
+    short, long = (
+        [rows.join(busy, "id", how) for rows in (network.profiles, friends, visits)] for how in ("anti", "semi")
+    )
+    tasks = tasks_for(spark, network.access_log.count() + 2 * network.friendships.count())
+    parts = _single_parts(*short, tasks).unionByName(_numbered_parts(*long, part_size))
+    documents = parts.select("id", "part_no", *PROFILES.names[1:], "friend_ids", "visits")
+    with publishing(spark, output) as draft:
+        documents.write.json(draft, ignoreNullFields=False)
+    return spark.read.json(output, documents.schema, mode="FAILFAST", encoding="UTF-8")
+
+
+def _single_parts(profiles: DataFrame, friends: DataFrame, visits: DataFrame, tasks: int) -> DataFrame:
+    """The one document of each of `profiles`, whose lists are short enough to be sorted as arrays."""
+    friends, visits = (rows.repartition(tasks, "id").distinct().groupBy("id") for rows in (friends, visits))
+    timed = F.struct(F.isnull("access_time"), "access_time", F.struct(*_VISIT).alias("visit"))
+    lists = [
+        friends.agg(F.sort_array(F.collect_list("friend")).alias("friend_ids")),
+        visits.agg(F.sort_array(F.collect_list(timed))["visit"].alias("visits")),
+    ]
+    empty = dict.fromkeys(["friend_ids", "visits"], F.array())
+    parts = multi_left_join(profiles.repartition(tasks, "id"), [rows.hint("merge") for rows in lists], "id", empty)
+    return parts.withColumn("part_no", F.lit(1))
+
+
+def _numbered_parts(profiles: DataFrame, friends: DataFrame, visits: DataFrame, part_size: int) -> DataFrame:
+    """The documents of `profiles` with lists of any length."""
+    visits = visits.distinct().select("id", F.struct(*_VISIT).alias("visit"))
     entries = union_all(
         [
-            network.profiles.select("id", F.lit(1).alias("position")),
-            number_within(friends, ["id"], ["friend"], "position"),
+            profiles.select("id", F.lit(1).alias("position")),
+            number_within(friends.distinct(), ["id"], ["friend"], "position"),
             number_within(visits, ["id"], [F.asc_nulls_last("visit.access_time"), "visit.access_id"], "position"),
         ]
     )
@@ -42,11 +73,7 @@ def export_user_archives(network: Network, output: str, part_size: int = 1000) -
 
     part_no = (floor_div(F.col("position") - 1, part_size) + 1).cast("int").alias("part_no")
     lists = in_order("friend").alias("friend_ids"), in_order("visit").alias("visits")
-    parts = entries.groupBy("id", part_no).agg(*lists).join(network.profiles, "id")
-    documents = parts.select("id", "part_no", *PROFILES.names[1:], "friend_ids", "visits")
-    with publishing(spark, output) as draft:
-        documents.write.json(draft, ignoreNullFields=False)
-    return spark.read.json(output, documents.schema, mode="FAILFAST", encoding="UTF-8")
+    return entries.groupBy("id", part_no).agg(*lists).join(profiles, "id")
 
 
 def pseudonymize_network(network: Network, output: str, secret: str, k: int = 5) -> Network:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kithlens.graph import blocks, cores, influence, spread
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
+from kithlens.plans import privacy
 from kithlens.storage import scratch
 from tests.support import bag, final_plan, friend_sets, graph_of, log_of, table
 
@@ -105,3 +106,12 @@ def test_feeds_are_exact_without_shuffling_every_offer(spark, monkeypatch, shuff
     log = table(spark, "access_log", [(i, who, page, LIKED, time) for i, (who, page, time) in enumerate(acts)])
     assert bag(spread.friend_activity_feed(graph_of(spark, pairs), log)) == bag(expected)
     assert max(shuffles) < 6000
+
+
+def test_only_long_archives_are_numbered_across_tasks(village, monkeypatch, tmp_path):
+    numbered, number = [], privacy.number_within
+    monkeypatch.setattr(privacy, "number_within", lambda rows, *rest: numbered.append(rows) or number(rows, *rest))
+    archives = privacy.export_user_archives(village, str(tmp_path / "out"), part_size=2)
+    assert {row.id for rows in numbered for row in rows.collect()} == {1}
+    found = {(row.id, row.part_no): row.friend_ids for row in archives.where("id IN (1, 2, 10)").collect()}
+    assert found == {(1, 1): [2, 3], (1, 2): [4], (2, 1): [1, 3], (10, 1): []}
