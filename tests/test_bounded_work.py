@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.graph import blocks, cores, influence, spread
+from kithlens.graph import blocks, cores, influence, neighbours, spread
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
 from kithlens.plans import privacy
@@ -115,3 +115,11 @@ def test_only_long_archives_are_numbered_across_tasks(village, monkeypatch, tmp_
     assert {row.id for rows in numbered for row in rows.collect()} == {1}
     found = {(row.id, row.part_no): row.friend_ids for row in archives.where("id IN (1, 2, 10)").collect()}
     assert found == {(1, 1): [2, 3], (1, 2): [4], (2, 1): [1, 3], (10, 1): []}
+
+
+def test_friend_suggestions_shuffle_no_row_per_pair(spark):
+    graph = graph_of(spark, [(common, person) for common in (0, 1) for person in range(2, 302)])
+    suggestions = neighbours.friend_suggestions(graph, k=1)
+    assert shuffled_rows(suggestions) < 10_000
+    expected = [(person, 1, 3 if person == 2 else 2, 2) for person in range(2, 302)]
+    assert bag(suggestions) == bag([(0, 1, 1, 300), (1, 1, 0, 300), *expected])
