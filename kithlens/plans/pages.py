@@ -11,6 +11,7 @@ from kithlens.operators.filters import without_nulls
 from kithlens.operators.ordering import running_totals, slice_in_order, top_k_per_group, with_previous
 from kithlens.operators.overlap import top_overlaps
 from kithlens.plans.activity import visitor_nationalities
+from kithlens.session import small_tasks
 from kithlens.storage.scratch import materialize
 
 
@@ -105,12 +106,13 @@ def next_pages(access_log: DataFrame, k: int = 5, gap: int = SESSION_GAP) -> Dat
     visits = without_nulls(access_log, "by_who", "what_page", "access_time").select(
         "by_who", "access_id", F.struct("what_page", "access_time").alias("visit")
     )
-    ordered = slice_in_order(visits.distinct(), ["by_who", F.desc("visit.access_time"), "access_id"])
-    moves = (
-        with_previous(ordered, "by_who", "visit", "before")
-        .where(F.col("before.access_time") - F.col("visit.access_time") <= gap)
-        .select("before.what_page", F.col("visit.what_page").alias("next_page"))
-        .where(F.col("what_page") != F.col("next_page"))
-    )
-    top = top_k_per_group(count_by(moves, moves.columns, "moves"), ["what_page"], [F.desc("moves"), "next_page"], k)
-    return top.select("what_page", "place", "next_page", "moves")
+    with small_tasks(access_log):
+        ordered = slice_in_order(visits.distinct(), ["by_who", F.desc("visit.access_time"), "access_id"])
+        moves = (
+            with_previous(ordered, "by_who", "visit", "before")
+            .where(F.col("before.access_time") - F.col("visit.access_time") <= gap)
+            .select("before.what_page", F.col("visit.what_page").alias("next_page"))
+            .where(F.col("what_page") != F.col("next_page"))
+        )
+        top = top_k_per_group(count_by(moves, moves.columns, "moves"), ["what_page"], [F.desc("moves"), "next_page"], k)
+        return materialize(top.select("what_page", "place", "next_page", "moves"))

@@ -7,12 +7,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from kithlens import session
 from kithlens.graph import blocks, cores, influence, neighbours, spread
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
-from kithlens.plans import privacy
+from kithlens.plans import pages, privacy
 from kithlens.storage import scratch
-from tests.support import bag, final_plan, friend_sets, graph_of, log_of, table
+from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, table
 
 
 def test_only_the_head_of_the_ranking_is_broadcast(spark, monkeypatch):
@@ -123,3 +124,27 @@ def test_friend_suggestions_shuffle_no_row_per_pair(spark):
     assert shuffled_rows(suggestions) < 10_000
     expected = [(person, 1, 3 if person == 2 else 2, 2) for person in range(2, 302)]
     assert bag(suggestions) == bag([(0, 1, 1, 300), (1, 1, 0, 300), *expected])
+
+
+@pytest.fixture
+def in_small_tasks(spark, monkeypatch):
+    """A check that a job stores its tables with a partition per row and small splits, and restores the settings."""
+    keys = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.maxPartitionBytes"]
+    seen, write = set(), scratch._write
+
+    def settings():
+        return tuple(spark.conf.get(key, None) for key in keys)
+
+    def check(job, rows):
+        with configured(spark, dict(zip(keys, ["2", "1g"]))):
+            job()
+            assert seen == {(str(rows), str(16 * 2**20))}
+            assert settings() == ("2", "1g")
+
+    monkeypatch.setattr(session, "SMALL_TASK_ROWS", 1)
+    monkeypatch.setattr(scratch, "_write", lambda *arguments: seen.add(settings()) or write(*arguments))
+    return check
+
+
+def test_next_pages_take_more_tasks_for_more_visits(village, in_small_tasks):
+    in_small_tasks(lambda: pages.next_pages(village.access_log), rows=8)
