@@ -11,6 +11,7 @@ from kithlens import session
 from kithlens.graph import blocks, cores, influence, neighbours, spread
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
+from kithlens.operators import overlap
 from kithlens.plans import pages, privacy
 from kithlens.storage import scratch
 from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, table
@@ -148,3 +149,19 @@ def in_small_tasks(spark, monkeypatch):
 
 def test_next_pages_take_more_tasks_for_more_visits(village, in_small_tasks):
     in_small_tasks(lambda: pages.next_pages(village.access_log), rows=8)
+
+
+def test_co_visited_pages_pair_up_only_the_crowded_ones(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BATCHES_PER_TASK", 1)
+    monkeypatch.setattr(overlap, "MEETINGS_PER_TASK", 15_000)
+    rng, audiences = random.Random(0), defaultdict(set)
+    visits = [(who, page << 40) for who in range(20) for page in [500, 501, *rng.sample(range(-150, 150), 70)]]
+    for who, page in visits:
+        audiences[page].add(who)
+    expected = []
+    for page, audience in audiences.items():
+        ranked = sorted((-len(audience & audiences[other]), other) for other in audiences if other != page)[:10]
+        expected += [(page, place, other, -n) for place, (n, other) in enumerate(ranked, 1) if -n >= 3]
+    found = pages.co_visited_pages(log_of(spark, visits))
+    assert shuffled_rows(found) < 15_000
+    assert bag(found) == bag(expected)
