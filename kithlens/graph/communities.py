@@ -1,17 +1,18 @@
 """Circles of people who are mostly friends with each other."""
 
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_fraction
+from kithlens.graph.blocks import Block, Columns, LinkBlocks, unpack
 from kithlens.graph.components import name_groups
-from kithlens.graph.links import LinkIndex
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
-from kithlens.operators.joins import union_all
 from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # The share of nodes that may move in one step. If all did, neighbours would keep swapping places.
@@ -63,29 +64,18 @@ def friend_communities(graph: FriendGraph, tolerance: float = 0.01, seed: int =
 def _move_nodes(nodes: DataFrame, links: DataFrame, ends: int, tolerance: float, seed: int) -> DataFrame:
     """(id, volume, label): the best grouping that moves reach from every node being alone. Volume counts link ends."""
     states, volumes = ScratchParts(nodes.sparkSession), ScratchTable(nodes.sparkSession)
-    is_loop, is_own = F.col("source") == F.col("target"), F.col("label") == F.col("own")
+    is_loop = F.col("source") == F.col("target")
     within_nodes = links.where(is_loop).agg(F.sum("weight")).first()[0] or 0
     state = best_state = nodes.withColumn("label", F.col("id"))
     best, idle_steps = -1.0, 0
-    with LinkIndex(links.where(~is_loop)) as index:
+    with LinkBlocks(links.where(~is_loop), nodes) as blocks:
         for step in count():
             totals = state.groupBy("label").agg(F.sum("volume").alias("total"))
             placed = state.join(volumes.store(totals, squares=_sum_of_squares("total")), "label")
-            offers = index.follow(placed.select("id", "label", "total")).withColumnRenamed("target", "id")
-            staying = placed.select("id", "label", "total", F.lit(0).alias("weight"))
-            options = sum_by(union_all([offers.drop("source"), staying]), ["id", "label", "total"])
-
-            others = F.col("total") - F.when(is_own, F.col("volume")).otherwise(0)
-            gain = F.col("weight") - F.col("volume") * (others / ends)
-            chosen = (
-                options.join(state.withColumnRenamed("label", "own"), "id")
-                .where(is_own | (draw_fraction(seed, f"move {step}", "id") < MOVING_SHARE))
-                .groupBy("id", "volume")
-                .agg(
-                    F.max(F.struct(gain, is_own, "label"))["label"].alias("label"),
-                    F.sum(F.when(is_own, F.col("weight"))).alias("inside"),
-                )
-            )
+            moving = (draw_fraction(seed, f"move {step}", "id") < MOVING_SHARE).alias("moving")
+            packed = blocks.pack(placed.select("id", "label", "total", moving), "state")
+            chosen = blocks.update(partial(_choose, ends=ends), packed, blocks.send(_offers, packed))
+            chosen = unpack(chosen, "chosen", "id bigint, volume bigint, label bigint, inside bigint")
             # The links to a node's own community are one of its options, so the move measures the state it leaves.
             following = states.add(chosen, inside=F.sum("inside")).drop("inside")
             modularity = _modularity(within_nodes + states.metrics["inside"], volumes.metrics["squares"], ends)
@@ -97,6 +87,32 @@ def _move_nodes(nodes: DataFrame, links: DataFrame, ends: int, tolerance: float,
             state = following
 
 
+def _offers(block: Block) -> Columns:
+    """Each node's community and the total volume of that."""
+    return {name: block.column("state", name) for name in ("label", "total")}
+
+
+def _choose(block: Block, ends: int) -> dict[str, Columns]:
+    """Each node's best community, ties going to its own and then the larger label, and its weight `inside` its own."""
+    own, volume, size = _offers(block), block.column("nodes", "volume"), len(block.ids)
+    labels, codes = np.unique(np.append(own["label"], block.column("inbox", "label")), return_inverse=True)
+    totals = np.zeros(len(labels), np.int64)
+    totals[codes] = np.append(own["total"], block.column("inbox", "total"))
+
+    staying = np.arange(size) * len(labels) + codes[:size]
+    offered = block.targets.astype(np.int64) * len(labels) + block.per_link(codes[size:])
+    options, option = np.unique(np.append(staying, offered), return_inverse=True)
+    weight = np.bincount(option[size:], block.column("links", "weight"), len(options))
+    node, code = np.divmod(options, len(labels))
+    is_own, starts = code == codes[node], node.searchsorted(np.arange(size))
+
+    gain = weight - volume[node] * ((totals[code] - is_own * volume[node]) / ends)
+    is_best = gain == np.maximum.reduceat(gain, starts)[node]
+    moves = block.column("state", "moving") & ~is_best[is_own]
+    label = np.where(moves, labels[np.maximum.reduceat(code * is_best, starts)], own["label"])
+    return {"chosen": {"id": block.ids, "volume": volume, "label": label, "inside": weight[is_own].astype(np.int64)}}
+
+
 def _sum_of_squares(name: str) -> Column:
     return F.sum(F.col(name).cast("decimal(18, 0)") * F.col(name))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithlens import session
-from kithlens.graph import blocks, cores, influence, neighbours, spread
+from kithlens.graph import blocks, communities, cores, influence, neighbours, spread
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
 from kithlens.operators import overlap
@@ -165,3 +165,12 @@ def test_co_visited_pages_pair_up_only_the_crowded_ones(spark, monkeypatch):
     found = pages.co_visited_pages(log_of(spark, visits))
     assert shuffled_rows(found) < 15_000
     assert bag(found) == bag(expected)
+
+
+def test_community_moves_shuffle_no_row_per_link(spark, three_blocks, shuffles):
+    links = spark.range(80).toDF("source").crossJoin(spark.range(80).toDF("target"))
+    links = links.where("source != target AND source % 2 = target % 2").selectExpr("*", "1L AS weight")
+    nodes = spark.range(80).selectExpr("id", "39L AS volume")
+    moved = communities._move_nodes(nodes, links, 80 * 39, tolerance=0.01, seed=0).collect()
+    assert len({row.label for row in moved}) == 2 and all(row.label % 2 == row.id % 2 for row in moved)
+    assert max(shuffles) < 1000
