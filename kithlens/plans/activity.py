@@ -9,6 +9,7 @@ from kithlens.operators.aggregates import count_by, count_distinct_by, sum_by
 from kithlens.operators.joins import left_join_default
 from kithlens.operators.ordering import running_totals
 from kithlens.operators.spans import activity_spans, number_sessions, time_slot, timed_visits, with_previous_end
+from kithlens.session import small_tasks
 from kithlens.storage.scratch import materialize
 
 # The lengths in days over which active users are counted. Beyond the last, a user is inactive.
@@ -133,4 +134,5 @@ def activity_cube(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
             "nationality": F.when(F.col("total") == 0, F.col("nationality")),
         }
     )
-    return sum_by(with_totals.drop("total"), ["rolled_up", "nationality", "access_type", "period"])
+    with small_tasks(access_log):
+        return materialize(sum_by(with_totals.drop("total"), ["rolled_up", "nationality", "access_type", "period"]))

@@ -12,7 +12,7 @@ from kithlens.graph import blocks, communities, cores, influence, neighbours, sp
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
 from kithlens.operators import overlap
-from kithlens.plans import pages, privacy
+from kithlens.plans import activity, pages, privacy
 from kithlens.storage import scratch
 from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, table
 
@@ -174,3 +174,7 @@ def test_community_moves_shuffle_no_row_per_link(spark, three_blocks, shuffles):
     moved = communities._move_nodes(nodes, links, 80 * 39, tolerance=0.01, seed=0).collect()
     assert len({row.label for row in moved}) == 2 and all(row.label % 2 == row.id % 2 for row in moved)
     assert max(shuffles) < 1000
+
+
+def test_the_activity_cube_takes_more_tasks_for_more_visits(village, in_small_tasks):
+    in_small_tasks(lambda: activity.activity_cube(village.profiles, village.access_log), rows=8)
