@@ -19,7 +19,7 @@ from kithlens.model import IDLE_MINUTES
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import number_within
 from kithlens.plans import reports
-from kithlens.session import in_parallel
+from kithlens.session import in_parallel, small_tasks
 from kithlens.sources.delimited import read_result_tsv, read_table_csv, write_every_row, write_result_tsv
 from kithlens.sources.tables import small_table
 from kithlens.storage.folders import is_finished, refuse_existing, set_aside
@@ -208,10 +208,11 @@ def write_sorted_reports(
     spark: SparkSession, profiles: str, friendships: str, access_log: str, output: str
 ) -> DataFrame:
     """Write all reports in key order, and return (report, line_no, line) as their files hold them."""
-    run_all_reports(spark, profiles, friendships, access_log, output, in_order=True)
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = materialize(read_report_lines(spark, output, place.alias("place")))
-    return number_within(lines, ["report"], ["place"], "line_no").select("report", "line_no", "line")
+    with small_tasks(spark.read.text([friendships, access_log])):
+        run_all_reports(spark, profiles, friendships, access_log, output, in_order=True)
+        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+        lines = materialize(read_report_lines(spark, output, place.alias("place")))
+        return materialize(number_within(lines, ["report"], ["place"], "line_no").select("report", "line_no", "line"))
 
 
 def write_reports(

@@ -12,7 +12,7 @@ from kithlens.graph import blocks, communities, cores, influence, neighbours, sp
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
 from kithlens.operators import overlap
-from kithlens.plans import activity, pages, privacy
+from kithlens.plans import activity, pages, privacy, report_jobs
 from kithlens.storage import scratch
 from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, table
 
@@ -178,3 +178,10 @@ def test_community_moves_shuffle_no_row_per_link(spark, three_blocks, shuffles):
 
 def test_the_activity_cube_takes_more_tasks_for_more_visits(village, in_small_tasks):
     in_small_tasks(lambda: activity.activity_cube(village.profiles, village.access_log), rows=8)
+
+
+def test_sorted_reports_take_more_tasks_for_more_lines(spark, village, in_small_tasks, tmp_path):
+    for name, rows in village._asdict().items():
+        (tmp_path / name).write_text("".join(",".join(map(str, row)) + "\n" for row in rows.collect()))
+    paths = [str(tmp_path / name) for name in (*village._fields, "out")]
+    in_small_tasks(lambda: report_jobs.write_sorted_reports(spark, *paths), rows=13)
