@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kithlens.model import MAX_ACCESS_TIME, MAX_COUNTRY_CODE, PROFILES
 from kithlens.operators.edges import edge_ends, flag_self_references
 from kithlens.operators.joins import broadcast_lookup, union_all
+from kithlens.session import small_tasks
 from kithlens.storage.scratch import materialize
 
 # What people type to leave a field blank, in lower case.
@@ -57,13 +58,13 @@ def table_audit(
 ) -> DataFrame:
     """One row per table and rule with the number of rows that break it. Nulls break only "null_field"."""
     ids = profiles.select("id")
-    return union_all(
-        [
+    with small_tasks(union_all([friendships, access_log])):
+        checks = [
             _audit_profiles(profiles, nationality_list, hobby_list),
             _audit_friendships(friendships, ids),
             _audit_access_log(access_log, ids),
         ]
-    )
+        return materialize(union_all(checks))
 
 
 def _tidy(column: str) -> Column:

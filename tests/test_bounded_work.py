@@ -12,7 +12,7 @@ from kithlens.graph import blocks, communities, cores, influence, neighbours, sp
 from kithlens.learning import recommendations, ties
 from kithlens.model import LIKED
 from kithlens.operators import overlap
-from kithlens.plans import activity, pages, privacy, report_jobs
+from kithlens.plans import activity, pages, privacy, quality, report_jobs
 from kithlens.storage import scratch
 from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, table
 
@@ -185,3 +185,8 @@ def test_sorted_reports_take_more_tasks_for_more_lines(spark, village, in_small_
         (tmp_path / name).write_text("".join(",".join(map(str, row)) + "\n" for row in rows.collect()))
     paths = [str(tmp_path / name) for name in (*village._fields, "out")]
     in_small_tasks(lambda: report_jobs.write_sorted_reports(spark, *paths), rows=13)
+
+
+def test_the_audit_takes_more_tasks_for_more_rows(village, in_small_tasks):
+    lists = village.profiles.select("nationality"), village.profiles.selectExpr("hobby AS hobby_name")
+    in_small_tasks(lambda: quality.table_audit(*village, *lists), rows=13)
