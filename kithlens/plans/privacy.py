@@ -10,7 +10,7 @@ from kithlens.operators.edges import mirror_edges
 from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import multi_left_join, union_all
 from kithlens.operators.ordering import number_within
-from kithlens.plans.extracts import PERSON_COLUMNS, Network
+from kithlens.plans.extracts import PERSON_COLUMNS, Network, activity_counts
 from kithlens.session import tasks_for
 from kithlens.sources.tables import table_path
 from kithlens.storage.folders import publishing, refuse_existing
@@ -99,10 +99,20 @@ def pseudonymize_network(network: Network, output: str, secret: str, k: int = 5)
             if name == "profiles":
                 # Stored profiles tend to be in order of id, and their places would give the ids away.
                 released = released.repartition("id").sortWithinPartitions("id")
-            released.write.parquet(table_path(draft, name))
+            # Hexadecimal digits fill half a byte each, which the default codec cannot exploit.
+            released.write.parquet(table_path(draft, name), compression="zstd")
     return Network(*[spark.read.parquet(table_path(output, name)) for name in Network._fields])
 
 
+def released_counts(released: Network) -> DataFrame:
+    """The `activity_counts` of a release. Pseudonyms are counted as bytes, which take half the room of their text."""
+    tables = {
+        name: table.withColumns({column: F.unhex(column) for column in PERSON_COLUMNS[name]})
+        for name, table in released._asdict().items()
+    }
+    return activity_counts(Network(**tables)).withColumn("id", F.lower(F.hex("id")))
+
+
 def _hide_rare(profiles: DataFrame, column: str, k: int) -> DataFrame:
     # Inside a struct, null equals null.
     keyed = profiles.withColumn("combination", F.struct("nationality", "hobby"))

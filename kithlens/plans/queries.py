@@ -238,4 +238,4 @@ def pseudonymize_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile of a trial release with its counts there. A real release needs a secret of its own."""
     network, folder = extracts.Network.load(spark, data_dir), scratch_path(spark, "release")
     released = privacy.pseudonymize_network(network, folder, secret="release-1")
-    return released.profiles.join(extracts.activity_counts(released), "id").withColumnRenamed("id", "pseudonym")
+    return released.profiles.join(privacy.released_counts(released), "id").withColumnRenamed("id", "pseudonym")

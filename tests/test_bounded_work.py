@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,3 +191,11 @@ def test_sorted_reports_take_more_tasks_for_more_lines(spark, village, in_small_
 def test_the_audit_takes_more_tasks_for_more_rows(village, in_small_tasks):
     lists = village.profiles.select("nationality"), village.profiles.selectExpr("hobby AS hobby_name")
     in_small_tasks(lambda: quality.table_audit(*village, *lists), rows=13)
+
+
+def test_a_release_is_stored_and_counted_compactly(village, tmp_path):
+    # The secret is made up for this test.
+    released = privacy.pseudonymize_network(village, str(tmp_path / "release"), "only-a-test")
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert bag(privacy.released_counts(released)) == bag(privacy.activity_counts(released))
