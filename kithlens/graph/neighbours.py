@@ -8,6 +8,7 @@ from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import with_mutual_count
 from kithlens.operators.aggregates import count_by, min_per_key
 from kithlens.operators.overlap import HUB_SIZE, top_overlaps
+from kithlens.session import small_tasks
 from kithlens.storage.scratch import materialize
 
 
@@ -40,7 +41,8 @@ def similar_users(
     best connected, two similar people must have one in common near the start of both lists. So
     people are matched on those rare friends only, and the few matches that could qualify are counted.
     """
-    return SimilarPeople(graph, min_friends, min_similarity, hub_size).pairs()
+    with small_tasks(graph.links):
+        return materialize(SimilarPeople(graph, min_friends, min_similarity, hub_size).pairs())
 
 
 def same_friends(graph: FriendGraph, min_friends: int) -> DataFrame:

@@ -199,3 +199,9 @@ def test_a_release_is_stored_and_counted_compactly(village, tmp_path):
     files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
     assert bag(privacy.released_counts(released)) == bag(privacy.activity_counts(released))
+
+
+def test_similar_users_take_more_tasks_for_more_friendships(spark, in_small_tasks):
+    graph = graph_of(spark, [])
+    graph.pairs = spark.range(1, 6).selectExpr("0L AS low_id", "id AS high_id")
+    in_small_tasks(lambda: neighbours.similar_users(graph), rows=10)
