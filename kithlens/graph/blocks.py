@@ -2,22 +2,20 @@
 
 Nodes are hashed into blocks, and a block keeps the links that end in it. A step sends each node's
 value once to every block that it links to, where it is spread over the links as an array. Tables
-travel *packed*: a row holds a block's share of a named table, or a named figure.
+travel packed; see `kithlens.operators.packed`.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import islice
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kithlens.operators.joins import union_all
+from kithlens.operators.packed import PACKED, Columns, Share, block_of, by_block, named, pack, packed_rows
 from kithlens.storage.scratch import materialize
 
 # Every further block is a further receiver of most values, so there are only this many unless they grow too large.
@@ -25,37 +23,10 @@ USUAL_BLOCKS = 8
 MIN_BLOCK_LINKS = 100_000
 MAX_BLOCK_LINKS = 12_000_000
 
-PACKED = "block int, name string, origin int, data binary, figure double"
 
-Columns = Mapping[str, np.ndarray]
-
-
-class Block:
+class Block(Share):
     """What a task has of its block: the tables `nodes` and `links`, and those that a step was given."""
 
-    def __init__(self, *packed: pa.Table):
-        self._parts, self._tables = defaultdict(list), {}
-        for rows in packed:
-            for block, name, origin, data in zip(rows["block"], rows["name"], rows["origin"], rows["data"]):
-                self.number = block.as_py()
-                self._parts[name.as_py()].append((origin.as_py(), data))
-
-    def parts(self, name: str) -> list[tuple[int, pa.Table]]:
-        """The pieces of a table in the order of the blocks that they came from."""
-        ordered = sorted(self._parts[name], key=lambda part: part[0])
-        return [(origin, pa.ipc.open_stream(data.as_buffer()).read_all()) for origin, data in ordered]
-
-    def table(self, name: str) -> pa.Table:
-        """A whole table. One with a row per node is in order of id, with or without that column."""
-        if name not in self._tables:
-            rows = pa.concat_tables([part for _, part in self.parts(name)]).combine_chunks()
-            self._tables[name] = rows.take(np.argsort(rows["id"].to_numpy())) if "id" in rows.column_names else rows
-        return self._tables[name]
-
-    def column(self, table: str, name: str) -> np.ndarray:
-        """A column of a table; empty if the block has no share of it."""
-        return self.table(table)[name].to_numpy() if self._parts[table] else np.zeros(0, np.int64)
-
     @property
     def ids(self) -> np.ndarray:
         """The block's nodes."""
@@ -84,22 +55,14 @@ class LinkBlocks:
     def __init__(self, links: DataFrame, nodes: DataFrame):
         total = links.count()
         self.count = max(1, min(USUAL_BLOCKS, total // MIN_BLOCK_LINKS), math.ceil(total / MAX_BLOCK_LINKS))
-        links = self.pack(links.withColumn("origin", self._block_of("source")), "links", "target")
+        links = self.pack(links.withColumn("origin", block_of("source", self.count)), "links", "target")
         arranged = materialize(self._by_block(links, self.pack(nodes, "nodes")).applyInArrow(_arrange, PACKED))
         routes = self._by_block(named(arranged, "nodes", "wanted")).applyInArrow(_route, PACKED)
         self._links, self._routes = self._keep(arranged.where(F.col("name") != "wanted")), self._keep(routes)
 
     def pack(self, rows: DataFrame, name: str, key: str = "id") -> DataFrame:
         """`rows` as the packed table `name`, each in the block of the node in `key`."""
-
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            while several := list(islice(batches, 32)):
-                table = pa.Table.from_batches(several).combine_chunks().sort_by("block")
-                runs = np.unique(table["block"].to_numpy(), return_index=True, return_counts=True)
-                table = table.drop_columns("block")
-                yield from _packed((to, name, 0, table.slice(at, n)) for to, at, n in zip(*runs)).to_batches()
-
-        return rows.withColumn("block", self._block_of(key)).mapInArrow(split, PACKED)
+        return pack(rows, name, block_of(key, self.count))
 
     def send(self, values: Callable[[Block], Columns], *tables: DataFrame) -> DataFrame:
         """The packed table `inbox`, which brings the `values` of all nodes to the blocks that they link to."""
@@ -107,7 +70,7 @@ class LinkBlocks:
         def address(routes: pa.Table, given: pa.Table) -> pa.Table:
             block = Block(routes, given)
             rows = pa.table(values(block))
-            return _packed((to, "inbox", block.number, rows.take(route["node"])) for to, route in block.parts("route"))
+            return packed_rows((to, "inbox", block.number, rows.take(route["node"])) for to, route in block.parts("route"))
 
         return self._routes.groupBy("block").cogroup(self._by_block(*tables)).applyInArrow(address, PACKED)
 
@@ -116,15 +79,12 @@ class LinkBlocks:
 
         def run(links: pa.Table, given: pa.Table) -> pa.Table:
             block = Block(links, given)
-            return _packed((block.number, name, 0, content) for name, content in step(block).items())
+            return packed_rows((block.number, name, 0, content) for name, content in step(block).items())
 
         return self._links.groupBy("block").cogroup(self._by_block(*tables)).applyInArrow(run, PACKED)
 
-    def _block_of(self, node: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(node).cast("bigint")), F.lit(self.count)).cast("int")
-
     def _by_block(self, *tables: DataFrame) -> GroupedData:
-        return union_all(tables).repartitionById(self.count, "block").groupBy("block")
+        return by_block(self.count, *tables)
 
     def _keep(self, packed: DataFrame) -> DataFrame:
         kept = packed.repartitionById(self.count, "block").sortWithinPartitions("block")
@@ -140,42 +100,6 @@ class LinkBlocks:
         self._routes.unpersist()
 
 
-def named(packed: DataFrame, *names: str) -> DataFrame:
-    """Only these of the packed tables."""
-    return packed.where(F.col("name").isin(*names))
-
-
-def figure(name: str) -> Column:
-    """Each block's figure of this name, to be aggregated over packed rows."""
-    return F.when(F.col("name") == name, F.col("figure"))
-
-
-def unpack(packed: DataFrame, name: str, schema: str) -> DataFrame:
-    """The rows of a packed table."""
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data in batch["data"]:
-                yield from pa.ipc.open_stream(data.as_buffer())
-
-    return named(packed, name).select("data").mapInArrow(unfold, schema)
-
-
-def _packed(entries: Iterable[tuple[int, str, int, pa.Table | Columns | float]]) -> pa.Table:
-    """Packed rows from (block, name, origin, content)."""
-    types = {"block": "int32", "name": "string", "origin": "int32", "data": "binary", "figure": "double"}
-    rows = []
-    for *address, content in entries:
-        if isinstance(content, float):
-            rows.append((*address, None, content))
-            continue
-        table, sink = pa.table(content), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(table)
-        rows.append((*address, sink.getvalue().to_pybytes(), None))
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
-
-
 def _arrange(packed: pa.Table) -> pa.Table:
     """Order a block's links by their `senders`, and tell the blocks of those which of their nodes are `wanted`."""
     block = Block(packed)
@@ -192,7 +116,7 @@ def _arrange(packed: pa.Table) -> pa.Table:
         homes, cuts = np.unique(origins[order[starts]], return_index=True)
         for home, ids in zip(homes, np.split(sources[starts], cuts[1:]), strict=True):
             wanted.append((home, "wanted", block.number, {"source": ids}))
-    return _packed([(block.number, name, 0, table) for name, table in kept.items()] + wanted)
+    return packed_rows([(block.number, name, 0, table) for name, table in kept.items()] + wanted)
 
 
 def _route(packed: pa.Table) -> pa.Table:
@@ -202,4 +126,4 @@ def _route(packed: pa.Table) -> pa.Table:
         (block.number, "route", to, {"node": pc.index_in(wanted["source"], pa.array(block.ids))})
         for to, wanted in block.parts("wanted")
     ]
-    return _packed([(block.number, "nodes", 0, block.table("nodes")), *routes])
+    return packed_rows([(block.number, "nodes", 0, block.table("nodes")), *routes])

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.draws import draw_fraction
-from kithlens.graph.blocks import Block, Columns, LinkBlocks, unpack
+from kithlens.graph.blocks import Block, LinkBlocks
 from kithlens.graph.components import name_groups
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
+from kithlens.operators.packed import Columns, unpack
 from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # The share of nodes that may move in one step. If all did, neighbours would keep swapping places.

@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlens.graph.blocks import Block, Columns, LinkBlocks, figure, named, unpack
+from kithlens.graph.blocks import Block, LinkBlocks
 from kithlens.graph.links import LinkIndex
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
+from kithlens.operators.packed import Columns, figure, named, unpack
 from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # After this many steps, the changes are folded into the histograms.

@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.graph.blocks import Block, Columns, LinkBlocks, figure, named, unpack
+from kithlens.graph.blocks import Block, LinkBlocks
 from kithlens.graph.network import visit_links
 from kithlens.operators.aggregates import sum_by
 from kithlens.operators.joins import union_all
+from kithlens.operators.packed import Columns, figure, named, unpack
 from kithlens.storage.scratch import ScratchParts, ScratchTable, materialize
 
 # How many earlier steps the next guess is blended from.

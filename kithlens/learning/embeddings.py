@@ -1,13 +1,16 @@
 """Short vectors that place friends close together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from operator import attrgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kithlens.functions.draws import draw_fraction
+from kithlens.functions.draws import draw_keys, fractions_of
+from kithlens.graph.circles import Part
 from kithlens.graph.network import FriendGraph
-from kithlens.storage.scratch import ScratchTable
 
 
 def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3, seed: int = 0) -> DataFrame:
@@ -17,22 +20,35 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3, seed:
     share one. Friends count less the more friends they have. The last axis is a constant before
     scaling: a celebrity, whose circle averages out to nothing, ends up on it, fairly close to everyone.
     """
-    axes = [f"axis_{i}" for i in range(dimensions - 1)]
-    means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
-    table = ScratchTable(graph.spark)
-    people = graph.degrees.selectExpr("id", "1 / sqrt(friends) AS weight")
-    vectors = people.withColumns({axis: draw_fraction(seed, axis, "id") - 0.5 for axis in axes})
-    with graph.link_index() as index:
-        for _ in range(steps):
-            own = _unit_length(vectors, axes)
-            of_friends = index.follow(own).selectExpr("target AS id", "weight", *axes, "null AS own_weight")
-            circles = of_friends.unionByName(own.withColumn("own_weight", F.col("weight")))
-            vectors = table.store(circles.groupBy("id").agg(F.max("own_weight").alias("weight"), *means))
-    axes.append("constant")
-    return _unit_length(vectors.withColumn("constant", F.lit(1.0)), axes).select("id", F.array(axes).alias("embedding"))
-
-
-def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-    scaled = [f"{axis} / length AS {axis}" for axis in axes]
-    return vectors.withColumn("length", length).selectExpr("id", "weight", *scaled)
+    axes, circles = draw_keys(graph.spark, seed, [f"axis_{i}" for i in range(dimensions - 1)]), graph.circles
+    sums, tables = partial(_first_sums, axes=axes), [circles.tables("members", "member_friends")]
+    for _ in range(steps - 1):
+        pooled = circles.pool(partial(_weighted_directions, sums=sums), 8 * len(axes), np.add, *tables)
+        sums, tables = attrgetter("pooled"), [pooled, circles.tables("member_friends")]
+
+    def embeddings(part: Part) -> dict:
+        if steps > 0:
+            means = sums(part) / np.bincount(part.owners, 1 / np.sqrt(part.member_friends))[:, None]
+        else:
+            means = np.column_stack([fractions_of(part.ids, axis) - 0.5 for axis in axes])
+        vectors = _unit_length(np.pad(means, ((0, 0), (0, 1)), constant_values=1))
+        offsets = pa.array(range(0, vectors.size + 1, dimensions), pa.int32())
+        return {"id": part.ids, "embedding": pa.ListArray.from_arrays(offsets, vectors.ravel())}
+
+    return circles.rows(embeddings, "id bigint, embedding array<double>", *tables)
+
+
+def _first_sums(part: Part, axes: Sequence[int]) -> np.ndarray:
+    """The weighted sum of each circle's random directions. They follow from the ids, so none has to be sent."""
+    members, at = np.unique(part.members, return_inverse=True)
+    lengths = np.sqrt(sum((fractions_of(members, axis) - 0.5) ** 2 for axis in axes))
+    owners, scale = part.owners, 1 / np.sqrt(part.member_friends) / lengths[at]
+    return np.column_stack([np.bincount(owners, (fractions_of(members, axis) - 0.5)[at] * scale) for axis in axes])
+
+
+def _weighted_directions(part: Part, sums: Callable[[Part], np.ndarray]) -> np.ndarray:
+    return _unit_length(sums(part)) / np.sqrt(part.friends)[:, None]
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with SQL or plain Python."""
 
 import random
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -147,3 +148,20 @@ def final_plan(rows: DataFrame) -> str:
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan()
     return (plan.finalPhysicalPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
+
+
+@contextmanager
+def shuffle_totals(spark: SparkSession):
+    """The `rows` and `bytes` that the jobs started in the block write to shuffles; filled in when it ends."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            totals.update(rows=figures.shuffleWriteRecords(), bytes=figures.shuffleWriteBytes())
