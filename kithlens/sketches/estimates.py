@@ -3,19 +3,23 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
+from kithlens.graph.circles import Part
 from kithlens.graph.network import FriendGraph
 from kithlens.model import DAY
 from kithlens.operators.aggregates import count_by
 from kithlens.operators.filters import without_nulls
-from kithlens.operators.joins import left_join_default, multi_left_join, union_all
+from kithlens.operators.joins import left_join_default, multi_left_join
 from kithlens.operators.ordering import top_k
 from kithlens.operators.spans import timed_visits
 from kithlens.plans.activity import visitor_nationalities
 from kithlens.plans.reports import friends_per_person, visits_per_page
+from kithlens.sketches.slots import as_sketches, fill_slots
 from kithlens.sources.tables import save_table
 from kithlens.storage.scratch import materialize
 
@@ -25,6 +29,9 @@ VISITOR_BITS = 13
 AUDIENCE_BITS = 15
 REACH_BITS = 10
 
+# Among few people, two in one slot are a large error, so those who fill at most this many slots are counted exactly.
+EXACT_REACH_SLOTS = 96
+
 # The lengths in days of the periods that reach is reported for.
 REACH_SPANS = (1, 7, 30, 90)
 
@@ -135,16 +142,43 @@ def approx_audience_overlap(access_log: DataFrame, k: int = 10) -> DataFrame:
 def approx_hop_reach(graph: FriendGraph) -> DataFrame:
     """Each person's exact friend count, and estimates of the people within two and three steps.
 
-    A sketch of everyone within n + 1 steps is the union of the friends' sketches for n steps, so a
-    step costs at most 1 KB per link, however many people it reaches.
+    A HyperLogLog sketch of everyone within n + 1 steps is the union of the friends' sketches for n steps,
+    which is their maximum slot by slot. It takes 1 KB, however many people it reaches.
     """
-    circles = union_all([graph.links, graph.degrees.select("id", F.col("id").alias("friend"))])
-    reached = circles.groupBy("id").agg(F.hll_sketch_agg("friend", REACH_BITS).alias("reached"))
-    people, floor = graph.degrees, "friends"
-    with graph.link_index() as index:
-        for name in ("approx_within_2", "approx_within_3"):
-            arriving = index.follow(reached).groupBy(F.col("target").alias("id"))
-            reached = materialize(arriving.agg(F.hll_union_agg("reached").alias("reached")))
-            estimates = reached.select("id", (F.hll_sketch_estimate("reached") - 1).alias(name))
-            people, floor = people.join(estimates, "id").withColumn(name, F.greatest(name, floor)), name
-    return people
+    circles, names, members = graph.circles, ["approx_within_2", "approx_within_3"], graph.circles.tables("members")
+    within_2 = materialize(circles.pool(_circle_sketches, 2**REACH_BITS, np.maximum, members))
+    within_3 = circles.pool(lambda part: part.pooled, 2**REACH_BITS, np.maximum, within_2)
+    near = materialize(circles.rows(_small_circles, "id bigint, friends bigint, circle array<bigint>", members))
+    people, listed, floor = near, near.selectExpr("id", "circle AS reached").dropna(), "friends"
+    for name, sketches in zip(names, (within_2, within_3), strict=True):
+        estimate = F.when(~F.col("few"), F.hll_sketch_estimate("reached") - 1).alias(name)
+        reached = circles.rows(_pooled_sketches, "id bigint, few boolean, reached binary", sketches)
+        people = people.join(reached.select("id", estimate), "id")
+    people = materialize(people.withColumn("circle", F.when(F.isnull(names[0]), F.col("circle"))))
+    result = people.drop("circle")
+    for name in names:
+        # A union fills every slot that its parts fill, so all members of these circles are `listed`.
+        few = people.where(F.isnull(name)).select("id", F.explode("circle").alias("member"))
+        lists = few.join(listed.toDF("member", "reached"), "member").groupBy("id")
+        listed = materialize(lists.agg(F.array_distinct(F.flatten(F.collect_list("reached"))).alias("reached")))
+        count = F.greatest(F.coalesce(name, F.array_size("reached") - 1), floor)
+        result, floor = result.join(listed, "id", "left").withColumn(name, count).drop("reached"), name
+    return result
+
+
+def _circle_sketches(part: Part) -> np.ndarray:
+    return fill_slots(part.owners, part.members, len(part.ids), REACH_BITS)
+
+
+def _small_circles(part: Part) -> dict:
+    """Everyone's friend count, and their `circle` if it is small enough to be part of an exact count."""
+    large = np.count_nonzero(_circle_sketches(part), axis=1) > EXACT_REACH_SLOTS
+    offsets = pa.array(np.append(0, np.where(large, 0, part.friends + 1).cumsum()), pa.int32())
+    circles = pa.ListArray.from_arrays(offsets, part.members[~large[part.owners]], mask=pa.array(large))
+    return {"id": part.ids, "friends": part.friends, "circle": circles}
+
+
+def _pooled_sketches(part: Part) -> dict:
+    """Everyone's sketch, and whether it holds so `few` people that they are counted exactly."""
+    slots = part.pooled
+    return {"id": part.ids, "few": np.count_nonzero(slots, axis=1) <= EXACT_REACH_SLOTS, "reached": as_sketches(slots)}

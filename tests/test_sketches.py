@@ -4,11 +4,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kithlens.graph import circles
 from kithlens.model import BASE_TABLES
-from kithlens.sketches import estimates, queries
-from tests.support import friend_sets, graph_of, log_of, random_pairs, read_rows, write_rows
+from kithlens.sketches import estimates, queries, slots
+from kithlens.sources.tables import small_table
+from tests.support import friend_sets, graph_of, log_of, random_pairs, read_rows, shuffle_totals, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +124,32 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
     for table_name in BASE_TABLES:
         write_rows(tmp_path / f"{table_name}.parquet", table_name, [])
     assert getattr(queries, name)(spark, str(tmp_path)).collect() == []
+
+
+def test_hop_reach_is_exact_for_few_people_and_shuffles_no_sketch_per_link(spark, monkeypatch):
+    monkeypatch.setattr(circles, "PART_LINKS", 2000)
+    monkeypatch.setattr(circles, "MAX_TILE_BYTES", 200_000)
+    chain = [(-link << 40, -(link + 1) << 40) for link in range(1, 200)]
+    pairs = random_pairs(2, 1500, 15_000) + chain
+    graph, friends = graph_of(spark, pairs), friend_sets(pairs)
+    assert graph.degrees.count() == len(friends)
+    with shuffle_totals(spark) as shuffled:
+        rows = estimates.approx_hop_reach(graph).collect()
+    assert sorted(row.id for row in rows) == sorted(friends)
+    for person, count, *found in rows:
+        reached = friends[person]
+        assert count == len(reached)
+        for estimate in found:
+            reached = reached.union(*[friends[other] for other in reached])
+            assert estimate == pytest.approx(len(reached - {person}), rel=0 if person < 0 else 0.15)
+    assert shuffled["rows"] < 3 * len(friends)
+
+
+def test_rows_of_slots_give_the_estimates_of_merged_spark_sketches(spark):
+    ids = spark.range(-3000, 3000).selectExpr("id * 987654321987 AS id", "int(id > 2000) AS row", "id % 2 AS half")
+    halves = ids.groupBy("row", "half").agg(F.hll_sketch_agg("id", 10).alias("sketch"))
+    merged = halves.groupBy("row").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    values, rows, _ = np.array(ids.collect()).T
+    sketches = slots.as_sketches(slots.fill_slots(rows, values, 2, 10)).to_pylist()
+    found = small_table(spark, list(enumerate(sketches)), "row int, sketch binary")
+    assert dict(found.select("row", F.hll_sketch_estimate("sketch")).collect()) == dict(merged.collect())
