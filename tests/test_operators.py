@@ -14,7 +14,8 @@ from kithlens.operators.edges import except_pairs
 from kithlens.operators.joins import anti_join
 from kithlens.operators.ordering import number_rows, running_totals, slice_in_order
 from kithlens.sources.tables import small_table
-from tests.support import bag, configured, many_partitions
+from kithlens.storage.scratch import materialize
+from tests.support import bag, configured, friend_sets, many_partitions, random_pairs, shuffle_totals
 
 
 def test_floor_division_is_exact_at_the_extremes(spark):
@@ -74,3 +75,16 @@ def test_top_overlaps_are_exact_however_many_hubs_there_are(spark, monkeypatch,
     banned = small_table(spark, list(excluded), "item bigint, other bigint")
     assert bag(overlap.top_overlaps(tagged, k, min_shared, banned, hub_size=10)) == bag(expected)
     assert {row.tag for row in paired[0].collect()} == set(range(6, 36))
+
+
+def test_overlaps_shuffle_no_row_per_list_or_exclusion(spark):
+    friends = friend_sets(random_pairs(0, 200, 8000))
+    links = [(person, friend) for person in friends for friend in friends[person]]
+    tagged = materialize(small_table(spark, links, "item bigint, tag bigint").coalesce(1))
+    expected = []
+    for person, own in friends.items():
+        ranked = sorted((-len(own & friends[other]), other) for other in friends.keys() - own - {person})[:3]
+        expected += [(person, place, other, -n) for place, (n, other) in enumerate(ranked, 1) if -n >= 2]
+    with shuffle_totals(spark) as shuffled:
+        assert bag(overlap.top_overlaps(tagged, 3, 2, tagged)) == bag(expected)
+    assert shuffled["rows"] < len(links) / 4
