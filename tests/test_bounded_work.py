@@ -15,7 +15,7 @@ from kithlens.model import LIKED
 from kithlens.operators import overlap
 from kithlens.plans import activity, pages, privacy, quality, report_jobs
 from kithlens.storage import scratch
-from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, table
+from tests.support import bag, configured, final_plan, friend_sets, graph_of, log_of, random_pairs, shuffle_totals, table
 
 
 def test_only_the_head_of_the_ranking_is_broadcast(spark, monkeypatch):
@@ -205,3 +205,23 @@ def test_similar_users_take_more_tasks_for_more_friendships(spark, in_small_task
     graph = graph_of(spark, [])
     graph.pairs = spark.range(1, 6).selectExpr("0L AS low_id", "id AS high_id")
     in_small_tasks(lambda: neighbours.similar_users(graph), rows=10)
+
+
+@pytest.mark.parametrize("job", ["pages", "people"])
+def test_crowded_items_are_ranked_in_slices_without_a_row_per_pair(spark, monkeypatch, job):
+    monkeypatch.setattr(overlap, "BATCHES_PER_TASK", 2)
+    monkeypatch.setattr(overlap, "MEETINGS_PER_TASK", 6000)
+    friends = friend_sets(random_pairs(0, 300, 3000))
+    links = [(person, friend) for person in friends for friend in friends[person]]
+    expected = []
+    for item, own in friends.items():
+        others = friends.keys() - {item} - (own if job == "people" else set())
+        ranked = sorted((-len(own & friends[other]), other) for other in others)[:10]
+        expected += [(item, place, other, -n) for place, (n, other) in enumerate(ranked, 1) if -n >= 3]
+    if job == "pages":
+        found = pages.co_visited_pages(log_of(spark, links))
+    else:
+        found = neighbours.friend_suggestions(graph_of(spark, links), min_mutual=3)
+    with shuffle_totals(spark) as shuffled:
+        assert bag(found) == bag(expected)
+    assert shuffled["rows"] < len(links) / 4
