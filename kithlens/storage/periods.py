@@ -62,6 +62,11 @@ class PeriodTable:
             rows = latest_per_key(rows, self.keys)
         return rows.where(~F.col("removed")).drop("removed", "version")
 
+    def written(self, before: int, periods: Collection[int]) -> DataFrame:
+        """For a table whose rows are only ever added: the rows of `read`, some more than once, without a shuffle."""
+        chains = self._chains(before)
+        return self._scan([folder for period in periods for folder in chains[period]]).drop("removed", "version")
+
     def merge(self, changes: DataFrame, number: int, periods: Collection[int]) -> None:
         """Apply one row per changed key, all within `periods`, as version `number`. A true `removed` deletes a key."""
         if number in self.versions.committed():

@@ -5,12 +5,12 @@ only the periods near its own visits. Choose the period so that one holds few ba
 for the life of the job's folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.functions.calendar import floor_div
 from kithlens.model import ACCESS_LOG, DAY, MONTH, REPORTED, SESSION_GAP
-from kithlens.operators.aggregates import count_by, min_per_key, sum_by
+from kithlens.operators.aggregates import count_by, sum_by
 from kithlens.operators.filters import without_nulls
 from kithlens.operators.joins import union_all
 from kithlens.operators.spans import activity_spans, number_sessions, timed_visits
@@ -146,6 +146,11 @@ class ReturnVisits(LiveTable):
     SEEN = "access_id bigint, by_who bigint, what_page bigint, access_time bigint"
     RESULT = f"{SEEN}, reply_id bigint, delay bigint"
 
+    # Two people's visits are matched within stretches of this many limits; those in the last one count in the next too.
+    LIMITS_PER_STRETCH = 8
+    # The most 64-bit words of the bitmap by which a batch picks earlier visits. This bounds its broadcast.
+    BITMAP_WORDS = 2**18
+
     def __init__(self, access_log: DataFrame, folder: str, limit: int = 60, period: int = MONTH):
         between_two = timed_visits(access_log).where(F.col("by_who") != F.col("what_page"))
         super().__init__(between_two.drop("access_type"), folder)
@@ -159,33 +164,50 @@ class ReturnVisits(LiveTable):
     def apply(self, batch: DataFrame, number: int) -> None:
         periods = self.seen.periods_near(batch, "access_time", self.limit)
         self.seen.merge(batch, number, periods)
-        # Only rows that have a counterpart in the other direction take part; the rest is just scanned.
-        earlier = self._with_counterpart(self.seen.read(number, periods), batch)
-        nearby = self.workspace.store(earlier).unionByName(batch)
+        nearby = self._may_have_counterpart(self.seen.written(number, periods), batch).unionByName(batch)
         found = self.workspace.store(self._answered(nearby))
         stored = self.result.read(number, periods, found.select("access_id").distinct())
         best = found.unionByName(stored).groupBy(batch.columns).agg(F.min(F.struct("delay", "reply_id")).alias("reply"))
         self.result.merge(best.select(*batch.columns, "reply.*"), number, periods)
 
-    def _with_counterpart(self, visits: DataFrame, others: DataFrame) -> DataFrame:
-        """The `visits` whose page's owner visits back in `others`, within `limit` of the span of those visits."""
-        spans = others.groupBy(F.col("what_page").alias("visitor"), F.col("by_who").alias("owner")).agg(
-            (F.min("access_time") - self.limit).alias("latest"), (F.max("access_time") + self.limit).alias("earliest")
-        )
-        same_people = (F.col("by_who") == F.col("visitor")) & (F.col("what_page") == F.col("owner"))
-        in_span = F.col("access_time").between(F.col("latest"), F.col("earliest"))
-        return visits.join(self.workspace.store(spans), same_people & in_span, "left_semi")
+    def _may_have_counterpart(self, visits: DataFrame, others: DataFrame) -> DataFrame:
+        """The `visits` whose page's owner visits back in `others` within `limit`, and some that only hash like those.
+
+        The rest is just scanned.
+        """
+        latest, earliest = visits.agg(F.min("access_time"), F.max("access_time")).first()
+        if latest is None:
+            return visits
+        time = F.col("access_time")
+        close = others.where(time.between(latest - self.limit, earliest + self.limit))
+        stretches = F.explode(F.sequence(self._stretch(time - self.limit), self._stretch(time + self.limit)))
+        word, bit = self._bit_for(F.xxhash64("what_page", "by_who", "stretch"))
+        bitmap = close.withColumn("stretch", stretches).groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        word, bit = self._bit_for(F.xxhash64("by_who", "what_page", self._stretch(time)))
+        is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+        return visits.join(F.broadcast(bitmap), is_set, "left_semi")
 
     def _answered(self, visits: DataFrame) -> DataFrame:
-        """Match on the two people and on a stretch of `limit` minutes, with one reply per minute at most."""
-        pair = ["by_who", "what_page"]
-        first = min_per_key(visits, ["what_page", "by_who", "access_time"], "access_id")
-        stretch = floor_div("reply_time", self.limit)
-        replies = first.toDF(*pair, "reply_time", "reply_id")
+        """Each visit with its soonest reply, from one pass over the two people's visits of a stretch in time order."""
+        time, upward = F.col("access_time"), F.col("by_who") < F.col("what_page")
+        stretches = F.explode(F.sequence(self._stretch(time), self._stretch(time + self.limit)))
+        pair = Window.partitionBy(F.least("by_who", "what_page"), F.greatest("by_who", "what_page"), "stretch")
+        later = pair.orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+        # Inverting the id makes the smallest one win among the replies of a minute.
+        offer = F.struct(time, F.bitwise_not("access_id").alias("inverted_id"))
+        downward_reply, upward_reply = (F.max(F.when(way, offer)).over(later) for way in (~upward, upward))
         return (
-            visits.withColumn("stretch", floor_div("access_time", self.limit))
-            .join(replies.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))), [*pair, "stretch"])
-            .withColumn("delay", F.col("access_time") - F.col("reply_time"))
-            .where(F.col("delay").between(1, self.limit))
+            visits.withColumn("stretch", stretches)
+            .withColumn("reply", F.when(upward, downward_reply).otherwise(upward_reply))
+            .withColumns({"reply_id": F.bitwise_not("reply.inverted_id"), "delay": time - F.col("reply.access_time")})
+            .where((F.col("stretch") == self._stretch(time)) & (F.col("delay") <= self.limit))
             .select(*visits.columns, "reply_id", "delay")
         )
+
+    def _stretch(self, time: Column) -> Column:
+        return floor_div(time, self.LIMITS_PER_STRETCH * self.limit)
+
+    def _bit_for(self, hashed: Column) -> tuple[Column, Column]:
+        """A word of the bitmap, and a bit in it."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(hashed, 58).cast("int"))
+        return F.pmod(hashed, F.lit(self.BITMAP_WORDS)), bit

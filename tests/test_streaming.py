@@ -12,7 +12,17 @@ from kithlens.sources.tables import load_table
 from kithlens.storage.periods import PeriodTable
 from kithlens.streaming import reports, visits
 from kithlens.streaming.live import replay_table
-from tests.support import Feed, assert_matches_sql, bag, read_rows, selected_cases, side_by_side, stated_sql
+from tests.support import (
+    Feed,
+    assert_matches_sql,
+    bag,
+    read_rows,
+    selected_cases,
+    shuffle_totals,
+    side_by_side,
+    stated_sql,
+    table,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 DELIVERIES = 3
@@ -129,3 +139,20 @@ def test_a_session_may_run_through_many_periods(spark, tmp_path):
     for times, expected in [(range(-90, 211, 30), (210, -90, 11)), ([55], (210, -90, 12)), ([240], (240, -90, 13))]:
         feed.deliver([(time, 7, 1, None, time) for time in times])
         assert bag(job.catch_up()) == bag([(7, *expected)])
+
+
+def test_return_visits_are_exact_and_leave_unrelated_history_unshuffled(spark, tmp_path):
+    rng, feed = random.Random(0), Feed(spark, tmp_path, "access_log")
+    job = visits.ReturnVisits(feed.stream, str(tmp_path / "job"), limit=5)
+    talk = [(number, *rng.sample(range(3), 2), None, rng.randrange(-90, 90)) for number in range(-150, 150)]
+    history = [(number, number, -number, None, number % 90) for number in range(1000, 11_000)]
+    job.apply(table(spark, "access_log", history + talk[:100]).drop("access_type"), 0)
+    job.apply(table(spark, "access_log", talk[80:200]).drop("access_type"), 1)
+    with shuffle_totals(spark) as shuffled:
+        job.apply(table(spark, "access_log", talk[180:]).drop("access_type"), 2)
+    expected = []
+    for number, who, page, _, time in talk:
+        replies = [(time - row[4], row[0]) for row in talk if row[1:3] == (page, who) and 1 <= time - row[4] <= 5]
+        expected += [(number, who, page, reply, delay) for delay, reply in sorted(replies)[:1]]
+    assert bag(job.read()) == bag(expected)
+    assert shuffled["rows"] < len(history) / 4
