@@ -1,16 +1,25 @@
 """People compared with their friends and with the friends of their friends."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.functions.draws import draw_bits
+from kithlens.functions.draws import draw_bits, draw_keys, hash_ids
+from kithlens.graph.circles import Part
 from kithlens.graph.network import FriendGraph
 from kithlens.graph.triangles import with_mutual_count
 from kithlens.operators.aggregates import count_by, min_per_key
 from kithlens.operators.overlap import HUB_SIZE, top_overlaps
-from kithlens.session import small_tasks
+from kithlens.operators.packed import Share, block_of, by_block, pack
+from kithlens.session import small_tasks, tasks_for
 from kithlens.storage.scratch import materialize
 
+# The matches of prefixes that one task counts.
+MATCHES_PER_TASK = 3_000_000
+
 
 def popular_among_friends(graph: FriendGraph) -> DataFrame:
     """Each person's friend count beside the mean among their own friends, and how many of those have more."""
@@ -47,8 +56,19 @@ def similar_users(
 
 def same_friends(graph: FriendGraph, min_friends: int) -> DataFrame:
     """(id, first) for everyone with `min_friends`: the smallest id with exactly their friends, by a 128-bit hash."""
-    halves = [F.bit_xor(draw_bits(half, "friend set", "friend")).alias(f"half_{half}") for half in range(2)]
-    people = graph.links.groupBy("id").agg(F.count("*").alias("friends"), *halves)
+    keys = [key for half in range(2) for key in draw_keys(graph.spark, half, ["friend set"])]
+
+    def hashed(part: Part) -> dict:
+        starts = np.cumsum(part.friends + 1) - part.friends - 1
+        # A circle includes its person, whose bits cancel when they are added again.
+        low, high = (
+            (np.bitwise_xor.reduceat(hash_ids(part.members, key), starts) ^ hash_ids(part.ids, key)).view(np.int64)
+            for key in keys
+        )
+        return {"id": part.ids, "friends": part.friends, "low": low, "high": high}
+
+    schema = "id bigint, friends bigint, low bigint, high bigint"
+    people = graph.circles.rows(hashed, schema, graph.circles.tables("members"))
     people = materialize(people.where(F.col("friends") >= min_friends))
     key = people.columns[1:]
     return people.join(materialize(min_per_key(people, key, "id", "first")), key).select("id", "first")
@@ -68,10 +88,10 @@ class SimilarPeople:
         if not 0 < min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1")
         self._graph, self._min_similarity, self._hub_size = graph, min_similarity, hub_size
-        links = _sized_links(graph).where(F.col("friends") >= min_friends)
-        links = materialize(links if people is None else links.join(people, "id", "left_semi"))
-        cuts = materialize(_prefix_cuts(links, min_similarity, hub_size))
-        self._prefixes = materialize(links.join(cuts, "id").where(F.col("friend_size") <= F.col("as_larger.cut")))
+        prefixes = _prefixes(graph, min_similarity, hub_size).where(F.col("friends") >= min_friends)
+        prefixes = prefixes if people is None else prefixes.join(people, "id", "left_semi")
+        friends = F.inline(F.arrays_zip("friend", "friend_size"))
+        self._prefixes = materialize(prefixes.select("id", "friends", friends, "as_larger", "as_smaller"))
 
     def pairs(self, labels: DataFrame | None = None) -> DataFrame:
         """(low_id, high_id, similarity): all similar pairs, except those with the same label in `labels` (id, label).
@@ -122,9 +142,10 @@ def _pair_of(a: Column, b: Column) -> list[Column]:
 def _prefix_matches(prefixes: DataFrame, min_similarity: float, hub_size: int) -> DataFrame:
     """(low_id, high_id, both): the pairs with different labels that may be similar by their prefixes."""
     # A friend's matches grow with the square of their size, so those of a hub are cut into slices.
-    slices = F.ceil(F.col("friend_size") / hub_size)
+    slices, at_hub = F.ceil(F.col("friend_size") / hub_size), (F.col("friend_size") > hub_size).alias("at_hub")
     larger = prefixes.select(
         "friend",
+        at_hub,
         "settled",
         F.pmod(F.xxhash64("id"), slices).alias("slice"),
         F.struct("friends", "id", "label", "as_larger.*").alias("b"),
@@ -132,20 +153,43 @@ def _prefix_matches(prefixes: DataFrame, min_similarity: float, hub_size: int) -
     # Settled people meet only the unsettled.
     partners = F.when(F.col("settled"), F.lit([False])).otherwise(F.lit([False, True]))
     smaller = prefixes.where(F.col("friend_size") <= F.col("as_smaller.cut")).select(
-        "friend", F.explode(partners).alias("settled"), F.struct("friends", "id", "label", "as_smaller.*").alias("a")
+        "friend",
+        at_hub,
+        F.explode(partners).alias("settled"),
+        F.struct("friends", "id", "label", "as_smaller.*").alias("a"),
     )
     key = ["friend", "settled", "slice"]
-    smaller = smaller.join(larger.select(key).distinct(), ["friend", "settled"])
+    sliced = smaller.where("at_hub").join(larger.where("at_hub").select(key).distinct(), ["friend", "settled"])
+    smaller = smaller.where("NOT at_hub").withColumn("slice", F.lit(0)).unionByName(sliced)
     a, b = F.col("a"), F.col("b")
     # Common friends up to the lower cut are all matched; any others are in that person's rest.
     unmatched = F.when(a["cut"] <= b["cut"], a["rest"]).otherwise(b["rest"])
     matches = (
         larger.join(smaller, key)
         .where((a["label"] != b["label"]) & (a < b) & (a["friends"] / b["friends"] >= min_similarity))
-        .select(*_pair_of(a, b), unmatched.alias("unmatched"))
+        .select(a["id"], b["id"], (a["friends"] + b["friends"]).cast("int"), unmatched.cast("int"))
+        .toDF("smaller", "larger", "both", "unmatched")
     )
-    could_qualify = 2 * (F.col("n") + F.col("unmatched")) / F.col("both") >= _least_share(min_similarity)
-    return count_by(matches, matches.columns).where(could_qualify).drop("n", "unmatched")
+
+    def could_qualify(packed: pa.Table) -> pa.Table:
+        rows = Share(packed).table("matches")
+        pairs = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+        *ends, both, rest, n = (pairs[name].to_numpy().astype(np.int64) for name in (*rows.column_names, "count_all"))
+        found = pa.table({"low_id": np.minimum(*ends), "high_id": np.maximum(*ends), "both": both})
+        return found.filter(2 * (n + rest) / both >= _least_share(min_similarity))
+
+    tasks = tasks_for(prefixes.sparkSession, _most_matches(prefixes, hub_size), MATCHES_PER_TASK)
+    by_larger = by_block(tasks, pack(matches, "matches", block_of("larger", tasks)))
+    return by_larger.applyInArrow(could_qualify, "low_id bigint, high_id bigint, both bigint")
+
+
+def _most_matches(prefixes: DataFrame, hub_size: int) -> int:
+    """An upper bound on the matches. A hub is in the prefixes of only some of its friends, so those are counted."""
+    size, open_rows = F.col("friend_size"), F.count_if(~F.col("settled"))
+    of_ordinary = prefixes.where(size <= hub_size).agg(F.sum(size / 2)).first()[0] or 0
+    seekers = F.least(open_rows, F.count_if(size <= F.col("as_smaller.cut")))
+    hubs = prefixes.where(size > hub_size).groupBy("friend").agg((seekers * F.count("*")).alias("matches"))
+    return int(of_ordinary + (hubs.agg(F.sum("matches")).first()[0] or 0))
 
 
 def _least_share(min_similarity: float) -> float:
@@ -153,20 +197,46 @@ def _least_share(min_similarity: float) -> float:
     return 2 * min_similarity / (1 + min_similarity) * (1 - 1e-12)
 
 
-def _prefix_cuts(links: DataFrame, min_similarity: float, hub_size: int) -> DataFrame:
-    """(id, as_larger, as_smaller): where a person's prefix ends when they are the larger or smaller of a pair.
+def _prefixes(graph: FriendGraph, min_similarity: float, hub_size: int) -> DataFrame:
+    """Everyone's prefix in lists `friend` and `friend_size`, and where it ends `as_larger` and `as_smaller` of a pair.
 
     A prefix holds the friends with at most `cut` friends, and leaves out a `rest` too small for a
     match. The smaller person can do with a shorter one, which is used where it keeps a hub out.
-    The window runs over a histogram of friend counts, which has at most 2 sqrt(M) rows for M pairs.
+    A prefix of more than `HUB_SIZE` friends takes several rows.
     """
-    so_far = F.sum("n").over(Window.partitionBy("id").orderBy("friend_size"))
-    histogram = count_by(links, ["id", "friends", "friend_size"]).withColumn("rest", F.col("friends") - so_far)
-    prefix, left_out = F.struct(F.col("friend_size").alias("cut"), "rest"), F.col("rest") / F.col("friends")
-    long, short = (F.min(F.when(left_out < share, prefix)) for share in (min_similarity, _least_share(min_similarity)))
-    return histogram.groupBy("id").agg(
-        long.alias("as_larger"), F.when(long["cut"] <= hub_size, long).otherwise(short).alias("as_smaller")
+    lists, end = "friend array<bigint>, friend_size array<int>", "struct<cut: bigint, rest: bigint>"
+    schema = f"id bigint, friends bigint, {lists}, as_larger {end}, as_smaller {end}"
+    cut = partial(_cut_prefixes, min_similarity=min_similarity, hub_size=hub_size)
+    return graph.circles.rows(cut, schema, graph.circles.tables("members", "member_friends"))
+
+
+def _cut_prefixes(part: Part, min_similarity: float, hub_size: int) -> dict:
+    owners, sizes = part.owners, part.member_friends
+    order = np.argsort(owners * (sizes.max() + 1) + sizes)
+    order = order[(part.members != part.ids[owners])[order]]
+    owners, sizes, friends = owners[order], sizes[order], part.members[order]
+    # A prefix can end only after all friends of one size.
+    ends = np.flatnonzero(np.append((owners[1:] != owners[:-1]) | (sizes[1:] != sizes[:-1]), True))
+    last = part.friends.cumsum() - 1
+    left_out = (last[owners[ends]] - ends) / part.friends[owners[ends]]
+    enough = [ends[left_out < share] for share in (min_similarity, _least_share(min_similarity))]
+    long, short = (at[np.diff(owners[at], prepend=-1) > 0] for at in enough)
+
+    kept = np.flatnonzero(np.arange(len(owners)) <= long[owners])
+    starts = np.flatnonzero((kept - (last + 1 - part.friends)[owners[kept]]) % HUB_SIZE == 0)
+    people, offsets = owners[kept[starts]], pa.array(np.append(starts, len(kept)), pa.int32())
+    as_larger, as_smaller = (
+        pa.StructArray.from_arrays([sizes[at][people], (last - at)[people]], ["cut", "rest"])
+        for at in (long, np.where(sizes[long] <= hub_size, long, short))
     )
+    return {
+        "id": part.ids[people],
+        "friends": part.friends[people],
+        "friend": pa.ListArray.from_arrays(offsets, friends[kept]),
+        "friend_size": pa.ListArray.from_arrays(offsets, sizes[kept].astype(np.int32)),
+        "as_larger": as_larger,
+        "as_smaller": as_smaller,
+    }
 
 
 def _sized_links(graph: FriendGraph) -> DataFrame:

@@ -73,9 +73,9 @@ def _compare_friends(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_s
             (F.greatest("friends_a", "friends_b") > hub_size).alias("with_hub"),
         )
     )
-    hubs = graph.degrees.where(F.col("friends") > hub_size).select("id")
+    hubs = materialize(graph.degrees.where(F.col("friends") > hub_size).select("id"))
     ordinary = graph.links.join(hubs, "id", "left_anti")
-    lists = materialize(ordinary.groupBy("id").agg(F.collect_list("friend").alias("list")))
+    lists = materialize(ordinary.repartition("id").groupBy("id").agg(F.collect_list("friend").alias("list")))
     listed = oriented.where(~F.col("with_hub"))
     for end, name in (("lesser", "shorter"), ("greater", "longer")):
         listed = hot.join(listed, lists.toDF(end, name), end, "left")
@@ -83,8 +83,11 @@ def _compare_friends(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_s
     if hubs.isEmpty():
         return intersected
 
-    hub_links = graph.links.join(hubs, "id", "left_semi").toDF("greater", "third").withColumn("found", F.lit(True))
-    thirds = hot.join(oriented.where("with_hub"), graph.links.toDF("lesser", "third"), "lesser", "left")
+    with_hub, of_hubs = oriented.where("with_hub"), graph.links.join(hubs, "id", "left_semi")
+    wanted = lists.join(materialize(with_hub.select(F.col("lesser").alias("id")).distinct()), "id", "left_semi")
+    links = wanted.select("id", F.explode("list")).union(of_hubs)
+    thirds = hot.join(with_hub, links.toDF("lesser", "third"), "lesser", "left")
+    hub_links = of_hubs.toDF("greater", "third").withColumn("found", F.lit(True))
     looked_up = thirds.join(hub_links, ["greater", "third"], "left").groupBy(*pairs.columns).agg(F.count("found"))
     return intersected.union(looked_up)
 

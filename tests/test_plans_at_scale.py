@@ -10,7 +10,7 @@ from kithlens.operators.joins import broadcast_lookup
 from kithlens.operators.skew import HotKeys
 from kithlens.plans import activity, extracts, friendships, pages, queries
 from kithlens.storage.scratch import materialize
-from tests.support import bag, configured, final_plan
+from tests.support import bag, configured, final_plan, friend_sets, graph_of, random_pairs, shuffle_totals
 
 # Sizes at which a few thousand rows behave as a large table does: no broadcasts, and hot keys get split.
 AS_IF_LARGE = {
@@ -141,3 +141,13 @@ def test_a_salted_join_spreads_a_hot_page_and_loses_nothing(spark, hot_log):
         joined = HotKeys(hot_log.select("what_page"), 100).join(hot_log, lookup, "what_page", "left")
         assert bag(joined) == bag(hot_log.join(lookup, "what_page", "left"))
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000
+
+
+def test_duplicate_accounts_shuffle_no_row_per_match(spark, village):
+    pairs = random_pairs(0, 600, 18_000)
+    pairs += [(-1, friend) for friend in sorted(friend_sets(pairs)[7])[5:]]
+    graph = graph_of(spark, pairs)
+    with shuffle_totals(spark) as shuffled:
+        found = components.duplicate_accounts(graph, village.profiles)
+        assert bag(found.select("id", "main_account", "accounts")) == bag([(-1, -1, 2), (7, -1, 2)])
+    assert shuffled["rows"] < 6 * len(pairs)
