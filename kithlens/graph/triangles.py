@@ -1,33 +1,36 @@
 """Common friends, counted exactly and without listing the pairs among anyone's friends."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithlens.graph.circles import Part
 from kithlens.graph.network import FriendGraph
 from kithlens.operators.aggregates import sum_by
 from kithlens.operators.edges import edge_ends
-from kithlens.operators.joins import left_join_default, union_all
+from kithlens.operators.joins import left_join_default
 from kithlens.operators.overlap import HUB_SIZE
+from kithlens.operators.packed import Columns, as_gaps, bundle, deal, from_gaps, narrowed, unbundle
 from kithlens.operators.skew import HotKeys
 from kithlens.storage.scratch import materialize
 
+# A task looks up about this many friends of friends at a time.
+LOOKUPS_AT_ONCE = 1_000_000
 
-def mutual_friends(graph: FriendGraph) -> DataFrame:
-    """For every pair of friends, their common friends and the share these make of all their other friends."""
-    edges = _point_upward(graph)
-    closed = _close_triangles(edges)
-    sides = closed.select("tail", "head", F.explode("thirds").alias("third"))
-    credits = union_all(
-        [
-            edges.select("tail", "head", "other_links"),
-            closed.select("tail", "head", F.size("thirds").alias("mutual_count")),
-            sides.select(F.explode(F.array("tail", "head")), "third", F.lit(1)).toDF("tail", "head", "mutual_count"),
-        ]
-    )
-    ordered = credits.withColumns({"low_id": F.least("tail", "head"), "high_id": F.greatest("tail", "head")})
-    pairs = sum_by(ordered.drop("tail", "head"), ["low_id", "high_id"])
-    overlap = F.try_divide("mutual_count", F.col("other_links") - F.col("mutual_count"))
-    return pairs.select("low_id", "high_id", "mutual_count", overlap.alias("overlap"))
+
+def mutual_friends(graph: FriendGraph, with_degrees: bool = False) -> DataFrame:
+    """For every pair of friends, their common friends and the share these make of all their other friends.
+
+    `with_degrees` adds `friends_a` and `friends_b`, the friend counts of `low_id` and `high_id`.
+    """
+    schema = "low_id bigint, high_id bigint, mutual_count bigint, friends_a bigint, friends_b bigint"
+    pairs = graph.circles.exchange(_circles_upward, _count_common, schema, graph.circles.tables("member_friends"))
+    overlap = F.try_divide("mutual_count", F.col("friends_a") + F.col("friends_b") - 2 - F.col("mutual_count"))
+    degrees = ["friends_a", "friends_b"] if with_degrees else []
+    return pairs.select("low_id", "high_id", "mutual_count", overlap.alias("overlap"), *degrees)
 
 
 def clustering_coefficients(graph: FriendGraph) -> DataFrame:
@@ -92,6 +95,48 @@ def _compare_friends(pairs: DataFrame, graph: FriendGraph, a: str, b: str, hub_s
     return intersected.union(looked_up)
 
 
+def _circles_upward(part: Part, parts: int) -> Iterator[tuple[int, Columns]]:
+    """Send each circle once to every part with a better connected friend in it. A celebrity's thus stays put."""
+    owners, numbers, sizes = part.owners, part.member_numbers, part.friends + 1
+    lead, starts = part.member_friends - part.friends[owners], sizes.cumsum() - sizes
+    upward = np.flatnonzero(np.where(lead == 0, numbers > owners * parts + part.number, lead > 0))
+    circles = numbers[np.argsort(owners * (numbers.max() + 1) + numbers)]
+    heads, homes = np.divmod(numbers[upward], parts)
+    for home, at in deal(homes):
+        tails, edges = np.unique(owners[upward[at]], return_counts=True)
+        counts = {"sizes": narrowed(sizes[tails]), "edges": narrowed(edges), "heads": narrowed(heads[at])}
+        yield home, bundle(tails=part.ids[tails], **counts, **as_gaps(circles[_spans(starts[tails], sizes[tails])]))
+
+
+def _count_common(part: Part, letters: Iterator[pa.Table]) -> Iterator[Columns]:
+    """Look up the members of each arriving circle in those of the friends that it was sent to."""
+    limit = part.member_numbers.max() + 1
+    known = np.sort(part.owners * limit + part.member_numbers)
+    for letter in map(unbundle, letters):
+        numbers, sizes = from_gaps(letter), letter["sizes"].astype(np.int64)
+        starts, senders = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), letter["edges"])
+        for _, at in deal(sizes[senders].cumsum() // LOOKUPS_AT_ONCE):
+            tails, heads = senders[at], letter["heads"][at].astype(np.int64)
+            members = numbers[_spans(starts[tails], sizes[tails])]
+            wanted = np.repeat(heads * limit, sizes[tails]) + members
+            found = (known.take(np.searchsorted(known, wanted), mode="clip") == wanted) & (members < limit)
+            common = np.add.reduceat(found, sizes[tails].cumsum() - sizes[tails], dtype=np.int64)
+            ids, friends = (letter["tails"][tails], part.ids[heads]), (sizes[tails] - 1, part.friends[heads])
+            yield {
+                "low_id": np.minimum(*ids),
+                "high_id": np.maximum(*ids),
+                # The two friends are in both circles themselves.
+                "mutual_count": common - 2,
+                "friends_a": np.where(np.less(*ids), *friends),
+                "friends_b": np.where(np.greater(*ids), *friends),
+            }
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all these spans, one span after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - lengths.cumsum() + lengths, lengths)
+
+
 def _point_upward(graph: FriendGraph) -> DataFrame:
     """(tail, head, other_links): each pair directed at the friend who has more friends, ties to the larger id.
 

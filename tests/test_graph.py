@@ -7,11 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kithlens.graph import communities, components, cores, influence, neighbours, paths, spread, triangles
+from kithlens.graph import circles, communities, components, cores, influence, neighbours, paths, spread, triangles
 from kithlens.model import LIKED
 from kithlens.sources.tables import small_table
 from kithlens.storage.scratch import ScratchParts
-from tests.support import bag, friend_sets, graph_of, log_of, random_pairs, side_by_side, table
+from tests.support import bag, friend_sets, graph_of, log_of, random_pairs, shuffle_totals, side_by_side, table
 
 
 def shortest_chains(links, origin):
@@ -216,3 +216,15 @@ def test_a_graph_without_links_gives_no_rows(spark):
         assert job(graph).collect() == []
     for job in (influence.page_influence, components.visit_strong_components):
         assert job(log).collect() == []
+
+
+def test_mutual_friends_shuffle_no_row_per_pair_or_triangle(spark, monkeypatch):
+    monkeypatch.setattr(circles, "PART_LINKS", 1000)
+    pairs = random_pairs(0, 150, 3000) + [(hub, -fan << 40) for hub in (0, 1) for fan in range(200)] + [(900, 901)]
+    graph, friends = graph_of(spark, pairs), friend_sets(pairs)
+    sets = [(a, b, friends[a], friends[b]) for a, b in graph.pairs.collect()]
+    with shuffle_totals(spark) as shuffled:
+        assert bag(triangles.mutual_friends(graph).drop("overlap")) == bag((a, b, len(x & y)) for a, b, x, y in sets)
+    assert shuffled["rows"] < len(sets) / 4
+    sized = triangles.mutual_friends(graph, with_degrees=True).drop("mutual_count", "overlap")
+    assert bag(sized) == bag((a, b, len(x), len(y)) for a, b, x, y in sets)
