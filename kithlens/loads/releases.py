@@ -6,6 +6,8 @@ tables. One marker commits all of that, so a stop leaves tables and reports all
 lines go to `<store>/quarantine`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from kithlens.loads.friendships import new_friendships
 from kithlens.loads.profiles import latest_profiles, newer_profiles
 from kithlens.loads.visits import new_visits
 from kithlens.operators.aggregates import sum_by
+from kithlens.operators.id_sets import split_repeated
 from kithlens.operators.joins import union_all
+from kithlens.operators.states import SharedSummaries, in_states
 from kithlens.plans.extracts import Network
-from kithlens.plans.report_jobs import read_report_lines, write_reports
+from kithlens.plans.report_jobs import REPORTS, read_report_lines, write_reports
+from kithlens.session import in_parallel, small_tasks
 from kithlens.sources.incoming import accept_lines
 from kithlens.sources.tables import small_table
 from kithlens.storage.scratch import materialize, scratch_path
@@ -23,6 +28,8 @@ from kithlens.storage.versions import Versions
 
 CHANGES = "report string, line string, count_before bigint, count_after bigint"
 
+STATES = BEFORE, AFTER = "in_before", "in_after"
+
 
 def load_and_report_changes(
     network: Network, profile_lines: DataFrame, friendship_lines: DataFrame, access_lines: DataFrame, store: str
@@ -39,24 +46,24 @@ def load_and_report_changes(
     else:
         stored = network._replace(profiles=network.profiles.withColumn("line_id", F.lit(None).cast("bigint")))
         before = scratch_path(spark, "reports")
-        write_reports(spark, network._asdict().get, before)
-    news = (
-        newer_profiles(stored.profiles, accept_lines(profile_lines, "profile_lines", quarantine)),
-        new_friendships(stored.friendships, accept_lines(friendship_lines, "friendship_lines", quarantine)),
-        new_visits(stored.access_log, accept_lines(access_lines, "access_lines", quarantine)),
-    )
-    if not earlier:
-        news = map(union_all, zip(stored._replace(access_log=stored.access_log.distinct()), news, strict=True))
-    elif all(rows.isEmpty() for rows in news):
-        return small_table(spark, [], CHANGES)
-
-    with releases.committing() as folder:
-        for name, rows in zip(Network._fields, news, strict=True):
-            rows.write.parquet(f"{folder}/{name}")
-        tables = _stored(spark, [*earlier, folder])
-        tables = tables._replace(profiles=materialize(latest_profiles(tables.profiles)))
-        write_reports(spark, tables._asdict().get, f"{folder}/reports")
-        _changed_lines(spark, before, f"{folder}/reports").write.parquet(f"{folder}/changes")
+
+    with small_tasks(union_all([stored.friendships, stored.access_log])):
+        incoming = Network(
+            accept_lines(profile_lines, "profile_lines", quarantine),
+            accept_lines(friendship_lines, "friendship_lines", quarantine),
+            accept_lines(access_lines, "access_lines", quarantine),
+        )
+        find_new = {"profiles": newer_profiles, "friendships": new_friendships, "access_log": new_visits}
+        news = _per_table(spark, lambda name: find_new[name](getattr(stored, name), getattr(incoming, name)))
+        if earlier and all(rows.isEmpty() for rows in news):
+            return small_table(spark, [], CHANGES)
+
+        with releases.committing() as folder:
+            if earlier:
+                write_reports(spark, _write_tables(spark, news, earlier, folder)._asdict().get, f"{folder}/reports")
+            else:
+                _write_first_release(spark, stored, news, before, folder)
+            _changed_lines(spark, before, f"{folder}/reports").write.parquet(f"{folder}/changes")
     return spark.read.schema(CHANGES).parquet(f"{folder}/changes")
 
 
@@ -67,11 +74,63 @@ def latest_release(spark: SparkSession, store: str) -> tuple[Network, str]:
     return tables._replace(profiles=latest_profiles(tables.profiles).drop("line_id")), f"{folders[-1]}/reports"
 
 
+def _write_first_release(spark: SparkSession, base: Network, news: Network, before: str, folder: str) -> None:
+    """Write the loaded tables and their reports to `folder`, and the reports on the `base` tables to `before`.
+
+    Most friendships and visits are in both states, so both sets of reports share their summaries.
+    """
+    parts = {
+        "stored": lambda: split_repeated(base.access_log, "access_id"),
+        "friendships": lambda: materialize(news.friendships),
+        "visits": lambda: materialize(news.access_log),
+    }
+    found = in_parallel(spark, lambda name: parts[name](), parts)
+    (single, repeated), friendships, visits = (part.result() for part in found.values())
+    visits = union_all([materialize(repeated.distinct()), visits])
+    both = {
+        "friendships": union_all([in_states(base.friendships, *STATES), in_states(friendships, AFTER)]),
+        "access_log": union_all([in_states(single, *STATES), in_states(repeated, BEFORE), in_states(visits, AFTER)]),
+    }
+    loaded = {name: rows.where(AFTER).drop(*STATES) for name, rows in both.items()}
+    tables = _write_tables(spark, Network(union_all([base.profiles, news.profiles]), **loaded), [], folder)
+    summaries = SharedSummaries(STATES)
+    states = {BEFORE: (base.profiles, before), AFTER: (tables.profiles, f"{folder}/reports")}
+
+    def report(state: str) -> None:
+        profiles, output = states[state]
+        write_reports(spark, {"profiles": profiles, **both}.get, output, summarise=summaries.of(state))
+
+    for written in in_parallel(spark, report, STATES).values():
+        written.result()
+
+
+def _write_tables(spark: SparkSession, added: Network, earlier: list[str], folder: str) -> Network:
+    """Write the rows that a release adds to the `earlier` ones, and return the whole tables as of that release."""
+
+    def write(name: str) -> DataFrame:
+        getattr(added, name).write.parquet(f"{folder}/{name}")
+        table = _stored_table(spark, [*earlier, folder], name)
+        return materialize(latest_profiles(table)) if name == "profiles" else table
+
+    return _per_table(spark, write)
+
+
+def _per_table(spark: SparkSession, job: Callable[[str], DataFrame]) -> Network:
+    return Network(*[table.result() for table in in_parallel(spark, job, Network._fields).values()])
+
+
 def _stored(spark: SparkSession, folders: list[str]) -> Network:
-    return Network(*[spark.read.parquet(*[f"{folder}/{name}" for folder in folders]) for name in Network._fields])
+    return Network(*[_stored_table(spark, folders, name) for name in Network._fields])
+
+
+def _stored_table(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    return spark.read.parquet(*[f"{folder}/{name}" for folder in folders])
 
 
 def _changed_lines(spark: SparkSession, before: str, after: str) -> DataFrame:
     states = {"count_before": before, "count_after": after}
     lines = union_all(read_report_lines(spark, reports).withColumn(name, F.lit(1)) for name, reports in states.items())
-    return sum_by(lines, ["report", "line"]).where("count_before <> count_after")
+    # A report's name is longer than most of its lines, so its number crosses the shuffle instead.
+    names, report = F.lit(list(REPORTS)), F.col("report")
+    counts = sum_by(lines.withColumn("report", F.array_position(names, report).cast("int")), ["report", "line"])
+    return counts.where("count_before <> count_after").withColumn("report", F.element_at(names, report))

@@ -12,6 +12,7 @@ from kithlens.model import ACCESS_LOG, MONTH
 from kithlens.operators.aggregates import count_by, first_per_key, sum_by
 from kithlens.operators.edges import distinct_pairs
 from kithlens.operators.filters import without_nulls
+from kithlens.operators.id_sets import split_repeated
 from kithlens.operators.joins import left_join_default, not_yet_stored, union_all
 from kithlens.sources.incoming import accept_lines
 from kithlens.sources.tables import append_files
@@ -29,8 +30,9 @@ def append_access_log(access_log: DataFrame, access_lines: DataFrame, store: str
     spark, path = access_log.sparkSession, f"{store}/visits"
     reader = spark.read.schema(f"{ACCESS_LOG.toDDL()}, added boolean, period bigint")
     if not exists(spark, path):
+        single, repeated = split_repeated(access_log, "access_id")
         with publishing(spark, path) as draft:
-            _add_by_period(access_log.distinct(), draft, added=False)
+            _add_by_period(single.union(repeated.distinct()), draft, added=False)
     incoming = accept_lines(access_lines, "access_lines", f"{store}/quarantine")
     _add_by_period(new_visits(reader.parquet(path), incoming), path, added=True)
     return reader.parquet(path).select(*ACCESS_LOG.names, "period", "added")

@@ -10,6 +10,7 @@ order when they are read in the order of their names.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from kithlens.functions.fields import join_safely
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import number_within
+from kithlens.operators.states import Summarise
 from kithlens.plans import reports
 from kithlens.session import in_parallel, small_tasks
 from kithlens.sources.delimited import read_result_tsv, read_table_csv, write_every_row, write_result_tsv
@@ -221,6 +223,7 @@ def write_reports(
     output: str,
     names: Sequence[str] = tuple(REPORTS),
     in_order: bool = False,
+    summarise: Summarise = call,
 ) -> dict[str, int]:
     """Write the named reports side by side from the stored tables that `table` gives, and count their lines."""
     from_counts = {
@@ -229,7 +232,7 @@ def write_reports(
     }
     counted = in_parallel(
         spark,
-        lambda name: materialize(reports.friends_per_person(table(name))),
+        lambda name: materialize(summarise(reports.friends_per_person, table(name))),
         ["friendships"] if from_counts.keys() & names else [],
     )
 
@@ -238,7 +241,8 @@ def write_reports(
         if name in from_counts:
             result = from_counts[name](counted["friendships"].result())
         else:
-            result = report.compute(**{source: table(source) for source in report.reads})
+            options = {"summarise": summarise} if "access_log" in report.reads else {}
+            result = report.compute(**{source: table(source) for source in report.reads}, **options)
         set_aside(spark, folder)
         return _write(report, result, folder, in_order)
 

@@ -2,9 +2,13 @@
 
 They take the data as it is: text is compared exactly and repeated rows count again. Each reduces
 the log or the friendships to one row per person before it joins, so no join meets a hot key.
+With `summarise`, the reports on several states of the tables share that step; see `SharedSummaries`.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from operator import call
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.fields import access_report_text
@@ -14,38 +18,58 @@ from kithlens.operators.edges import degree
 from kithlens.operators.filters import filter_above_mean, filter_equals, having_above, project, without_nulls
 from kithlens.operators.joins import anti_join, broadcast_lookup, left_join_default, semi_join, union_all
 from kithlens.operators.ordering import top_k
+from kithlens.operators.states import Summarise, aggregate_states, any_by
 from kithlens.storage.scratch import materialize
 
 JOIN_STRATEGIES = ("auto", "shuffle", "broadcast")
 
 
-def visits_per_page(access_log: DataFrame) -> DataFrame:
+def visits_per_page(access_log: DataFrame, states: Sequence[str] = ()) -> DataFrame:
     """(what_page, visits) for every page in the log."""
-    return count_by(without_nulls(access_log, "what_page"), ["what_page"], "visits")
+    return count_by(without_nulls(access_log, "what_page"), ["what_page"], "visits", states)
 
 
-def friends_per_person(friendships: DataFrame) -> DataFrame:
+def friends_per_person(friendships: DataFrame, states: Sequence[str] = ()) -> DataFrame:
     """(id, friend_count) for every id in the friendships, counting rows rather than different friends."""
-    return degree(friendships, "person_a", "person_b", "friend_count")
+    return degree(friendships, "person_a", "person_b", "friend_count", states)
 
 
-def accesses_per_visitor(access_log: DataFrame) -> DataFrame:
+def accesses_per_visitor(access_log: DataFrame, states: Sequence[str] = ()) -> DataFrame:
     """(id, total_accesses, distinct_pages) for every known visitor in the log."""
-    visitors = without_nulls(access_log, "by_who").groupBy(F.col("by_who").alias("id"))
+
+    def totals(pair: Column) -> list[Column]:
+        page = F.when(pair.isNotNull(), F.col("what_page"))
+        return [F.sum(pair["visits"]).alias("total_accesses"), F.count(page).alias("distinct_pages")]
+
+    visits = without_nulls(access_log, "by_who").select(F.col("by_who").alias("id"), "what_page", *states)
+    if states:
+        # For a distinct count per state, Spark would shuffle a copy of every row for each.
+        return aggregate_states(count_by(visits, ["id", "what_page"], "visits", states), ["id"], totals, states)
+    visitors = visits.groupBy("id")
     return visitors.agg(F.count("*").alias("total_accesses"), F.count_distinct("what_page").alias("distinct_pages"))
 
 
+def visit_times(access_log: DataFrame, states: Sequence[str] = ()) -> DataFrame:
+    """(id, access_time) for every visit or, with `states`, for each visitor's latest visit in each."""
+
+    def latest(state: Column) -> list[Column]:
+        return [F.min(F.when(state.isNotNull(), F.col("access_time"))).alias("access_time")]
+
+    visits = access_log.select(F.col("by_who").alias("id"), "access_time", *states)
+    return aggregate_states(visits, ["id"], latest, states) if states else visits
+
+
 def profiles_by_nationality(profiles: DataFrame, nationality: str = "American") -> DataFrame:
     """The name and hobby of every user of one nationality."""
     return project(filter_equals(profiles, "nationality", nationality), ["name", "hobby"])
 
 
-def top_pages(profiles: DataFrame, access_log: DataFrame, k: int = 10) -> DataFrame:
+def top_pages(profiles: DataFrame, access_log: DataFrame, k: int = 10, summarise: Summarise = call) -> DataFrame:
     """The owners of the `k` most visited pages.
 
     Ties go to the smaller id. A page without a profile uses up its place and gives no row.
     """
-    pages = top_k(visits_per_page(access_log), "visits", k, "what_page").withColumnRenamed("what_page", "id")
+    pages = top_k(summarise(visits_per_page, access_log), "visits", k, "what_page").withColumnRenamed("what_page", "id")
     return semi_join(profiles.select("id", "name", "nationality"), pages, "id")
 
 
@@ -75,10 +99,10 @@ def with_friend_counts(profiles: DataFrame, counts: DataFrame, strategy: str = "
     return left_join_default(people, counts, "id", {"friend_count": 0})
 
 
-def access_summary(profiles: DataFrame, access_log: DataFrame) -> DataFrame:
+def access_summary(profiles: DataFrame, access_log: DataFrame, summarise: Summarise = call) -> DataFrame:
     """Every user's number of visits made and of different pages visited, as numbers and as report text."""
     zeros = {"total_accesses": 0, "distinct_pages": 0}
-    summary = left_join_default(profiles.select("id", "name"), accesses_per_visitor(access_log), "id", zeros)
+    summary = left_join_default(profiles.select("id", "name"), summarise(accesses_per_visitor, access_log), "id", zeros)
     return format_access_report(summary)
 
 
@@ -87,24 +111,25 @@ def format_access_report(summary: DataFrame) -> DataFrame:
     return summary.withColumn("report", access_report_text(F.col("total_accesses"), F.col("distinct_pages")))
 
 
-def friend_visits(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+def friend_pairs(friendships: DataFrame, access_log: DataFrame, states: Sequence[str] = ()) -> DataFrame:
+    """Every pair of friends (low_id, high_id) once, and whether the other was visited `by_low` or `by_high`."""
+    friends = friendships.select(F.col("person_a").alias("by_who"), F.col("person_b").alias("what_page"), *states)
+    visits = access_log.select("by_who", "what_page", *states, F.lit(True).alias("visit"))
+    rows = without_nulls(union_all([friends.withColumn("visit", F.lit(False)), visits]), "by_who", "what_page")
+    visit, upward = F.col("visit"), F.col("by_who") <= F.col("what_page")
+    low, high = F.least("by_who", "what_page").alias("low_id"), F.greatest("by_who", "what_page").alias("high_id")
+    conditions = {"friends": ~visit, "by_low": visit & upward, "by_high": visit & ~upward}
+    return any_by(rows, [low, high], conditions, "friends", states)
+
+
+def friend_visits(friendships: DataFrame, access_log: DataFrame, summarise: Summarise = call) -> DataFrame:
     """(user_id, friend_id, visited) once for each direction of each friendship; works on streams too.
 
     Both tables meet in one aggregation per unordered pair. That merges the copies of a hot pair
     before the shuffle, and leaves doubling the friendships until after it.
     """
-    friends = friendships.select(F.col("person_a").alias("by_who"), F.col("person_b").alias("what_page"))
-    visits = access_log.select("by_who", "what_page", F.lit(True).alias("visit"))
-    rows = without_nulls(union_all([friends.withColumn("visit", F.lit(False)), visits]), "by_who", "what_page")
-    visit, upward = F.col("visit"), F.col("by_who") <= F.col("what_page")
-    low, high = F.least("by_who", "what_page").alias("low_id"), F.greatest("by_who", "what_page").alias("high_id")
-    pairs = rows.groupBy(low, high).agg(
-        F.bool_or(~visit).alias("friends"),
-        F.bool_or(visit & upward).alias("by_low"),
-        F.bool_or(visit & ~upward).alias("by_high"),
-    )
     up = F.col("up")
-    directions = pairs.where("friends").withColumn("up", F.explode(F.lit([True, False])))
+    directions = summarise(friend_pairs, friendships, access_log).withColumn("up", F.explode(F.lit([True, False])))
     return directions.where(up | (F.col("low_id") != F.col("high_id"))).select(
         F.when(up, F.col("low_id")).otherwise(F.col("high_id")).alias("user_id"),
         F.when(up, F.col("high_id")).otherwise(F.col("low_id")).alias("friend_id"),
@@ -112,20 +137,24 @@ def friend_visits(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     )
 
 
-def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+def unvisited_friends(friendships: DataFrame, access_log: DataFrame, summarise: Summarise = call) -> DataFrame:
     """The pairs of friends in which the first never visited the second; each direction stands alone."""
-    return friend_visits(friendships, access_log).where(~F.col("visited")).drop("visited")
+    return friend_visits(friendships, access_log, summarise).where(~F.col("visited")).drop("visited")
 
 
 def inactive_users(
-    profiles: DataFrame, access_log: DataFrame, idle_minutes: int = IDLE_MINUTES, include_never_active: bool = False
+    profiles: DataFrame,
+    access_log: DataFrame,
+    idle_minutes: int = IDLE_MINUTES,
+    include_never_active: bool = False,
+    summarise: Summarise = call,
 ) -> DataFrame:
     """The users whose latest visit is more than `idle_minutes` old.
 
     Those without any timed visit are listed only with `include_never_active`.
     """
     people = profiles.select("id", "name")
-    visits = access_log.select(F.col("by_who").alias("id"), "access_time")
+    visits = summarise(visit_times, access_log)
     if include_never_active:
         return anti_join(people, visits.where(F.col("access_time") <= idle_minutes), "id")
     idle = having_above(visits, ["id"], F.min("access_time").alias("last_access"), idle_minutes)
