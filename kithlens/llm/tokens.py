@@ -15,12 +15,15 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from kithlens.llm.words import offsets, text_function
 
-# A task remembers about this many bytes of words and their ids.
+# An encoder remembers up to this many bytes of words and their ids.
 CACHE_BYTES = 32 * 2**20
 
 # The tokenizer's results are large objects, so only this many words are encoded in one call.
 _WORDS_PER_CALL = 512
 
+# Every batch of texts adds a chunk of remembered words, and every chunk slows the look-up a little.
+_MAX_CHUNKS = 64
+
 _NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 _ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
 
@@ -33,7 +36,7 @@ def read_tokenizer(name: str) -> bytes:
 class Encoder:
     """Turns texts into little-endian token ids with a `tokenizers` file, and ends each with `end_id`.
 
-    With `by_word`, every different word is encoded once per task. That gives the ids of the whole text
+    With `by_word`, every different word is encoded once and remembered. That gives the ids of the whole text
     as long as no token reaches from a word into the space or punctuation after it, as in byte-level
     and word-level BPE. Turn it off for a vocabulary whose tokens span words or that adds a prefix.
     With `literal_specials`, the string of a special token inside a text is ordinary text.
@@ -49,6 +52,7 @@ class Encoder:
         self._literal_specials = literal_specials
         self._tokenizer: Tokenizer | None = None
         self._known = _NO_WORDS
+        self._unused_for = np.zeros(0, np.int32)
         loaded = self._load()
         if max(end_id, loaded.get_vocab_size() - 1) > np.iinfo(self.dtype).max:
             raise ValueError(f"the ids of {tokenizer} do not fit in {id_bytes} bytes")
@@ -68,7 +72,8 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of different words, of which only those not yet known go to the tokenizer."""
         places = pc.index_in(self._known["word"], words)
-        known, order = self._known.filter(places.is_valid()), [places.drop_null().to_numpy()]
+        used = places.is_valid()
+        known, order = self._known.select(["ids"]).filter(used), [places.drop_null().to_numpy()]
         is_new = np.bincount(order[0], minlength=len(words)) == 0
         spaced = pc.and_not(pc.starts_with(words, " "), pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1)))
         spaced, learnt = spaced.to_numpy(zero_copy_only=False), [_NO_WORDS]
@@ -78,12 +83,22 @@ class Encoder:
                 batch = words.take(order[-1][start : start + _WORDS_PER_CALL])
                 learnt.append(pa.table({"word": batch, "ids": encode(batch)}))
         learnt = pa.concat_tables(learnt).combine_chunks()
-        # Frequent words come early, so those are the ones that are kept.
-        if self._known.nbytes < CACHE_BYTES:
-            self._known = pa.concat_tables([self._known, learnt])
-        both = pa.concat_tables([known, learnt])
+        self._remember(learnt, used.to_numpy())
+        both = pa.concat_tables([known, learnt.select(["ids"])])
         return both["ids"].take(np.argsort(np.concatenate(order))).combine_chunks()
 
+    def _remember(self, learnt: pa.Table, used: np.ndarray) -> None:
+        """Add new words. Those unused for longest make room, so the memory follows a change of language or topic."""
+        self._known = pa.concat_tables([self._known, learnt])
+        self._unused_for = np.append((self._unused_for + 1) * ~used, np.zeros(len(learnt), np.int32))
+        while self._known.nbytes > CACHE_BYTES:
+            recent = np.zeros(len(self._known), bool)
+            recent[np.argsort(self._unused_for, kind="stable")[: len(recent) * 7 // 8]] = True
+            self._known, self._unused_for = self._known.filter(recent), self._unused_for[recent]
+            pa.default_memory_pool().release_unused()
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings], pa.binary())
@@ -123,7 +138,11 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, carried:
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     width = encoder.dtype.itemsize
-    encoded = documents.select("doc_id", *carried, text_function(encoder, "binary")("text").alias("ids"))
+    # Each task gets a new copy of the encoder, but a broadcast value stays in its Python worker. So the
+    # worker keeps the first copy there, with the loaded tokenizer and the words, for its later tasks.
+    kept = documents.sparkSession.sparkContext.broadcast({})
+    encode = text_function(lambda texts: kept.value.setdefault("encoder", encoder)(texts), "binary")
+    encoded = documents.select("doc_id", *carried, encode("text").alias("ids"))
     counted = encoded.withColumn("doc_tokens", F.expr(f"length(ids) div {width}"))
     start, total = F.col("start"), F.col("doc_tokens")
     return counted.withColumn("start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(capacity)))).select(
@@ -154,14 +173,17 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts, without copying them, and the first part of each text.
 
-    A cut lies before a space that touches visible ASCII, and between an ASCII letter and what ends a word.
+    A cut lies before a space that follows visible ASCII or precedes a character that cannot be white
+    space, and between an ASCII letter and what ends a word.
     """
     _, raw_bounds, raw_bytes = texts.buffers()
     bounds = np.frombuffer(raw_bounds, np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(raw_bytes, np.uint8)[bounds[0] : bounds[-1]]
     visible = (data > 0x20) & (data < 0x7F)
+    # Beyond ASCII, the UTF-8 of all white space begins with 0xC2 or with 0xE1 to 0xE3.
+    begins_visible = visible | ((data > 0xC2) & (data < 0xE1)) | (data > 0xE3)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | begins_visible[2:])
     folded = data[:-1] | 0x20
     is_cut[1:-1] |= (folded >= ord("a")) & (folded <= ord("z")) & _ENDS_WORD[data[1:]]
     is_cut[bounds - bounds[0]] = True

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kithlens.llm import queries
+from kithlens.llm import queries, tokens
 from kithlens.llm.packing import first_fit, pack_pieces
 from kithlens.llm.shards import Shard, best_fit, read_sequences, write_shards
 from kithlens.llm.tokens import Encoder, read_tokenizer, token_pieces
@@ -33,6 +33,41 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [[*plain_ids(name, text), 2] for text in texts]
 
 
+def test_a_worker_keeps_its_words_from_task_to_task(spark):
+    class Telling(Encoder):
+        """Gives one id if it meets a text with no words in memory, and two otherwise."""
+
+        def __call__(self, texts):
+            ids = bytes(8 if len(self._known) else 4)
+            super().__call__(texts)
+            return pa.array([ids] * len(texts))
+
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    documents = spark.range(tasks, numPartitions=tasks).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    pieces = token_pieces(documents, Telling(WORD_BPE, end_id=2), 4).collect()
+    assert len(pieces) == tasks
+    assert sum(piece.length == 1 for piece in pieces) <= tasks // 2
+
+
+def test_a_full_memory_gives_up_the_words_unused_for_longest(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 4000)
+    encoder = Encoder(WORD_BPE, end_id=2)
+    for topic in range(30):
+        text = " always" + "".join(f" t{topic}w{word}" for word in range(20))
+        (ids,) = encoder(pa.array([text])).to_pylist()
+        assert np.frombuffer(ids, "<u4").tolist() == [*plain_ids(WORD_BPE, text), 2]
+        assert encoder._known.nbytes <= 4000
+    assert set(encoder._known["word"].to_pylist()) & {" always", " t0w0", " t29w0"} == {" always", " t29w0"}
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_words_beyond_ascii_are_remembered_one_by_one(name):
+    encoder, text = Encoder(name, end_id=2), "да нет да 日本 été нет"
+    (ids,) = encoder(pa.array([text])).to_pylist()
+    assert np.frombuffer(ids, "<u4").tolist() == [*plain_ids(name, text), 2]
+    assert set(encoder._known["word"].to_pylist()) == {"да", " нет", " да", " 日本", " été"}
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20)))
 def test_the_trees_choose_what_a_search_of_all_bins_would(lengths):
