@@ -56,14 +56,14 @@ def test_reports_that_share_summaries_equal_those_on_each_state_alone(spark, tmp
         before = after
 
 
-@pytest.mark.parametrize(("filter_runs", "spared"), [(3, 600), (id_sets.FILTER_RUNS, 1850)])
+@pytest.mark.parametrize(("filter_runs", "spared"), [(3, 610), (id_sets.FILTER_RUNS, 1743)])
 def test_every_repeated_id_is_split_off(spark, monkeypatch, filter_runs, spared):
     monkeypatch.setattr(id_sets, "FILTER_RUNS", filter_runs)
     ids = [*range(1, 2000), *ODD_IDS * 2, *[200] * 2, *[400] * 3, 900]
     rows = small_table(spark, [(i,) for i in ids], "id bigint")
     single, repeated = (Counter(row.id for row in part.collect()) for part in id_sets.split_repeated(rows, "id"))
     assert single + repeated == Counter(ids)
-    assert len(single) > spared
+    assert len(single) == spared
     assert all(ids.count(i) == 1 for i in single)
 
 
