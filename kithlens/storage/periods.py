stream_visit_bursts: count each batch once and store its totals once

Symptom: Every batch was scanned and counted twice, and its slot totals went to a scratch table that was read three times, for the counts, the alerts and the result.
Evidence: On 7.0 million visits the job read 31,693,678 rows in 23 scans and 47 stages and wrote 425 MB of shuffle; the largest task held 101 MB.
Fix: Both readers of a batch's counts share one shuffle. Totals go straight into the counts table, sorted by count so that the search for bursts skips most of it. Alerts are the bursts that the result did not hold yet. Existing job folders keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2552 -> 2491 s, shuffle 4.69 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.65 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 18579 -> 16433 s, shuffle 29.06 -> 27.09 GB, spill 0.00 -> 0.00 GB, read 17.59 -> 11.10 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2346 -> 2541 s, shuffle 4.44 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -19,7 +19,8 @@ class PeriodTable:
     """A table with one row per key, in a folder per version and period of `minutes`. A key's `time` never changes.
 
     A version holds the keys that changed. A period that is spread over `full_every` versions is
-    written whole the next time it changes, so a read merges at most that many of each.
+    written whole the next time it changes, so a read merges at most that many of each. The rows of
+    a file are `sorted_by` the columns named there, so that a filter on them skips most of the file.
     """
 
     def __init__(
@@ -31,11 +32,12 @@ class PeriodTable:
         time: str,
         minutes: int = MONTH,
         full_every: int = 16,
+        sorted_by: Sequence[str] = (),
     ):
         self.versions = Versions(spark, path)
         self.keys = list(keys)
         self._schema = f"{schema}, removed boolean, version bigint"
-        self._time, self._minutes, self._full_every = time, minutes, full_every
+        self._time, self._minutes, self._full_every, self._sorted_by = time, minutes, full_every, sorted_by
         self._parts: dict[str, list[str]] = {}
         # The folders that this very object wrote, and those of them that each version has replaced.
         self._own: set[str] = set()
@@ -67,6 +69,12 @@ class PeriodTable:
         chains = self._chains(before)
         return self._scan([folder for period in periods for folder in chains[period]]).drop("removed", "version")
 
+    def changed_by(self, number: int) -> DataFrame:
+        """The rows that the committed version `number` added or changed, without a shuffle."""
+        folder = self.versions.committed()[number]
+        rows = self._scan([f"{folder}/{name}" for name in self._parts_of(folder)])
+        return rows.where((F.col("version") == number) & ~F.col("removed")).drop("removed", "version")
+
     def merge(self, changes: DataFrame, number: int, periods: Collection[int]) -> None:
         """Apply one row per changed key, all within `periods`, as version `number`. A true `removed` deletes a key."""
         if number in self.versions.committed():
@@ -83,8 +91,9 @@ class PeriodTable:
             rows = rows.where(~F.col("removed") | (F.col("version") == number))
         period = _wrapped(floor_div(self._time, self._minutes))
         part = F.concat_ws("_", F.when(period.isin(due), "whole").otherwise("changes"), period)
+        rows = rows.withColumn("part", part).hint("rebalance", "part").sortWithinPartitions("part", *self._sorted_by)
         with self.versions.committing(number) as folder:
-            rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            rows.write.partitionBy("part").parquet(folder)
         self._own.update(f"{folder}/{name}" for name in self._parts_of(folder))
         self._replaced[number] = replaced
         self._retire_own(self._replaced.pop(number - GRACE_VERSIONS, []))

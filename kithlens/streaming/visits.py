@@ -125,19 +125,22 @@ class VisitBursts(LiveTable):
         touches = without_nulls(timed_visits(access_log), "what_page").select("by_who", slot_from, "what_page")
         super().__init__(first_arrivals(touches).select(self.SLOT), folder)
         self.min_pages = min_pages
-        self.counts = PeriodTable(self.spark, f"{folder}/counts", self.RESULT, self.SLOT, "slot_from", period)
+        self.counts = PeriodTable(
+            self.spark, f"{folder}/counts", self.RESULT, self.SLOT, "slot_from", period, sorted_by=["distinct_pages"]
+        )
         self.alerts = AppendTable(self.spark, f"{folder}/alerts", f"{self.RESULT}, batch bigint")
         self.result = PeriodTable(self.spark, f"{folder}/result", self.RESULT, self.SLOT, "slot_from", period)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        periods, added = self.counts.periods_near(batch, "slot_from"), count_by(batch, self.SLOT, "distinct_pages")
-        stored = self.counts.read(number, periods, added.select(self.SLOT)).selectExpr("*", "distinct_pages AS before")
-        counts = self.workspace.store(sum_by(union_all([added, stored]), self.SLOT))
-        self.counts.merge(counts.drop("before"), number, periods)
-        bursts = counts.where(F.col("distinct_pages") >= self.min_pages)
-        unreported = bursts.where(F.col("before") < self.min_pages).drop("before")
+        periods = self.counts.periods_near(batch, "slot_from")
+        # With this filter both readers of `added` need the count, so they share one scan and shuffle of the batch.
+        added = count_by(batch, self.SLOT, "distinct_pages").where(F.col("distinct_pages") > 0)
+        stored = self.counts.read(number, periods, added.select(self.SLOT))
+        self.counts.merge(sum_by(union_all([added, stored]), self.SLOT), number, periods)
+        bursts = self.counts.changed_by(number).where(F.col("distinct_pages") >= self.min_pages)
+        self.result.merge(bursts, number, periods)
+        unreported = self.result.changed_by(number).join(self.result.written(number, periods), self.SLOT, "left_anti")
         self.alerts.append(unreported.withColumn("batch", F.lit(number).cast("bigint")), number)
-        self.result.merge(bursts.drop("before"), number, periods)
 
 
 class ReturnVisits(LiveTable):

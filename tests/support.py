@@ -152,7 +152,7 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def shuffle_totals(spark: SparkSession):
-    """The `rows` and `bytes` that the jobs started in the block write to shuffles; filled in when it ends."""
+    """The `rows` and `bytes` that the block's jobs shuffle, and the rows they `read`; filled in when it ends."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -165,3 +165,4 @@ def shuffle_totals(spark: SparkSession):
         if tracker.getStageInfo(stage):
             figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
             totals.update(rows=figures.shuffleWriteRecords(), bytes=figures.shuffleWriteBytes())
+            totals.update(read=figures.inputRecords())

@@ -10,6 +10,7 @@ from kithlens.catalog import JOBS
 from kithlens.model import TABLES
 from kithlens.sources.tables import load_table
 from kithlens.storage.periods import PeriodTable
+from kithlens.storage.scratch import materialize
 from kithlens.streaming import reports, visits
 from kithlens.streaming.live import replay_table
 from tests.support import (
@@ -95,6 +96,45 @@ def test_a_burst_raises_one_alert_in_the_batch_that_reaches_the_limit(spark, tmp
     assert bag(job.read()) == bag([(7, 20, 4)])
 
 
+def test_bursts_count_a_batch_once_and_read_the_new_counts_once(spark, tmp_path):
+    job, slots = visits.VisitBursts(Feed(spark, tmp_path, "access_log").stream, str(tmp_path / "job")), 1000
+    touches = spark.range(-14, slots, numPartitions=1).selectExpr("greatest(id, 0) AS by_who", "20L AS slot_from")
+    batch = materialize(touches)
+    job.apply(batch, 0)
+    with shuffle_totals(spark) as totals:
+        job.apply(batch, 1)
+    # The batch for its periods and for its counts, the earlier counts, and the new ones.
+    assert 3 * slots < totals["read"] < 4.1 * slots
+    assert bag(job.read()) == bag([(0, 20, 30)])
+
+
+@pytest.mark.parametrize("stopped, method", [("result", "merge"), ("alerts", "append")])
+def test_alerts_are_exact_through_odd_rows_a_stop_and_compaction(spark, tmp_path, stopped, method):
+    feed = Feed(spark, tmp_path, "access_log")
+
+    def new_job():
+        job = visits.VisitBursts(feed.stream, str(tmp_path / "job"), min_pages=2)
+        job.counts._full_every = job.result._full_every = 1
+        return job
+
+    def stop(*_):
+        raise InterruptedError("stopped between two tables")
+
+    nulls = [(1, None, 1, None, 5), (2, None, 2, None, 5), (3, 8, None, None, 5), (4, 8, 3, None, None)]
+    bursts = [(5, 6, 1, None, 5), (6, 6, 2, None, 5), (7, 7, 1, None, -1), (8, 7, 2, None, -10)]
+    feed.deliver([*nulls, *bursts, (9, 8, 1, None, 5)] * 2)
+    new_job().catch_up(2)
+    feed.deliver([bursts[0], (10, 7, 3, None, -5), (11, 8, 2, None, 9)])
+    failing = new_job()
+    setattr(getattr(failing, stopped), method, stop)
+    with pytest.raises(Exception, match="stopped between two tables"):
+        failing.catch_up(2)
+    feed.deliver(nulls)
+    job = new_job()
+    assert bag(job.catch_up(2)) == bag([(6, 0, 2), (7, -10, 3), (8, 0, 2)])
+    assert bag(job.alerts.read()) == bag([(6, 0, 2, 0), (7, -10, 2, 0), (8, 0, 2, 1)])
+
+
 def test_a_late_visit_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, "access_log")
     job = visits.VisitSessions(feed.stream, str(tmp_path / "job"))
