load_and_report_changes: count arrivals while they are stored

Symptom: To choose a join, a load stored the arriving rows and then ran another job only to count them.
Evidence: On 1.2 million feed lines the two counts took 2 scans and 4 stages and read 1.05 million rows.
Fix: not_yet_stored takes the count from the write itself. The other loads that use it are spared the job too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1906 -> 1561 s, shuffle 7.59 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 8.81 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 223 -> 223 MB; at 6 GB of input CPU 13029 -> 8272 s, shuffle 57.78 -> 49.53 GB, spill 0.00 -> 0.00 GB, read 70.30 -> 61.35 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 221 -> 221 MB; with hot keys, at 1 GB of input CPU 1860 -> 1629 s, shuffle 7.14 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 8.54 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from kithlens.operators.id_sets import without_ids
-from kithlens.storage.scratch import materialize
+from kithlens.storage.scratch import ScratchTable
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -68,9 +68,10 @@ def not_yet_stored(arrivals: DataFrame, stored: DataFrame, on: str | list[str])
     An anti join would shuffle that table. Looking the arrivals up in it only scans it, as long as
     they are few enough for Spark to broadcast. Beyond that, stored whole-number ids travel as bits.
     """
-    arrivals = materialize(arrivals)
+    scratch = ScratchTable(arrivals.sparkSession)
+    arrivals = scratch.store(arrivals, rows=F.count("*"))
     by_id = isinstance(on, str) and all(isinstance(t.schema[on].dataType, IntegralType) for t in (arrivals, stored))
-    if by_id and arrivals.count() > FEW_ARRIVALS:
+    if by_id and scratch.metrics["rows"] > FEW_ARRIVALS:
         return without_ids(arrivals, stored, on)
     return anti_join(arrivals, stored.join(arrivals, on, "left_semi"), on)
 

@@ -75,3 +75,12 @@ def test_many_arrivals_are_looked_up_without_a_shuffle_of_every_stored_id(spark,
         new = bag(joins.not_yet_stored(arrivals, stored, "id"))
     assert new == bag(arrivals.join(stored, "id", "left_anti"))
     assert shuffled["rows"] < 1000
+
+
+@pytest.mark.parametrize("ids", [[], [*range(-500, 500), None]], ids=["none", "many"])
+def test_arrivals_are_counted_while_they_are_stored(spark, monkeypatch, ids):
+    monkeypatch.setattr(joins, "FEW_ARRIVALS", 5)
+    arrivals, stored = (small_table(spark, [(i,) for i in some], "id bigint") for some in (ids, [7, 7, None]))
+    with shuffle_totals(spark) as totals:
+        assert bag(joins.not_yet_stored(arrivals, stored, "id")) == bag((i,) for i in ids if i != 7)
+    assert totals["read"] == len(ids)
