load_and_report_changes: compare only the pairs of friends that changed

Symptom: A first load wrote the unvisited friends of both states as text, read both back and shuffled every line, although nearly all cancel out.
Evidence: On 7.0 million visits and 2.4 million friendships the job read 110,876,033 rows in 101 scans and 102 stages and shuffled 628 MB; the comparison alone shuffled 8.4 million lines, 154 MB.
Fix: The shared summary already tells which pairs changed, so only their lines are compared. All eight reports are still published in full. The visits that only the new state has are stored as one table instead of two.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1906 -> 1561 s, shuffle 7.59 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 8.81 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 223 -> 223 MB; at 6 GB of input CPU 13029 -> 8272 s, shuffle 57.78 -> 49.53 GB, spill 0.00 -> 0.00 GB, read 70.30 -> 61.35 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 221 -> 221 MB; with hot keys, at 1 GB of input CPU 1860 -> 1629 s, shuffle 7.14 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 8.54 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithlens.functions.fields import join_safely
 from kithlens.loads.friendships import new_friendships
 from kithlens.loads.profiles import latest_profiles, newer_profiles
 from kithlens.loads.visits import new_visits
@@ -30,6 +31,9 @@ CHANGES = "report string, line string, count_before bigint, count_after bigint"
 
 STATES = BEFORE, AFTER = "in_before", "in_after"
 
+# The one report that grows with the friendships. Each of its lines follows from the summary of one pair of friends.
+PAIR_REPORT = "unvisited_friends"
+
 
 def load_and_report_changes(
     network: Network, profile_lines: DataFrame, friendship_lines: DataFrame, access_lines: DataFrame, store: str
@@ -61,9 +65,10 @@ def load_and_report_changes(
         with releases.committing() as folder:
             if earlier:
                 write_reports(spark, _write_tables(spark, news, earlier, folder)._asdict().get, f"{folder}/reports")
+                lines = [read_report_lines(spark, reports) for reports in (before, f"{folder}/reports")]
             else:
-                _write_first_release(spark, stored, news, before, folder)
-            _changed_lines(spark, before, f"{folder}/reports").write.parquet(f"{folder}/changes")
+                lines = _write_first_release(spark, stored, news, before, folder)
+            _changed_lines(*lines).write.parquet(f"{folder}/changes")
     return spark.read.schema(CHANGES).parquet(f"{folder}/changes")
 
 
@@ -74,19 +79,22 @@ def latest_release(spark: SparkSession, store: str) -> tuple[Network, str]:
     return tables._replace(profiles=latest_profiles(tables.profiles).drop("line_id")), f"{folders[-1]}/reports"
 
 
-def _write_first_release(spark: SparkSession, base: Network, news: Network, before: str, folder: str) -> None:
-    """Write the loaded tables and their reports to `folder`, and the reports on the `base` tables to `before`.
+def _write_first_release(
+    spark: SparkSession, base: Network, news: Network, before: str, folder: str
+) -> list[DataFrame]:
+    """Write the loaded tables and their reports to `folder`, and return the lines to compare, before and after.
 
-    Most friendships and visits are in both states, so both sets of reports share their summaries.
+    Most friendships and visits are in both states, so both sets of reports share their summaries. A pair
+    of friends with the same summary in both has the same lines in `PAIR_REPORT`, which need no comparing.
+    The other reports on the `base` tables are written to `before`.
     """
     parts = {
         "stored": lambda: split_repeated(base.access_log, "access_id"),
         "friendships": lambda: materialize(news.friendships),
-        "visits": lambda: materialize(news.access_log),
     }
     found = in_parallel(spark, lambda name: parts[name](), parts)
-    (single, repeated), friendships, visits = (part.result() for part in found.values())
-    visits = union_all([materialize(repeated.distinct()), visits])
+    (single, repeated), friendships = (part.result() for part in found.values())
+    visits = materialize(union_all([repeated.distinct(), news.access_log]))
     both = {
         "friendships": union_all([in_states(base.friendships, *STATES), in_states(friendships, AFTER)]),
         "access_log": union_all([in_states(single, *STATES), in_states(repeated, BEFORE), in_states(visits, AFTER)]),
@@ -95,13 +103,17 @@ def _write_first_release(spark: SparkSession, base: Network, news: Network, befo
     tables = _write_tables(spark, Network(union_all([base.profiles, news.profiles]), **loaded), [], folder)
     summaries = SharedSummaries(STATES)
     states = {BEFORE: (base.profiles, before), AFTER: (tables.profiles, f"{folder}/reports")}
+    by_pair, others = REPORTS[PAIR_REPORT], [name for name in REPORTS if name != PAIR_REPORT]
 
-    def report(state: str) -> None:
+    def report(state: str) -> DataFrame:
         profiles, output = states[state]
-        write_reports(spark, {"profiles": profiles, **both}.get, output, summarise=summaries.of(state))
+        names = list(REPORTS) if state == AFTER else others
+        write_reports(spark, {"profiles": profiles, **both}.get, output, names, summarise=summaries.of(state))
+        pairs = by_pair.compute(**both, summarise=summaries.of(state, only_changed=True))
+        pair_lines = pairs.select(F.lit(PAIR_REPORT).alias("report"), join_safely(by_pair.prints, "\t").alias("line"))
+        return union_all([read_report_lines(spark, output, names=others), pair_lines])
 
-    for written in in_parallel(spark, report, STATES).values():
-        written.result()
+    return [lines.result() for lines in in_parallel(spark, report, STATES).values()]
 
 
 def _write_tables(spark: SparkSession, added: Network, earlier: list[str], folder: str) -> Network:
@@ -127,9 +139,9 @@ def _stored_table(spark: SparkSession, folders: list[str], name: str) -> DataFra
     return spark.read.parquet(*[f"{folder}/{name}" for folder in folders])
 
 
-def _changed_lines(spark: SparkSession, before: str, after: str) -> DataFrame:
+def _changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
     states = {"count_before": before, "count_after": after}
-    lines = union_all(read_report_lines(spark, reports).withColumn(name, F.lit(1)) for name, reports in states.items())
+    lines = union_all(rows.withColumn(name, F.lit(1)) for name, rows in states.items())
     # A report's name is longer than most of its lines, so its number crosses the shuffle instead.
     names, report = F.lit(list(REPORTS)), F.col("report")
     counts = sum_by(lines.withColumn("report", F.array_position(names, report).cast("int")), ["report", "line"])

@@ -5,9 +5,9 @@ state lacks. A row that states share is then shuffled once. In a summary, the co
 that state's figures. Without `states`, tables and summaries are plain ones.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
 from operator import add, or_
 from threading import Lock
 
@@ -27,20 +27,30 @@ class SharedSummaries:
 
     def __init__(self, states: Sequence[str]):
         self._states = states
-        self._locks: dict[Callable, Lock] = {}
-        self._stored: dict[Callable, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
+        self._stored: dict[Hashable, DataFrame] = {}
 
-    def of(self, state: str) -> Summarise:
-        """Gives summaries as if the tables held only the rows of `state`."""
+    def of(self, state: str, only_changed: bool = False) -> Summarise:
+        """Gives summaries as if the tables held only the rows of `state`.
+
+        With `only_changed`, they leave out the keys that have the same figures in all states.
+        """
 
         def summarise(summary: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-            with self._locks.setdefault(summary, Lock()):
-                if summary not in self._stored:
-                    self._stored[summary] = materialize(summary(*tables, states=self._states))
-            return self._stored[summary].where(F.col(state).isNotNull()).select("*", f"{state}.*").drop(*self._states)
+            rows = whole = self._store_once(summary, lambda: summary(*tables, states=self._states))
+            if only_changed:
+                changed = reduce(or_, [~F.equal_null(*states) for states in pairwise(self._states)])
+                rows = self._store_once((summary, "changed"), lambda: whole.where(changed))
+            return rows.where(F.col(state).isNotNull()).select("*", f"{state}.*").drop(*self._states)
 
         return summarise
 
+    def _store_once(self, key: Hashable, rows: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._stored:
+                self._stored[key] = materialize(rows())
+        return self._stored[key]
+
 
 def in_states(rows: DataFrame, *states: str) -> DataFrame:
     """Mark all `rows` as part of these `states`, for a `union_all` with the rows of others."""

@@ -249,11 +249,13 @@ def write_reports(
     return {name: lines.result() for name, lines in in_parallel(spark, write, names).items()}
 
 
-def read_report_lines(spark: SparkSession, output: str, *more: Column) -> DataFrame:
-    """(report, line) for every line of the reports under `output`, with any `more` columns about its file."""
+def read_report_lines(
+    spark: SparkSession, output: str, *more: Column, names: Sequence[str] = tuple(REPORTS)
+) -> DataFrame:
+    """(report, line) for every line of the named reports under `output`, with any `more` columns about its file."""
     return union_all(
         spark.read.text(f"{output}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"), *more)
-        for name in REPORTS
+        for name in names
     )
 
 

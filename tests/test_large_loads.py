@@ -31,6 +31,25 @@ def test_a_first_load_shuffles_each_stored_visit_only_twice(spark, village, tmp_
     assert releases.latest_release(spark, str(tmp_path))[0].access_log.count() == visits + 1
 
 
+def test_a_first_load_publishes_all_pairs_of_friends_but_compares_only_changed_ones(spark, village, tmp_path):
+    pairs = 20_000
+    unchanged = spark.range(100, 100 + pairs, numPartitions=2).selectExpr(
+        "id AS rel_id", "id AS person_a", "-id AS person_b", "'010101' AS since_yymmdd", "'Friend' AS description"
+    )
+    odd = [(6, 2, 1, None, None), (6, 2, 1, None, None), (7, 5, 5, None, None), (8, None, 3, None, None)]
+    friendships = village.friendships.union(table(spark, "friendships", odd)).union(unchanged)
+    lines = feeds(spark, [], ["9,4,2,,", "10,,2,,", None], ["9,5,5,x,5", "10,1,4,,", "10,4,1,,", "11,,1,x,5", ""])
+    with shuffle_totals(spark) as totals:
+        changes = releases.load_and_report_changes(village._replace(friendships=friendships), *lines, str(tmp_path))
+    of_pairs = "report = 'unvisited_friends'"
+    assert bag(changes.where(of_pairs).drop("report")) == bag([("5\t5", 1, 0), ("1\t4", 1, 0), ("2\t4", 0, 1)])
+    published = read_report_lines(spark, releases.latest_release(spark, str(tmp_path))[1])
+    assert published.where(of_pairs).count() == 2 * pairs + 7
+    # Comparing both lines of every pair in both states would add four rows a pair to each figure.
+    assert totals["read"] < 27 * pairs
+    assert totals["rows"] < 4 * pairs
+
+
 def test_reports_that_share_summaries_equal_those_on_each_state_alone(spark, tmp_path):
     rng, times = random.Random(0), [None, 5, 200_000, 300_000, 400_000]
     log = [(i, *pair, "x", rng.choice(times)) for i, pair in enumerate(random_pairs(1, 30, 90))]
