sorted_reports: number file blocks instead of sorting the lines again

Symptom: The written reports are already in order, yet numbering their lines read them six times, shuffled them twice and stored them three times.
Evidence: With 4.0 million report lines the job read 88,045,702 rows and wrote 423 MB of shuffle, 141 MB of it for numbering. Its largest task, 101 MB, was that second sort.
Fix: One row per file block is sorted and numbered, and each line takes its number from its block. number_within now accepts rows that stand for several positions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1654 -> 1324 s, shuffle 4.41 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 15.84 -> 14.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 117 -> 110 MB; at 6 GB of input CPU 9749 -> 6479 s, shuffle 28.24 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 99.47 -> 89.65 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 235 -> 185 MB; with hot keys, at 1 GB of input CPU 1742 -> 1237 s, shuffle 4.07 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 13.73 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 168 -> 110 MB.

@@ -62,10 +62,16 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.select(*rows.columns, (F.col(name) + F.col("slice_row") + 1).alias(name))
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's position, from 1, in the `order` of the rows with the same non-null keys, however many."""
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
+    """Add each row's position, from 1, in the `order` of the rows with the same non-null keys, however many.
+
+    With `size`, a row takes as many positions as that column says, and gets the last of them.
+    """
     sliced, run = slice_in_order(rows, [*keys, *order]), [*keys, "slice"]
-    runs = sliced.groupBy(run).agg(F.count("*").alias("rows"), F.max("slice_row").alias("last"))
+    positions = F.sum(size) if size else F.count("*")
+    if size:
+        sliced = sliced.withColumn("slice_row", positions.over(Window.partitionBy("slice").orderBy("slice_row")))
+    runs = sliced.groupBy(run).agg(positions.alias("rows"), F.max("slice_row").alias("last"))
     shift = F.sum("rows").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("last")
     shifted = sliced.join(runs.select(*run, shift.alias(name)), run)
     return shifted.select(*rows.columns, (F.col(name) + F.col("slice_row")).alias(name))

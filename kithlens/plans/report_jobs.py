@@ -212,9 +212,7 @@ def write_sorted_reports(
     """Write all reports in key order, and return (report, line_no, line) as their files hold them."""
     with small_tasks(spark.read.text([friendships, access_log])):
         run_all_reports(spark, profiles, friendships, access_log, output, in_order=True)
-        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = materialize(read_report_lines(spark, output, place.alias("place")))
-        return materialize(number_within(lines, ["report"], ["place"], "line_no").select("report", "line_no", "line"))
+        return _numbered_lines(spark, output)
 
 
 def write_reports(
@@ -259,6 +257,18 @@ def read_report_lines(
     )
 
 
+def _numbered_lines(spark: SparkSession, output: str) -> DataFrame:
+    """A block of a file is read in order by one task, so only the blocks need sorting, and not their lines."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start")]
+    order = ["file_name", "file_block_start"]
+    # Blocks and row ids differ from scan to scan, so the lines are stored for their two readers.
+    lines = materialize(read_report_lines(spark, output, *place, F.monotonically_increasing_id().alias("row")))
+    blocks = lines.groupBy("report", *order).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    ends = materialize(number_within(blocks, ["report"], order, "last_line", size="lines"))
+    line_no = F.col("last_line") - (F.col("last_row") - F.col("row"))
+    return lines.join(ends, ["report", *order]).select("report", line_no.alias("line_no"), "line")
+
+
 def _write(report: Report, result: DataFrame, folder: str, in_order: bool) -> int:
     rows = result.orderBy(*report.order()) if in_order else result
     return write_every_row(rows.select(report.prints), folder, "\t")

@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 
 from kithlens.plans import extracts, report_jobs, reports
 from kithlens.sources.delimited import REPLACED
-from tests.support import bag, many_partitions, table, written_lines
+from kithlens.storage.folders import FINISHED
+from tests.support import bag, configured, many_partitions, shuffle_totals, table, written_lines
 
 LINES = {
     "profiles_by_nationality": ["Ann Lee\tChess", "Ann Lee\tChess"],
@@ -147,3 +148,22 @@ def test_sorted_reports_are_in_key_order_across_their_files(spark, files, tmp_pa
     assert len(list(tmp_path.glob("reports/friend_counts/part-*"))) > 1
     assert {name: written_lines(tmp_path / "reports" / name) for name in LINES} == expected
     assert rows == bag((name, *line) for name, lines in expected.items() for line in enumerate(lines, 1))
+
+
+def test_lines_are_numbered_across_files_and_blocks_without_being_shuffled(spark, files, tmp_path):
+    # Made-up finished reports, with repeated and empty lines, an empty file, and reports without any line.
+    texts = [f"{-number % 7}\t{number % 5}" if number % 9 else "" for number in range(6000)]
+    parts = {"unvisited_friends": [texts[:10], texts[10:5000], [], texts[5000:]], "top_pages": [texts[:3], texts[:3]]}
+    for name in LINES:
+        folder = tmp_path / "reports" / name
+        folder.mkdir(parents=True)
+        (folder / FINISHED).touch()
+        for number, lines in enumerate(parts.get(name, [[]])):
+            (folder / f"part-{number:05d}.txt").write_text("".join(f"{line}\n" for line in lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}):
+        with many_partitions(spark), shuffle_totals(spark) as totals:
+            rows = bag(report_jobs.write_sorted_reports(spark, **files, output=str(tmp_path / "reports")))
+    assert rows == bag((name, *line) for name, lines in parts.items() for line in enumerate(sum(lines, []), 1))
+    assert totals["rows"] < len(texts) / 10
+    # Once for the manifest, once to be stored, and then for the sizes of the blocks and for the result.
+    assert totals["read"] < 4.1 * len(texts)
