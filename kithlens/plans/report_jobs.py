sorted_reports: stop rebuilding whole lines in every sort comparison

Symptom: Whenever two rows had the same key, the sort built both whole lines again and searched even their numbers for tabs and line breaks.
Evidence: Sorting and writing 3,460,249 unvisited friends was the costliest stage, at 21 CPU seconds; parsing the log took 12.
Fix: Ties are broken on the part of the line after the key, and only text is searched for separators. The order is the same and rows get no wider.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1654 -> 1324 s, shuffle 4.41 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 15.84 -> 14.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 117 -> 110 MB; at 6 GB of input CPU 9749 -> 6479 s, shuffle 28.24 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 99.47 -> 89.65 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 235 -> 185 MB; with hot keys, at 1 GB of input CPU 1742 -> 1237 s, shuffle 4.07 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 13.73 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 168 -> 110 MB.

@@ -14,8 +14,9 @@ from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from kithlens.functions.fields import join_safely
+from kithlens.functions.fields import without_separators
 from kithlens.model import IDLE_MINUTES
 from kithlens.operators.joins import union_all
 from kithlens.operators.ordering import number_within
@@ -42,10 +43,18 @@ class Report:
     key: str = "id"
     key_is_text: bool = False
 
-    def order(self) -> list[Column]:
+    def order(self, schema: StructType) -> list[Column]:
         """By the key, as a number or by the bytes of its written text, and then by the whole line."""
-        key = join_safely([self.key], "\t") if self.key_is_text else F.col(self.key)
-        return [key, join_safely(self.prints, "\t")]
+
+        def written(name: str) -> Column:
+            # A sort works this out again for every comparison, so numbers are not searched for separators.
+            text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+            return without_separators(text, "\t") if isinstance(schema[name].dataType, StringType) else text
+
+        key = written(self.key) if self.key_is_text else F.col(self.key)
+        # Lines that begin with the same key can differ only after it.
+        rest = self.prints[1:] if self.prints[0] == self.key else self.prints
+        return [key, F.concat_ws("\t", *map(written, rest))] if rest else [key]
 
 
 REPORTS = {
@@ -270,5 +279,5 @@ def _numbered_lines(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _write(report: Report, result: DataFrame, folder: str, in_order: bool) -> int:
-    rows = result.orderBy(*report.order()) if in_order else result
+    rows = result.orderBy(*report.order(result.schema)) if in_order else result
     return write_every_row(rows.select(report.prints), folder, "\t")

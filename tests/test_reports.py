@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 
 from kithlens.plans import extracts, report_jobs, reports
 from kithlens.sources.delimited import REPLACED
+from kithlens.sources.tables import small_table
 from kithlens.storage.folders import FINISHED
-from tests.support import bag, configured, many_partitions, shuffle_totals, table, written_lines
+from tests.support import bag, configured, final_plan, many_partitions, shuffle_totals, table, written_lines
 
 LINES = {
     "profiles_by_nationality": ["Ann Lee\tChess", "Ann Lee\tChess"],
@@ -167,3 +168,13 @@ def test_lines_are_numbered_across_files_and_blocks_without_being_shuffled(spark
     assert totals["rows"] < len(texts) / 10
     # Once for the manifest, once to be stored, and then for the sizes of the blocks and for the result.
     assert totals["read"] < 4.1 * len(texts)
+
+
+def test_pairs_are_sorted_as_their_lines_without_building_those(spark):
+    ids = [None, -10, -1, 0, 1, 10, 100, 2, 2]
+    pairs = [(user, friend) for user in ids for friend in ids]
+    rows = small_table(spark, pairs, "user_id bigint, friend_id bigint")
+    ordered = rows.orderBy(*report_jobs.REPORTS["unvisited_friends"].order(rows.schema))
+    by_line = sorted(pairs, key=lambda pair: "\t".join("" if value is None else str(value) for value in pair))
+    assert [tuple(row) for row in ordered.collect()] == by_line
+    assert "replace" not in final_plan(ordered)
